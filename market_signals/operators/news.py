@@ -49,24 +49,18 @@ class NewsMerge:
             "defect",
             *(f"if(defect IS NULL, {key}, NULL) AS {key}" for key in NEWS_KEY),
             f"struct(source, {', '.join(f'{name}_order' for name in sources)}) AS position",
-            f"struct({', '.join(_VALUES)}) AS content",
-        )
-        self.stories = keyed.groupBy(*NEWS_KEY, "defect").agg(
-            *named(
-                {
-                    "content": "min_by(content, position)",
-                    "first_position": "min(position)",
-                    "first_source": "min(position.source)",
-                    "copies": "count(*)",
-                }
-            ),
-            *named(
-                {
-                    f"{name}_rows": f"count_if(position.source = {rank})"
-                    for rank, name in enumerate(sources)
-                }
-            ),
+            *_VALUES,
         )
+        # One aggregate per value lets Spark leave the bodies unread when only scores are wanted.
+        resolved = {
+            **{name: f"min_by({name}, position)" for name in _VALUES},
+            "first_position": "min(position)",
+            "first_source": "min(position.source)",
+            "copies": "count(*)",
+        }
+        for rank, name in enumerate(sources):
+            resolved[f"{name}_rows"] = f"count_if(position.source = {rank})"
+        self.stories = keyed.groupBy(*NEWS_KEY, "defect").agg(*named(resolved))
 
     def articles(self, stories: DataFrame | None = None, first: int | None = None) -> DataFrame:
         """The clean articles, or the ``first`` so many in source order.
@@ -76,7 +70,7 @@ class NewsMerge:
         kept = (self.stories if stories is None else stories).where("defect IS NULL")
         if first is not None:
             kept = kept.orderBy("first_position").limit(first)
-        return kept.selectExpr("date", "ticker", "title", "content.*")
+        return kept.selectExpr(*NEWS_COLUMNS)
 
     @staticmethod
     def losses() -> dict[str, str]:

@@ -15,7 +15,7 @@ import json
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,11 +73,11 @@ class Dataset:
     def read(self, start: date | None = None, end: date | None = None) -> DataFrame:
         """The rows from ``start`` up to but not including ``end``. Other periods are not opened."""
         version = self.version()
+        first, last = str(start or date.min), str(end - timedelta(days=1) if end else date.max)
         periods = [
             name
             for name in version.folders
-            if name == _UNSPLIT
-            or ((not start or name >= str(start)[: len(name)]) and (not end or name < str(end)))
+            if name == _UNSPLIT or first[: len(name)] <= name <= last[: len(name)]
         ]
         return between_dates(self._scan(version, periods), start, end)
 

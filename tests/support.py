@@ -32,18 +32,21 @@ def instant(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
 
-def table(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
-    """A DataFrame from tuples. Columns that a tuple does not reach are null."""
+def _records(names: list[str], rows: Iterable[tuple | Mapping]) -> list[Mapping]:
+    return [row if isinstance(row, Mapping) else dict(zip(names, row)) for row in rows]
+
+
+def table(spark: SparkSession, schema: str, rows: Iterable[tuple | Mapping]) -> DataFrame:
+    """A DataFrame from rows given as tuples or by column name. Columns left out are null."""
     fields = StructType.fromDDL(schema)
-    return constant_rows(spark, (dict(zip(fields.names, row)) for row in rows), fields)
+    return constant_rows(spark, _records(fields.names, rows), fields)
 
 
 def write_table(path: Path, name: str, rows: Iterable[tuple | Mapping]) -> None:
-    """Write rows of a raw table, given as tuples or by column name, to one Parquet file."""
+    """Write rows of a raw table to one Parquet file."""
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
-    records = [row if isinstance(row, Mapping) else dict(zip(schema.names, row)) for row in rows]
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(records, schema), path)
+    pq.write_table(pa.Table.from_pylist(_records(schema.names, rows), schema), path)
 
 
 def land(folder: Path, **tables: Iterable[tuple | Mapping]) -> str:
