@@ -5,12 +5,21 @@ reaches the JVM in one call however deep it nests, which matters for tables with
 columns. No expression depends on the session's time zone or ANSI mode.
 """
 
-from market_signals.functions.frames import constant_rows, named, quoted, with_columns
+from market_signals.functions.frames import (
+    aliased,
+    computed_once,
+    constant_rows,
+    named,
+    quoted,
+    with_columns,
+)
 from market_signals.functions.numbers import decimal_text, finite, ratio, share
 from market_signals.functions.text import listed_ticker, non_empty, stripped, ticker
 from market_signals.functions.time import iso_utc_day, leading_day, utc_day
 
 __all__ = [
+    "aliased",
+    "computed_once",
     "constant_rows",
     "decimal_text",
     "finite",

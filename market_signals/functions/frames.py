@@ -14,14 +14,31 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def aliased(expressions: Mapping[str, str]) -> list[str]:
+    """Arguments for ``selectExpr`` from a mapping of name to expression."""
+    return [f"{text} AS {quoted(name)}" for name, text in expressions.items()]
+
+
 def named(expressions: Mapping[str, str]) -> list[Column]:
-    """Columns for ``select``, ``agg`` or ``observe`` from a mapping of name to expression."""
-    return [F.expr(f"{text} AS {quoted(name)}") for name, text in expressions.items()]
+    """Columns for ``agg`` or ``observe`` from a mapping of name to expression."""
+    return [F.expr(text) for text in aliased(expressions)]
 
 
 def with_columns(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     """Add or replace columns in one projection, so that their windows share one pass."""
-    return rows.withColumns({name: F.expr(text) for name, text in expressions.items()})
+    columns = {name: quoted(name) for name in rows.columns}
+    if columns.keys().isdisjoint(expressions):
+        return rows.selectExpr("*", *aliased(expressions))
+    return rows.selectExpr(*(columns | dict(zip(expressions, aliased(expressions)))).values())
+
+
+def computed_once(**expressions: str) -> str:
+    """An argument for ``selectExpr`` that gives costly columns which are filtered on later.
+
+    Spark moves a filter below a projection by copying the projection's expressions into it, and
+    then parses every value two or three times. It cannot move a filter below a generator.
+    """
+    return f"stack(1, {', '.join(expressions.values())}) AS ({', '.join(expressions)})"
 
 
 def constant_rows(

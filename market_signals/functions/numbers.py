@@ -1,13 +1,14 @@
 """Numeric expressions in which null is the only way to say "missing"."""
 
-from market_signals.functions.text import stripped
+from market_signals.functions.text import WHITE_SPACE
 
-_DECIMAL = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+_DECIMAL = "[+-]?(?:[0-9]+(?:[.][0-9]*)?|[.][0-9]+)(?:[eE][+-]?[0-9]+)?"
+_PADDING = f"[{WHITE_SPACE}]*"
 
 
 def finite(number: str) -> str:
-    """A double, with NaN and infinities as null. Spark orders NaN above infinity."""
-    return f"CASE WHEN abs({number}) < double('Infinity') THEN {number} END"
+    """A double, with NaN and infinities as null. Only those give NaN when multiplied by 0."""
+    return f"nanvl(({number}) * 0D + ({number}), double(NULL))"
 
 
 def decimal_text(text: str) -> str:
@@ -16,8 +17,8 @@ def decimal_text(text: str) -> str:
     Padding and exponents are allowed. The pattern keeps out what only the JVM would read as a
     number, such as ``12f`` or ``0x1p3``.
     """
-    bare = stripped(text)
-    return f"CASE WHEN {bare} RLIKE '{_DECIMAL}' THEN {finite(f'try_cast({bare} AS DOUBLE)')} END"
+    digits = f"regexp_extract({text}, '^{_PADDING}({_DECIMAL}){_PADDING}$', 1)"
+    return finite(f"try_cast({digits} AS DOUBLE)")
 
 
 def ratio(numerator: str, denominator: str) -> str:

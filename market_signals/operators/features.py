@@ -25,7 +25,7 @@ WARMUP_BARS = TRADING_DAYS_PER_YEAR - 1
 # wherever a report only needs to know which rows are complete. Multiplying by 0 gives NaN for an
 # infinity and null for a null, so the sum is 0 only if every feature is a finite number.
 _FALLIBLE = [name for name in PRICE_FEATURES if not name.startswith("macd")]
-_IS_COMPLETE = f"({' + '.join(f'{name} * 0' for name in _FALLIBLE)}) <=> 0"
+_IS_COMPLETE = f"({' + '.join(f'{name} * 0D' for name in _FALLIBLE)}) <=> 0D"
 
 
 def feature_table(

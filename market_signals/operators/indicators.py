@@ -118,8 +118,8 @@ def rsi(periods: Sequence[int] = (14, 28)) -> Indicator:
     """The relative strength index with simple means; null for a period without any loss."""
 
     def index(bars: int) -> str:
-        gains = trailing("sum(greatest(_move, 0))", bars)
-        losses = trailing("sum(greatest(-_move, 0))", bars)
+        gains = trailing("sum(greatest(_move, 0D))", bars)
+        losses = trailing("sum(greatest(-_move, 0D))", bars)
         return f"CASE WHEN _bar > {bars} THEN 100 - 100 / (1 + {ratio(gains, losses)}) END"
 
     return [

@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from market_signals.functions import named, ratio, with_columns
+from market_signals.functions import aliased, named, ratio, with_columns
 
 # The probabilities from which UP calls may be acted on. The highest one with enough calls and
 # enough precision is chosen, else the lowest.
@@ -104,7 +104,7 @@ def binned_roc_auc(scores: DataFrame, group: Sequence[str], bins: int = 2**20) -
 def classification_metrics(scores: DataFrame, group: Sequence[str]) -> DataFrame:
     """Accuracy, and precision, recall and F1 of UP, which is predicted above 0.5."""
     measures = {"n_rows": "n_up + n_down", **_classification()}
-    return totals(scores, group, CONFUSION).select(*group, *named(measures))
+    return totals(scores, group, CONFUSION).selectExpr(*group, *aliased(measures))
 
 
 def confidence_threshold(
@@ -127,7 +127,7 @@ def holdout_metrics(scores: DataFrame, group: Sequence[str]) -> DataFrame:
         "roc_auc": rounded("roc_auc"),
         "confidence_threshold": f"({choice}).confidence_threshold",
     }
-    return ranked_totals(scores, group, CONFUSION | _CALLS).select(*group, *named(measures))
+    return ranked_totals(scores, group, CONFUSION | _CALLS).selectExpr(*group, *aliased(measures))
 
 
 def _classification() -> dict[str, str]:

@@ -4,8 +4,9 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
-from market_signals.columns import OHLCV
+from market_signals.columns import BAR_KEY, OHLCV
 from market_signals.functions import (
+    computed_once,
     decimal_text,
     finite,
     iso_utc_day,
@@ -28,15 +29,21 @@ def normalize_date(rows: DataFrame, *, shift_to_utc: bool = True) -> DataFrame:
 
     With ``shift_to_utc`` off, text counts as written even if it carries an offset.
     """
-    from_text = iso_utc_day if shift_to_utc else leading_day
-    by_type = {"string": from_text("date"), "timestamp": utc_day("date")}
-    return with_columns(rows, {"date": by_type.get(dict(rows.dtypes)["date"], "date(date)")})
+    return with_columns(rows, {"date": _day(rows, shift_to_utc)})
 
 
 def normalize_keys(rows: DataFrame, *, shift_to_utc: bool = True) -> DataFrame:
     """Make ``ticker`` a clean symbol and ``date`` a day."""
-    dated = normalize_date(rows, shift_to_utc=shift_to_utc)
-    return with_columns(dated, {"ticker": ticker("string(ticker)")})
+    keys = computed_once(_date=_day(rows, shift_to_utc), _ticker=ticker("string(ticker)"))
+    return rows.selectExpr("*", keys).selectExpr(
+        *(f"_{name} AS {name}" if name in BAR_KEY else quoted(name) for name in rows.columns)
+    )
+
+
+def _day(rows: DataFrame, shift_to_utc: bool) -> str:
+    from_text = iso_utc_day if shift_to_utc else leading_day
+    by_type = {"string": from_text("date"), "timestamp": utc_day("date")}
+    return by_type.get(dict(rows.dtypes)["date"], "date(date)")
 
 
 def coerce_numbers(rows: DataFrame, columns: Iterable[str] = OHLCV) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from market_signals.columns import BAR_KEY, HORIZONS, NEXT_DAY
-from market_signals.functions import named, with_columns
+from market_signals.functions import aliased, named, with_columns
 from market_signals.operators.dedupe import keep_last
 from market_signals.operators.indicators import add_indicators, direction_labels, next_return
 from market_signals.operators.metrics import DEFAULT_THRESHOLD, rounded
@@ -72,7 +72,7 @@ def horizon_signals(
         columns[f"signal_{horizon}"] = signal(probability, threshold if hold else None)
         columns[f"confidence_{horizon}"] = rounded(probability)
         columns[f"threshold_{horizon}"] = f"if({probability} IS NULL, NULL, {threshold})"
-    return probabilities.select(*BAR_KEY, *named(columns))
+    return probabilities.selectExpr(*BAR_KEY, *aliased(columns))
 
 
 def most_likely_first() -> list[Column]:

@@ -11,7 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from market_signals.columns import BAR_KEY, NEXT_DAY, OHLCV
-from market_signals.functions import finite, named, ratio, ticker, utc_day, with_columns
+from market_signals.functions import (
+    computed_once,
+    finite,
+    named,
+    ratio,
+    ticker,
+    utc_day,
+    with_columns,
+)
 from market_signals.functions.series import earlier, later
 from market_signals.operators.dedupe import keep_last
 from market_signals.operators.signals import valid_scores
@@ -32,7 +40,7 @@ _SUMMARY = {
 def clean_quotes(ticks: DataFrame) -> DataFrame:
     """The quotes that have a ticker and a time. Zero and crossed prices stay as they are."""
     quotes = ticks.selectExpr(
-        f"{ticker('ticker')} AS ticker",
+        computed_once(ticker=ticker("ticker")),
         *(f"{finite(name)} AS {name}" for name in QUOTE_VALUES),
         "ts",
         "quote_id",
@@ -49,7 +57,7 @@ def clean_trades(ticks: DataFrame) -> DataFrame:
     """The trades that have a ticker, a time and a positive price, each once, with their UTC day."""
     trades = ticks.selectExpr(
         "trade_id",
-        f"{ticker('ticker')} AS ticker",
+        computed_once(ticker=ticker("ticker")),
         f"{utc_day('ts')} AS date",
         "ts",
         f"{finite('price')} AS price",
@@ -113,7 +121,7 @@ def flatten_snapshots(polls: DataFrame) -> DataFrame:
     }
     flat = polls.selectExpr(
         "snapshot_id",
-        f"{ticker('ticker')} AS ticker",
+        computed_once(ticker=ticker("ticker")),
         "fetched_at",
         *(f"{finite(field)} AS {name}" for name, field in fields.items()),
         "latest_trade.ts AS ts",

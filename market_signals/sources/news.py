@@ -7,11 +7,17 @@ a title, and the leading columns give the source's landing order.
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from market_signals.columns import NEWS_KEY
-from market_signals.functions import iso_utc_day, non_empty, ticker, utc_day, with_columns
+from market_signals.functions import (
+    computed_once,
+    iso_utc_day,
+    non_empty,
+    ticker,
+    utc_day,
+    with_columns,
+)
 from market_signals.operators.normalize import coerce_numbers, normalize_columns, normalize_keys
 
 log = logging.getLogger(__name__)
@@ -115,21 +121,20 @@ def service_candidates(replies: DataFrame, max_age_days: int | None = None) -> D
         "fetched_on",
         f"posexplode(CASE WHEN {_IS_JSON} AND {_STATUS} = 'ok' THEN {articles} END) AS (at, item)",
     )
-    fields = items.selectExpr(
+    keys = computed_once(date=iso_utc_day("published"), title=_text_unless_absent("title"))
+    keyed = with_columns(items, {"published": _text("publishedAt")}).selectExpr("*", keys)
+    if max_age_days is not None:
+        keyed = keyed.where(f"date >= date_sub(fetched_on, {max_age_days})")
+    return keyed.selectExpr(
         "request_id",
         "at + 1 AS slot",
-        "fetched_on",
-        f"{_text('publishedAt')} AS date",
+        "date",
         "ticker",
-        f"{_text_unless_absent('title')} AS title",
+        "title",
         f"coalesce({non_empty(_text('description'))}, {_text('content')}, '') AS article",
         f"{_text_unless_absent('source.name')} AS publisher",
         f"{_text_unless_absent('url')} AS url",
     )
-    dated = with_columns(fields, {"date": iso_utc_day("date")})
-    if max_age_days is not None:
-        dated = dated.where(F.col("date") >= F.date_sub("fetched_on", max_age_days))
-    return dated.drop("fetched_on")
 
 
 def reply_outcomes(replies: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from market_signals.columns import OHLCV, PRICE_COLUMNS
 from market_signals.functions import (
+    computed_once,
     decimal_text,
     finite,
     leading_day,
@@ -34,8 +35,7 @@ def archive_candidates(lines: DataFrame, order: tuple[str, ...] = ("line_id",))
     """Typed bars from the text of a historical export. Dates count as written, whatever the zone."""
     return lines.selectExpr(
         *order,
-        f"{leading_day('date')} AS date",
-        f"{ticker('symbol')} AS ticker",
+        computed_once(date=leading_day("date"), ticker=ticker("symbol")),
         *(f"{decimal_text(name)} AS {name}" for name in OHLCV),
     )
 
@@ -47,7 +47,7 @@ def wide_candidates(downloads: DataFrame) -> DataFrame:
         "row_id",
         "at + 1 AS slot",
         "date",
-        f"{ticker('symbol')} AS ticker",
+        computed_once(ticker=ticker("symbol")),
         *(f"{finite(f'get(bars, at).{name}')} AS {name}" for name in OHLCV),
     )
 
@@ -57,7 +57,7 @@ def vendor_candidates(bars: DataFrame) -> DataFrame:
     return bars.selectExpr(
         "bar_id",
         f"{utc_day('ts')} AS date",
-        f"{ticker('symbol')} AS ticker",
+        computed_once(ticker=ticker("symbol")),
         *(f"{finite(name)} AS {name}" for name in OHLCV),
     )
 
