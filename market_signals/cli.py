@@ -123,7 +123,8 @@ def _monitor(
     if not retrain:
         return report
     options = TrainingOptions(tree_share=tree_share)
-    return monitoring.retrain_degraded(report, arguments["features"], arguments["registry"], options)
+    paths = arguments["features"], arguments["registry"]
+    return monitoring.retrain_degraded(report, *paths, options)
 
 
 def _inspect(
@@ -179,7 +180,10 @@ _COMMANDS: dict[str, tuple[Callable, str]] = {
     "refresh": (refresh.refresh_datasets, "landing output --trigger --period"),
     "upsert-prices": (_upsert_prices, "landing stocks"),
     "append-articles": (_append_articles, "landing dataset"),
-    "build-features": (features.build_features, "stocks news output --null-unknown-labels --period"),
+    "build-features": (
+        features.build_features,
+        "stocks news output --null-unknown-labels --period",
+    ),
     "update-features": (features.update_features, "stocks news features --since"),
     "train": (_train, f"features registry {_TRAINING}"),
     "predict": (

@@ -1 +1 @@
-"""The batch jobs that a scheduler runs. Each takes paths, writes its outputs and reports on them."""
+"""The batch jobs that a scheduler runs. Each takes paths, writes its outputs and reports."""

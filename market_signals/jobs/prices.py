@@ -6,7 +6,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from market_signals.columns import PRICE_COLUMNS
 from market_signals.jobs.reports import BuildReport, publish_with_report
 from market_signals.operators import selection
 from market_signals.operators.prices import HISTORY_START, PriceMerge, apply_delivery
@@ -102,9 +101,8 @@ def build_prices(
 def upsert_prices(spark: SparkSession, stocks: str, vendor_bars: DataFrame) -> list[str]:
     """Merge a delivery into the stocks dataset, and name the periods that were rewritten.
 
-    New days are inserted, revised ones replaced and voided ones removed. Repeating it is harmless.
+    New days are inserted, revised ones replaced and voided ones removed, and repeating it changes
+    no bar. If the dataset has an ``action`` column, those periods record there what each bar saw.
     """
     delivery = prices.complete_bars(prices.vendor_candidates(vendor_bars))
-    return panel_dataset(spark, stocks).merge(
-        delivery, lambda stored, bars: apply_delivery(stored, bars).select(*PRICE_COLUMNS)
-    )
+    return panel_dataset(spark, stocks).merge(delivery, apply_delivery)

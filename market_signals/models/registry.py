@@ -82,7 +82,7 @@ class Registry:
             else:
                 log.warning("There is no saved model for %s", horizon)
         models = concurrently(
-            self.spark, lambda row: PipelineModel.load(f"{self.path}/{row.model_folder}/model"), saved
+            self.spark, PipelineModel.load, [f"{self.path}/{r.model_folder}/model" for r in saved]
         )
         return {row.horizon: (model, row) for model, row in zip(models, saved)}
 

@@ -20,6 +20,8 @@ MIN_PRECISION = 0.54
 DECIMALS = 4
 
 _LABELS = {"n_up": "up", "n_down": "down"}
+_TIED_PAIRS = "up * (down / 2)"
+_ALL_PAIRS = "double(n_up) * n_down"
 CONFUSION = {
     **_LABELS,
     "true_up": "if(probability > 0.5D, up, 0)",
@@ -62,7 +64,7 @@ def ranked_totals(scores: DataFrame, group: Sequence[str], terms: Mapping[str, s
         "*", "spark_partition_id() AS score_range"
     )
     terms = {**_LABELS, **terms}
-    within = _count_pairs(ranges, [*group, "score_range"], "probability", terms, "up * (down / 2)")
+    within = _count_pairs(ranges, [*group, "score_range"], "probability", terms, _TIED_PAIRS)
     as_tallies = within.selectExpr("*", "n_up AS up", "n_down AS down")
     return _area(_count_pairs(as_tallies, group, "score_range", {n: n for n in terms}, "pairs"))
 
@@ -83,7 +85,7 @@ def _count_pairs(
 
 
 def _area(sums: DataFrame) -> DataFrame:
-    return with_columns(sums, {"roc_auc": ratio("pairs", "double(n_up) * n_down")}).drop("pairs")
+    return with_columns(sums, {"roc_auc": ratio("pairs", _ALL_PAIRS)}).drop("pairs")
 
 
 def roc_auc(scores: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -91,14 +93,21 @@ def roc_auc(scores: DataFrame, group: Sequence[str]) -> DataFrame:
     return with_columns(ranked_totals(scores, group, {}), {"roc_auc": rounded("roc_auc")})
 
 
-def binned_roc_auc(scores: DataFrame, group: Sequence[str], bins: int = 2**20) -> DataFrame:
-    """The area with probabilities cut into equal bins, so a group never has more rows than bins.
+def binned_roc_auc(scores: DataFrame, group: Sequence[str], bins: int = 4096) -> DataFrame:
+    """An estimate of the area from probabilities cut into equal bins, and its ``max_error``.
 
-    Pairs within one bin count as ties; the error is at most half of their share of all pairs.
+    Only histograms are shuffled. Pairs within a bin count as ties, which is wrong by at most a
+    half each, and only if the bin holds different probabilities.
     """
-    binned = with_columns(scores, {"bin": f"floor(probability * {bins})"})
-    tallies = totals(binned, [*group, "bin"], {"up": "up", "down": "down"})
-    return _area(_count_pairs(tallies, group, "bin", _LABELS, "up * (down / 2)"))
+    counts = {
+        "up": "sum(label)",
+        "down": "sum(1 - label)",
+        "is_mixed": "min(probability) < max(probability)",
+    }
+    binned = scores.groupBy(*group, *named({"bin": f"floor(probability * {bins})"}))
+    terms = {**_LABELS, "max_error": f"if(is_mixed, {_TIED_PAIRS}, 0)"}
+    sums = _count_pairs(binned.agg(*named(counts)), group, "bin", terms, _TIED_PAIRS)
+    return with_columns(_area(sums), {"max_error": ratio("max_error", _ALL_PAIRS)})
 
 
 def classification_metrics(scores: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -141,7 +150,8 @@ def _threshold_choice(min_precision: float, min_calls: int) -> str:
 
     highest_first = " ".join(
         f"""WHEN calls_{at} >= {min_calls}
-            AND {ratio(f"hits_{at}", f"calls_{at}")} >= {min_precision}D THEN {outcome(at, False)}"""
+            AND {ratio(f"hits_{at}", f"calls_{at}")} >= {min_precision}D
+            THEN {outcome(at, is_fallback=False)}"""
         for at in reversed(range(len(THRESHOLDS)))
     )
-    return f"CASE {highest_first} ELSE {outcome(0, True)} END"
+    return f"CASE {highest_first} ELSE {outcome(0, is_fallback=True)} END"

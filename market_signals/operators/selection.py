@@ -25,7 +25,8 @@ def ticker_table(spark: SparkSession, tickers: str | Iterable[str] | DataFrame)
     """Requested tickers as a table with one row each."""
     if isinstance(tickers, DataFrame):
         return distinct_tickers(tickers)
-    return constant_rows(spark, ({"ticker": name} for name in ticker_list(tickers)), "ticker STRING")
+    rows = [{"ticker": name} for name in ticker_list(tickers)]
+    return constant_rows(spark, rows, "ticker STRING")
 
 
 def distinct_tickers(rows: DataFrame, column: str = "ticker") -> DataFrame:
@@ -42,7 +43,7 @@ def index_tickers(members: DataFrame) -> DataFrame:
 def ticker_universe(
     news_tickers: DataFrame, members: DataFrame, explicit: str | Iterable[str] | None = None
 ) -> DataFrame:
-    """The tickers to fetch and their ``origin``: an explicit list, else the news, else the index."""
+    """The tickers to fetch and their ``origin``: a given list, else the news, else the index."""
     if requested := ticker_list(explicit):
         origin, tickers = "explicit", ticker_table(members.sparkSession, requested)
     elif not news_tickers.isEmpty():

@@ -29,7 +29,7 @@ LABEL_COUNTS = {
 
 
 def calendar(rows: DataFrame, counts: Mapping[str, str] | None = None) -> DataFrame:
-    """One row per date: its ``rows``, further ``counts``, its ``position`` from 0, and ``dates``."""
+    """Per date: its ``rows``, further ``counts``, its ``position`` from 0, and all ``dates``."""
     days = rows.groupBy("date").agg(*named({"rows": "count(*)", **(counts or {})}))
     return _numbered(days)
 

@@ -53,8 +53,8 @@ def latest_quotes(quotes: DataFrame) -> DataFrame:
     return keep_last(quotes, ["ticker"], ["ts", "quote_id"])
 
 
-def clean_trades(ticks: DataFrame) -> DataFrame:
-    """The trades that have a ticker, a time and a positive price, each once, with their UTC day."""
+def valid_trades(ticks: DataFrame) -> DataFrame:
+    """The trades that have a ticker, a time and a positive price, with their UTC day."""
     trades = ticks.selectExpr(
         "trade_id",
         computed_once(ticker=ticker("ticker")),
@@ -63,23 +63,44 @@ def clean_trades(ticks: DataFrame) -> DataFrame:
         f"{finite('price')} AS price",
         f"{finite('size')} AS size",
     )
-    return trades.where("ticker IS NOT NULL AND ts IS NOT NULL AND price > 0").distinct()
+    return trades.where("ticker IS NOT NULL AND ts IS NOT NULL AND price > 0")
+
+
+def clean_trades(ticks: DataFrame) -> DataFrame:
+    """Every valid trade once. A repeated delivery is a copy of the whole row."""
+    return valid_trades(ticks).distinct()
 
 
 def day_summaries(trades: DataFrame, so_far: DataFrame | None = None) -> DataFrame:
     """Per ticker and date, a summary of clean trades, added to the summaries ``so_far``."""
-    parts = trades.selectExpr(
+    parts = _single_summaries(trades).drop("ts")
+    if so_far is not None:
+        parts = parts.unionByName(so_far.select(*parts.columns))
+    return parts.groupBy(*BAR_KEY).agg(*named(_SUMMARY))
+
+
+def live_day_summaries(ticks: DataFrame, delay: str = "3 days") -> DataFrame:
+    """``day_summaries`` of a raw trade stream, kept in Spark's state store for update mode.
+
+    This suits a low-latency view. State is cleared after ``delay``, so a trade that arrives later
+    than that may be left out; ``streaming.market.maintain_daily_bars`` has no such limit.
+    """
+    trades = valid_trades(ticks).withWatermark("ts", delay).dropDuplicates(["trade_id", "ts"])
+    days = _single_summaries(trades).groupBy(*BAR_KEY, F.window("ts", "1 day"))
+    return days.agg(*named(_SUMMARY)).drop("window")
+
+
+def _single_summaries(trades: DataFrame) -> DataFrame:
+    return trades.selectExpr(
         *BAR_KEY,
+        "ts",
         "struct(ts, trade_id, price) AS first_trade",
         "struct(ts, trade_id, price, size) AS last_trade",
         "price AS high",
         "price AS low",
-        "coalesce(size, 0) AS volume",
+        "coalesce(size, 0D) AS volume",
         "1L AS n_trades",
     )
-    if so_far is not None:
-        parts = parts.unionByName(so_far.select(*parts.columns))
-    return parts.groupBy(*BAR_KEY).agg(*named(_SUMMARY))
 
 
 def daily_bars(summaries: DataFrame) -> DataFrame:

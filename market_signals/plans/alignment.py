@@ -65,7 +65,8 @@ def sentiment_features(spark: SparkSession, landing: str) -> DataFrame:
 
 def sentiment_direction_report(spark: SparkSession, landing: str) -> DataFrame:
     """Per year, how often the next close rose after news of each tone."""
-    return sentiment.direction_by_tone(export_articles(spark, landing), vendor_panel(spark, landing))
+    bars, news = vendor_panel(spark, landing), export_articles(spark, landing)
+    return sentiment.direction_by_tone(news, bars)
 
 
 def momentum_leaders(spark: SparkSession, landing: str, top: int = 10) -> DataFrame:

@@ -59,7 +59,8 @@ DATASET_SUMMARY = query(
     """SELECT 'stocks' AS dataset, count(*) AS n_rows, 7 AS n_columns,
         count(DISTINCT ticker) AS n_tickers, min(date) AS first_date, max(date) AS last_date
     FROM panel
-    UNION ALL SELECT 'news', count(*), 7, count(DISTINCT ticker), min(date), max(date) FROM articles"""
+    UNION ALL SELECT 'news', count(*), 7, count(DISTINCT ticker), min(date), max(date)
+    FROM articles"""
 )
 
 SENTIMENT_FEATURES = query(

@@ -23,7 +23,8 @@ _TABLES = {
 
 def _folds(rows: str, folds: int) -> str:
     return f"""SELECT fold::INT AS fold,
-            count(*) FILTER (day < start) AS train_rows, count(*) FILTER (day >= start) AS test_rows,
+            count(*) FILTER (day < start) AS train_rows,
+            count(*) FILTER (day >= start) AS test_rows,
             min(date) AS train_from, max(date) FILTER (day < start) AS train_to,
             min(date) FILTER (day >= start) AS test_from, max(date) AS test_to
         FROM (SELECT *, days // {folds + 1} AS size, days - ({folds + 1} - fold) * size AS start
@@ -80,7 +81,7 @@ STANDARDIZE_FEATURES = query(
 )
 
 FEATURE_DRIFT = query(
-    f"""SELECT feature, recent_mean, baseline_mean, baseline_std, round(z, 2) AS z_score,
+    f"""SELECT feature, recent_mean, baseline_mean, baseline_std, round_even(z, 2) AS z_score,
         coalesce(z > 3, false) AS drifted,
         CASE WHEN coalesce(recent_rows, 0) < 50 THEN 'INSUFFICIENT_DATA'
             WHEN max(z) OVER () > 3 THEN 'DRIFT_DETECTED' ELSE 'OK' END AS status

@@ -179,6 +179,6 @@ _TABLES = {
 
 
 def query(select: str, **tables: str) -> str:
-    """A statement that may read the shared tables and further ``tables``. Unused ones cost nothing."""
+    """A statement that may read the shared tables and further ``tables``."""
     definitions = ",\n".join(f"{name} AS ({text})" for name, text in (_TABLES | tables).items())
     return f"WITH {definitions}\n{select}"

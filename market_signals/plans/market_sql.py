@@ -40,7 +40,8 @@ FLATTEN_SNAPSHOTS = query(
         {finite("previous_daily_bar.close")} AS prev_close, timezone('UTC', latest_trade.ts) AS ts
     FROM (SELECT * REPLACE ({ticker("ticker")} AS ticker) FROM vendor_snapshots)
     WHERE ticker IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY fetched_at DESC, snapshot_id DESC) = 1"""
+    QUALIFY 1 = row_number()
+        OVER (PARTITION BY ticker ORDER BY fetched_at DESC, snapshot_id DESC)"""
 )
 
 EXACT_FEED_SUMMARY = query(

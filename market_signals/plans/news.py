@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from market_signals.columns import ARTICLE_COLUMNS, NEWS_COLUMNS
-from market_signals.functions import named
+from market_signals.functions import constant_rows, named
 from market_signals.jobs import news as jobs
 from market_signals.operators import explore, sentiment
 from market_signals.plans.inputs import export_articles, export_lines, news_merge, raw
@@ -29,7 +29,7 @@ def build_news(spark: SparkSession, landing: str, output: str | None = None) ->
     """Build the news dataset from both sources and read it back."""
     output = output or scratch_folder(spark, "news")
     if jobs.build_news(spark, landing, output).location is None:
-        return spark.createDataFrame([], news.NEWS_SCHEMA)
+        return constant_rows(spark, [], news.NEWS_SCHEMA)
     return news_dataset(spark, output).read()
 
 

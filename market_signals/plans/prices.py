@@ -4,11 +4,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from market_signals.columns import BAR_KEY, PRICE_COLUMNS
+from market_signals.functions import constant_rows
 from market_signals.jobs import prices as jobs
 from market_signals.jobs import refresh
 from market_signals.operators import explore, selection
-from market_signals.operators.prices import apply_delivery, clean_bars, source_conflicts
+from market_signals.operators.prices import clean_bars, source_conflicts
 from market_signals.plans.inputs import price_merge, raw, vendor_panel
 from market_signals.session import scratch_folder
 from market_signals.sources import exports, prices, zip_archives
@@ -61,7 +61,7 @@ def build_prices(spark: SparkSession, landing: str, output: str | None = None) -
     """Build the stocks dataset from all sources and read it back."""
     output = output or scratch_folder(spark, "stocks")
     if jobs.build_prices(spark, landing, output).location is None:
-        return spark.createDataFrame([], prices.PRICE_SCHEMA)
+        return constant_rows(spark, [], prices.PRICE_SCHEMA)
     return panel_dataset(spark, output).read()
 
 
@@ -98,11 +98,10 @@ def store_and_read_prices(
 def upsert_prices(spark: SparkSession, landing: str, output: str | None = None) -> DataFrame:
     """Start a dataset from the export and merge the broker's bars in; say what each bar saw."""
     dataset = panel_dataset(spark, output or scratch_folder(spark, "stocks"))
-    dataset.publish(clean_bars(prices.archive_candidates(raw(spark, landing, "archive_prices"))))
-    before, delivery = dataset.read(), raw(spark, landing, "vendor_bars")
-    jobs.upsert_prices(spark, dataset.path, delivery)
-    actions = apply_delivery(before, prices.vendor_candidates(delivery)).select(*BAR_KEY, "action")
-    return dataset.read().join(actions, list(BAR_KEY)).select(*PRICE_COLUMNS, "action")
+    exported = clean_bars(prices.archive_candidates(raw(spark, landing, "archive_prices")))
+    dataset.publish(exported.selectExpr("*", "'kept' AS action"))
+    jobs.upsert_prices(spark, dataset.path, raw(spark, landing, "vendor_bars"))
+    return dataset.read()
 
 
 def price_tail_returns(spark: SparkSession, landing: str, rows: int = 1000) -> DataFrame:

@@ -28,7 +28,8 @@ PRICE_SOURCE_CONFLICTS = query(
         max(abs(a.close - b.close) / b.close) AS max_gap
     FROM closes a JOIN closes b USING (ticker, date) WHERE a.strength < b.strength GROUP BY ALL""",
     closes=f"""SELECT * FROM price_outcomes WHERE {COMPLETE_BAR} QUALIFY close > 0
-        AND row_number() OVER (PARTITION BY strength, ticker, date ORDER BY id DESC, slot DESC) = 1""",
+        AND 1 = row_number()
+            OVER (PARTITION BY strength, ticker, date ORDER BY id DESC, slot DESC)""",
 )
 
 STORE_AND_READ_PRICES = query(

@@ -41,10 +41,19 @@ def roc_auc(spark: SparkSession, landing: str) -> DataFrame:
     return metrics.roc_auc(scored_outcomes(spark, landing), _BY_HORIZON)
 
 
-def roc_auc_approx(spark: SparkSession, landing: str) -> DataFrame:
-    """An estimate of that area per horizon and month."""
-    months = with_columns(scored_outcomes(spark, landing), {"score_month": "left(string(date), 7)"})
-    return metrics.binned_roc_auc(months, ["horizon", "score_month"])
+def roc_auc_approx(spark: SparkSession, landing: str, tolerance: float = 0.005) -> DataFrame:
+    """That area per horizon and month, estimated from histograms to within ``tolerance``.
+
+    Any month for which the histogram cannot guarantee that is computed exactly instead.
+    """
+    group = ["horizon", "score_month"]
+    scores = with_columns(scored_outcomes(spark, landing), {"score_month": "left(string(date), 7)"})
+    estimates = materialize(metrics.binned_roc_auc(scores, group), "areas")
+    is_rough = f"coalesce(max_error, 0) >= {tolerance}D"
+    rough, areas = estimates.where(is_rough), estimates.where(f"NOT {is_rough}").drop("max_error")
+    if rough.isEmpty():
+        return areas
+    return areas.unionByName(metrics.ranked_totals(scores.join(rough, group, "semi"), group, {}))
 
 
 def confidence_threshold(spark: SparkSession, landing: str) -> DataFrame:
@@ -70,7 +79,8 @@ def export_signals(spark: SparkSession, landing: str, output: str | None = None)
     current = model_history(spark, landing).where(f"is_current AND horizon IN {tuple(HORIZONS)}")
     thresholds = dict(current.select("horizon", "confidence_threshold").collect())
     latest = signals.latest_probabilities(raw(spark, landing, "score_log"))
-    rows, now = materialize(signals.horizon_signals(latest, thresholds), "signals"), datetime.now(UTC)
+    rows = materialize(signals.horizon_signals(latest, thresholds), "signals")
+    now = datetime.now(UTC)
     paths = {name: exports.export_signals(rows, output, name, now) for name in exports.FORMATS}
     return exports.read_text(spark, paths["csv"], exports.signal_records(rows, now).schema)
 

@@ -18,7 +18,8 @@ _TABLES = {
             FROM model_fits)
         WINDOW run AS (PARTITION BY run_id, horizon)
         QUALIFY NOT failed AND 1 = row_number() OVER (run ORDER BY failed, roc_auc DESC,
-            list_position(['forest', 'boosted', 'boosted_balanced'], model_type) NULLS LAST, fit_id)""",
+            list_position(['forest', 'boosted', 'boosted_balanced'], model_type) NULLS LAST,
+            fit_id)""",
     "versions": """SELECT *,
             row_number() OVER (PARTITION BY horizon ORDER BY trained_at, fit_id) AS number,
             'v' || number AS version, number = count(*) OVER (PARTITION BY horizon) AS is_current
@@ -26,14 +27,17 @@ _TABLES = {
     "latest_scores": "SELECT * FROM scores QUALIFY date = max(date) OVER (PARTITION BY ticker)",
     "daily": """SELECT horizon, date,
             coalesce(avg(next_return) FILTER (probability >= 0.52), 0) AS strategy_return,
-            avg(next_return) AS benchmark_return, count(*) FILTER (probability >= 0.52) AS n_signals,
+            avg(next_return) AS benchmark_return,
+            count(*) FILTER (probability >= 0.52) AS n_signals,
             avg(((probability >= 0.52)::INT = label)::INT) AS accuracy
         FROM outcomes WHERE next_return IS NOT NULL GROUP BY ALL""",
     "curves": """SELECT *, max(equity) OVER (PARTITION BY horizon, series ORDER BY date) AS peak
         FROM (SELECT *,
-                product(1 + daily_return) OVER (PARTITION BY horizon, series ORDER BY date) AS equity
+                product(1 + daily_return) OVER (PARTITION BY horizon, series ORDER BY date)
+                    AS equity
             FROM (SELECT horizon, 'strategy' AS series, date, strategy_return AS daily_return
-                FROM daily UNION ALL SELECT horizon, 'benchmark', date, benchmark_return FROM daily))""",
+                FROM daily
+                UNION ALL SELECT horizon, 'benchmark', date, benchmark_return FROM daily))""",
 }
 
 
@@ -66,15 +70,15 @@ MODEL_HISTORY = _query(
 SCORED_OUTCOMES = _query("SELECT * FROM outcomes")
 
 CLASSIFICATION_METRICS = _query(
-    """SELECT horizon, count(*) AS n_rows, round(avg((said = label)::INT), 4) AS accuracy,
-        coalesce(round(sum(said * label) / nullif(sum(said), 0), 4), 0) AS precision_up,
-        coalesce(round(sum(said * label) / nullif(sum(label), 0), 4), 0) AS recall_up,
-        coalesce(round(2 * sum(said * label) / nullif(sum(said + label), 0), 4), 0) AS f1
+    """SELECT horizon, count(*) AS n_rows, round_even(avg((said = label)::INT), 4) AS accuracy,
+        coalesce(round_even(sum(said * label) / nullif(sum(said), 0), 4), 0) AS precision_up,
+        coalesce(round_even(sum(said * label) / nullif(sum(label), 0), 4), 0) AS recall_up,
+        coalesce(round_even(2 * sum(said * label) / nullif(sum(said + label), 0), 4), 0) AS f1
     FROM (SELECT *, (probability > 0.5)::INT AS said FROM outcomes) GROUP BY horizon"""
 )
 
 ROC_AUC = _query(
-    f"SELECT * REPLACE (round(roc_auc, 4) AS roc_auc) FROM ({_areas('outcomes', 'horizon')})"
+    f"SELECT * REPLACE (round_even(roc_auc, 4) AS roc_auc) FROM ({_areas('outcomes', 'horizon')})"
 )
 
 EXACT_MONTHLY_ROC_AUC = _query(
@@ -125,9 +129,9 @@ DAILY_PORTFOLIO = _query("SELECT * FROM daily")
 
 EQUITY_CURVES = _query("SELECT *, (equity - peak) / peak AS drawdown FROM curves")
 
-_ROUNDED_METRICS = """round(#.total_return, 4) AS #_total_return,
-    round(#.sharpe_ratio, 3) AS #_sharpe_ratio, round(#.max_drawdown, 4) AS #_max_drawdown,
-    round(#.calmar_ratio, 3) AS #_calmar_ratio, round(#.win_rate, 4) AS #_win_rate"""
+_ROUNDED_METRICS = """round_even(#.total_return, 4) AS #_total_return,
+    round_even(#.sharpe_ratio, 3) AS #_sharpe_ratio, round_even(#.max_drawdown, 4) AS #_max_drawdown,
+    round_even(#.calmar_ratio, 3) AS #_calmar_ratio, round_even(#.win_rate, 4) AS #_win_rate"""
 
 STRATEGY_SUMMARY = _query(
     f"""SELECT horizon, strategy.n_days, {each(_ROUNDED_METRICS, ("strategy", "benchmark"))},
@@ -174,7 +178,7 @@ _HEALTH = {
                     OR accuracy_drop > 0.03 OR auc_drop > 0.03 THEN 'DEGRADED'
                 ELSE 'OK' END AS status,
             rows_evaluated,
-            {each("CASE WHEN status IN ('OK', 'DEGRADED') THEN round(#, 4) END AS #", _MEASURES)}
+            {each("CASE WHEN status IN ('OK', 'DEGRADED') THEN round_even(#, 4) END AS #", _MEASURES)}
         FROM measured""",
 }
 
@@ -187,7 +191,8 @@ RECENT_PERFORMANCE = _query(
 
 MONITOR_HISTORY = _query(
     "SELECT *, check_date = max(check_date) OVER () AS is_latest FROM verdicts",
-    weeks="""SELECT unnest(generate_series(max(date), min(date), -INTERVAL 7 DAY))::DATE AS check_date
+    weeks="""SELECT
+            unnest(generate_series(max(date), min(date), -INTERVAL 7 DAY))::DATE AS check_date
         FROM outcomes""",
     checks=f"""SELECT *, (SELECT max(number) FROM versions v
             WHERE v.horizon = w.horizon AND {utc_day("trained_at")} <= check_date) AS number

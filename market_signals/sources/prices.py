@@ -32,7 +32,7 @@ def complete_bars(candidates: DataFrame) -> DataFrame:
 
 
 def archive_candidates(lines: DataFrame, order: tuple[str, ...] = ("line_id",)) -> DataFrame:
-    """Typed bars from the text of a historical export. Dates count as written, whatever the zone."""
+    """Typed bars from the text of a historical export. Dates count as written, in any zone."""
     return lines.selectExpr(
         *order,
         computed_once(date=leading_day("date"), ticker=ticker("symbol")),

@@ -57,7 +57,7 @@ def maintain_daily_bars(
 ) -> StreamingQuery:
     """Keep a bar per ticker and day, in which every trade counts once however late it comes."""
     table = panel_dataset(trades.sparkSession, output, "day")
-    return _absorb_trades(trades, table, lambda stored, new: ticks.day_summaries(new, stored), interval)
+    return _absorb_trades(trades, table, ticks.day_summaries, interval)
 
 
 def read_daily_bars(spark: SparkSession, output: str) -> DataFrame:
@@ -74,7 +74,7 @@ def maintain_snapshots(
     return, so late trades for it need no history.
     """
 
-    def combine(stored: DataFrame | None, new: DataFrame) -> DataFrame:
+    def combine(new: DataFrame, stored: DataFrame | None) -> DataFrame:
         days = None
         if stored is not None:
             days = stored.selectExpr("ticker", "inline(array(today, previous))")
@@ -92,7 +92,7 @@ def read_snapshots(spark: SparkSession, output: str) -> DataFrame:
 def _absorb_trades(
     trades: DataFrame,
     table: Dataset,
-    combine: Callable[[DataFrame | None, DataFrame], DataFrame],
+    combine: Callable[[DataFrame, DataFrame | None], DataFrame],
     interval: str | None,
 ) -> StreamingQuery:
     """Add each trade to a table's sums exactly once.
@@ -114,6 +114,7 @@ def _absorb_trades(
         gained = ledger.written_since(table.version().notes.get(_ABSORBED, 0))
         periods = table.periods_of(gained)
         stored = table.read_periods(periods) if table.exists() else None
-        table.replace_periods(periods, combine(stored, gained), {_ABSORBED: ledger.version().number})
+        progress = {_ABSORBED: ledger.version().number}
+        table.replace_periods(periods, combine(gained, stored), progress)
 
     return start(trades, apply_batch, table.path, interval)

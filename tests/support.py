@@ -71,7 +71,7 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
 
 
 def assert_close(actual: list[tuple], expected: list[tuple], tolerance: float = 1e-9) -> None:
-    """Equal rows in the same order, with floats equal to within a relative or absolute tolerance."""
+    """Equal rows in the same order, with floats within a relative or absolute tolerance."""
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
     for got, wanted in zip(actual, expected):
         for at, (a, b) in enumerate(zip(got, wanted, strict=True)):

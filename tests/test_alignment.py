@@ -69,7 +69,8 @@ def test_a_report_without_news_has_no_match_rate(news, bars):
 
 def test_estimates_stay_close_beyond_the_size_of_the_sketch(spark):
     def keys(start, end):
-        return spark.range(start, end).selectExpr("string(id) AS ticker", "DATE '2020-01-01' AS date")
+        ids = spark.range(start, end)
+        return ids.selectExpr("string(id) AS ticker", "DATE '2020-01-01' AS date")
 
     [estimate] = rows_of(alignment.estimate_alignment(keys(0, 100_000), keys(60_000, 260_000)))
     assert estimate[:3] == (2020, 100_000, 200_000)

@@ -193,7 +193,8 @@ def test_news_options_with_a_fallback_for_an_empty_export(spark, landing, tmp_pa
 def test_appending_adds_only_unseen_stories_once(spark, landing, tmp_path):
     build_news(spark, landing, tmp_path / "news", sources=["export"])
     replies = table(spark, SCHEMAS["article_payloads"], [reply(1, "a", "Up", "Fresh", "Fresh")])
-    assert rows_of(append_articles(spark, tmp_path / "news", replies).select("title")) == [("Fresh",)]
+    added = append_articles(spark, tmp_path / "news", replies)
+    assert rows_of(added.select("title")) == [("Fresh",)]
     assert append_articles(spark, tmp_path / "news", replies).isEmpty()
     assert [title for _, title, _ in stories(spark, tmp_path / "news")] == ["Fresh", "Up", "up"]
 

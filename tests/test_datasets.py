@@ -61,7 +61,8 @@ def test_a_merge_rewrites_only_its_periods_and_may_empty_one(spark, dataset):
 
 def test_an_append_takes_the_stored_columns(spark, dataset):
     before = dataset.version().number
-    dataset.append(table(spark, "date DATE, ticker STRING, extra INT", [(date(2023, 2, 1), "C", 1)]))
+    other_columns = "date DATE, ticker STRING, extra INT"
+    dataset.append(table(spark, other_columns, [(date(2023, 2, 1), "C", 1)]))
     assert rows_of(dataset.written_since(before)) == [("C", date(2023, 2, 1), None)]
     assert dataset.read().count() == 5
 

@@ -1,4 +1,4 @@
-"""Splits, metrics, signals, returns, health and drift, against hand-worked and brute-force values."""
+"""Splits, metrics, signals, returns, health and drift, worked by hand or by brute force."""
 
 import math
 import random
@@ -27,7 +27,8 @@ def calendar(spark):
 
 
 def test_the_holdout_counts_dates_not_rows(calendar):
-    assert rows_of(splits.holdout(calendar).select(BOUNDS)) == [(1, day(19), day(20), day(24), 120, 5)]
+    [split] = rows_of(splits.holdout(calendar).select(BOUNDS))
+    assert split == (1, day(19), day(20), day(24), 120, 5)
 
 
 def test_folds_expand_and_a_gap_shortens_only_training(calendar):
@@ -100,7 +101,8 @@ def test_signals_hold_between_the_thresholds(spark):
 
 def test_failed_fits_never_win_and_ties_go_to_the_earlier_family(spark):
     def fit(fit_id, run_id, family, area, hour):
-        return fit_id, run_id, "h", family, math.inf, area, *[None] * 10, instant(f"2024-01-01 {hour}")
+        trained_at = instant(f"2024-01-01 {hour}")
+        return fit_id, run_id, "h", family, math.inf, area, *[None] * 10, trained_at
 
     fits = [
         fit(1, 1, "other", 0.6, "09:00"),
@@ -140,11 +142,13 @@ def test_each_health_status(spark):
     models = [(name, "v1", 1.0, None) for name in [*groups, "unscored"] if name != "unmodelled"]
     checks = table(
         spark,
-        "horizon STRING, version STRING, accuracy DOUBLE, roc_auc DOUBLE, confidence_threshold DOUBLE",
+        """horizon STRING, version STRING, accuracy DOUBLE, roc_auc DOUBLE,
+        confidence_threshold DOUBLE""",
         [*models, ("unmodelled",)],
     )
     verdicts = health.judge(scores(spark, **groups), checks)
-    columns = ["horizon", "status", "rows_evaluated", "accuracy_drop", "auc_drop", "calibration_acc"]
+    drops = ["accuracy_drop", "auc_drop"]
+    columns = ["horizon", "status", "rows_evaluated", *drops, "calibration_acc"]
     assert rows_of(verdicts.select(columns)) == [
         ("dropped", "DEGRADED", 100, 0.04, -0.8571, None),
         ("fine", "OK", 100, 0.0, -1.0, None),
@@ -191,7 +195,11 @@ def test_drift_needs_more_than_three_deviations_and_enough_rows(spark, recent_ro
 def test_scaling_ignores_the_holdout_and_leaves_constants_unscaled(spark):
     rows = feature_rows(spark, [(day(0), 1.0, 5.0), (day(1), 5.0, 5.0), (day(2), 103.0, 7.0)])
     scaled = distributions.standardize(rows, day(2)).select("date", "side", *FEATURES[:3])
-    expected = [(day(0), "train", -1, 0, 0), (day(1), "train", 1, 0, 0), (day(2), "holdout", 50, 2, 0)]
+    expected = [
+        (day(0), "train", -1, 0, 0),
+        (day(1), "train", 1, 0, 0),
+        (day(2), "holdout", 50, 2, 0),
+    ]
     assert_close(rows_of(scaled), expected)
     untrained = distributions.standardize(rows, day(0)).select("side", FEATURES[0]).distinct()
     assert rows_of(untrained) == [("holdout", None)]

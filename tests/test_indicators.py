@@ -113,7 +113,8 @@ def history(spark):
         f"if(date = DATE '{day(600)}', 0, open) AS open",
         f"if(date = DATE '{day(700)}', NULL, volume) AS volume",
     )
-    articles = table(spark, NEWS_SCHEMA, [("LONG", day(at), at % 5 / 4) for at in range(0, 1240, 6)])
+    scores = [("LONG", day(at), at % 5 / 4) for at in range(0, 1240, 6)]
+    articles = table(spark, NEWS_SCHEMA, scores)
     return flawed, articles
 
 

@@ -57,9 +57,10 @@ def test_signal_export(spark, landing, tmp_path):
     assert rows_of(as_json) == rows_of(exported)
 
 
-def test_monthly_areas_are_close_to_exact(spark, landing):
+@pytest.mark.parametrize("tolerance", [0.005, 1e-4])
+def test_monthly_areas_are_within_their_tolerance(spark, landing, tolerance):
     exact = rows_of(run_sql(scores_sql.EXACT_MONTHLY_ROC_AUC, landing))
-    assert_close(rows_of(scores.roc_auc_approx(spark, landing)), exact, tolerance=0.001)
+    assert_close(rows_of(scores.roc_auc_approx(spark, landing, tolerance)), exact, tolerance)
 
 
 def test_alignment_estimates_are_close_to_exact(spark, landing):

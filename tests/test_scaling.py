@@ -37,7 +37,8 @@ def shuffles(plan):
 
 
 def test_the_feature_table_shuffles_stored_bars_once_and_stays_in_the_jvm(large, plan_of, tmp_path):
-    bars, articles = (large.read.schema(s).parquet(str(tmp_path)) for s in (PRICE_SCHEMA, NEWS_SCHEMA))
+    bars = large.read.schema(PRICE_SCHEMA).parquet(str(tmp_path))
+    articles = large.read.schema(NEWS_SCHEMA).parquet(str(tmp_path))
     plan = plan_of(feature_table(bars, articles))
     assert shuffles(plan) == ["ticker, date", "ticker"]
     assert not re.search("Join|Python|Arrow|SinglePartition|article:", plan)

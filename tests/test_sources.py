@@ -42,7 +42,8 @@ def zipped(members, compression=zipfile.ZIP_DEFLATED):
 def archives(spark):
     good = zipped(
         {
-            "history/ab.csv": "Date,Close,Adj Close\r\n2020-01-01,1.5,9\r\njunk,2,9\r\n2020-01-03,-1",
+            "history/ab.csv": "Date,Close,Adj Close\r\n"
+            "2020-01-01,1.5,9\r\njunk,2,9\r\n2020-01-03,-1",
             "all.csv": '\N{BYTE ORDER MARK} CLOSE , Ticker ,date,volume\n3,na,2020-01-01,"1,204"\n'
             "4,,2020-01-02,5\n",
             "empty.csv": "",
@@ -85,7 +86,8 @@ def test_sample_archives_match_a_plain_python_reading(spark):
             continue
         archive = zipfile.ZipFile(content)
         for name in (name for name in archive.namelist() if name.endswith(".csv")):
-            for number, line in enumerate(csv.DictReader(archive.read(name).decode().split("\n")), 1):
+            lines = csv.DictReader(archive.read(name).decode().split("\n"))
+            for number, line in enumerate(lines, 1):
                 cells = {key.strip().lower(): value for key, value in line.items()}
                 symbol = cells.get("symbol", cells.get("ticker", name.split("/")[-1][:-4]))
                 try:
