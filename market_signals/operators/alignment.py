@@ -9,24 +9,27 @@ from market_signals.operators.normalize import normalize_keys
 
 JOIN_MODES = ("inner", "left", "right", "outer")
 
-# A ticker-day with more articles than this is joined in several tasks.
-ARTICLES_PER_TASK = 250_000
+# A ticker-day with more articles than this is joined in several lanes. Beyond the most lanes, which
+# are more than any cluster has tasks, each lane simply holds more.
+ARTICLES_PER_LANE = 1000
+_MOST_LANES = 100_000
 
 # The most ticker-days that get that treatment, which bounds their broadcast. Any other holds under
 # a ten-thousandth of the news and is joined, just as completely, in the ordinary way.
 _BUSIEST_DAYS = 10_000
 
 
-def busy_days(news: DataFrame, articles_per_task: int = ARTICLES_PER_TASK) -> list[dict]:
-    """The ticker-days whose articles would overload a task, and how many ``lanes`` each needs."""
-    counts = news.select(*BAR_KEY).groupBy(*BAR_KEY).count()
+def busy_days(news: DataFrame, articles_per_lane: int = ARTICLES_PER_LANE) -> list[dict]:
+    """The ticker-days whose articles could overload a task, and how many ``lanes`` each gets."""
+    lanes = f"int(least(ceil(count / {articles_per_lane}), {_MOST_LANES})) AS lanes"
     busiest = (
-        counts.where(F.col("count") > articles_per_task)
+        news.groupBy(*BAR_KEY)
+        .count()
+        .where(F.col("count") > articles_per_lane)
         .orderBy(F.desc("count"))
         .limit(_BUSIEST_DAYS)
-        .selectExpr(*BAR_KEY, f"int(ceil(count / {articles_per_task})) AS lanes")
     )
-    return [row.asDict() for row in busiest.collect()]
+    return [row.asDict() for row in busiest.selectExpr(*BAR_KEY, lanes).collect()]
 
 
 def join_news_prices(

@@ -120,7 +120,8 @@ _TABLES = {
             {each(f"{finite('#')} AS #", OHLCV)}
         FROM vendor_bars""",
     "panel": f"""SELECT * FROM vendor WHERE {COMPLETE_BAR}
-        QUALIFY bar_id = max(bar_id) OVER (PARTITION BY ticker, date) AND close > 0""",
+        QUALIFY row_number() OVER (PARTITION BY ticker, date ORDER BY bar_id DESC) = 1
+            AND close > 0""",
     "members": f"""SELECT replace({ticker("symbol")}, '.', '-') AS ticker, count(*) AS n_listings
         FROM index_members WHERE ticker IS NOT NULL GROUP BY ALL""",
     "exported": f"""SELECT line_id, {iso_day("date")} AS date, {ticker("stock_symbol")} AS ticker,
@@ -129,7 +130,7 @@ _TABLES = {
             {finite("sentiment_score")} AS sentiment_score
         FROM raw_news""",
     "articles": f"""SELECT * FROM exported WHERE {COMPLETE_ARTICLE}
-        QUALIFY line_id = min(line_id) OVER (PARTITION BY ticker, date, title)""",
+        QUALIFY row_number() OVER (PARTITION BY ticker, date, title ORDER BY line_id) = 1""",
     "replies": f"""SELECT request_id, {ticker("ticker")} AS ticker,
             {utc_day("fetched_at")} AS fetched_on, if(json_valid(body), body, NULL) AS reply
         FROM article_payloads""",
@@ -174,7 +175,8 @@ _TABLES = {
     "horizons": f"SELECT unnest({list(HORIZONS)}) AS horizon",
     "scores": """SELECT * FROM score_log
         WHERE isfinite(probability) AND probability BETWEEN 0 AND 1
-        QUALIFY score_id = max(score_id) OVER (PARTITION BY ticker, date, horizon)""",
+        QUALIFY 1 = row_number()
+            OVER (PARTITION BY ticker, date, horizon ORDER BY score_id DESC)""",
 }
 
 

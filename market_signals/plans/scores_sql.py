@@ -130,7 +130,8 @@ DAILY_PORTFOLIO = _query("SELECT * FROM daily")
 EQUITY_CURVES = _query("SELECT *, (equity - peak) / peak AS drawdown FROM curves")
 
 _ROUNDED_METRICS = """round_even(#.total_return, 4) AS #_total_return,
-    round_even(#.sharpe_ratio, 3) AS #_sharpe_ratio, round_even(#.max_drawdown, 4) AS #_max_drawdown,
+    round_even(#.sharpe_ratio, 3) AS #_sharpe_ratio,
+    round_even(#.max_drawdown, 4) AS #_max_drawdown,
     round_even(#.calmar_ratio, 3) AS #_calmar_ratio, round_even(#.win_rate, 4) AS #_win_rate"""
 
 STRATEGY_SUMMARY = _query(
@@ -178,7 +179,7 @@ _HEALTH = {
                     OR accuracy_drop > 0.03 OR auc_drop > 0.03 THEN 'DEGRADED'
                 ELSE 'OK' END AS status,
             rows_evaluated,
-            {each("CASE WHEN status IN ('OK', 'DEGRADED') THEN round_even(#, 4) END AS #", _MEASURES)}
+            {each("if(status IN ('OK', 'DEGRADED'), round_even(#, 4), NULL) AS #", _MEASURES)}
         FROM measured""",
 }
 
