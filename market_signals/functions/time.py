@@ -1,7 +1,5 @@
 """Expressions that turn instants and date text into calendar days."""
 
-from market_signals.functions.text import stripped
-
 MICROS_PER_DAY = 86_400_000_000
 
 _DAY = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -30,11 +28,10 @@ def iso_utc_day(text: str) -> str:
 
     Only an offset can move the day, so only such text is parsed as an instant.
     """
-    bare = stripped(text)
-    with_seconds = f"if(substr({bare}, 17, 1) = ':', {bare}, overlay({bare}, ':00', 17, 0))"
+    with_seconds = f"if(substr({text}, 17, 1) = ':', {text}, overlay({text}, ':00', 17, 0))"
     return f"""CASE
-        WHEN {bare} RLIKE '^{_DAY}({_CLOCK}( ?(Z|UTC))?)?$'
-            THEN try_cast(left({bare}, 10) AS DATE)
-        WHEN {bare} RLIKE '^{_DAY}{_CLOCK} ?{_OFFSET}$'
+        WHEN {text} RLIKE '^{_DAY}({_CLOCK}( ?(Z|UTC))?)?$'
+            THEN try_cast(left({text}, 10) AS DATE)
+        WHEN {text} RLIKE '^{_DAY}{_CLOCK} ?{_OFFSET}$'
             THEN {utc_day(f"try_cast({with_seconds} AS TIMESTAMP)")}
     END"""

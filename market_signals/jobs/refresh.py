@@ -48,7 +48,11 @@ class Refresh:
 
 
 def refresh_datasets(
-    spark: SparkSession, landing: str, output: str, trigger: str = "manual", period: str = "year"
+    spark: SparkSession,
+    landing: str,
+    output: str,
+    trigger: str = "manual",
+    period: str | None = None,
 ) -> Refresh:
     """Rebuild ``stocks`` from the downloads and ``news`` from both sources, under ``output``.
 

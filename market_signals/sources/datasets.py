@@ -30,6 +30,10 @@ from market_signals.sources.files import Files
 PERIODS = {"year": 4, "month": 7, "day": 10}
 _UNSPLIT = "all"
 
+# The input sizes up to which decades of data are best split by year, and by month.
+_YEARLY_BYTES = 64 * 2**30
+_MONTHLY_BYTES = 2 * 2**40
+
 
 @dataclass(frozen=True)
 class Version:
@@ -214,6 +218,12 @@ def _written_for(folder: str) -> int:
     return int(folder.removeprefix("data/").partition("-")[0])
 
 
+def fitting_period(spark: SparkSession, input_path: str) -> str:
+    """The period for a dataset made from this input: few files if small, cheap merges if large."""
+    size = Files(spark, input_path).size()
+    return "year" if size <= _YEARLY_BYTES else "month" if size <= _MONTHLY_BYTES else "day"
+
+
 def panel_dataset(spark: SparkSession, path: str, period: str | None = "year") -> Dataset:
     """A dataset with one row per ticker and date, such as prices or features."""
     return Dataset(spark, path, BAR_KEY, period)

@@ -20,6 +20,11 @@ class Files:
     def exists(self, name: str) -> bool:
         return self._system.exists(self._path(name))
 
+    def size(self) -> int:
+        """The bytes in all files under the folder; 0 if it does not exist."""
+        folder = self._new_path(self._folder)
+        return self._system.getContentSummary(folder).getLength() if self.exists("") else 0
+
     def names(self, pattern: str) -> list[str]:
         """The last path component of everything that matches a glob, in ascending order."""
         found = self._system.globStatus(self._path(pattern)) or []

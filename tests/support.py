@@ -8,6 +8,7 @@ from functools import cache
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -80,6 +81,13 @@ def assert_close(actual: list[tuple], expected: list[tuple], tolerance: float =
             assert same, f"column {at}: {a!r} != {b!r}\n   got {got}\nwanted {wanted}"
 
 
+def area(labels: Iterable[int], probabilities: Iterable[float]) -> float:
+    """The area under the ROC curve, by comparing every UP row with every DOWN row."""
+    labels, probabilities = np.asarray(labels), np.asarray(probabilities)
+    gaps = probabilities[labels == 1, None] - probabilities[None, labels == 0]
+    return (np.sign(gaps).mean() + 1) / 2
+
+
 @cache
 def _database(landing: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
