@@ -24,9 +24,14 @@ def change(value: str, bars: int = 1) -> str:
     return f"(try_divide({value}, {earlier(value, bars)}) - 1)"
 
 
-def trailing(aggregate: str, bars: int) -> str:
-    """An aggregate call over up to so many bars, ending with the current one."""
-    return f"{aggregate} OVER ({_BY_TICKER} ROWS {bars - 1} PRECEDING)"
+def trailing(function: str, value: str, bars: int) -> str:
+    """An aggregate of up to so many doubles, ending with the current one. A null counts as NaN.
+
+    Spark walks the frame anew for every row, and that walk is most of the cost of the features.
+    NaN carries a gap through a sum by itself, so the walk needs neither null checks nor a count.
+    """
+    frame = f"{_BY_TICKER} ROWS {bars - 1} PRECEDING"
+    return f"{function}(coalesce({value}, double('NaN'))) OVER ({frame})"
 
 
 def whole_history(aggregate: str) -> str:
@@ -36,6 +41,11 @@ def whole_history(aggregate: str) -> str:
 
 
 def rolling(function: str, value: str, bars: int) -> str:
-    """An aggregate of the last so many values; null unless every one of them is present."""
-    present = trailing(f"count({value})", bars)
-    return f"CASE WHEN {present} = {bars} THEN {trailing(f'{function}({value})', bars)} END"
+    """The ``sum`` or ``stddev_samp`` of the last so many values; null unless all are present."""
+    result = f"nanvl({trailing(function, value, bars)}, double(NULL))"
+    return f"CASE WHEN {BAR_NUMBER} >= {bars} THEN {result} END"
+
+
+def rolling_mean(value: str, bars: int) -> str:
+    """The mean of the last so many values; null unless all are present."""
+    return f"({rolling('sum', value, bars)} / {bars}D)"

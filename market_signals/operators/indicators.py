@@ -20,6 +20,7 @@ from market_signals.functions.series import (
     earlier,
     later,
     rolling,
+    rolling_mean,
     trailing,
     whole_history,
 )
@@ -55,7 +56,7 @@ def moving_averages(periods: Sequence[int] = (5, 20, 50)) -> Indicator:
     """``sma_N``: the mean close of N bars. ``sma_ratio_A_B``: each shorter over each longer one."""
     pairs = combinations(sorted(periods), 2)
     return [
-        {f"sma_{bars}": rolling("avg", "close", bars) for bars in periods},
+        {f"sma_{bars}": rolling_mean("close", bars) for bars in periods},
         {f"sma_ratio_{a}_{b}": ratio(f"sma_{a}", f"sma_{b}") for a, b in pairs},
     ]
 
@@ -76,8 +77,8 @@ def yearly_range(bars: int = TRADING_DAYS_PER_YEAR) -> Indicator:
     return [
         {
             "_bar": BAR_NUMBER,
-            "_high": trailing("max(close)", stride),
-            "_low": trailing("min(close)", stride),
+            "_high": trailing("max", "close", stride),
+            "_low": trailing("min", "close", stride),
         },
         {"high_52w": extreme("greatest", "_high"), "low_52w": extreme("least", "_low")},
         {
@@ -99,7 +100,7 @@ def volatility(short: int = 5, long: int = 21) -> Indicator:
 def volume_ratios(periods: Sequence[int] = (5, 21)) -> Indicator:
     """The mean volume of N bars, and the bar's volume relative to it."""
     return [
-        {f"volume_sma_{bars}": rolling("avg", "volume", bars) for bars in periods},
+        {f"volume_sma_{bars}": rolling_mean("volume", bars) for bars in periods},
         {f"volume_ratio_{bars}d": ratio("volume", f"volume_sma_{bars}") for bars in periods},
     ]
 
@@ -118,8 +119,8 @@ def rsi(periods: Sequence[int] = (14, 28)) -> Indicator:
     """The relative strength index with simple means; null for a period without any loss."""
 
     def index(bars: int) -> str:
-        gains = trailing("sum(greatest(_move, 0D))", bars)
-        losses = trailing("sum(greatest(-_move, 0D))", bars)
+        gains = trailing("sum", "greatest(_move, 0D)", bars)
+        losses = trailing("sum", "greatest(-_move, 0D)", bars)
         return f"CASE WHEN _bar > {bars} THEN 100 - 100 / (1 + {ratio(gains, losses)}) END"
 
     return [
@@ -138,7 +139,7 @@ def bollinger(bars: int = 20, deviations: float = 2.0) -> Indicator:
     position = f"(close - {lower}) / ({upper} - {lower} + {_BAND_EPSILON}D)"
     return [
         {
-            "_centre": rolling("avg", "close", bars),
+            "_centre": rolling_mean("close", bars),
             "_reach": f"{deviations}D * {rolling('stddev_samp', 'close', bars)}",
         },
         {

@@ -56,7 +56,10 @@ def ticker_universe(
 def keep_tickers(rows: DataFrame, tickers: Tickers) -> DataFrame:
     """The rows of the requested tickers; no request means all. A list is pushed to the scan."""
     if isinstance(tickers, DataFrame):
-        return rows.join(distinct_tickers(tickers), "ticker", "left_semi").select(*rows.columns)
+        wanted = distinct_tickers(tickers)
+        if wanted.isEmpty():
+            return rows
+        return rows.join(wanted, "ticker", "left_semi").select(*rows.columns)
     requested = ticker_list(tickers)
     return rows.where(F.col("ticker").isin(requested)) if requested else rows
 

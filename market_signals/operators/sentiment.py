@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from market_signals.columns import BAR_KEY, SENTIMENT_FEATURES
 from market_signals.functions import finite, named, with_columns
-from market_signals.functions.series import rolling
+from market_signals.functions.series import rolling_mean
 from market_signals.operators.indicators import add_indicators, next_return
 
 log = logging.getLogger(__name__)
@@ -49,7 +49,7 @@ def add_sentiment(bars: DataFrame, news: DataFrame | None) -> DataFrame:
         name: f"coalesce(if(_ahead.date = date, double(_ahead.{name}), NULL), 0)" for name in _DAILY
     }
     attached = with_columns(with_columns(both, ahead).where("_is_bar"), same_day)
-    usual = rolling("avg", "sentiment_mean", MOMENTUM_BARS)
+    usual = rolling_mean("sentiment_mean", MOMENTUM_BARS)
     momentum = {"sentiment_momentum": f"coalesce(sentiment_mean - {usual}, 0)"}
     return with_columns(attached.drop("_day", "_is_bar", "_ahead"), momentum)
 

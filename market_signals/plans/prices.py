@@ -43,10 +43,9 @@ def normalize_bars(spark: SparkSession, landing: str) -> DataFrame:
 
 def symbol_list(spark: SparkSession, landing: str, output: str | None = None) -> DataFrame:
     """The index members as tickers, stored as CSV for later runs and read back."""
-    output = output or scratch_folder(spark, "symbols")
     tickers = selection.index_tickers(raw(spark, landing, "index_members"))
-    exports.write_text(tickers, output)
-    return exports.read_text(spark, output, tickers.schema)
+    path = exports.export_symbol_list(tickers, output or scratch_folder(spark, "symbols"))
+    return exports.read_text(spark, path, tickers.schema)
 
 
 def ticker_universe(spark: SparkSession, landing: str, tickers: str | None = None) -> DataFrame:
@@ -85,14 +84,21 @@ def store_and_read_prices(
     spark: SparkSession,
     landing: str,
     output: str | None = None,
+    *,
+    tickers: selection.Tickers = None,
     start: date = date(2023, 1, 1),
     end: date = date(2024, 1, 1),
+    overwrite: bool = True,
 ) -> DataFrame:
-    """Store the broker's panel, then read the index members' bars for a date range from it."""
+    """Store the broker's panel, then read some tickers' bars from ``start`` to before ``end``.
+
+    The tickers default to the index members, and an empty request means all.
+    """
     dataset = panel_dataset(spark, output or scratch_folder(spark, "stocks"))
-    dataset.publish(vendor_panel(spark, landing))
-    members = selection.index_tickers(raw(spark, landing, "index_members"))
-    return selection.keep_tickers(dataset.read(start, end), members)
+    dataset.publish(vendor_panel(spark, landing), overwrite=overwrite)
+    if tickers is None:
+        tickers = selection.index_tickers(raw(spark, landing, "index_members"))
+    return selection.keep_tickers(dataset.read(start, end), tickers)
 
 
 def upsert_prices(spark: SparkSession, landing: str, output: str | None = None) -> DataFrame:

@@ -101,7 +101,7 @@ def strategy_summary(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def recent_performance(spark: SparkSession, landing: str) -> DataFrame:
-    """Each horizon's deployed model, judged on the last 30 days of logged scores."""
+    """Each horizon's deployed model, assessed on the last 30 days of logged scores."""
     return health.recent_health(*_logs(spark, landing)).drop("version")
 
 

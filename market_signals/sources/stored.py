@@ -47,7 +47,7 @@ def read_price_layouts(spark: SparkSession, paths: Mapping[str, str]) -> DataFra
 
 
 def _stored_schema(spark: SparkSession, path: str) -> StructType | str:
-    before = spark.conf.get(_NANOS_AS_LONG)
+    before = spark.conf.get(_NANOS_AS_LONG, None)
     spark.conf.set(_NANOS_AS_LONG, "true")
     try:
         return spark.read.parquet(path).schema
@@ -56,4 +56,7 @@ def _stored_schema(spark: SparkSession, path: str) -> StructType | str:
             raise
         return "date DATE, ticker STRING"
     finally:
-        spark.conf.set(_NANOS_AS_LONG, before)
+        if before is None:
+            spark.conf.unset(_NANOS_AS_LONG)
+        else:
+            spark.conf.set(_NANOS_AS_LONG, before)

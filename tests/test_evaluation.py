@@ -146,7 +146,7 @@ def test_each_health_status(spark):
         confidence_threshold DOUBLE""",
         [*models, ("unmodelled",)],
     )
-    verdicts = health.judge(scores(spark, **groups), checks)
+    verdicts = health.assess(scores(spark, **groups), checks)
     drops = ["accuracy_drop", "auc_drop"]
     columns = ["horizon", "status", "rows_evaluated", *drops, "calibration_acc"]
     assert rows_of(verdicts.select(columns)) == [
