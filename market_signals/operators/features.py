@@ -22,10 +22,10 @@ from market_signals.operators.sentiment import add_sentiment
 WARMUP_BARS = TRADING_DAYS_PER_YEAR - 1
 
 # MACD and sentiment are defined on every bar. Leaving them out of the test lets Spark skip them
-# wherever a report only needs to know which rows are complete. Multiplying by 0 gives NaN for an
-# infinity and null for a null, so the sum is 0 only if every feature is a finite number.
+# wherever a report only needs to know which rows are complete. A sum is a finite number only if all
+# its terms are, and testing just the sum keeps the generated method small enough to be compiled.
 _FALLIBLE = [name for name in PRICE_FEATURES if not name.startswith("macd")]
-_IS_COMPLETE = f"({' + '.join(f'{name} * 0D' for name in _FALLIBLE)}) <=> 0D"
+_IS_COMPLETE = f"coalesce(abs({' + '.join(_FALLIBLE)}) < double('Infinity'), false)"
 
 
 def feature_table(
