@@ -184,7 +184,10 @@ _COMMANDS: dict[str, tuple[Callable, str]] = {
         features.build_features,
         "stocks news output --null-unknown-labels --period",
     ),
-    "update-features": (features.update_features, "stocks news features --since"),
+    "update-features": (
+        features.update_features,
+        "stocks news features --since --null-unknown-labels",
+    ),
     "train": (_train, f"features registry {_TRAINING}"),
     "predict": (
         modelling.predict,

@@ -85,8 +85,11 @@ def _join_in_lanes(news: DataFrame, bars: DataFrame, how: str, busy: list[dict])
 
 def day_counts(news: DataFrame, bars: DataFrame) -> DataFrame:
     """``news_rows`` and ``stock_rows`` of every ticker and date that occurs on either side."""
-    counts = {"news_rows": "count_if(is_news)", "stock_rows": "count_if(NOT is_news)"}
-    return _tagged_keys(news, bars).groupBy(*BAR_KEY).agg(*named(counts))
+    articles, prices = (
+        rows.dropna(subset=list(BAR_KEY)).groupBy(*BAR_KEY).agg(*named({name: "count(*)"}))
+        for rows, name in ((news, "news_rows"), (bars, "stock_rows"))
+    )
+    return articles.join(prices, list(BAR_KEY), "outer").fillna(0)
 
 
 def matched_keys(news: DataFrame, bars: DataFrame) -> DataFrame:

@@ -40,7 +40,9 @@ def feature_table(
     return rows.where(_IS_COMPLETE).selectExpr(*FEATURE_TABLE_COLUMNS)
 
 
-def feature_tail(bars: DataFrame, news: DataFrame | None, since: date) -> DataFrame:
+def feature_tail(
+    bars: DataFrame, news: DataFrame | None, since: date, unknown_label: int | None = 0
+) -> DataFrame:
     """The part of the feature table that bars from ``since`` on can add to or change.
 
     Rows from ``since`` on are complete. Earlier rows are those whose labels can reach a new bar,
@@ -50,7 +52,7 @@ def feature_tail(bars: DataFrame, news: DataFrame | None, since: date) -> DataFr
     is_new = f"date >= DATE '{since}'"
     in_reach = f"coalesce({later('date', reach)}, {whole_history('max(date)')}) >= DATE '{since}'"
     history = with_columns(add_macd(add_sentiment(bars, news)), {"in_reach": in_reach})
-    rows = _add_fixed_periods(history.where("in_reach"))
+    rows = _add_fixed_periods(history.where("in_reach"), unknown_label)
     return rows.where(f"NOT {is_new} OR {_IS_COMPLETE}").selectExpr(*FEATURE_TABLE_COLUMNS)
 
 

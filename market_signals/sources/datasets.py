@@ -89,7 +89,7 @@ class Dataset:
         return self._scan(self.version(), periods)
 
     def written_since(self, number: int) -> DataFrame:
-        """The rows of an append-only dataset that came after the version with this number."""
+        """The rows that were appended or rewritten after the version with this number."""
         version = self.version()
         return self._scan(version, version.folders, after=number)
 
@@ -98,7 +98,8 @@ class Dataset:
         period = self.version().period
         if period is None:
             return [_UNSPLIT]
-        return [row[0] for row in rows.selectExpr(_period_name(period)).distinct().collect()]
+        names = rows.selectExpr(_period_name(period)).distinct()
+        return sorted(name for (name,) in names.collect())
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Spread rows evenly over tasks by period and order, so files cover disjoint key ranges."""
@@ -158,6 +159,14 @@ class Dataset:
         self.replace_periods(periods, combine(stored, changes), notes)
         return periods
 
+    def compact(self, max_folders: int = 32) -> list[str]:
+        """Rewrite the periods that appends have scattered over too many folders; name them."""
+        folders = self.version().folders
+        scattered = [name for name, held in folders.items() if len(held) > max_folders]
+        if scattered:
+            self.replace_periods(scattered, self.read_periods(scattered))
+        return scattered
+
     def unused_folders(self) -> list[str]:
         """Folders that the newest version no longer needs, for a retention job to remove."""
         version = self.version()

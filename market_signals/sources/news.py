@@ -19,6 +19,7 @@ from market_signals.functions import (
     with_columns,
 )
 from market_signals.operators.normalize import coerce_numbers, normalize_columns, normalize_keys
+from market_signals.sources.exports import QUOTED_CSV
 
 log = logging.getLogger(__name__)
 
@@ -47,7 +48,7 @@ SERVICE_WINDOW_DAYS = 25
 _TEXT_COLUMNS = ("title", "article", "publisher", "url")
 
 # Spark's JSON parser ignores whatever follows the first value. Parsing the body as the first of two
-# array elements makes trailing text an error, as it is in strict JSON.
+# array elements makes trailing text an error, as it is in strict JSON. So is a repeated key.
 _ENVELOPE = "try_parse_json(concat('[', body, ',', octet_length(body), ']'))"
 _IS_JSON = """coalesce(try_variant_get(envelope, '$[1]', 'bigint') = body_bytes, false)
     AND try_variant_get(envelope, '$[2]') IS NULL"""
@@ -68,9 +69,7 @@ def read_news_csv(
     does. A file with other columns is an error, not a silent shift. Multi-line files cannot be
     split, so land a large export as many files.
     """
-    reader = spark.read.options(
-        header=True, multiLine=True, escape='"', encoding="UTF-8", enforceSchema=header is None
-    )
+    reader = spark.read.options(**QUOTED_CSV, enforceSchema=header is None)
     names = header or reader.csv(path).columns
     fields = [
         StructField(name, LongType() if name == "line_id" else StringType()) for name in names

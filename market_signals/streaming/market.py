@@ -97,24 +97,31 @@ def _absorb_trades(
 ) -> StreamingQuery:
     """Add each trade to a table's sums exactly once.
 
-    Trades with unseen ids are appended to a ledger. The table then absorbs what the ledger gained,
-    and records how far it got in the same commit. A stop between the two steps is caught up next
-    time, and a replayed batch finds nothing unseen.
+    Trades with unseen ids are appended to a ledger, stamped with its version. The table then
+    absorbs what the ledger gained, and records how far it got in the same commit. A stop between
+    the two steps is caught up next time, and a replayed batch finds nothing unseen.
     """
     ledger = Dataset(trades.sparkSession, f"{table.path}/trades", period="day")
 
     def apply_batch(raw: DataFrame) -> None:
-        batch = ticks.clean_trades(raw)
-        if ledger.exists():
-            extent = ["collect_set(string(date))", "min(trade_id)", "max(trade_id)"]
-            days, first_id, last_id = batch.selectExpr(*extent).first()
-            seen = ledger.read_periods(days).where(F.col("trade_id").between(first_id, last_id))
-            batch = batch.join(seen.select("trade_id"), "trade_id", "left_anti")
-        ledger.append(batch)
-        gained = ledger.written_since(table.version().notes.get(_ABSORBED, 0))
+        entry = ledger.version().number + 1
+        ledger.append(_unseen(ticks.clean_trades(raw), ledger).withColumn("entry", F.lit(entry)))
+
+        absorbed = table.version().notes.get(_ABSORBED, 0)
+        gained = ledger.written_since(absorbed).where(F.col("entry") > absorbed)
         periods = table.periods_of(gained)
         stored = table.read_periods(periods) if table.exists() else None
-        progress = {_ABSORBED: ledger.version().number}
-        table.replace_periods(periods, combine(gained, stored), progress)
+        table.replace_periods(periods, combine(gained, stored), {_ABSORBED: entry})
+        ledger.compact()
 
     return start(trades, apply_batch, table.path, interval)
+
+
+def _unseen(trades: DataFrame, ledger: Dataset) -> DataFrame:
+    """The trades that a ledger lacks. A copy has the same day and id, so little of it is read."""
+    if not ledger.exists():
+        return trades
+    extent = ["collect_set(string(date))", "min(trade_id)", "max(trade_id)"]
+    days, first_id, last_id = trades.selectExpr(*extent).first()
+    seen = ledger.read_periods(days).where(F.col("trade_id").between(first_id, last_id))
+    return trades.join(seen.select("trade_id"), "trade_id", "left_anti")

@@ -1,7 +1,9 @@
 """Helpers that build small tables and compare results."""
 
+import io
 import math
 import os
+import zipfile
 from collections.abc import Iterable, Mapping
 from datetime import UTC, date, datetime, timedelta
 from functools import cache
@@ -57,6 +59,14 @@ def land(folder: Path, **tables: Iterable[tuple | Mapping]) -> str:
     return str(folder)
 
 
+def zipped(members: Mapping[str, str], compression: int = zipfile.ZIP_DEFLATED) -> bytes:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", compression) as archive:
+        for name, text in members.items():
+            archive.writestr(name, text)
+    return content.getvalue()
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """All rows as tuples in a fixed order, with instants as UTC times without a zone."""
     arrow = result.toArrow() if isinstance(result, DataFrame) else result

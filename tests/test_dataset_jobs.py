@@ -14,8 +14,7 @@ from market_signals.plans import news as news_plans
 from market_signals.plans import prices as price_plans
 from market_signals.sources.stored import read_stored
 from market_signals.sources.tables import SCHEMAS
-from tests.support import day, instant, land, rows_of, table
-from tests.test_sources import zipped
+from tests.support import day, instant, land, rows_of, table, zipped
 
 
 def vendor_bar(bar_id, symbol, when, close, open_price=None):

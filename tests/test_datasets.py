@@ -6,7 +6,8 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from market_signals.sources.datasets import Dataset, panel_dataset
+from market_signals.sources.datasets import Dataset, fitting_period, panel_dataset
+from market_signals.sources.files import Files
 from market_signals.sources.tables import SPARK_ERRORS
 from tests.support import rows_of, table
 
@@ -59,14 +60,22 @@ def test_a_merge_rewrites_only_its_periods_and_may_empty_one(spark, dataset):
     assert set(dataset.read().inputFiles()) == untouched
 
 
-def test_an_append_takes_the_stored_columns(spark, dataset):
+def test_an_append_takes_the_stored_columns_and_can_be_compacted(spark, dataset):
     before = dataset.version().number
     other_columns = "date DATE, ticker STRING, extra INT"
     dataset.append(table(spark, other_columns, [(date(2023, 2, 1), "C", 1)]))
     assert rows_of(dataset.written_since(before)) == [("C", date(2023, 2, 1), None)]
+    assert [dataset.compact(max_folders=1) for _ in range(2)] == [["2023"], []]
     assert dataset.read().count() == 5
 
 
+def test_larger_inputs_get_finer_periods(spark, tmp_path, monkeypatch):
+    assert fitting_period(spark, tmp_path) == fitting_period(spark, tmp_path / "absent") == "year"
+    for size, period in {10**12: "month", 10**14: "day"}.items():
+        monkeypatch.setattr(Files, "size", lambda _, size=size: size)
+        assert fitting_period(spark, tmp_path) == period
+
+
 def test_an_empty_dataset_keeps_its_columns_and_a_missing_one_says_so(spark, tmp_path):
     dataset = panel_dataset(spark, tmp_path)
     with pytest.raises(FileNotFoundError):

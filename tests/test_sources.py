@@ -14,7 +14,7 @@ import pytest
 from market_signals.plans import prices as plans
 from market_signals.sources import exports, news, prices, stored, zip_archives
 from market_signals.sources.tables import SCHEMAS, SPARK_ERRORS
-from tests.support import day, instant, rows_of, sample_tables, table
+from tests.support import day, instant, rows_of, sample_tables, table, zipped
 
 AWKWARD_TEXTS = [
     'a comma, a "quote" and a back\\slash\\',
@@ -24,20 +24,13 @@ AWKWARD_TEXTS = [
     "# not a comment",
     '"',
     '\\"',
+    'a NUL beside a quote: \0"\0',
     "null",
     "caf\N{LATIN SMALL LETTER E WITH ACUTE} \N{CJK UNIFIED IDEOGRAPH-682A} \N{ROCKET}",
     "long " * 40_000,
 ]
 
 
-def zipped(members, compression=zipfile.ZIP_DEFLATED):
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", compression) as archive:
-        for name, text in members.items():
-            archive.writestr(name, text)
-    return content.getvalue()
-
-
 @pytest.fixture(scope="module")
 def archives(spark):
     good = zipped(
