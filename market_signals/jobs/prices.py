@@ -81,6 +81,11 @@ def build_prices(
         if not sources:
             return BuildReport()
         downloads = set(sources) - set(EXPORTS)
+        if requested or end or start != HISTORY_START:
+            # A narrow request is applied at the scan, so that the rest is never shuffled.
+            for name in downloads:
+                in_range = selection.between_dates(sources[name], start, end)
+                sources[name] = selection.keep_tickers(in_range, requested)
         merge = PriceMerge(sources, universe(without) if downloads else None, start, end, EXPORTS)
         return publish_with_report(dataset, merge.days, merge.bars, merge.losses(), allow_empty)
 

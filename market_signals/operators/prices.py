@@ -78,7 +78,7 @@ class PriceMerge:
         unscoped: Collection[str] = (),
     ):
         self._names = list(sources)
-        self._counts = {name: "true" if name in unscoped else "in_scope" for name in sources}
+        self._unscoped = set(unscoped)
         days = bars_by_source(sources)
         scope = ["true"]
         if universe is not None:
@@ -89,8 +89,13 @@ class PriceMerge:
         if end:
             scope.append(f"date < DATE '{end}'")
         days = with_columns(days, {"in_scope": " AND ".join(scope)})
-        offers = ", ".join(f"if({self._counts[name]}, {name}, NULL)" for name in reversed(sources))
-        self.days = with_columns(days, {"bar": f"if(date IS NULL, NULL, coalesce({offers}))"})
+        offers = ", ".join(f"if({self._offers(name)}, {name}, NULL)" for name in reversed(sources))
+        self.days = with_columns(days, {"bar": f"coalesce({offers})"})
+
+    def _offers(self, source: str) -> str:
+        """Whether a source has a bar that counts on a row of ``self.days``."""
+        in_scope = "true" if source in self._unscoped else "in_scope"
+        return f"(date IS NOT NULL AND {source} IS NOT NULL AND {in_scope})"
 
     def bars(self, days: DataFrame | None = None) -> DataFrame:
         """The clean panel. ``days`` may be ``self.days`` after repartitioning or observing it."""
@@ -109,13 +114,13 @@ class PriceMerge:
         """Per source and outcome, an aggregate over ``self.days`` that counts the raw rows."""
         counts = {}
         for rank, name in enumerate(self._names):
-            rows, counted = f"{name}_rows", f"date IS NOT NULL AND {self._counts[name]}"
-            beaten = [f"{self._counts[s]} AND {s}_rows > 0" for s in self._names[rank + 1 :]]
-            wins = f"{counted} AND {rows} > 0 AND NOT ({' OR '.join(beaten) or 'false'})"
+            rows, offers = f"{name}_rows", self._offers(name)
+            stronger = self._names[rank + 1 :]
+            wins = " AND ".join([offers, *(f"NOT {self._offers(other)}" for other in stronger)])
             per_day = {
                 "incomplete": f"if(date IS NULL, {rows}, 0)",
-                "out_of_scope": f"if(date IS NULL OR {self._counts[name]}, 0, {rows})",
-                "duplicate": f"if({counted}, {rows} - int({wins}), 0)",
+                "out_of_scope": f"if(date IS NULL OR {offers}, 0, {rows})",
+                "duplicate": f"if({offers}, {rows} - int({wins}), 0)",
                 "non_positive_close": f"int({wins} AND bar.close <= 0)",
                 "kept": f"int({wins} AND bar.close > 0)",
             }

@@ -33,7 +33,7 @@ def read_quotes(spark: SparkSession, output: str) -> DataFrame:
 
 
 def maintain_prices(
-    vendor_bars: DataFrame, output: str, interval: str | None = None, period: str = "month"
+    vendor_bars: DataFrame, output: str, interval: str | None = None, period: str = "day"
 ) -> StreamingQuery:
     """Keep the bar with the highest id per ticker and date.
 

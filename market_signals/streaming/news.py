@@ -12,7 +12,7 @@ from market_signals.streaming.runner import cached, start
 
 
 def maintain_articles(
-    replies: DataFrame, output: str, interval: str | None = None, period: str = "month"
+    replies: DataFrame, output: str, interval: str | None = None, period: str = "day"
 ) -> StreamingQuery:
     """Keep each story's copy from the earliest request. Unparsable replies are logged."""
     table = news_dataset(replies.sparkSession, output, period)
@@ -31,7 +31,7 @@ def read_articles(spark: SparkSession, output: str) -> DataFrame:
 
 
 def maintain_sentiment(
-    records: DataFrame, output: str, interval: str | None = None, period: str = "month"
+    records: DataFrame, output: str, interval: str | None = None, period: str = "day"
 ) -> StreamingQuery:
     """Keep the daily sentiment per ticker, counting each story once with its first copy's score.
 
