@@ -35,6 +35,10 @@ class Files:
         found = self._system.globStatus(self._path(pattern))
         return found[-1].getPath().getName() if found else None
 
+    def rename(self, name: str, new_name: str) -> None:
+        if not self._system.rename(self._path(name), self._path(new_name)):
+            raise OSError(f"{self._folder}/{name} could not be renamed to {new_name}")
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._path(name))
         try:
