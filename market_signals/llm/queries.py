@@ -2,7 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from market_signals.llm import exact_dedup, simhash, suffix_dedup
+from market_signals.llm import (
+    decontamination,
+    exact_dedup,
+    licenses,
+    mixing,
+    quality,
+    simhash,
+    suffix_dedup,
+)
+
+# Each language's share of the tokens in the training mix.
+LANGUAGE_WEIGHTS = {"en": 0.4, "de": 0.2, "es": 0.2, "fr": 0.2}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -30,3 +41,33 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of equal texts, and which of them stays."""
     return exact_dedup.exact_duplicates(read_table(spark, folder, "documents"))
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document contains a benchmark item, and which it covers best."""
+    documents, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return decontamination.contamination(documents, benchmark)
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The known licences that each document carries, and their most restrictive terms."""
+    return licenses.scan_licenses(read_table(spark, folder, "documents"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being good, and whether it is kept."""
+    documents, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    return quality.score_quality(documents, labels)
+
+
+def language_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each document is drawn for a mix with the target share of each language."""
+    documents, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    return language_rates(documents, labels)
+
+
+def language_rates(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """Mixing rates with languages as domains. Only documents labelled good vouch for ``lang``."""
+    vetted = labels.where("quality = 1").select("doc_id")
+    labelled = documents.selectExpr("doc_id", "lang AS domain").join(vetted, "doc_id", "left_semi")
+    return mixing.mixing_rates(documents, labelled, LANGUAGE_WEIGHTS)
