@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from market_signals.columns import HORIZONS, NEXT_DAY
+from market_signals.models.families import Settings
 from market_signals.plans import features_sql, inputs, models
 from market_signals.session import materialize
 from market_signals.sources.tables import SCHEMAS
@@ -107,9 +108,44 @@ def test_each_family_scores_the_whole_holdout_better_than_chance(
     assert area(labels, probabilities) > 0.58
 
 
+class FitReached(Exception):
+    """Stops a query once the test has seen what it would fit."""
+
+
+@pytest.mark.parametrize(
+    ("plan", "sizes"),
+    [
+        (models.fit_random_forest, {300}),
+        (models.fit_boosted, {300}),
+        (models.fit_boosted_balanced, {500}),
+        (models.random_search, {200, 300, 500}),
+        (models.train_all_horizons, {300, 500}),
+        (models.predict_signals, {300, 500}),
+        (models.monitor_models, {300, 500}),
+        (models.retrain_degraded, {300, 500}),
+        (models.walk_forward_scores, {500}),
+        (models.fold_diagnostics, {500}),
+        (models.walk_forward_backtest, {500}),
+        (models.features_train_evaluate, {300, 500}),
+    ],
+)
+def test_by_default_every_query_asks_for_all_its_trees(spark, landing, monkeypatch, plan, sizes):
+    asked, classifier = set(), Settings.classifier
+
+    def watched(settings):
+        estimator = classifier(settings)
+        asked.add(estimator.getMaxIter() if settings.learning_rate else estimator.getNumTrees())
+        raise FitReached
+
+    monkeypatch.setattr(Settings, "classifier", watched)
+    with pytest.raises(FitReached):
+        plan(spark, landing)
+    assert asked == sizes
+
+
 def test_the_search_refits_only_its_best_draw(spark, landing):
     grid = {"n_trees": [300], "max_depth": [1, 2]}
-    trials = models.random_search(spark, landing, grid=grid).collect()
+    trials = models.random_search(spark, landing, grid=grid, tree_share=0.02).collect()
     [best] = [trial for trial in trials if trial.is_best]
     assert [(trial.candidate, trial.n_folds) for trial in trials] == [(1, 5), (2, 5)]
     assert best.mean_auc == max(trial.mean_auc for trial in trials) > 0.58
