@@ -63,7 +63,7 @@ _ARGUMENTS = {
     "--sources": {"nargs": "+", "choices": news.SOURCES, "help": "news sources to use"},
     "--fallback-csv": {"help": "CSV export to read if the landed export is missing or empty"},
     "--first": {"type": int, "help": "keep only the first so many articles"},
-    "--period": {"choices": PERIODS, "help": "split by this instead of by the input's size"},
+    "--period": {"choices": PERIODS, "help": "split the dataset by this instead of by year"},
     "--trigger": {"help": "what started this run, for the report"},
     "--null-unknown-labels": {
         "dest": "unknown_label",

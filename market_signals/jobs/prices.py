@@ -10,7 +10,7 @@ from market_signals.jobs.reports import BuildReport, publish_with_report
 from market_signals.operators import selection
 from market_signals.operators.prices import HISTORY_START, PriceMerge, apply_delivery
 from market_signals.sources import prices
-from market_signals.sources.datasets import fitting_period, panel_dataset
+from market_signals.sources.datasets import DEFAULT_PERIOD, panel_dataset
 from market_signals.sources.tables import SPARK_ERRORS, Tables
 from market_signals.sources.zip_archives import read_zip_files, zip_candidates
 
@@ -52,7 +52,7 @@ def build_prices(
     skip: Collection[str] = (),
     optional: Collection[str] = ("archive",),
     zips: str | None = None,
-    period: str | None = None,
+    period: str = DEFAULT_PERIOD,
     allow_empty: bool = False,
 ) -> BuildReport:
     """Merge the price sources under ``landing`` and publish one bar per ticker and day.
@@ -65,7 +65,7 @@ def build_prices(
     if unknown := sorted({*skip, *optional} - set(SOURCES)):
         raise ValueError(f"Unknown price sources {unknown}; choose from {list(SOURCES)}")
     tables = Tables(spark, landing)
-    dataset = panel_dataset(spark, output, period or fitting_period(spark, landing))
+    dataset = panel_dataset(spark, output, period)
     requested = selection.ticker_list(tickers)
 
     def universe(without: set[str]) -> DataFrame:

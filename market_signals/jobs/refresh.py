@@ -12,6 +12,7 @@ from market_signals.jobs.news import build_news
 from market_signals.jobs.prices import build_prices
 from market_signals.jobs.reports import BuildReport
 from market_signals.session import concurrently
+from market_signals.sources.datasets import DEFAULT_PERIOD
 from market_signals.sources.tables import error_summary
 
 log = logging.getLogger(__name__)
@@ -52,7 +53,7 @@ def refresh_datasets(
     landing: str,
     output: str,
     trigger: str = "manual",
-    period: str | None = None,
+    period: str = DEFAULT_PERIOD,
 ) -> Refresh:
     """Rebuild ``stocks`` from the downloads and ``news`` from both sources, under ``output``.
 

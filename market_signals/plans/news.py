@@ -9,7 +9,7 @@ from market_signals.operators import explore, sentiment
 from market_signals.plans.inputs import export_articles, export_lines, news_merge, raw
 from market_signals.session import scratch_folder
 from market_signals.sources import news
-from market_signals.sources.datasets import fitting_period, news_dataset
+from market_signals.sources.datasets import news_dataset
 
 
 def flatten_articles(spark: SparkSession, landing: str) -> DataFrame:
@@ -43,7 +43,7 @@ def append_recent_articles(
 ) -> DataFrame:
     """Start a dataset from the export, add the service's recent articles, and return those."""
     output = output or scratch_folder(spark, "news")
-    dataset = news_dataset(spark, output, fitting_period(spark, landing))
+    dataset = news_dataset(spark, output)
     exported = export_articles(spark, landing)
     dataset.publish(exported.selectExpr(*NEWS_COLUMNS, "bigint(NULL) AS request_id"))
     added = jobs.append_articles(spark, dataset.path, raw(spark, landing, "article_payloads"))

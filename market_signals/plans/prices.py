@@ -12,7 +12,7 @@ from market_signals.operators.prices import clean_bars, source_conflicts
 from market_signals.plans.inputs import price_merge, raw, vendor_panel
 from market_signals.session import scratch_folder
 from market_signals.sources import exports, prices, zip_archives
-from market_signals.sources.datasets import Dataset, fitting_period, panel_dataset
+from market_signals.sources.datasets import Dataset, panel_dataset
 from market_signals.sources.tables import Tables
 
 
@@ -94,7 +94,7 @@ def store_and_read_prices(
 
     The tickers default to the index members, and an empty request means all.
     """
-    dataset = _new_stocks(spark, landing, output)
+    dataset = _new_stocks(spark, output)
     dataset.publish(vendor_panel(spark, landing), overwrite=overwrite)
     if tickers is None:
         tickers = selection.index_tickers(raw(spark, landing, "index_members"))
@@ -103,7 +103,7 @@ def store_and_read_prices(
 
 def upsert_prices(spark: SparkSession, landing: str, output: str | None = None) -> DataFrame:
     """Start a dataset from the export and merge the broker's bars in; say what each bar saw."""
-    dataset = _new_stocks(spark, landing, output)
+    dataset = _new_stocks(spark, output)
     exported = clean_bars(prices.archive_candidates(raw(spark, landing, "archive_prices")))
     dataset.publish(exported.selectExpr("*", "'kept' AS action"))
     jobs.upsert_prices(spark, dataset.path, raw(spark, landing, "vendor_bars"))
@@ -115,6 +115,5 @@ def price_tail_returns(spark: SparkSession, landing: str, rows: int = 1000) -> D
     return explore.tail_with_returns(vendor_panel(spark, landing), rows)
 
 
-def _new_stocks(spark: SparkSession, landing: str, output: str | None) -> Dataset:
-    output = output or scratch_folder(spark, "stocks")
-    return panel_dataset(spark, output, fitting_period(spark, landing))
+def _new_stocks(spark: SparkSession, output: str | None) -> Dataset:
+    return panel_dataset(spark, output or scratch_folder(spark, "stocks"))

@@ -8,14 +8,16 @@ last says which folders make up the dataset::
     stocks/versions/000002.json
 
 A stop therefore leaves the old version or the new one. Merges rewrite only the periods they touch.
-A dataset takes one writer at a time, and nothing here deletes published files.
+A dataset takes one writer at a time. A writer may retire what it wrote itself, and nothing else.
 """
 
 import json
 import uuid
+from collections import deque
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date, timedelta
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,10 +31,7 @@ from market_signals.sources.files import Files
 # The ways to split a dataset by its date column, and how much of the ISO date names a period.
 PERIODS = {"year": 4, "month": 7, "day": 10}
 _UNSPLIT = "all"
-
-# The input sizes up to which decades of data are best split by year, and by month.
-_YEARLY_BYTES = 64 * 2**30
-_MONTHLY_BYTES = 2 * 2**40
+DEFAULT_PERIOD = "year"
 
 
 @dataclass(frozen=True)
@@ -45,34 +44,57 @@ class Version:
     folders: dict[str, list[str]] = field(default_factory=dict)
     notes: dict[str, int] = field(default_factory=dict)
 
+    @cached_property
+    def data_folders(self) -> set[str]:
+        """The folders, one per write, of which this version uses any part."""
+        return {part.partition("/period=")[0] for held in self.folders.values() for part in held}
+
 
 class Dataset:
     """A stored table, split into periods of its ``date`` column and ordered within each.
 
     ``period`` is a key of ``PERIODS``, or None for a table that is not split. It applies when the
     dataset is published; appends and merges keep the split that it already has.
+
+    With ``keep_versions``, a long-lived writer such as a stream keeps only so many of the versions
+    that it has committed, and removes its own folders once none of those needs them.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, order: Sequence[str] = (), period: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        order: Sequence[str] = (),
+        period: str | None = None,
+        keep_versions: int | None = None,
     ):
         if period is not None and period not in PERIODS:
             raise ValueError(f"Unknown period {period!r}; choose from {list(PERIODS)}")
+        if keep_versions is not None and keep_versions < 1:
+            raise ValueError("At least the newest version must be kept")
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.order = tuple(order)
         self.period = period
         self._files = Files(spark, self.path)
+        self._keep_versions = keep_versions
+        self._own_versions: deque[Version] = deque()
+        self._own_folders: set[str] = set()
+        self._first_own: int | None = None
 
     def version(self) -> Version:
-        """The newest version; its number is 0 while nothing is published."""
+        """The newest version, numbered 0 while there is none. Its writer needs no listing."""
+        if self._own_versions:
+            newest = self._own_versions[-1]
+            if not self._files.exists(_version_file(newest.number + 1)):
+                return newest
         name = self._files.last_name("versions/*.json")
         if name is None:
             return Version(period=self.period)
         return Version(**json.loads(self._files.read_text(f"versions/{name}")))
 
     def exists(self) -> bool:
-        return self._files.last_name("versions/*.json") is not None
+        return self.version().number > 0
 
     def read(self, start: date | None = None, end: date | None = None) -> DataFrame:
         """The rows from ``start`` up to but not including ``end``. Other periods are not opened."""
@@ -134,14 +156,8 @@ class Dataset:
     ) -> None:
         """In one step, drop the stored rows of these periods, add ``rows`` and record ``notes``."""
         base = self.version()
-        if base.schema:
-            rows = rows.to(StructType.fromJson(base.schema).toNullable())
-        _, written = self._write(self._arrange(rows, base.period), base)
-        folders = {name: held for name, held in base.folders.items() if name not in periods}
-        for name, added in written.items():
-            folders[name] = folders.get(name, []) + added
-        notes = {**base.notes, **(notes or {})}
-        self._commit(Version(base.number + 1, base.period, rows.schema.jsonValue(), folders, notes))
+        kept = {name: held for name, held in base.folders.items() if name not in periods}
+        self._add(replace(base, folders=kept, notes={**base.notes, **(notes or {})}), rows)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without reading or rewriting the stored ones."""
@@ -160,23 +176,35 @@ class Dataset:
         return periods
 
     def compact(self, max_folders: int = 32) -> list[str]:
-        """Rewrite the periods that appends have scattered over too many folders; name them."""
-        folders = self.version().folders
-        scattered = [name for name, held in folders.items() if len(held) > max_folders]
-        if scattered:
-            self.replace_periods(scattered, self.read_periods(scattered))
-        return scattered
+        """Merge the small, recent folders of the periods that have too many; name those periods."""
+        base = self.version()
+        small = {
+            name: _recent(held) for name, held in base.folders.items() if len(held) > max_folders
+        }
+        if small:
+            large = {name: base.folders[name][: -len(held)] for name, held in small.items()}
+            rows = self._scan(replace(base, folders=small), small)
+            self._add(replace(base, folders=base.folders | large), rows)
+        return list(small)
 
     def unused_folders(self) -> list[str]:
         """Folders that the newest version no longer needs, for a retention job to remove."""
         version = self.version()
-        used = {folder.split("/")[1] for held in version.folders.values() for folder in held}
+        used = version.data_folders
         return [
             f"{self.path}/data/{name}"
             for name in self._files.names("data/*")
-            if name not in used and _written_for(f"data/{name}") <= version.number
+            if f"data/{name}" not in used and _written_for(f"data/{name}") <= version.number
         ]
 
+    def _add(self, base: Version, rows: DataFrame) -> None:
+        if base.schema:
+            rows = rows.to(StructType.fromJson(base.schema).toNullable())
+        _, written = self._write(self._arrange(rows, base.period), base)
+        grown = {name: base.folders.get(name, []) + added for name, added in written.items()}
+        schema, folders = rows.schema.jsonValue(), base.folders | grown
+        self._commit(Version(base.number + 1, base.period, schema, folders, base.notes))
+
     def _arrange(self, rows: DataFrame, period: str | None) -> DataFrame:
         keys = [F.expr(_period_name(period))] if period else []
         return rows.repartitionByRange(*keys, *self.order) if self.order else rows
@@ -184,6 +212,7 @@ class Dataset:
     def _write(self, rows: DataFrame, base: Version) -> tuple[str, dict[str, list[str]]]:
         folder = f"data/{base.number + 1:09d}-{uuid.uuid4().hex[:8]}"
         target = f"{self.path}/{folder}"
+        self._own_folders.add(folder)
         if base.period is None:
             ordered = rows.sortWithinPartitions(*self.order) if self.order else rows
             ordered.write.parquet(target)
@@ -201,7 +230,22 @@ class Dataset:
         return self._scan(version, version.folders).isEmpty()
 
     def _commit(self, version: Version) -> None:
-        self._files.create_text(f"versions/{version.number:09d}.json", json.dumps(asdict(version)))
+        self._files.create_text(_version_file(version.number), json.dumps(asdict(version)))
+        self._first_own = self._first_own or version.number
+        self._own_versions.append(version)
+        if len(self._own_versions) > (self._keep_versions or 1):
+            oldest = self._own_versions.popleft()
+            if self._keep_versions:
+                self._retire(oldest)
+
+    def _retire(self, version: Version) -> None:
+        # The first file stays, since it tells an earlier writer that its version is outdated.
+        if version.number != self._first_own:
+            self._files.remove(_version_file(version.number))
+        needed = set().union(*(kept.data_folders for kept in self._own_versions))
+        for folder in self._own_folders - needed:
+            self._files.remove(folder)
+        self._own_folders &= needed
 
     def _scan(self, version: Version, periods: Collection[str], after: int = 0) -> DataFrame:
         if version.schema is None:
@@ -227,17 +271,27 @@ def _written_for(folder: str) -> int:
     return int(folder.removeprefix("data/").partition("-")[0])
 
 
-def fitting_period(spark: SparkSession, input_path: str) -> str:
-    """The period for a dataset made from this input: few files if small, cheap merges if large."""
-    size = Files(spark, input_path).size()
-    return "year" if size <= _YEARLY_BYTES else "month" if size <= _MONTHLY_BYTES else "day"
+def _version_file(number: int) -> str:
+    return f"versions/{number:09d}.json"
+
+
+def _recent(folders: list[str]) -> list[str]:
+    """The folders from the first that spans no more versions than all later ones together.
+
+    A folder is thus rewritten only when that doubles it, and each row only a few times.
+    """
+    numbers = [0, *map(_written_for, folders)]
+    for at in range(len(folders)):
+        if numbers[at + 1] - numbers[at] <= numbers[-1] - numbers[at + 1]:
+            return folders[at:]
+    return folders[-2:]
 
 
-def panel_dataset(spark: SparkSession, path: str, period: str | None = "year") -> Dataset:
+def panel_dataset(spark: SparkSession, path: str, period: str | None = DEFAULT_PERIOD) -> Dataset:
     """A dataset with one row per ticker and date, such as prices or features."""
     return Dataset(spark, path, BAR_KEY, period)
 
 
-def news_dataset(spark: SparkSession, path: str, period: str | None = "year") -> Dataset:
+def news_dataset(spark: SparkSession, path: str, period: str | None = DEFAULT_PERIOD) -> Dataset:
     """A dataset of articles. Ordering by title too lets one busy ticker-day span many files."""
     return Dataset(spark, path, NEWS_KEY, period)

@@ -20,11 +20,6 @@ class Files:
     def exists(self, name: str) -> bool:
         return self._system.exists(self._path(name))
 
-    def size(self) -> int:
-        """The bytes in all files under the folder; 0 if it does not exist."""
-        folder = self._new_path(self._folder)
-        return self._system.getContentSummary(folder).getLength() if self.exists("") else 0
-
     def names(self, pattern: str) -> list[str]:
         """The last path component of everything that matches a glob, in ascending order."""
         found = self._system.globStatus(self._path(pattern)) or []
@@ -39,6 +34,10 @@ class Files:
         if not self._system.rename(self._path(name), self._path(new_name)):
             raise OSError(f"{self._folder}/{name} could not be renamed to {new_name}")
 
+    def remove(self, name: str) -> None:
+        """Delete a file or folder that the caller has made in this run."""
+        self._system.delete(self._path(name), True)
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._path(name))
         try:

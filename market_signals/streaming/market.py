@@ -9,9 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from market_signals.columns import BAR_KEY, OHLCV
 from market_signals.operators import ticks
 from market_signals.operators.prices import last_bars, valid_bars
-from market_signals.sources.datasets import Dataset, panel_dataset
+from market_signals.sources.datasets import Dataset
 from market_signals.sources.prices import complete_bars, vendor_candidates
-from market_signals.streaming.runner import start
+from market_signals.streaming.runner import maintained_dataset, start
 
 # The note in which a dataset records the version of the trade ledger that it has absorbed.
 _ABSORBED = "ledger_version"
@@ -19,7 +19,7 @@ _ABSORBED = "ledger_version"
 
 def maintain_quotes(quotes: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
     """Keep every ticker's latest quote. One that is older but lands later changes nothing."""
-    table = Dataset(quotes.sparkSession, output)
+    table = maintained_dataset(quotes, output)
 
     def apply_batch(batch: DataFrame) -> None:
         table.merge(batch, lambda stored, new: ticks.latest_quotes(stored.unionByName(new)))
@@ -39,7 +39,7 @@ def maintain_prices(
 
     Voided days are stored too, so that an older bar arriving later cannot bring them back.
     """
-    table = panel_dataset(vendor_bars.sparkSession, output, period)
+    table = maintained_dataset(vendor_bars, output, BAR_KEY, period)
 
     def apply_batch(batch: DataFrame) -> None:
         table.merge(batch, lambda stored, new: last_bars(stored.unionByName(new)))
@@ -56,7 +56,7 @@ def maintain_daily_bars(
     trades: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep a bar per ticker and day, in which every trade counts once however late it comes."""
-    table = panel_dataset(trades.sparkSession, output, "day")
+    table = maintained_dataset(trades, output, BAR_KEY, "day")
     return _absorb_trades(trades, table, ticks.day_summaries, interval)
 
 
@@ -81,7 +81,7 @@ def maintain_snapshots(
             days = days.dropna(subset=list(BAR_KEY))
         return ticks.last_two_days(ticks.day_summaries(new, days))
 
-    return _absorb_trades(trades, Dataset(trades.sparkSession, output), combine, interval)
+    return _absorb_trades(trades, maintained_dataset(trades, output), combine, interval)
 
 
 def read_snapshots(spark: SparkSession, output: str) -> DataFrame:
@@ -101,7 +101,7 @@ def _absorb_trades(
     absorbs what the ledger gained, and records how far it got in the same commit. A stop between
     the two steps is caught up next time, and a replayed batch finds nothing unseen.
     """
-    ledger = Dataset(trades.sparkSession, f"{table.path}/trades", period="day")
+    ledger = maintained_dataset(trades, f"{table.path}/trades", period="day")
 
     def apply_batch(raw: DataFrame) -> None:
         entry = ledger.version().number + 1

@@ -3,19 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from market_signals.columns import ARTICLE_COLUMNS, NEWS_KEY
+from market_signals.columns import ARTICLE_COLUMNS, BAR_KEY, NEWS_KEY
 from market_signals.operators.news import first_articles
 from market_signals.operators.sentiment import daily_sentiment
 from market_signals.sources import news
-from market_signals.sources.datasets import Dataset, news_dataset, panel_dataset
-from market_signals.streaming.runner import cached, start
+from market_signals.sources.datasets import Dataset
+from market_signals.streaming.runner import cached, maintained_dataset, start
 
 
 def maintain_articles(
     replies: DataFrame, output: str, interval: str | None = None, period: str = "day"
 ) -> StreamingQuery:
     """Keep each story's copy from the earliest request. Unparsable replies are logged."""
-    table = news_dataset(replies.sparkSession, output, period)
+    table = maintained_dataset(replies, output, NEWS_KEY, period)
 
     def apply_batch(batch: DataFrame) -> None:
         news.report_unparsable(batch)
@@ -38,11 +38,11 @@ def maintain_sentiment(
     An earlier copy can arrive late and displace a score that was already counted. So the scores are
     kept per story, without bodies, and the periods that a batch touches are summed up again.
     """
-    stories = news_dataset(records.sparkSession, f"{output}/stories", period)
+    stories = maintained_dataset(records, f"{output}/stories", NEWS_KEY, period)
+    table = maintained_dataset(records, output, BAR_KEY, stories.version().period)
 
     def apply_batch(batch: DataFrame) -> None:
         periods = stories.merge(batch, _first_copies)
-        table = panel_dataset(records.sparkSession, output, stories.version().period)
         table.replace_periods(periods, daily_sentiment(stories.read_periods(periods)))
 
     articles = news.complete_articles(news.export_candidates(records))

@@ -1,13 +1,24 @@
 """Read a landing folder as a stream, and apply its batches to stored datasets."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from market_signals.sources.datasets import Dataset
 from market_signals.sources.tables import SCHEMAS
 
+# A running stream keeps this many versions of a dataset, for readers that are still at work on one.
+KEPT_VERSIONS = 60
+
+
+def maintained_dataset(
+    stream: DataFrame, path: str, order: Sequence[str] = (), period: str | None = None
+) -> Dataset:
+    """A dataset that a stream writes, and whose superseded versions it retires as it goes."""
+    return Dataset(stream.sparkSession, path, order, period, KEPT_VERSIONS)
+
 
 def read_landing(
     spark: SparkSession, table: str, folder: str, files_per_batch: int | None = None
@@ -26,9 +37,19 @@ def start(
     With an ``interval`` such as ``"1 minute"`` the query keeps running. Without one it stops when
     it has consumed what has landed so far.
     """
+    return start_numbered(stream, lambda batch, _: apply_batch(batch), output, interval)
+
+
+def start_numbered(
+    stream: DataFrame,
+    apply_batch: Callable[[DataFrame, int], object],
+    output: str,
+    interval: str | None,
+) -> StreamingQuery:
+    """``start`` for a job that also needs each batch's number, which a replay repeats."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(lambda batch, _: apply_batch(batch))
+        stream.writeStream.foreachBatch(apply_batch)
         .option("checkpointLocation", f"{output}/progress")
         .trigger(**trigger)
         .start()

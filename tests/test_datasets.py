@@ -6,7 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from market_signals.sources.datasets import Dataset, fitting_period, panel_dataset
+from market_signals.sources.datasets import Dataset, panel_dataset
 from market_signals.sources.files import Files
 from market_signals.sources.tables import SPARK_ERRORS
 from tests.support import rows_of, table
@@ -69,11 +69,29 @@ def test_an_append_takes_the_stored_columns_and_can_be_compacted(spark, dataset)
     assert dataset.read().count() == 5
 
 
-def test_larger_inputs_get_finer_periods(spark, tmp_path, monkeypatch):
-    assert fitting_period(spark, tmp_path) == fitting_period(spark, tmp_path / "absent") == "year"
-    for size, period in {10**12: "month", 10**14: "day"}.items():
-        monkeypatch.setattr(Files, "size", lambda _, size=size: size)
-        assert fitting_period(spark, tmp_path) == period
+def test_compaction_leaves_large_old_folders_alone(spark, tmp_path):
+    ledger = Dataset(spark, tmp_path, period="day")
+    for count in (4, 2):
+        large = set(ledger.read().inputFiles()) if ledger.exists() else set()
+        for _ in range(count):
+            ledger.append(table(spark, SCHEMA, ROWS[:1]))
+        assert ledger.compact(max_folders=2) == ["2022-12-31"]
+    assert large and large < set(ledger.read().inputFiles())
+    assert len(ledger.version().data_folders) == 2 and ledger.read().count() == 6
+
+
+def test_a_writer_lists_once_and_retires_only_its_own_files(spark, dataset, monkeypatch):
+    earlier = set(Path(dataset.path).rglob("*"))
+    writer = Dataset(spark, dataset.path, keep_versions=2)
+    writer.append(table(spark, SCHEMA, [("C", date(2021, 1, 1), 0.0)]))
+    with monkeypatch.context() as patch:
+        patch.setattr(Files, "last_name", lambda *_: pytest.fail("The versions were listed"))
+        for close in range(4):
+            writer.merge(table(spark, SCHEMA, [(*ROWS[3][:2], close + 1.0)]), lambda _, new: new)
+    assert rows_of(dataset.read()) == [*ROWS, ("C", date(2021, 1, 1), 0.0)]
+    assert earlier < set(Path(dataset.path).rglob("*"))
+    assert [int(file.stem) for file in sorted(Path(dataset.path).glob("*/*.json"))] == [1, 2, 5, 6]
+    assert len(list(Path(dataset.path).glob("data/*"))) == 4
 
 
 def test_an_empty_dataset_keeps_its_columns_and_a_missing_one_says_so(spark, tmp_path):
