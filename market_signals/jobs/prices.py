@@ -82,7 +82,9 @@ def build_prices(
             return BuildReport()
         downloads = set(sources) - set(EXPORTS)
         if requested or end or start != HISTORY_START:
-            # A narrow request is applied at the scan, so that the rest is never shuffled.
+            # The dates of a narrow request reach the scans; its tickers apply before the shuffle.
+            if "vendor" in sources:
+                sources["vendor"] = prices.vendor_candidates(tables.read("vendor_bars"), start, end)
             for name in downloads:
                 in_range = selection.between_dates(sources[name], start, end)
                 sources[name] = selection.keep_tickers(in_range, requested)

@@ -1,6 +1,7 @@
 """From probabilities of a rise to UP, DOWN and HOLD signals, and to what prices then did."""
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -92,7 +93,6 @@ def scored_outcomes(score_log: DataFrame, bars: DataFrame) -> DataFrame:
         for name in ("run_id", "probability")
     }
     scores = valid_scores(score_log).groupBy(*BAR_KEY).agg(*named(last))
-    bars = _since_first_score(bars, score_log)
     outcomes = add_indicators(bars, direction_labels(), next_return())
     cells = ", ".join(f"'{h}', run_id_{h}, probability_{h}, {h}" for h in HORIZONS)
     per_horizon = f"stack({len(HORIZONS)}, {cells}) AS (horizon, run_id, probability, label)"
@@ -107,10 +107,9 @@ def scored_outcomes(score_log: DataFrame, bars: DataFrame) -> DataFrame:
 def scored_days(score_log: DataFrame, bars: DataFrame) -> DataFrame:
     """The ticker-days of ``scored_outcomes``, found without computing any outcome."""
     known = valid_scores(score_log).where(F.col("horizon").isin(*HORIZONS))
-    days = _since_first_score(bars, score_log).select(*BAR_KEY)
-    return known.select(*BAR_KEY).distinct().join(days, list(BAR_KEY))
+    return known.select(*BAR_KEY).distinct().join(bars.select(*BAR_KEY), list(BAR_KEY))
 
 
-def _since_first_score(bars: DataFrame, score_log: DataFrame) -> DataFrame:
-    """Outcomes only look forward, so the years of bars before the log need not be shuffled."""
-    return bars.where(F.col("date") >= score_log.agg(F.min("date")).scalar())
+def logged_span(score_log: DataFrame) -> tuple[date | None, date | None]:
+    """The log's first and last date. Outcomes only look forward, so earlier bars are not needed."""
+    return tuple(score_log.selectExpr("min(date)", "max(date)").first())

@@ -1,5 +1,7 @@
 """The clean tables that the queries share, as lazy plans over the raw ones."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from market_signals.jobs.prices import EXPORTS, news_universe, read_sources
@@ -16,9 +18,9 @@ def raw(spark: SparkSession, landing: str, table: str) -> DataFrame:
     return Tables(spark, landing).read(table)
 
 
-def vendor_panel(spark: SparkSession, landing: str) -> DataFrame:
-    """The clean bars of the broker alone."""
-    return clean_bars(vendor_candidates(raw(spark, landing, "vendor_bars")))
+def vendor_panel(spark: SparkSession, landing: str, start: date | None = None) -> DataFrame:
+    """The clean bars of the broker alone, from ``start`` on."""
+    return clean_bars(vendor_candidates(raw(spark, landing, "vendor_bars"), start))
 
 
 def export_lines(spark: SparkSession, landing: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Queries over the logs of deployed models: their fits, their scores and what came of them."""
 
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,12 +24,12 @@ def best_model(spark: SparkSession, landing: str) -> DataFrame:
 
 def model_history(spark: SparkSession, landing: str) -> DataFrame:
     """Each horizon's winners as numbered versions, the last being current."""
-    return versions.model_versions(raw(spark, landing, "model_fits")).drop("number")
+    return _deployed(spark, landing).drop("number")
 
 
 def scored_outcomes(spark: SparkSession, landing: str) -> DataFrame:
     """Every logged score with what the price then did."""
-    return signals.scored_outcomes(raw(spark, landing, "score_log"), vendor_panel(spark, landing))
+    return signals.scored_outcomes(*_scores_and_bars(spark, landing))
 
 
 def classification_metrics(spark: SparkSession, landing: str) -> DataFrame:
@@ -102,16 +103,22 @@ def strategy_summary(spark: SparkSession, landing: str) -> DataFrame:
 
 def recent_performance(spark: SparkSession, landing: str) -> DataFrame:
     """Each horizon's deployed model, assessed on the last 30 days of logged scores."""
-    return health.recent_health(*_logs(spark, landing)).drop("version")
+    score_log, bars_since = raw(spark, landing, "score_log"), partial(vendor_panel, spark, landing)
+    return health.recent_health(score_log, bars_since, _deployed(spark, landing)).drop("version")
 
 
 def monitor_history(spark: SparkSession, landing: str, output: str | None = None) -> DataFrame:
     """Fill a stored history with weekly health reports over the whole score log, and read it."""
     reports = ReportLog(spark, output or scratch_folder(spark, "reports"), time="check_date")
-    reports.add(health.health_history(*_logs(spark, landing)))
+    reports.add(health.health_history(*_scores_and_bars(spark, landing), _deployed(spark, landing)))
     return reports.history.read()
 
 
-def _logs(spark: SparkSession, landing: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    deployed = versions.model_versions(raw(spark, landing, "model_fits"))
-    return raw(spark, landing, "score_log"), vendor_panel(spark, landing), deployed
+def _scores_and_bars(spark: SparkSession, landing: str) -> tuple[DataFrame, DataFrame]:
+    score_log = raw(spark, landing, "score_log")
+    first, _ = signals.logged_span(score_log)
+    return score_log, vendor_panel(spark, landing, first)
+
+
+def _deployed(spark: SparkSession, landing: str) -> DataFrame:
+    return versions.model_versions(raw(spark, landing, "model_fits"))

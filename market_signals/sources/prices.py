@@ -5,6 +5,8 @@ give the source's landing order. Unusable values are null and no row is dropped,
 account for all of them; ``complete_bars`` keeps the usable ones.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -52,8 +54,18 @@ def wide_candidates(downloads: DataFrame) -> DataFrame:
     )
 
 
-def vendor_candidates(bars: DataFrame) -> DataFrame:
-    """A broker's daily bars, dated by the UTC day of their timestamp."""
+def vendor_candidates(
+    bars: DataFrame, start: date | None = None, end: date | None = None
+) -> DataFrame:
+    """A broker's daily bars, dated by the UTC day of their timestamp.
+
+    Only the days from ``start`` to before ``end`` are read: the bounds are put on the raw
+    timestamp, where they reach the scan.
+    """
+    if start:
+        bars = bars.where(f"ts >= TIMESTAMP '{start} 00:00:00Z'")
+    if end:
+        bars = bars.where(f"ts < TIMESTAMP '{end} 00:00:00Z'")
     return bars.selectExpr(
         "bar_id",
         f"{utc_day('ts')} AS date",

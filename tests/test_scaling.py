@@ -56,6 +56,14 @@ def test_quotes_are_reduced_before_their_only_shuffle(plan_of):
     assert shuffles(plan) == ["ticker"] and "partial_max_by" in plan
 
 
+@pytest.mark.parametrize(
+    "query", [scores.scored_outcomes, scores.roc_auc, scores.recent_performance]
+)
+def test_date_bounds_reach_every_scan_of_the_brokers_bars(plan_of, query):
+    filters = re.findall(r"vendor_bars.parquet\]\n(.*)", plan_of(query))
+    assert filters and all("GreaterThanOrEqual(ts," in pushed for pushed in filters)
+
+
 def test_the_exact_area_never_gathers_a_horizons_scores(plan_of):
     last_shuffles = shuffles(plan_of(scores.roc_auc))[-3:]
     assert last_shuffles == ["horizon, probability", "horizon, score_range", "horizon"]

@@ -93,6 +93,13 @@ def test_sample_archives_match_a_plain_python_reading(spark):
     assert rows_of(plans.scan_prices_zip(spark, landing).select(columns)) == sorted(expected)
 
 
+def test_bounds_on_the_brokers_bars_are_utc_midnights(spark):
+    times = ["2020-01-01 23:59:59.999999", "2020-01-02", "2020-01-02 23:59:59", "2020-01-03"]
+    bars = table(spark, SCHEMAS["vendor_bars"], [(n, "a", instant(t)) for n, t in enumerate(times)])
+    chosen = prices.vendor_candidates(bars, day(1), day(2))
+    assert rows_of(chosen.select("bar_id", "date")) == [(1, day(1)), (2, day(1))]
+
+
 def test_wide_rows_pair_tickers_and_bars_by_position(spark):
     bar = {"open": math.nan, "close": 2.0}
     downloads = table(
