@@ -6,13 +6,14 @@ a title, and the leading columns give the source's landing order.
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from market_signals.columns import NEWS_KEY
 from market_signals.functions import (
     computed_once,
     iso_utc_day,
+    named,
     non_empty,
     ticker,
     utc_day,
@@ -48,12 +49,14 @@ SERVICE_WINDOW_DAYS = 25
 _TEXT_COLUMNS = ("title", "article", "publisher", "url")
 
 # Spark's JSON parser ignores whatever follows the first value. Parsing the body as the first of two
-# array elements makes trailing text an error, as it is in strict JSON. So is a repeated key.
+# array elements makes trailing text an error, as it is in strict JSON.
 _ENVELOPE = "try_parse_json(concat('[', body, ',', octet_length(body), ']'))"
 _IS_JSON = """coalesce(try_variant_get(envelope, '$[1]', 'bigint') = body_bytes, false)
     AND try_variant_get(envelope, '$[2]') IS NULL"""
 _STATUS = "try_variant_get(envelope, '$[0].status', 'string')"
 
+_LAST_KEY_WINS = "spark.sql.variant.allowDuplicateKeys"
+
 
 def complete_articles(candidates: DataFrame) -> DataFrame:
     """The candidates that have a ticker, a date and a title."""
@@ -107,14 +110,20 @@ def export_candidates(records: DataFrame) -> DataFrame:
     return typed.selectExpr("line_id", "date", "ticker", *text, "sentiment_score")
 
 
-def service_candidates(replies: DataFrame, max_age_days: int | None = None) -> DataFrame:
+def service_candidates(
+    replies: DataFrame, max_age_days: int | None = None, unparsable: Observation | None = None
+) -> DataFrame:
     """One article per element of every reply that is valid JSON with status ``ok``.
 
     An absent title, url or source name is empty text, while an explicit null stays null. With
     ``max_age_days``, only articles at most that much older than their request are kept.
+    ``unparsable`` counts the replies that are not JSON along the way, as ``replies``.
     """
     articles = "try_variant_get(envelope, '$[0].articles', 'array<variant>')"
-    items = _parsed(replies).selectExpr(
+    parsed = _parsed(replies)
+    if unparsable:
+        parsed = parsed.observe(unparsable, *named({"replies": f"count_if(NOT ({_IS_JSON}))"}))
+    items = parsed.selectExpr(
         "request_id",
         "ticker",
         "fetched_on",
@@ -155,6 +164,8 @@ def report_unparsable(replies: DataFrame) -> int:
 
 
 def _parsed(replies: DataFrame) -> DataFrame:
+    """JSON may repeat a key, and only a session setting makes Spark's parser accept that."""
+    replies.sparkSession.conf.set(_LAST_KEY_WINS, "true")
     return replies.selectExpr(
         "request_id",
         f"{ticker('ticker')} AS ticker",

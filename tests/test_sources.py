@@ -177,6 +177,14 @@ def test_absent_keys_are_empty_and_explicit_nulls_stay(replies):
     ]
 
 
+def test_of_repeated_keys_the_last_counts(spark):
+    article = '{"publishedAt": "2020-01-01", "title": "a", "author": 1, "author": 2, "title": "b"}'
+    body = f'{{"status": "error", "status": "ok", "articles": [{article}, {article}]}}'
+    rows = [(1, "ab", instant("2020-01-02"), body), (2, "ab", instant("2020-01-02"), f"{body} x")]
+    articles = news.service_candidates(table(spark.newSession(), SCHEMAS["article_payloads"], rows))
+    assert rows_of(articles.select("request_id", "slot", "title")) == [(1, 1, "b"), (1, 2, "b")]
+
+
 def test_only_strict_json_is_parsed(replies, caplog):
     outcomes = [row[-1] for row in rows_of(news.reply_outcomes(replies))]
     assert outcomes == ["ok", *["unparsable"] * 7, "refused", "refused", "ok"]
