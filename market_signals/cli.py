@@ -60,6 +60,7 @@ _ARGUMENTS = {
     "--since": {"type": date.fromisoformat, "help": "first new day"},
     "--skip": {"nargs": "+", "choices": prices.SOURCES, "help": "price sources to leave out"},
     "--zips": {"help": "folder of ZIP files with older prices"},
+    "--history": {"action": "store_true", "help": "include the landed ZIP archives"},
     "--sources": {"nargs": "+", "choices": news.SOURCES, "help": "news sources to use"},
     "--fallback-csv": {"help": "CSV export to read if the landed export is missing or empty"},
     "--first": {"type": int, "help": "keep only the first so many articles"},
@@ -171,7 +172,7 @@ _TRAINING = "--horizons --families --tune --tree-share --gap"
 _COMMANDS: dict[str, tuple[Callable, str]] = {
     "build-prices": (
         prices.build_prices,
-        "landing output --tickers --start --end --skip --zips --period",
+        "landing output --tickers --start --end --skip --zips --history --period",
     ),
     "build-news": (
         news.build_news,

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Collection, Iterable
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from market_signals.operators.prices import HISTORY_START, PriceMerge, apply_del
 from market_signals.sources import prices
 from market_signals.sources.datasets import DEFAULT_PERIOD, panel_dataset
 from market_signals.sources.tables import SPARK_ERRORS, Tables
-from market_signals.sources.zip_archives import read_zip_files, zip_candidates
+from market_signals.sources.zip_archives import read_archives, read_zip_files
 
 log = logging.getLogger(__name__)
 
@@ -52,6 +53,7 @@ def build_prices(
     skip: Collection[str] = (),
     optional: Collection[str] = ("archive",),
     zips: str | None = None,
+    history: bool = False,
     period: str = DEFAULT_PERIOD,
     allow_empty: bool = False,
 ) -> BuildReport:
@@ -59,8 +61,8 @@ def build_prices(
 
     Downloads count from ``start`` to before ``end``, for the given ``tickers``, else for those in
     the news, else, if the news cannot be read, for the index members. Sources in ``skip`` are left
-    out, and so are ``optional`` ones that are missing or damaged. ``zips`` names ZIP files of
-    prices, which rank below all other sources.
+    out, and so are ``optional`` ones that are missing or damaged. Prices in ZIP archives rank below
+    all others: those of the files in the folder ``zips``, or else, with ``history``, the landed ones.
     """
     if unknown := sorted({*skip, *optional} - set(SOURCES)):
         raise ValueError(f"Unknown price sources {unknown}; choose from {list(SOURCES)}")
@@ -68,6 +70,11 @@ def build_prices(
     dataset = panel_dataset(spark, output, period)
     requested = selection.ticker_list(tickers)
 
+    archived, statuses = {}, {}
+    if zips or history:
+        archives = read_zip_files(spark, zips) if zips else tables.read("price_zips")
+        archived["zips"], statuses = read_archives(archives)
+
     def universe(without: set[str]) -> DataFrame:
         if requested:
             return selection.ticker_table(spark, requested)
@@ -76,8 +83,7 @@ def build_prices(
         return news_universe(tables)
 
     def attempt(without: set[str]) -> BuildReport:
-        sources = {"zips": zip_candidates(read_zip_files(spark, zips))} if zips else {}
-        sources |= read_sources(tables, without)
+        sources = archived | read_sources(tables, without)
         if not sources:
             return BuildReport()
         downloads = set(sources) - set(EXPORTS)
@@ -89,7 +95,8 @@ def build_prices(
                 in_range = selection.between_dates(sources[name], start, end)
                 sources[name] = selection.keep_tickers(in_range, requested)
         merge = PriceMerge(sources, universe(without) if downloads else None, start, end, EXPORTS)
-        return publish_with_report(dataset, merge.days, merge.bars, merge.losses(), allow_empty)
+        report = publish_with_report(dataset, merge.days, merge.bars, merge.losses(), allow_empty)
+        return replace(report, archives=statuses)
 
     skipped = {SOURCES[name][0] for name in skip}
     dispensable = {"raw_news", *(SOURCES[name][0] for name in optional)} - skipped

@@ -23,11 +23,12 @@ def parse_archive_prices(spark: SparkSession, landing: str) -> DataFrame:
 
 def scan_prices_zip(spark: SparkSession, landing: str) -> DataFrame:
     """The usable records of the CSV files in the landed ZIP archives as typed bars."""
-    return prices.complete_bars(zip_archives.zip_candidates(raw(spark, landing, "price_zips")))
+    candidates, _ = zip_archives.read_archives(raw(spark, landing, "price_zips"))
+    return prices.complete_bars(candidates)
 
 
 def zip_archive_report(spark: SparkSession, landing: str) -> DataFrame:
-    """Which landed ZIP archives can be read, and why the others cannot."""
+    """What each landed ZIP archive holds, or why it cannot be read."""
     return zip_archives.archive_report(raw(spark, landing, "price_zips"))
 
 
@@ -57,11 +58,13 @@ def ticker_universe(spark: SparkSession, landing: str, tickers: str | None = Non
 
 
 def build_prices(spark: SparkSession, landing: str, output: str | None = None) -> DataFrame:
-    """Build the stocks dataset from all sources and read it back."""
-    output = output or scratch_folder(spark, "stocks")
-    if jobs.build_prices(spark, landing, output).location is None:
-        return constant_rows(spark, [], prices.PRICE_SCHEMA)
-    return panel_dataset(spark, output).read()
+    """Build the stocks dataset from the export and the downloads, and read it back."""
+    return _built(spark, landing, output)
+
+
+def build_price_history(spark: SparkSession, landing: str, output: str | None = None) -> DataFrame:
+    """Build it over the full history, with the landed ZIP archives as the weakest source."""
+    return _built(spark, landing, output, history=True)
 
 
 def refresh_datasets(spark: SparkSession, landing: str, output: str | None = None) -> DataFrame:
@@ -115,5 +118,12 @@ def price_tail_returns(spark: SparkSession, landing: str, rows: int = 1000) -> D
     return explore.tail_with_returns(vendor_panel(spark, landing), rows)
 
 
+def _built(spark: SparkSession, landing: str, output: str | None, **options) -> DataFrame:
+    dataset = _new_stocks(spark, output)
+    if jobs.build_prices(spark, landing, dataset.path, **options).location is None:
+        return constant_rows(spark, [], prices.PRICE_SCHEMA)
+    return dataset.read()
+
+
 def _new_stocks(spark: SparkSession, output: str | None) -> Dataset:
     return panel_dataset(spark, output or scratch_folder(spark, "stocks"))

@@ -49,9 +49,10 @@ def archives(spark):
     return table(spark, "archive_id BIGINT, zip_bytes BINARY", enumerate(contents, 1))
 
 
-@pytest.mark.parametrize("large_bytes", [10**9, 100])
-def test_zip_members_are_read_and_bad_archives_give_nothing(archives, large_bytes):
-    bars = prices.complete_bars(zip_archives.zip_candidates(archives, large_bytes))
+def test_zip_members_are_read_and_bad_archives_give_nothing(archives):
+    candidates, statuses = zip_archives.read_archives(archives)
+    bars = prices.complete_bars(candidates)
+    assert statuses == {"read": 1, "skipped": 4, "error": 1}
     assert rows_of(bars.drop("open", "high", "low")) == [
         (1, "all.csv", 1, day(0), "NA", 3.0, None),
         (1, "history/ab.csv", 1, day(0), "AB", 1.5, None),
@@ -61,15 +62,34 @@ def test_zip_members_are_read_and_bad_archives_give_nothing(archives, large_byte
 
 def test_bad_archives_are_reported(archives):
     assert rows_of(zip_archives.archive_report(archives)) == [
-        (1, "read", None, 3),
-        (2, "skipped", "damaged", 0),
-        (3, "skipped", "missing", 0),
-        (4, "error", "no CSV member", 0),
-        (5, "skipped", "damaged", 0),
-        (6, "skipped", "damaged", 0),
+        (1, "read", None, 3, 5, 3, day(0), day(2)),
+        (2, "skipped", "damaged", 0, 0, 0, None, None),
+        (3, "skipped", "missing", 0, 0, 0, None, None),
+        (4, "error", "no CSV member", 0, 0, 0, None, None),
+        (5, "skipped", "damaged", 0, 0, 0, None, None),
+        (6, "skipped", "damaged", 0, 0, 0, None, None),
     ]
 
 
+def test_an_archive_with_any_byte_changed_gives_all_its_rows_or_none(spark):
+    whole = zipped({f"{name}.csv": "date,close\n2020-01-01,1\n2020-01-02,2\n" for name in "abc"})
+    changed = [
+        whole[:at] + bytes([whole[at] ^ flip]) + whole[at + 1 :]
+        for at in range(len(whole))
+        for flip in (0x03, 0x40, 0xFF)
+    ]
+    archives = table(spark, "archive_id BIGINT, zip_bytes BINARY", enumerate(changed))
+    outcomes = zip_archives.archive_report(archives).select("status", "n_bars").distinct()
+    assert rows_of(outcomes) == [("read", 6), ("skipped", 0)]
+
+
+def test_ragged_lines_keep_their_place(spark):
+    text = "date,close,volume\n2020-01-01\n\n2020-01-02,2\n2020-01-03,3,30,surplus\n"
+    archives = table(spark, "archive_id BIGINT, zip_bytes BINARY", [(1, zipped({"a.csv": text}))])
+    records = zip_archives.read_archives(archives)[0].select("record_no", "close", "volume")
+    assert rows_of(records) == [(1, None, None), (2, 2.0, None), (3, 3.0, 30.0)]
+
+
 def test_sample_archives_match_a_plain_python_reading(spark):
     landing = sample_tables("sf0.01")
     expected = []
