@@ -21,14 +21,30 @@ def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Dat
     return _keep("min", rows, key, order)
 
 
+def scalar_order(rows: DataFrame, order: Sequence[str]) -> str | None:
+    """One value that orders the rows as these columns do, if one can hold them.
+
+    Spark can hash-aggregate by such a value, whereas a struct makes it sort every row first.
+    """
+    types = dict(rows.dtypes)
+    match [types[name] for name in order]:
+        case [_]:
+            return order[0]
+        case ["bigint", "int"]:
+            return f"CAST({order[0]} AS DECIMAL(19)) * {2**32}BD + {order[1]}"
+        case ["timestamp", "bigint"]:
+            return f"CAST(unix_micros({order[0]}) AS DECIMAL(19)) * {2**64}BD + {order[1]}"
+    return None
+
+
 def _keep(extreme: str, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     columns = rows.columns
     values = [name for name in columns if name not in key]
-    groups = rows.groupBy(*key)
-    if len(order) == 1:
+    if position := scalar_order(rows, order):
         # One aggregate per column lets Spark hash-aggregate numbers and skip unused columns.
-        winners = groups.agg(*named({name: f"{extreme}_by({name}, {order[0]})" for name in values}))
+        groups = rows.selectExpr("*", f"{position} AS _position").groupBy(*key)
+        winners = groups.agg(*named({name: f"{extreme}_by({name}, _position)" for name in values}))
         return winners.selectExpr(*columns)
     winner = f"{extreme}_by(struct({', '.join(values)}), struct({', '.join(order)}))"
-    winners = groups.agg(*named({"_winner": winner}))
+    winners = rows.groupBy(*key).agg(*named({"_winner": winner}))
     return winners.selectExpr(*(name if name in key else f"_winner.{name}" for name in columns))

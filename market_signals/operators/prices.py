@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from market_signals.columns import BAR_KEY, OHLCV, PRICE_COLUMNS
 from market_signals.functions import named, with_columns
-from market_signals.operators.dedupe import keep_last
+from market_signals.operators.dedupe import keep_last, scalar_order
 from market_signals.sources.prices import IS_COMPLETE_BAR, complete_bars
 
 # The first day for which downloaded prices are wanted.
@@ -46,18 +46,28 @@ def bars_by_source(sources: Mapping[str, DataFrame], values: Sequence[str] = OHL
     tagged = [
         candidates.selectExpr(
             *(f"CASE WHEN {IS_COMPLETE_BAR} THEN {key} END AS {key}" for key in BAR_KEY),
-            f"struct({', '.join(values)}) AS bar",
-            f"struct({', '.join(landing_order(candidates) or OHLCV)}) AS {name}_order",
+            *values,
+            f"{_position(candidates)} AS {name}_order",
         )
         for name, candidates in sources.items()
     ]
     stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
+
+    def last_bar(name: str) -> str:
+        fields = ", ".join(f"max_by({value}, {name}_order) AS {value}" for value in values)
+        return f"if(count({name}_order) > 0, struct({fields}), NULL)"
+
     return stacked.groupBy(*BAR_KEY).agg(
-        *named({name: f"max_by(bar, {name}_order)" for name in sources}),
+        *named({name: last_bar(name) for name in sources}),
         *named({f"{name}_rows": f"count({name}_order)" for name in sources}),
     )
 
 
+def _position(candidates: DataFrame) -> str:
+    order = landing_order(candidates) or OHLCV
+    return scalar_order(candidates, order) or f"struct({', '.join(order)})"
+
+
 class PriceMerge:
     """Several sources of candidate bars, weakest first, resolved per ticker and date.
 
@@ -163,7 +173,8 @@ def apply_delivery(stored: DataFrame, delivery: DataFrame) -> DataFrame:
     A delivered bar is ``inserted`` or has ``replaced`` the stored one whole; others are ``kept``.
     A delivered close of 0 or less removes the day.
     """
-    days = bars_by_source({"stored": stored.select(*PRICE_COLUMNS), "delivered": delivery})
+    held = stored.selectExpr("0 AS position", *PRICE_COLUMNS)
+    days = bars_by_source({"stored": held, "delivered": delivery})
     action = """CASE WHEN delivered IS NULL THEN 'kept'
         WHEN stored IS NULL THEN 'inserted' ELSE 'replaced' END"""
     merged = with_columns(days, {"bar": "coalesce(delivered, stored)", "action": action})

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from market_signals.operators.features import feature_table
-from market_signals.plans import alignment, features, indicators, market, news, scores
+from market_signals.plans import alignment, features, indicators, inputs, market, news, scores
 from market_signals.session import shared_folder
 from market_signals.sources.news import NEWS_SCHEMA
 from market_signals.sources.prices import PRICE_SCHEMA
@@ -54,6 +54,12 @@ def test_windows_see_only_deduplicated_closes(plan_of, query):
 def test_quotes_are_reduced_before_their_only_shuffle(plan_of):
     plan = plan_of(market.latest_quotes)
     assert shuffles(plan) == ["ticker"] and "partial_max_by" in plan
+    assert "SortAggregate" not in plan
+
+
+def test_raw_prices_are_merged_without_sorting_them(plan_of):
+    plan = plan_of(lambda spark, landing: inputs.price_merge(spark, landing).bars())
+    assert "partial_max_by" in plan and "SortAggregate" not in plan
 
 
 @pytest.mark.parametrize(
