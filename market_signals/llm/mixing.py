@@ -9,6 +9,7 @@ over the documents; only a number per domain reaches the Spark application.
 import logging
 import math
 from collections.abc import Mapping, Sequence
+from string import punctuation
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -166,11 +167,12 @@ def _domain_posteriors(
 
 def _features(texts: DataFrame, carried: str) -> DataFrame:
     """A row per word with its hashed ``feature``; at least one row, of null, for any text."""
-    spaced = F.col("text")
+    spaced = F.lower("text")
     for blank in "\t\n\v\f\r":
         spaced = F.replace(spaced, F.lit(blank), F.lit(" "))
     word = F.col("word")
-    feature = F.when(word != "", F.hash(word).bitwiseAND(_FEATURES - 1))
+    bare = F.rtrim(word, F.lit(punctuation))
+    feature = F.when(word != "", F.hash(bare).bitwiseAND(_FEATURES - 1))
     words = texts.select(carried, F.explode(F.split(spaced, " ")).alias("word"))
     return words.select(carried, feature.alias("feature"))
 

@@ -83,20 +83,28 @@ class Logistic:
     intercept: float
 
     @classmethod
-    def fit(cls, features: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> "Logistic":
+    def fit(
+        cls,
+        features: np.ndarray,
+        labels: np.ndarray,
+        weights: np.ndarray,
+        penalties: np.ndarray | float = 1.0,
+    ) -> "Logistic":
         """Newton's method on standardised features, with a ridge that keeps all terms finite."""
         centre, scale = features.mean(axis=0), features.std(axis=0) + 0.01
         design = np.column_stack([(features - centre) / scale, np.ones(len(labels))])
+        ridge = np.append(np.broadcast_to(penalties, len(scale)), 1.0)
 
         def loss(terms: np.ndarray) -> float:
-            return weights @ np.logaddexp(0, (1 - 2 * labels) * (design @ terms)) + terms @ terms / 2
+            errors = np.logaddexp(0, (1 - 2 * labels) * (design @ terms))
+            return weights @ errors + ridge @ terms**2 / 2
 
         terms = np.zeros(design.shape[1])
         for _ in range(50):
             chances = _sigmoid(design @ terms)
             curvature = (design.T * (weights * chances * (1 - chances))) @ design
-            gradient = design.T @ (weights * (chances - labels)) + terms
-            step = np.linalg.solve(curvature + np.eye(len(terms)), gradient)
+            gradient = design.T @ (weights * (chances - labels)) + ridge * terms
+            step = np.linalg.solve(curvature + np.diag(ridge), gradient)
             if gradient @ step < 1e-6:
                 break
             while loss(terms - step) > loss(terms):
@@ -162,7 +170,8 @@ def _taught_by(examples: pa.Table, teacher: str) -> np.ndarray:
 def _fit_view(examples: pa.Table, view: str) -> Logistic:
     taught = _taught_by(examples, _TEACHER_OF[view])
     weights = _taught_by(examples, "") + _PSEUDO_LABEL_WEIGHT * taught
-    return Logistic.fit(unpacked(examples, view), examples["label"].to_numpy(), weights)
+    labels = examples["label"].to_numpy()
+    return Logistic.fit(unpacked(examples, view), labels, weights, VIEWS[view])
 
 
 def _surest(pool: DataFrame, classifiers: Mapping[str, Logistic], settings: CoTraining) -> DataFrame:

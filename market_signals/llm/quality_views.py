@@ -8,6 +8,7 @@ import math
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from itertools import batched
 from operator import eq
 
 import numpy as np
@@ -20,8 +21,15 @@ from market_signals.llm.texts import identified, or_empty
 _PAIR_BUCKETS = 128
 _TAG_BUCKETS = 32
 
-# The number of features in each view.
-VIEWS = {"content": 9 + _PAIR_BUCKETS, "metadata": 8 + _TAG_BUCKETS}
+# Variety of words is measured per passage of this length, so that long texts do not seem repetitive.
+_PASSAGE_WORDS = 100
+
+# Each view's features, by how strongly a fit pulls their weight toward 0. Most hashed buckets say
+# nothing about quality, so they need far more evidence than the measures before them.
+VIEWS = {
+    "content": np.repeat([1.0, 100.0], [9, _PAIR_BUCKETS]),
+    "metadata": np.repeat([1.0, 100.0], [8, _TAG_BUCKETS]),
+}
 
 # The bytes of capitals, small letters, digits, sentence punctuation and other signs.
 _BYTE_CLASSES = np.array(
@@ -68,7 +76,7 @@ def document_views(documents: DataFrame) -> DataFrame:
 def unpacked(rows: pa.Table | pa.RecordBatch, view: str) -> np.ndarray:
     """A view's features, with a row per document."""
     packed = np.frombuffer(b"".join(rows[view].to_pylist()), np.float16)
-    return packed.reshape(-1, VIEWS[view]).astype(np.float64)
+    return packed.reshape(-1, len(VIEWS[view])).astype(np.float64)
 
 
 def _views(
@@ -82,10 +90,10 @@ def _views(
 
 def _content(text: bytes, words: list[bytes], lines: list[bytes]) -> np.ndarray:
     """Shares of repetition, of character classes and of hashed byte pairs, as square roots."""
-    uses, n_words = Counter(words), max(len(words), 1)
+    n_words = max(len(words), 1)
     repetition = [
-        len(uses) / n_words,
-        (max(uses.values(), default=1) - 1) / n_words,
+        sum(map(len, map(set, batched(words, _PASSAGE_WORDS)))) / n_words,
+        (max(Counter(words).values(), default=1) - 1) / n_words,
         sum(map(eq, words, words[1:])) / n_words,
         1 - len(set(lines)) / len(lines),
     ]
