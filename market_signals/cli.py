@@ -8,7 +8,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from market_signals.columns import HORIZONS
-from market_signals.jobs import features, modelling, monitoring, news, prices, refresh, research
+from market_signals.jobs import (
+    features,
+    modelling,
+    monitoring,
+    news,
+    portable,
+    prices,
+    refresh,
+    research,
+)
 from market_signals.models.training import TrainingOptions
 from market_signals.models.walk_forward import HistoryTooShort
 from market_signals.operators import alignment, explore, selection
@@ -21,6 +30,7 @@ from market_signals.sources.stored import read_stored
 from market_signals.sources.tables import Tables
 from market_signals.streaming import market as market_streams
 from market_signals.streaming import news as news_streams
+from market_signals.streaming.live_bars import maintain_live_bars
 from market_signals.streaming.runner import read_landing
 
 log = logging.getLogger(__name__)
@@ -29,6 +39,7 @@ log = logging.getLogger(__name__)
 _STREAMS = {
     "quotes": ("quote_ticks", market_streams.maintain_quotes),
     "daily-bars": ("trade_ticks", market_streams.maintain_daily_bars),
+    "live-bars": ("trade_deliveries", maintain_live_bars),
     "snapshots": ("trade_ticks", market_streams.maintain_snapshots),
     "prices": ("vendor_bars", market_streams.maintain_prices),
     "articles": ("article_payloads", news_streams.maintain_articles),
@@ -50,6 +61,7 @@ _ARGUMENTS = {
     "features": {"help": "the features dataset"},
     "registry": {"help": "folder of the saved models"},
     "reports": {"help": "folder of the health reports"},
+    "data": {"help": "folder that holds the stocks and news datasets"},
     "dataset": {"help": "any stored dataset"},
     "kind": {"choices": _STREAMS},
     "source": {"help": "folder in which the raw table's files land"},
@@ -65,6 +77,7 @@ _ARGUMENTS = {
     "--fallback-csv": {"help": "CSV export to read if the landed export is missing or empty"},
     "--first": {"type": int, "help": "keep only the first so many articles"},
     "--period": {"choices": PERIODS, "help": "split the dataset by this instead of by year"},
+    "--datasets": {"nargs": "+", "choices": portable.LAYOUTS},
     "--trigger": {"help": "what started this run, for the report"},
     "--null-unknown-labels": {
         "dest": "unknown_label",
@@ -181,6 +194,7 @@ _COMMANDS: dict[str, tuple[Callable, str]] = {
     "refresh": (refresh.refresh_datasets, "landing output --trigger --period"),
     "upsert-prices": (_upsert_prices, "landing stocks"),
     "append-articles": (_append_articles, "landing dataset"),
+    "export": (portable.export_datasets, "data output --datasets"),
     "build-features": (
         features.build_features,
         "stocks news output --null-unknown-labels --period",

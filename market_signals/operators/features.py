@@ -40,6 +40,18 @@ def feature_table(
     return rows.where(_IS_COMPLETE).selectExpr(*FEATURE_TABLE_COLUMNS)
 
 
+def label_dates(bars: DataFrame) -> DataFrame:
+    """How many feature ``rows`` of each date and horizon have their label decided on which day.
+
+    That ``label_date`` is null while the future is unknown. The calendar bounds the result.
+    """
+    ahead = {f"{horizon}_date": later("date", count) for horizon, count in HORIZONS.items()}
+    rows = _add_fixed_periods(with_columns(bars, ahead)).where(_IS_COMPLETE)
+    cells = ", ".join(f"'{horizon}', {horizon}_date" for horizon in HORIZONS)
+    labels = rows.selectExpr("date", f"stack({len(HORIZONS)}, {cells}) AS (horizon, label_date)")
+    return labels.groupBy("date", "horizon", "label_date").agg(*named({"rows": "count(*)"}))
+
+
 def feature_tail(
     bars: DataFrame, news: DataFrame | None, since: date, unknown_label: int | None = 0
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from market_signals.columns import HORIZONS
+from market_signals.columns import HORIZONS, NEXT_DAY
 from market_signals.functions import named, with_columns
 from market_signals.functions.series import earlier, later
 
@@ -87,6 +87,33 @@ def _folds(days: DataFrame, fold: str, gap: int) -> DataFrame:
     return marked.where("fold > 0").groupBy("fold").agg(*named(sides))
 
 
+def gapped_folds(label_dates: DataFrame, folds: int = VALIDATION_FOLDS) -> DataFrame:
+    """Per horizon, the validation folds without the training rows whose label sees the test period.
+
+    Those count as ``gap_rows``. ``label_to`` is the last day that a training label looks at.
+    """
+    days = calendar(label_dates.where(f"horizon = '{NEXT_DAY}'"), {"rows": "sum(rows)"})
+    tests = expanding_folds(training_days(days), folds)
+    listed = tests.agg(*named({"tests": "collect_list(struct(fold, test_rows, test_from, test_to))"}))
+    earlier_rows = (
+        label_dates.withColumn("tests", listed.scalar())
+        .selectExpr("*", "inline(tests)")
+        .where("date < test_from")
+    )
+    trains = "label_date < test_from"
+    sides = {
+        "train_rows": f"sum(if({trains}, rows, 0))",
+        "gap_rows": f"sum(if({trains}, 0, rows))",
+        "test_rows": "max(test_rows)",
+        "train_from": f"min(date) FILTER (WHERE {trains})",
+        "train_to": f"max(date) FILTER (WHERE {trains})",
+        "label_to": f"max(label_date) FILTER (WHERE {trains})",
+        "test_from": "max(test_from)",
+        "test_to": "max(test_to)",
+    }
+    return earlier_rows.groupBy("horizon", "fold").agg(*named(sides))
+
+
 def walk_forward_folds(
     days: DataFrame,
     folds: int = WALK_FORWARD_FOLDS,

@@ -53,7 +53,7 @@ def latest_quotes(quotes: DataFrame) -> DataFrame:
     return keep_last(quotes, ["ticker"], ["ts", "quote_id"])
 
 
-def valid_trades(ticks: DataFrame) -> DataFrame:
+def valid_trades(ticks: DataFrame, *kept: str) -> DataFrame:
     """The trades that have a ticker, a time and a positive price, with their UTC day."""
     trades = ticks.selectExpr(
         "trade_id",
@@ -62,6 +62,7 @@ def valid_trades(ticks: DataFrame) -> DataFrame:
         "ts",
         f"{finite('price')} AS price",
         f"{finite('size')} AS size",
+        *kept,
     )
     return trades.where("ticker IS NOT NULL AND ts IS NOT NULL AND price > 0")
 
@@ -73,24 +74,19 @@ def clean_trades(ticks: DataFrame) -> DataFrame:
 
 def day_summaries(trades: DataFrame, so_far: DataFrame | None = None) -> DataFrame:
     """Per ticker and date, a summary of clean trades, added to the summaries ``so_far``."""
-    parts = _single_summaries(trades).drop("ts")
+    parts = single_summaries(trades).drop("ts")
     if so_far is not None:
         parts = parts.unionByName(so_far.select(*parts.columns))
-    return parts.groupBy(*BAR_KEY).agg(*named(_SUMMARY))
-
+    return merge_summaries(parts)
 
-def live_day_summaries(ticks: DataFrame, delay: str = "3 days") -> DataFrame:
-    """``day_summaries`` of a raw trade stream, kept in Spark's state store for update mode.
 
-    This suits a low-latency view. State is cleared after ``delay``, so a trade that arrives later
-    than that may be left out; ``streaming.market.maintain_daily_bars`` has no such limit.
-    """
-    trades = valid_trades(ticks).withWatermark("ts", delay).dropDuplicates(["trade_id", "ts"])
-    days = _single_summaries(trades).groupBy(*BAR_KEY, F.window("ts", "1 day"))
-    return days.agg(*named(_SUMMARY)).drop("window")
+def merge_summaries(parts: DataFrame) -> DataFrame:
+    """Add up the summaries of each ticker and date."""
+    return parts.groupBy(*BAR_KEY).agg(*named(_SUMMARY))
 
 
-def _single_summaries(trades: DataFrame) -> DataFrame:
+def single_summaries(trades: DataFrame) -> DataFrame:
+    """Each trade as a summary of its own, with its time."""
     return trades.selectExpr(
         *BAR_KEY,
         "ts",

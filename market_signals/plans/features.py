@@ -58,6 +58,14 @@ def time_series_folds(
     )
 
 
+def time_series_folds_gapped(
+    spark: SparkSession, landing: str, folds: int = splits.VALIDATION_FOLDS
+) -> DataFrame:
+    """Those folds per horizon, less the training rows whose label looks into the test period."""
+    labels = materialize(features.label_dates(price_merge(spark, landing).bars()), "label-dates")
+    return splits.gapped_folds(labels, folds)
+
+
 def walk_forward_folds(
     spark: SparkSession, landing: str, folds: int = splits.WALK_FORWARD_FOLDS
 ) -> DataFrame:

@@ -44,6 +44,12 @@ class Version:
     folders: dict[str, list[str]] = field(default_factory=dict)
     notes: dict[str, int] = field(default_factory=dict)
 
+    @property
+    def identity(self) -> str:
+        """A name that no version with other files has."""
+        parts = sorted(part for held in self.folders.values() for part in held)
+        return uuid.uuid5(uuid.NAMESPACE_URL, " ".join(parts)).hex
+
     @cached_property
     def data_folders(self) -> set[str]:
         """The folders, one per write, of which this version uses any part."""

@@ -36,6 +36,8 @@ SCHEMAS = {
     "quote_ticks": """quote_id BIGINT, ticker STRING, ts TIMESTAMP, bid_price DOUBLE,
         bid_size DOUBLE, ask_price DOUBLE, ask_size DOUBLE""",
     "trade_ticks": "trade_id BIGINT, ticker STRING, ts TIMESTAMP, price DOUBLE, size DOUBLE",
+    "trade_deliveries": """delivery_id BIGINT, landed_at TIMESTAMP, trade_id BIGINT, ticker STRING,
+        ts TIMESTAMP, price DOUBLE, size DOUBLE""",
     "vendor_snapshots": f"""snapshot_id BIGINT, ticker STRING, fetched_at TIMESTAMP,
         latest_trade STRUCT<price: DOUBLE, size: DOUBLE, ts: TIMESTAMP>, daily_bar {_BAR},
         previous_daily_bar STRUCT<close: DOUBLE>""",

@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from market_signals.plans import prices as plans
-from market_signals.sources import exports, news, prices, stored, zip_archives
+from market_signals.sources import downloads, exports, news, prices, stored, zip_archives
 from market_signals.sources.tables import SCHEMAS, SPARK_ERRORS
 from tests.support import day, instant, rows_of, sample_tables, table, zipped
 
@@ -139,25 +139,32 @@ def test_wide_rows_pair_tickers_and_bars_by_position(spark):
     ]
 
 
-def test_downloads_with_a_column_per_ticker(spark):
-    struct = "STRUCT<Open: DOUBLE, Close: DOUBLE>"
-    nested = table(
-        spark,
-        f"Date DATE, `BRK.B` {struct}, AB {struct}, UNWANTED {struct}",
-        [(day(0), {"Open": 1.0, "Close": 2.0}, {"Close": math.nan}, {"Close": 9.0})],
-    )
-    flat = table(spark, "Date DATE, Close DOUBLE", [(day(1), 3.0)])
-    bars = (
-        prices.columnar_candidates(nested, ["BRK.B", "AB", "ABSENT"])
-        .union(prices.columnar_candidates(nested, ["ABSENT"]))
-        .union(prices.columnar_candidates(flat, ["cd"]))
-    )
-    assert rows_of(prices.complete_bars(bars).select("date", "ticker", "open", "close")) == [
-        (day(0), "BRK.B", 1.0, 2.0),
-        (day(1), "CD", None, 3.0),
+def test_downloads_with_a_column_per_ticker(spark, tmp_path):
+    cells = {"BRK.B": {"open": 1.0, "close": 2.0}, "AB": {"close": math.nan}, "NA": None}
+    records = {
+        1: {"date": "2020-01-01", **cells, "UNWANTED": {"close": 9.0}, "CLOSE": {"close": -1e-7}},
+        2: {"date": "2020-01-02", "close": 3.0},
+        3: {"date": "2020-01-02", "close": 4.0},
+    }
+    for batch, record in records.items():
+        (tmp_path / f"batch_id={batch}").mkdir()
+        (tmp_path / f"batch_id={batch}" / "prices.json").write_text(f"{json.dumps(record)}\ncut {{")
+    requests = table(spark, "batch_id BIGINT, ticker STRING", [(2, "na"), (3, "unwanted")])
+    members = table(spark, "symbol STRING", zip(["brk.b", "AB", "NA", "CLOSE", "ABSENT"]))
+    bars = downloads.read_downloads(spark, str(tmp_path), requests, members)
+    assert rows_of(bars.select("batch_id", "date", "ticker", "open", "close")) == [
+        (1, day(0), "BRK.B", 1.0, 2.0),
+        (1, day(0), "CLOSE", None, -1e-7),
+        (2, day(1), "NA", None, 3.0),
     ]
 
 
+def test_a_stored_symbol_list_is_reused(spark, tmp_path):
+    for symbols in (["na", "brk.b"], ["other"]):
+        members = table(spark, "symbol STRING", zip(symbols))
+        assert rows_of(exports.stored_symbol_list(members, str(tmp_path))) == [("BRK-B",), ("NA",)]
+
+
 @pytest.fixture(scope="module")
 def replies(spark):
     when = {"publishedAt": "2020-01-01T23:30:00-01:00"}
