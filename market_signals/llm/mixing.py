@@ -26,7 +26,7 @@ MAX_STEPS = 50
 TOLERANCE = 1e-3
 
 # Words are hashed to this many features, which bounds the broadcast model.
-_FEATURES = 1 << 15
+_FEATURES = 1 << 18
 
 # Naive Bayes grows ever surer with length, so no text counts as more evidence than so many words.
 _EVIDENCE_WORDS = 5

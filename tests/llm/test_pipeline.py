@@ -1,5 +1,9 @@
+import shutil
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
@@ -14,7 +18,22 @@ SCHEMA = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT
 EACH_STAGE = pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 
 
-def test_every_stage_acts_on_all_that_the_one_before_kept(spark, monkeypatch):
+@pytest.fixture
+def folder(tmp_path):
+    """The sample corpus, and a made-up near copy of its longest good document."""
+    sample = sample_tables("sf0.01")
+    corpus, labels = (pq.read_table(f"{sample}/{name}.parquet") for name in ("documents", "labels"))
+    good = corpus.join(labels, "doc_id").filter(pc.field("quality") == 1).to_pylist()
+    longest = max(good, key=lambda row: row["n_chars"])
+    copy = {**longest, "doc_id": 10_000, "text": f"{longest['text']} End."}
+    added = pa.Table.from_pylist([copy], corpus.schema)
+    pq.write_table(pa.concat_tables([corpus, added]), tmp_path / "documents.parquet")
+    for name in ("labels", "benchmark"):
+        shutil.copy(f"{sample}/{name}.parquet", tmp_path)
+    return str(tmp_path)
+
+
+def test_every_stage_acts_on_all_that_the_one_before_kept(spark, folder, monkeypatch):
     outputs = []
 
     def recorded(rows, purpose):
@@ -23,7 +42,6 @@ def test_every_stage_acts_on_all_that_the_one_before_kept(spark, monkeypatch):
         return stored
 
     monkeypatch.setattr(corpus_pipeline, "materialize", recorded)
-    folder = sample_tables("sf0.01")
     result = corpus_pipeline.run(spark, folder)
     good, unique, distinct, clean, mixed = outputs
     assert result.schema == read_table(spark, folder, "documents").schema

@@ -18,7 +18,8 @@ def spam(seed, repeats=40):
 
 
 def test_held_out_documents_are_judged_right_with_calibrated_scores(spark):
-    corpus, labels = (read_table(spark, sample_tables("sf0.01"), n) for n in ("documents", "labels"))
+    folder = sample_tables("sf0.01")
+    corpus, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
     scores = score_quality(corpus, labels.where("doc_id % 2 = 0"))
     held_out = scores.join(labels.where("doc_id % 2 = 1"), "doc_id").toPandas()
     good = held_out.quality == 1
@@ -33,15 +34,15 @@ def test_the_views_teach_each_other_new_documents_in_every_iteration(spark):
     rows = [(n, spam(n) if n % 2 else prose(n, 80)) for n in range(300)]
     views = materialize(document_views(documents(spark, rows)), "views")
     labels = table(spark, LABEL_SCHEMA, [(n, 1 - n % 2) for n in range(60)])
-    model = co_train(views, labels, CoTraining(max_labelled=40, iterations=2, picks=10))
-    # One iteration gives a view at most 20, and only those that the other view is sure of.
-    assert all(20 < model.n_pseudo_labels[view] <= 40 for view in ("content", "metadata"))
+    settings = CoTraining(max_labelled=40, iterations=2, picks=10, confidence=0.8)
+    assert co_train(views, labels, settings).n_pseudo_labels == {"content": 40, "metadata": 40}
 
 
 def test_odd_rows_and_labels(spark):
     schema = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
-    rows = [(n, spam(n, 5 + n * 9) if n % 2 else prose(n, 20 + n * 9), "en", "a") for n in range(60)]
-    rows += [(70, None), (71, " \n", None, None, -5), (None, prose(1, 50)), (72, spam(3, 50_000))]
+    texts = [spam(n, 5 + n * 9) if n % 2 else prose(n, 20 + n * 9) for n in range(60)]
+    rows = [(n, text, "en", "a") for n, text in enumerate(texts)]
+    rows += [(70, None), (71, " \n", None, None, -5), (None, prose(1, 50)), (73, spam(3, 50_000))]
     rows += [(74, prose(2, 100_000))] * 2
     labels = [(n, 1 - n % 2) for n in range(40)] + [(0, 1), (1, 1), (40, None), (42, 7), (None, 0)]
     given = with_clashing_columns(table(spark, schema, rows))
