@@ -56,6 +56,32 @@ def format_conversations(turns: DataFrame, turns_per_part: int = TURNS_PER_PART)
     return rendered.withColumn("loss_spans", _loss_spans(F.col("text")))
 
 
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Render the turns, and sum up each conversation as it reads back from the rendered text.
+
+    ``turns_sha256`` covers a line of role and a line of text per turn, and ``loss_sha256`` the text
+    under the loss mask. Unlike rendering, a digest needs its whole conversation in one task.
+    """
+    parts = format_conversations(turns.repartition("conv_id"))
+    text, spans = F.col("text"), F.col("loss_spans")
+    recovered = parse_turns(text).alias("turns"), text_under_loss(text, spans).alias("loss")
+    whole = parts.groupBy("conv_id").agg(
+        F.sort_array(F.collect_list(F.struct("part", *recovered))).alias("parts"),
+        F.sum(F.length(text)).alias("formatted_chars"),
+        F.max("escape_level").alias("escape_level"),
+    )
+    lines = r"transform(flatten(parts.turns), turn -> concat(turn.role, '\n', turn.text, '\n'))"
+    return whole.selectExpr(
+        "conv_id",
+        "bigint(size(flatten(parts.turns))) AS n_turns",
+        f"sha2(array_join({lines}, ''), 256) AS turns_sha256",
+        "bigint(length(array_join(parts.loss, ''))) AS loss_chars",
+        "sha2(array_join(parts.loss, ''), 256) AS loss_sha256",
+        "formatted_chars",
+        "escape_level",
+    )
+
+
 def parse_turns(text: Column) -> Column:
     """The ``role`` and ``text`` of each turn of rendered text, unescaped."""
     return F.transform(

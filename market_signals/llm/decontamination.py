@@ -211,7 +211,8 @@ def _candidates(texts: DataFrame, item_seeds: DataFrame, min_tile: int) -> DataF
             ids = np.repeat(batch["doc_id"].to_numpy(), list(map(len, seeds)))
             yield pa.record_batch({"doc_id": ids, "seed": np.concatenate(seeds)})
 
-    shared = lookup(texts.mapInArrow(sift_all, "doc_id LONG, seed LONG"), item_seeds, "seed", "doc_id")
+    sifted = texts.mapInArrow(sift_all, "doc_id LONG, seed LONG")
+    shared = lookup(sifted, item_seeds, "seed", "doc_id")
     reach = F.expr(f"granted + {_words_under_seeds(min_tile)}").alias("reach")
     return shared.groupBy("doc_id", "item", "n_words", "granted").agg(reach)
 

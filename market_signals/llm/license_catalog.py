@@ -108,8 +108,8 @@ _GPL_HEADER = """This program is free software: you can redistribute it and/or m
 terms of the GNU General Public License as published by the Free Software Foundation, either
 version {version} of the License, or (at your option) any later version."""
 
-_MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.
-If a copy of the MPL was not distributed with this file, You can obtain one at
+_MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License,
+v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at
 https://mozilla.org/MPL/2.0/."""
 
 LICENSE_TEXTS = {
@@ -135,11 +135,13 @@ def known_licenses(spark: SparkSession) -> DataFrame:
         if text := LICENSE_TEXTS.get(spdx_id):
             headings = ["", *titles, f"The {spdx_id} License", f"The {spdx_id} License ({spdx_id})"]
             wordings += [(spdx_id, terms, f"{heading}\n{text}") for heading in headings]
-    texts, notices = (
-        constant_rows(spark, (dict(zip(("license", "terms", "text"), r)) for r in rows), CATALOG_SCHEMA)
-        for rows in (wordings, names)
-    )
+    notices = _table(spark, names)
     for choices in (_LINKS, _VERBS, _SUBJECTS):
         leads = notices.selectExpr("*", f"explode(array{choices}) AS lead")
         notices = leads.selectExpr("license", "terms", "concat(lead, ' ', text) AS text")
-    return texts.unionByName(notices)
+    return _table(spark, wordings).unionByName(notices)
+
+
+def _table(spark: SparkSession, rows: list[tuple[str, str, str]]) -> DataFrame:
+    records = (dict(zip(("license", "terms", "text"), row)) for row in rows)
+    return constant_rows(spark, records, CATALOG_SCHEMA)

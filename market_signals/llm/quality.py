@@ -174,7 +174,9 @@ def _fit_view(examples: pa.Table, view: str) -> Logistic:
     return Logistic.fit(unpacked(examples, view), labels, weights, VIEWS[view])
 
 
-def _surest(pool: DataFrame, classifiers: Mapping[str, Logistic], settings: CoTraining) -> DataFrame:
+def _surest(
+    pool: DataFrame, classifiers: Mapping[str, Logistic], settings: CoTraining
+) -> DataFrame:
     """The pseudo-labels of one iteration: each view's surest documents of either kind."""
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -210,8 +212,8 @@ def _calibrated(examples: pa.Table) -> QualityModel:
             fitted = _fit_view(examples.filter(folds != fold), view)
             odds[folds == fold, 0] = fitted.log_odds(held_out)
         scaling, raw = Logistic.fit(odds[is_true], labels, equally), _fit_view(examples, view)
-        [factor] = scaling.slopes
-        classifiers[view] = Logistic(factor * raw.slopes, factor * raw.intercept + scaling.intercept)
+        [factor], shift = scaling.slopes, scaling.intercept
+        classifiers[view] = Logistic(factor * raw.slopes, factor * raw.intercept + shift)
         calibrated_odds.append(scaling.log_odds(odds[is_true]))
     combiner = Logistic.fit(np.column_stack(calibrated_odds), labels, equally)
     received = {view: int(_taught_by(examples, _TEACHER_OF[view]).sum()) for view in VIEWS}

@@ -21,7 +21,7 @@ from market_signals.llm.texts import identified, or_empty
 _PAIR_BUCKETS = 128
 _TAG_BUCKETS = 32
 
-# Variety of words is measured per passage of this length, so that long texts do not seem repetitive.
+# Variety is measured per passage of this length, so that long texts do not seem repetitive.
 _PASSAGE_WORDS = 100
 
 # Each view's features, by how strongly a fit pulls their weight toward 0. Most hashed buckets say

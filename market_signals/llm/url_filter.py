@@ -43,8 +43,8 @@ def filter_urls(
 
     url = or_empty("url")
     parsed = pages.select("page_id", "url", _host(url).alias("host"), _part(url, 2).alias("path"))
-    keys = F.array_append(_rule_keys(*shapes), _list_key(url))
-    probed = bloom.probe(parsed.select("page_id", "url", F.explode(keys).alias("key")), F.col("key"))
+    keys = F.explode(F.array_append(_rule_keys(*shapes), _list_key(url))).alias("key")
+    probed = bloom.probe(parsed.select("page_id", "url", keys), F.col("key"))
     hits = lookup(probed.where("maybe"), entries.select("key", "ruling"), "key", "page_id")
     findings = hits.groupBy(F.struct("page_id", "url").alias("page")).agg(
         F.max("ruling").alias("ruling"), F.bool_or(F.isnull("ruling")).alias("listed")
@@ -93,7 +93,8 @@ def _rule_key(host: Column, path: Column) -> Column:
 def _rule_keys(label_counts: list[int], path_lengths: list[int]) -> Column:
     """The key of every rule of these shapes that would fit the row's host and path."""
     labels, lengths = (F.lit(sorted(n)).cast("ARRAY<INT>") for n in (label_counts, path_lengths))
-    hosts = F.transform(labels, lambda n: F.call_function("substring_index", "host", F.lit("."), -n))
+    dot = F.lit(".")
+    hosts = F.transform(labels, lambda n: F.call_function("substring_index", "host", dot, -n))
     paths = F.array_distinct(F.transform(lengths, lambda n: F.left("path", n)))
     return F.flatten(
         F.transform(

@@ -129,16 +129,17 @@ def _converted(path: str, content: bytes, revisits: list[dict] | None) -> Iterat
     originals = {revisit["number"]: revisit for revisit in revisits or []}
     description = None
     for record in arc.read_records(opened(content), path):
-        headers = {"WARC-Record-ID": _record_id(path, record), "WARC-Date": _date(record.captured_at)}
+        record_id = _record_id(path, record)
+        headers = {"WARC-Record-ID": record_id, "WARC-Date": _date(record.captured_at)}
         if record.url.startswith(arc.DESCRIPTION):
-            description = headers["WARC-Record-ID"]
+            description = record_id
             kind = {"WARC-Type": "warcinfo", "Content-Type": "application/warc-fields"}
             block = _fields({"format": "WARC File Format 1.1", "description": _uri(record.url)})
         else:
             headers["WARC-Warcinfo-ID"] = description
             kind, block = _capture(record, originals.get(record.number))
         size = {"WARC-Block-Digest": _digest(block), "Content-Length": len(block)}
-        yield b"".join([b"WARC/1.1\r\n", _fields(headers | kind | size), b"\r\n", block, b"\r\n\r\n"])
+        yield b"WARC/1.1\r\n%b\r\n%b\r\n\r\n" % (_fields(headers | kind | size), block)
 
 
 def _capture(record: arc.ArcRecord, original: Mapping | None) -> tuple[dict, bytes]:
@@ -192,9 +193,9 @@ def _described(path: str, headers: dict[str, str], block: bytes, payloads: bool)
         for name, value in found.items()
         if headers.get(name, "").startswith("sha1:")
     )
-    named = [headers.get(f"warc-{n}") for n in ("record-id", "type", "target-uri", "date", "refers-to")]
+    names = "warc-record-id", "warc-type", "warc-target-uri", "warc-date", "warc-refers-to"
     body = digest, len(payload), is_intact, payload if payloads else None
-    return path, *named, head.decode("latin-1"), *body
+    return path, *map(headers.get, names), head.decode("latin-1"), *body
 
 
 def _fields(values: Mapping[str, object]) -> bytes:
