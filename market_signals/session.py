@@ -1,5 +1,7 @@
 """The Spark session, the cluster's shared scratch space and concurrent Spark actions."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
@@ -35,14 +37,16 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
     It also becomes the context's checkpoint folder if there is none yet. Only a local session
-    may leave the setting out, since a temporary folder is shared there and nowhere else.
+    may leave the setting out, since a temporary folder is shared there and nowhere else. Such a
+    folder is removed when Python exits.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="market-signals-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
