@@ -61,8 +61,8 @@ def build_prices(
 
     Downloads count from ``start`` to before ``end``, for the given ``tickers``, else for those in
     the news, else, if the news cannot be read, for the index members. Sources in ``skip`` are left
-    out, and so are ``optional`` ones that are missing or damaged. Prices in ZIP archives rank below
-    all others: those of the files in the folder ``zips``, or else, with ``history``, the landed ones.
+    out, and so are ``optional`` ones that are missing or damaged. ZIP archives rank below all other
+    sources: the files in the folder ``zips``, or else, with ``history``, the landed ones.
     """
     if unknown := sorted({*skip, *optional} - set(SOURCES)):
         raise ValueError(f"Unknown price sources {unknown}; choose from {list(SOURCES)}")

@@ -94,7 +94,7 @@ def gapped_folds(label_dates: DataFrame, folds: int = VALIDATION_FOLDS) -> DataF
     """
     days = calendar(label_dates.where(f"horizon = '{NEXT_DAY}'"), {"rows": "sum(rows)"})
     tests = expanding_folds(training_days(days), folds)
-    listed = tests.agg(*named({"tests": "collect_list(struct(fold, test_rows, test_from, test_to))"}))
+    listed = tests.selectExpr("collect_list(struct(fold, test_rows, test_from, test_to))")
     earlier_rows = (
         label_dates.withColumn("tests", listed.scalar())
         .selectExpr("*", "inline(tests)")

@@ -8,7 +8,16 @@ import pytest
 
 from market_signals.columns import HORIZONS, NEXT_DAY
 from market_signals.jobs.portable import export_datasets
-from market_signals.plans import alignment, exports, features, indicators, market, news, prices, scores
+from market_signals.plans import (
+    alignment,
+    exports,
+    features,
+    indicators,
+    market,
+    news,
+    prices,
+    scores,
+)
 from market_signals.sources.datasets import panel_dataset
 from market_signals.sources.prices import PRICE_SCHEMA
 from market_signals.sources.tables import SCHEMAS
@@ -115,9 +124,11 @@ def test_signal_history_and_top_signals(spark, landed):
 def test_momentum_leaders(spark, landed):
     """One return of 1 among 20 of 0 has a sample variance of 1/21."""
     jump = [1.0] * 21 + [2.0]
-    bars = closes("b", *jump) + closes("a", *jump) + closes("c", *[5.0] * 23) + closes("d", *jump[1:])
+    bars = closes("b", *jump) + closes("a", *jump) + closes("c", *[5.0] * 23)
+    bars += closes("d", *jump[1:])
     stories = [story("a", 21, "x", 0.5), story("a", 21, "x", -1.0), story("a", 21, "y", 0.1)]
-    landing = landed(vendor_bars=bars, raw_news=[*stories, story("b", 21, "z"), story("c", 0, "z", 1.0)])
+    stories += [story("b", 21, "z"), story("c", 0, "z", 1.0)]
+    landing = landed(vendor_bars=bars, raw_news=stories)
     expected = [
         (1, "A", day(21), 1.0, 21**-0.5, 0.3, 2),
         (2, "B", day(21), 1.0, 21**-0.5, 0.0, 0),
@@ -127,9 +138,11 @@ def test_momentum_leaders(spark, landed):
 
 
 def test_price_source_conflicts(spark, landed):
+    exported = [(0, "1"), (0, "12"), (0, "N/A"), (1, "20"), (2, "5")]
+    downloaded = [{"close": 1.0}, {"close": 8.0}]
     landing = landed(
-        archive_prices=[line("a", n, c) for n, c in [(0, "1"), (0, "12"), (0, "N/A"), (1, "20"), (2, "5")]],
-        wide_prices=[{"date": day(0), "tickers": ["a", "a"], "bars": [{"close": 1.0}, {"close": 8.0}]}],
+        archive_prices=[line("a", number, close) for number, close in exported],
+        wide_prices=[{"date": day(0), "tickers": ["a", "a"], "bars": downloaded}],
         vendor_bars=closes("a", 10.0, 20.0, -5.0),
     )
     expected = [
@@ -142,11 +155,13 @@ def test_price_source_conflicts(spark, landed):
 
 def test_how_news_and_prices_line_up(spark, landed):
     stories = [story("a", 0, "up", 0.5), story("a", 0, "up", -0.5), story("a", 1, "flat", 0.1)]
-    stories += [story("a", 0, "zero", 0.0), story("a", 2, "nan", math.nan), story("a", 3, "end", -1.0)]
-    stories += [story("b", 9, "no bar"), story("n", 0, "no prices"), story("a", 0, ""), story(" ", 0, "x")]
+    stories += [story("a", 0, "zero", 0.0), story("a", 2, "nan", math.nan)]
+    stories += [story("a", 3, "end", -1.0), story("b", 9, "no bar"), story("n", 0, "no prices")]
+    stories += [story("a", 0, ""), story(" ", 0, "x")]
     bars = closes("a", 10.0, 15.0, 15.0, 12.0) + closes("b", 1.0) + closes("s", 1.0, None)
     landing = landed(vendor_bars=bars, raw_news=stories)
-    by_tone = [(2020, "neutral", 1, 1, 0.5), (2020, "positive", 2, 0.5, 0.25), (2020, "unscored", 1, 0, -0.2)]
+    by_tone = [(2020, "neutral", 1, 1, 0.5), (2020, "positive", 2, 0.5, 0.25)]
+    by_tone += [(2020, "unscored", 1, 0, -0.2)]
     assert_close(rows_of(alignment.sentiment_direction_report(spark, landing)), by_tone)
     matched = [("A", day(0), 2), ("A", day(1), 1), ("A", day(2), 1), ("A", day(3), 1)]
     assert rows_of(alignment.matched_keys(spark, landing)) == matched
@@ -156,7 +171,8 @@ def test_how_news_and_prices_line_up(spark, landed):
         ("N", "news_only", 1, 0, 0),
         ("S", "stocks_only", 0, 1, 0),
     ]
-    assert rows_of(alignment.alignment_report(spark, landing)) == [(7, 6, 6, 6, 4, "66.7%", 2, 1, 1)]
+    report = alignment.alignment_report(spark, landing)
+    assert rows_of(report) == [(7, 6, 6, 6, 4, "66.7%", 2, 1, 1)]
 
 
 def test_ticker_risk_metrics_and_label_balance(spark, landed):
@@ -211,7 +227,8 @@ def test_volume_ratios(spark, landed):
 
 def test_candle_shape_and_the_tail_of_the_panel(spark, landed):
     bars = [bar("a", 0, 9.0), bar("a", 0, 10.0, open=8.0, high=12.0, low=7.0)]
-    bars += [bar("a", 1, 20.0, open=0.0, high=10.0, low=15.0), bar("b", 0, 1.0, high=math.inf, low=1.0)]
+    bars += [bar("a", 1, 20.0, open=0.0, high=10.0, low=15.0)]
+    bars += [bar("b", 0, 1.0, high=math.inf, low=1.0)]
     landing = landed(vendor_bars=bars)
     shapes = [("A", day(0), 0.5, 0.25), ("A", day(1), -0.25, None), ("B", day(0), None, None)]
     assert rows_of(indicators.candle_shape(spark, landing)) == shapes
@@ -237,7 +254,8 @@ def test_flatten_snapshots(spark, landed):
         "previous_daily_bar": {"close": 6.0},
     }
     polls = [("a", 1, {}), ("A ", 1, full), ("b", 1, {}), ("b", 0, full), (" ", 2, full)]
-    landing = landed(vendor_snapshots=[{"ticker": t, "fetched_at": noon(n), **v} for t, n, v in polls])
+    rows = [{"ticker": name, "fetched_at": noon(n), **parts} for name, n, parts in polls]
+    landing = landed(vendor_snapshots=rows)
     fetched = datetime(2020, 1, 2, 12)
     assert rows_of(market.flatten_snapshots(spark, landing)) == [
         ("A", fetched, 1.0, None, 2.0, 3.0, 4.0, 5.0, None, 6.0, datetime(2020, 1, 1, 12)),
