@@ -24,8 +24,12 @@ def read_downloads(
     ``requests`` gives the ``ticker`` of each flat download's ``batch_id``. Members that a download
     lacks are skipped, and its other tickers are ignored.
     """
-    lines = spark.read.schema("value STRING, batch_id BIGINT").text(folder)
-    records = lines.selectExpr("*", f"explode(array({_fields('value')})) AS record")
+    lines = spark.read.text(folder)
+    records = lines.selectExpr(
+        f"bigint({'batch_id' if 'batch_id' in lines.columns else 'NULL'}) AS batch_id",
+        "value",
+        f"explode(array({_fields('value')})) AS record",
+    )
     dated = records.selectExpr("*", f"""{leading_day("record['date']")} AS date""")
     columns = "if(map_contains_key(record, 'close'), map('', value), record)"
     cells = dated.selectExpr("batch_id", "date", f"explode({columns}) AS (name, cell)").join(

@@ -159,6 +159,12 @@ def test_downloads_with_a_column_per_ticker(spark, tmp_path):
     ]
 
 
+def test_no_downloads_give_no_bars(spark, tmp_path):
+    requests = table(spark, "batch_id BIGINT, ticker STRING", [])
+    members = table(spark, "symbol STRING", [("AB",)])
+    assert rows_of(downloads.read_downloads(spark, str(tmp_path), requests, members)) == []
+
+
 def test_a_stored_symbol_list_is_reused(spark, tmp_path):
     for symbols in (["na", "brk.b"], ["other"]):
         members = table(spark, "symbol STRING", zip(symbols))
