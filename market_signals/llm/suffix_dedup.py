@@ -44,7 +44,7 @@ _SLICE_BYTES = 1 << 15
 _MIN_BLOCKS = 16
 _UNIQUE, _REPEATED, _CROWDED = range(3)
 _TALLY = np.dtype([("key", np.uint32), ("runs", np.uint32)])
-_MAIL = "block BIGINT, bucket BIGINT, items BINARY"
+_MAIL = "block BIGINT, bucket BIGINT, count BIGINT, items BINARY"
 _RESULT = """doc_id BIGINT, n_bytes BIGINT, n_removed BIGINT,
     spans ARRAY<STRUCT<start: BIGINT, end: BIGINT>>, kept BINARY"""
 
@@ -81,13 +81,13 @@ def remove_repeated_passages(
         which = np.unique(tallies["key"], return_inverse=True)[1]
         runs = np.bincount(which, tallies["runs"])[which]
         states = np.select([runs == 1, runs <= crowded_runs], [_UNIQUE, _REPEATED], _CROWDED)
-        return _replies(mail, _TALLY, states.astype(np.uint8))
+        return _replies(mail, states.astype(np.uint8))
 
     def send_runs(rows, states):
         return _Offer(_Block(rows, layout), states).mail()
 
     def sort_bucket(mail):
-        return _replies(mail, layout.run, _seen_earlier(_items(mail, layout.run), min_bytes))
+        return _replies(mail, _seen_earlier(_items(mail, layout.run), min_bytes))
 
     def cut(rows, mail):
         block = _Block(rows, layout)
@@ -191,9 +191,9 @@ class _Block:
         """One row per bucket, from items in the order of their keys."""
         buckets = (keys >> 32).astype(np.int64)
         heads = np.flatnonzero(changes(buckets))
-        parcels = _parcels(items, np.append(heads, len(items)))
+        parcels = _parcels(items, np.diff(heads, append=len(items)))
         sender = np.full(len(heads), self.number)
-        return pa.table({"block": sender, "bucket": buckets[heads], "items": parcels})
+        return pa.table({"block": sender, "bucket": buckets[heads], **parcels})
 
     def without(self, repeats: np.ndarray) -> pa.Table:
         """The result rows, given the ascending positions at which repeated strings start."""
@@ -213,7 +213,7 @@ class _Block:
                 "n_bytes": np.diff(self.bounds),
                 "n_removed": np.diff(removed),
                 "spans": pa.ListArray.from_arrays(first_span, spans),
-                "kept": _parcels(kept, self.bounds - removed),
+                "kept": pa.array(_slices(kept, self.bounds - removed), pa.binary()),
             }
         )
 
@@ -305,18 +305,31 @@ def _scrambled(values: np.ndarray) -> np.ndarray:
     return product ^ (product >> 32)
 
 
-def _parcels(items: np.ndarray, edges: np.ndarray) -> pa.Array:
+def _slices(items: np.ndarray, edges: np.ndarray) -> list[bytes]:
     content = items.tobytes()
-    offsets = (edges * items.itemsize).tolist()
-    return pa.array([content[start:end] for start, end in pairwise(offsets)], pa.binary())
+    return [content[start:end] for start, end in pairwise((edges * items.itemsize).tolist())]
+
+
+def _parcels(items: np.ndarray, counts: np.ndarray) -> dict[str, pa.Array]:
+    """The mail columns for so many items per row, compressed wherever that makes them shorter."""
+    codec = pa.Codec("zstd", 1)
+    packed = [
+        min(plain, codec.compress(plain, asbytes=True), key=len) if len(plain) > 128 else plain
+        for plain in _slices(items, np.append(0, np.cumsum(counts)))
+    ]
+    return {"count": pa.array(counts, pa.int64()), "items": pa.array(packed, pa.binary())}
 
 
 def _items(mail: pa.Table, kind: np.dtype) -> np.ndarray:
-    return np.frombuffer(b"".join(mail["items"].to_pylist()), kind)
+    codec, sizes = pa.Codec("zstd"), mail["count"].to_numpy() * np.dtype(kind).itemsize
+    contents = [
+        codec.decompress(parcel, size) if len(parcel) < size else parcel
+        for parcel, size in zip(mail["items"].to_pylist(), sizes.tolist())
+    ]
+    return np.frombuffer(b"".join(contents), kind)
 
 
-def _replies(mail: pa.Table, kind: np.dtype, answers: np.ndarray) -> pa.Table:
+def _replies(mail: pa.Table, answers: np.ndarray) -> pa.Table:
     """The same rows with an answer in the place of each item."""
-    counts = pc.binary_length(mail["items"]).to_numpy() // kind.itemsize
-    parcels = _parcels(answers, np.append(0, np.cumsum(counts)))
-    return pa.table({"block": mail["block"], "bucket": mail["bucket"], "items": parcels})
+    parcels = _parcels(answers, mail["count"].to_numpy())
+    return pa.table({"block": mail["block"], "bucket": mail["bucket"], **parcels})
