@@ -4,7 +4,7 @@ A key's rows are dealt over lanes by some other column. What the key has to offe
 the lanes that it occupies, so rare keys cost nothing extra and no task gets all of a hot one.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from market_signals.llm.texts import identified
@@ -17,20 +17,10 @@ BROADCAST_BYTES = 16 << 20
 
 
 def with_group_summary(rows: DataFrame, key: str, spread: str, rank: Column) -> DataFrame:
-    """Add ``group_size`` and ``group_best``, the greatest ``rank``, of the rows that share a key."""
+    """Add ``group_size`` and ``group_best``, the greatest ``rank``, of each key's rows."""
     laned = _laned(rows, spread)
-    group = Window.partitionBy(key)
-    summaries = (
-        laned.groupBy(key, "lane")
-        .agg(F.count("*").alias("size"), F.max(rank).alias("best"))
-        .select(
-            key,
-            "lane",
-            F.sum("size").over(group).alias("group_size"),
-            F.max("best").over(group).alias("group_best"),
-        )
-    )
-    return laned.join(summaries, [key, "lane"]).drop("lane")
+    facts = F.count("*").alias("group_size"), F.max(rank).alias("group_best")
+    return _join_by_lane(laned, _occupied(laned, key, *facts), key, "inner")
 
 
 def lookup(
@@ -41,8 +31,8 @@ def lookup(
     if is_small:
         return rows.join(F.broadcast(table), key, how)
     laned = _laned(rows, spread)
-    offers = laned.select(key, "lane").distinct().join(table.hint("shuffle_hash"), key)
-    return laned.join(offers, [key, "lane"], how).drop("lane")
+    offers = _occupied(laned, key).join(table.hint("shuffle_hash"), key)
+    return _join_by_lane(laned, offers, key, how)
 
 
 def join_side(table: DataFrame) -> DataFrame:
@@ -62,6 +52,15 @@ def _laned(rows: DataFrame, spread: str) -> DataFrame:
     return rows.withColumn("lane", F.xxhash64(spread).bitwiseAND(LANES - 1))
 
 
+def _occupied(laned: DataFrame, key: str, *facts: Column) -> DataFrame:
+    """One row per key with its at most ``LANES`` lanes, combined before the shuffle."""
+    return laned.groupBy(key).agg(F.collect_set("lane").alias("lane"), *facts)
+
+
+def _join_by_lane(laned: DataFrame, offers: DataFrame, key: str, how: str) -> DataFrame:
+    return laned.join(offers.withColumn("lane", F.explode("lane")), [key, "lane"], how).drop("lane")
+
+
 def _measured(table: DataFrame) -> tuple[DataFrame, bool]:
     stored = materialize(table, "join-side")
     size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
