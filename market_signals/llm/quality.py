@@ -91,8 +91,11 @@ class Logistic:
         penalties: np.ndarray | float = 1.0,
     ) -> "Logistic":
         """Newton's method on standardised features, with a ridge that keeps all terms finite."""
-        centre, scale = features.mean(axis=0), features.std(axis=0) + 0.01
-        design = np.column_stack([(features - centre) / scale, np.ones(len(labels))])
+        design = np.column_stack([features, np.ones(len(labels))])
+        values = design[:, :-1]
+        centre, scale = values.mean(axis=0), values.std(axis=0) + 0.01
+        values -= centre
+        values /= scale
         ridge = np.append(np.broadcast_to(penalties, len(scale)), 1.0)
 
         def loss(terms: np.ndarray) -> float:

@@ -76,7 +76,7 @@ def document_views(documents: DataFrame) -> DataFrame:
 def unpacked(rows: pa.Table | pa.RecordBatch, view: str) -> np.ndarray:
     """A view's features, with a row per document."""
     packed = np.frombuffer(b"".join(rows[view].to_pylist()), np.float16)
-    return packed.reshape(-1, len(VIEWS[view])).astype(np.float64)
+    return packed.reshape(-1, len(VIEWS[view]))
 
 
 def _views(
