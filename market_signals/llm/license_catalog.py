@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from market_signals.functions import constant_rows
 
-CATALOG_SCHEMA = "license STRING, terms STRING, text STRING"
+CATALOG_SCHEMA = "license STRING, terms STRING, text STRING, canonical_sha256 STRING"
 
 # What a licence lets a corpus do, from the most to the least free.
 TERMS = ("public_domain", "permissive", "copyleft", "non_commercial", "proprietary")
@@ -26,9 +26,11 @@ _LICENSES = {
         "Creative Commons Attribution-ShareAlike 4.0 International License",
     ),
     "CC0-1.0": ("public_domain", "CC0 1.0 Universal", "CC0"),
+    "GFDL-1.3": ("copyleft", "GNU Free Documentation License, Version 1.3"),
     "GPL-2.0": ("copyleft", "GNU General Public License, version 2", "GPLv2"),
     "GPL-3.0": ("copyleft", "GNU General Public License, version 3", "GPLv3"),
     "ISC": ("permissive",),
+    "LGPL-2.1": ("copyleft", "GNU Lesser General Public License, version 2.1", "LGPLv2.1"),
     "LGPL-3.0": ("copyleft", "GNU Lesser General Public License, version 3", "LGPLv3"),
     "MIT": ("permissive", "Expat License"),
     "MPL-2.0": ("copyleft", "Mozilla Public License, Version 2.0", "Mozilla Public License 2.0"),
@@ -124,6 +126,31 @@ LICENSE_TEXTS = {
     "MPL-2.0": _MPL_HEADER,
 }
 
+# The ``canonical_sha256`` that a scan gives for the published text of each long licence. A second
+# digest is that of the text up to "END OF TERMS AND CONDITIONS", without its optional appendix.
+LICENSE_DIGESTS = {
+    "Apache-2.0": (
+        "f213b407df637bc294997de205aecfc82e06a5e4ef6d75893ec348ca26dd13c2",
+        "24ba171ebbbd6eca7b8e3ff38b568cbcf55acee49ca31ff39168122f6ddc98fe",
+    ),
+    "CC0-1.0": ("adf75bc38a3fbbdcbadda90b262623acbb176db40d4de0538e4bddaa4c7f8d2a",),
+    "GFDL-1.3": ("afbd30b83b4a0b39e95a17994223c769e7597645ed6ee6ff2d5553ccff8750a4",),
+    "GPL-2.0": (
+        "2e8e378a3d24393c0f3fd1439ffbe84e750886c09715e622426a6a0e54fa1bee",
+        "80edaf5771a2ca5e7df6a5c023beb15391e60cf1bbae81a82600bb184fecef39",
+    ),
+    "GPL-3.0": (
+        "3695e90f7fe4b461853cec533de5675ab2b6b1fcafcb504d6c64ded76f675d64",
+        "8c24ccf35998bd73317aa0801f6e6cbd865514baf55f246a48a8e890d1abc3d1",
+    ),
+    "LGPL-2.1": (
+        "f2755dc4b609b314faab32d30ca6d0466b60adc931cece2ea4f0b61f483bfc98",
+        "303c35384a2d8ff561e8480f4d8bc87bd79ea2d92d62ba0b24d22e2c1f88f1e3",
+    ),
+    "LGPL-3.0": ("cb8c0f424bdd5c42a0b18285893829d988e9fb9a00d0cd604a59ebe8da7eeb45",),
+    "MPL-2.0": ("8dce888cb942d93cebeb8e0fea8afac43e084f54254ac4d9b99cfde68a62468b",),
+}
+
 
 def known_licenses(spark: SparkSession) -> DataFrame:
     """One row per wording of a licence. Add rows of your own to recognise more."""
@@ -132,6 +159,7 @@ def known_licenses(spark: SparkSession) -> DataFrame:
     for spdx_id, (terms, *titles) in _LICENSES.items():
         titles = [spdx_id, f"{spdx_id} License", *titles]
         names += [(spdx_id, terms, title) for title in titles]
+        wordings += [(spdx_id, terms, None, digest) for digest in LICENSE_DIGESTS.get(spdx_id, ())]
         if text := LICENSE_TEXTS.get(spdx_id):
             headings = ["", *titles, f"The {spdx_id} License", f"The {spdx_id} License ({spdx_id})"]
             wordings += [(spdx_id, terms, f"{heading}\n{text}") for heading in headings]
@@ -139,9 +167,9 @@ def known_licenses(spark: SparkSession) -> DataFrame:
     for choices in (_LINKS, _VERBS, _SUBJECTS):
         leads = notices.selectExpr("*", f"explode(array{choices}) AS lead")
         notices = leads.selectExpr("license", "terms", "concat(lead, ' ', text) AS text")
-    return _table(spark, wordings).unionByName(notices)
+    return _table(spark, wordings).unionByName(notices, allowMissingColumns=True)
 
 
-def _table(spark: SparkSession, rows: list[tuple[str, str, str]]) -> DataFrame:
-    records = (dict(zip(("license", "terms", "text"), row)) for row in rows)
+def _table(spark: SparkSession, rows: list[tuple]) -> DataFrame:
+    records = (dict(zip(("license", "terms", "text", "canonical_sha256"), row)) for row in rows)
     return constant_rows(spark, records, CATALOG_SCHEMA)

@@ -28,6 +28,8 @@ EQUIVALENT_SPELLINGS = {
     "judgement": "judgment",
     "licence": "license",
     "licenced": "licensed",
+    "licencee": "licensee",
+    "licencees": "licensees",
     "licences": "licenses",
     "non commercial": "noncommercial",
     "non infringement": "noninfringement",
@@ -37,13 +39,14 @@ EQUIVALENT_SPELLINGS = {
     "share alike": "sharealike",
     "sub license": "sublicense",
     "sublicence": "sublicense",
+    "sublicences": "sublicenses",
     "whilst": "while",
     "wilful": "willful",
 }
 
 # Comment signs and bullets at the start of a line.
 _MARGIN = r"[^\p{L}\p{N}\n(©]*+"
-_YEAR = r"(?:\d{4}|[<\[](?:year|yyyy))"
+_YEAR = r"(?:\d{4}|[<\[{](?:year|yyyy))"
 _COPYRIGHT_LINE = (
     rf"(?:copyright:? *(?:\(c\)|©|{_YEAR})|\(c\) *{_YEAR}|©).*"
     rf"(?:\n{_MARGIN}all rights reserved\.?)?"
@@ -56,7 +59,8 @@ def scan_licenses(documents: DataFrame, catalog: DataFrame | None = None) -> Dat
 
     ``license`` names the licence whose wording is the entire text, ``licenses`` all that match the
     text, a paragraph or a line, and ``terms`` the most restrictive of their terms. The last column
-    is the text's ``canonical_sha256``. ``catalog`` has ``license``, ``terms`` and ``text``.
+    is the text's ``canonical_sha256``. ``catalog`` has ``license``, ``terms`` and ``text``; a row
+    may give that digest of its wording instead of the text.
 
     Without a match, as for null and empty texts, ``license`` and ``terms`` are null and
     ``licenses`` is empty. If two licences share a wording, both are listed and the first by name
@@ -64,13 +68,7 @@ def scan_licenses(documents: DataFrame, catalog: DataFrame | None = None) -> Dat
     columns are ignored, and an empty table gives no rows.
     """
     catalog = known_licenses(documents.sparkSession) if catalog is None else catalog
-    known = (
-        _with_canonical_lines(catalog.where("license IS NOT NULL"), "license", "terms")
-        .select("license", "terms", _unwrapped(F.col("lines")).alias("wording"))
-        .where("wording != ''")
-        .select("license", "terms", F.sha2("wording", 256).alias("digest"))
-        .distinct()
-    )
+    known = _known_digests(catalog)
     lines = F.col("lines")
     paragraphs = F.transform(F.split(lines, "\n\n"), _unwrapped)
     units = F.concat(F.array(_unwrapped(lines)), paragraphs, F.split(lines, "\n"))
@@ -90,6 +88,18 @@ def scan_licenses(documents: DataFrame, catalog: DataFrame | None = None) -> Dat
     return verdicts.select("doc_id", "license", "licenses", "terms", "canonical_sha256")
 
 
+def _known_digests(catalog: DataFrame) -> DataFrame:
+    given = F.col("canonical_sha256") if "canonical_sha256" in catalog.columns else F.lit(None)
+    named = catalog.where("license IS NOT NULL").withColumn("given", given.cast("string"))
+    computed = F.sha2(F.nullif(_unwrapped(F.col("lines")), F.lit("")), 256)
+    return (
+        _with_canonical_lines(named, "license", "terms", "given")
+        .select("license", "terms", F.coalesce(computed, "given").alias("digest"))
+        .where("digest IS NOT NULL")
+        .distinct()
+    )
+
+
 def _with_canonical_lines(rows: DataFrame, *kept: str) -> DataFrame:
     """Replace ``text`` by ``lines``: canonical words and single spaces, with the line breaks."""
     ignorable = rf"(?md)^{_MARGIN}(?:{_COPYRIGHT_LINE}|{_LIST_NUMBER})"

@@ -2,8 +2,11 @@
 
 import hashlib
 import textwrap
+from pathlib import Path
 
-from market_signals.llm.license_catalog import CATALOG_SCHEMA, LICENSE_TEXTS
+import pytest
+
+from market_signals.llm.license_catalog import CATALOG_SCHEMA, LICENSE_DIGESTS, LICENSE_TEXTS
 from market_signals.llm.licenses import scan_licenses
 from market_signals.llm.queries import document_licenses
 from tests.llm.support import assert_native, documents, prose, sample_rows, with_clashing_columns
@@ -12,6 +15,9 @@ from tests.support import rows_of, sample_tables, table
 RESERVED = "LicenseRef-All-Rights-Reserved"
 NOTHING = (None, [], None)
 
+# Where Debian and its relatives keep the published licence texts.
+PUBLISHED = Path("/usr/share/common-licenses")
+
 
 def scanned(spark, texts, catalog=None):
     given = with_clashing_columns(documents(spark, enumerate(texts)))
@@ -31,6 +37,18 @@ def test_whole_licences_are_recognised_in_any_style(spark, either_join):
     assert [row[:2] for row in scanned(spark, texts)] == [(n, [n]) for n in LICENSE_TEXTS] * 2
 
 
+@pytest.mark.skipif(not PUBLISHED.is_dir(), reason="This system has no published licence texts")
+def test_published_long_licences_match_with_or_without_their_appendix(spark):
+    cases = {}
+    for name in LICENSE_DIGESTS:
+        [file] = {PUBLISHED / name, PUBLISHED / name.removesuffix(".0")} & {*PUBLISHED.iterdir()}
+        text = file.read_text()
+        terms = "".join(text.partition("END OF TERMS AND CONDITIONS")[:2])
+        varied = text.replace("icense", "icence").replace("[yyyy]", "{yyyy}").replace("\n", "\r\n")
+        cases |= {text: name, terms: name, varied.upper(): name, text.replace(" not ", " "): None}
+    assert [row[0] for row in scanned(spark, cases)] == list(cases.values())
+
+
 def test_notices_altered_texts_and_odd_rows(spark):
     mit = LICENSE_TEXTS["MIT"]
     cases = {
@@ -59,6 +77,14 @@ def test_a_catalog_of_ones_own_with_ties_and_nulls(spark):
     ]
 
 
+def test_a_catalog_may_give_digests_or_texts_alone(spark):
+    digest = hashlib.sha256(b"use it").hexdigest()
+    by_digest = table(spark, CATALOG_SCHEMA, [("A", "permissive", None, digest)])
+    by_text = table(spark, CATALOG_SCHEMA, [("A", "permissive", "Use it")]).drop("canonical_sha256")
+    for catalog in (by_digest, by_text):
+        assert scanned(spark, ["USE IT!"], catalog) == [("A", ["A"], "permissive", digest)]
+
+
 def test_repeated_rows_and_empty_tables(spark):
     no_licences = table(spark, CATALOG_SCHEMA, [])
     rows = documents(spark, [(1, "text"), (1, "text"), (None, "text")])
