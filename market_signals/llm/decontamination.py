@@ -8,6 +8,7 @@ unmarked words, and so on. The share of the item's words under tiles decides.
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -52,9 +53,10 @@ def benchmark_matches(
         raise ValueError("A tile needs a word, and the coverage must be above 0 and at most 1")
 
     def tile_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seeded = lru_cache(maxsize=1)(lambda text: SeededText(words_in(text), min_tile))
         for batch in batches:
             tiles = [
-                greedy_tiles(words_in(item.as_py()), words_in(text.as_py()), min_tile)
+                seeded(text.as_py()).tiles(words_in(item.as_py()))
                 for item, text in zip(batch["item_text"], batch["text"])
             ]
             pairs = batch.select(["doc_id", "item_id", "n_words"])
@@ -110,6 +112,36 @@ def words_in(text: str) -> list[str]:
     return _WORD.findall(text.lower())
 
 
+class SeededText:
+    """A text with its seeds sorted, so that an item is tiled without reading all of it again.
+
+    Every word of a tile lies under a seed that both sides have. Tiling the stretches under such
+    seeds therefore gives the same tiles as tiling the whole text, which matters for a page that
+    holds an entire benchmark.
+    """
+
+    def __init__(self, words: list[str], min_tile: int):
+        seeds = _KarpRabin(words).windows(min_tile)
+        self._words, self._min_tile = words, min_tile
+        self._starts = np.argsort(seeds)
+        self._seeds = seeds[self._starts]
+
+    def tiles(self, item: list[str]) -> list[tuple[int, int, int]]:
+        """The ``greedy_tiles`` of an item and this text."""
+        wanted = np.unique(_KarpRabin(item).windows(self._min_tile))
+        runs = map(slice, *(self._seeds.searchsorted(wanted, side) for side in ("left", "right")))
+        starts = np.concatenate([self._starts[:0], *(self._starts[run] for run in runs)])
+        shared = np.unique(starts[:, None] + np.arange(self._min_tile))
+        # An empty word, which no item has, follows each stretch and keeps tiles from bridging two.
+        places = np.union1d(shared, shared + 1)
+        stretches = [
+            self._words[place] if is_shared else ""
+            for place, is_shared in zip(places, np.isin(places, shared))
+        ]
+        tiles = greedy_tiles(item, stretches, self._min_tile)
+        return [(start, int(places[at]), length) for start, at, length in tiles]
+
+
 def greedy_tiles(item: list[str], text: list[str], min_tile: int) -> list[tuple[int, int, int]]:
     """The start in each word list and the length of every tile, in the order of marking.
 

@@ -3,6 +3,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from market_signals.llm.decontamination import (
+    SeededText,
     benchmark_matches,
     contamination,
     drop_contaminated,
@@ -40,7 +41,21 @@ def brute_force(item, text, min_tile):
 @settings(deadline=None, max_examples=300)
 @given(st.text("ab", max_size=25), st.text("abc", max_size=40), st.integers(1, 4))
 def test_tiling_equals_brute_force(item, text, min_tile):
-    assert greedy_tiles(list(item), list(text), min_tile) == brute_force(item, text, min_tile)
+    expected = brute_force(item, text, min_tile)
+    assert greedy_tiles(list(item), list(text), min_tile) == expected
+    assert SeededText(list(text), min_tile).tiles(list(item)) == expected
+
+
+def test_a_tile_does_not_bridge_words_that_the_item_lacks():
+    text = [*ITEM[:4], "and", "then", *ITEM[4:8]]
+    assert SeededText(text, 4).tiles(ITEM) == [(0, 0, 4), (4, 6, 4)]
+
+
+def test_a_page_that_holds_the_whole_benchmark_matches_every_item(spark):
+    items = [(n, " ".join(f"q{n}{word}" for word in ITEM)) for n in range(1_000)]
+    page = documents(spark, [(1, "\n".join(text for _, text in items))])
+    found = benchmark_matches(page, benchmark(spark, items)).selectExpr("item_id", "inline(tiles)")
+    assert rows_of(found) == [(n, 0, n * len(ITEM), len(ITEM)) for n, _ in items]
 
 
 def test_reordered_passages_and_odd_rows_by_hand(spark, either_join):
