@@ -21,32 +21,35 @@ def exact_duplicates(documents: DataFrame, max_blocks: int = MAX_BLOCKS) -> Data
     A repeated row counts in ``group_size`` and gets the same verdict each time. Other columns are
     ignored, and an empty table gives no rows.
     """
-    alone, grouped = _sort_out(documents, max_blocks)
+    alone, suspects = _sort_out(documents, max_blocks)
+    alone = alone.selectExpr("*", "1L AS group_size", "doc_id AS group_best")
+    grouped = with_group_summary(suspects, "text_sha256", "doc_id", F.col("doc_id"))
     return alone.unionByName(grouped).selectExpr(
-        "doc_id", "keep_id", "group_size", "doc_id = keep_id AS kept", "text_sha256"
+        "doc_id", "group_best keep_id", "group_size", "doc_id = group_best AS kept", "text_sha256"
     )
 
 
 def drop_exact_duplicates(documents: DataFrame, max_blocks: int = MAX_BLOCKS) -> DataFrame:
-    """One row per distinct text, with all its columns, also where a whole row is repeated."""
-    alone, grouped = _sort_out(documents, max_blocks, F.struct("*").alias("row"))
-    keepers = grouped.where("doc_id = keep_id").dropDuplicates(["text_sha256"])
-    return alone.unionByName(keepers).select("row.*")
+    """One row per distinct text, with all its columns, also where a whole row is repeated.
+
+    Each task keeps only its best copy of a text, so a group sends at most one row per task into
+    the shuffle. Among copies that share the largest id, a hash of the whole row decides.
+    """
+    alone, suspects = _sort_out(documents, max_blocks, F.struct("*").alias("row"))
+    rank = F.struct("doc_id", F.xxhash64(F.col("row").cast("string")))
+    keepers = suspects.groupBy("text_sha256").agg(F.max_by("row", rank).alias("row"))
+    return alone.select("row").union(keepers.select("row")).select("row.*")
 
 
 def _sort_out(
     documents: DataFrame, max_blocks: int, *carried: Column
 ) -> tuple[DataFrame, DataFrame]:
-    """The rows that the filter proves unique, and the rest with what their groups say."""
+    """The rows that the filter proves unique, and those that may have a copy."""
     rows = identified(documents).select("doc_id", or_empty("text").alias("text"), *carried)
     # Full lower-casing is cheaper, and merges at least the texts that count as equal.
     rough_text = F.lower("text")
     probed = BloomFilter.of_repeats(rows, rough_text, max_blocks).probe(rows, rough_text)
     probed = probed.withColumn("text_sha256", F.sha2(lower_ascii(F.col("text")), 256)).drop("text")
-    alone = probed.where("NOT maybe").withColumns(
-        {"group_size": F.lit(1).cast("long"), "keep_id": F.col("doc_id")}
-    )
-    # A key that cannot be null keeps the join from hashing every text just to test for null.
+    # A key that cannot be null keeps a join from hashing every text just to test for null.
     suspects = probed.where("maybe").withColumn("text_sha256", or_empty("text_sha256"))
-    grouped = with_group_summary(suspects, "text_sha256", "doc_id", F.col("doc_id"))
-    return alone, grouped.withColumnRenamed("group_best", "keep_id")
+    return probed.where("NOT maybe"), suspects

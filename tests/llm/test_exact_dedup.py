@@ -8,7 +8,7 @@ from market_signals.llm.bloom import BloomFilter
 from market_signals.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from market_signals.llm.queries import exact_duplicate_groups
 from market_signals.llm.queries_sql import EXACT_DUPLICATE_GROUPS
-from tests.llm.support import assert_native, documents, with_clashing_columns
+from tests.llm.support import assert_native, documents, plan_of, with_clashing_columns
 from tests.support import rows_of, sample_tables
 
 LONG = "Long é " * 200_000
@@ -43,6 +43,19 @@ def test_dropping_keeps_one_whole_row_per_text(spark):
     assert rows_of(kept) == rows_of(given.where("doc_id > 2").distinct())
 
 
+def test_dropping_shuffles_copies_once_and_settles_tied_ids_in_any_order(spark):
+    rows = [(1, "same"), (2, "SAME"), (2, "Same"), (2, "samE")]
+    tags = F.expr("map('first', left(text, 1))")
+    forward, backward = (
+        drop_exact_duplicates(documents(spark, each).withColumn("tags", tags))
+        for each in (rows, rows[::-1])
+    )
+    assert plan_of(forward).count("Exchange hashpartitioning") == 1
+    assert "partial_max_by" in plan_of(forward)
+    [kept] = forward.collect()
+    assert kept.doc_id == 2 and [kept] == backward.collect()
+
+
 @pytest.mark.parametrize("operator", [exact_duplicates, drop_exact_duplicates])
 def test_an_empty_table_stays_empty(spark, operator):
     assert operator(documents(spark, [])).count() == 0
