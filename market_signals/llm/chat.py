@@ -16,6 +16,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from market_signals.llm.joins import lookup
 from market_signals.llm.texts import or_empty
 
 HEADER, COLON, END = "### ", ": ", "</turn>"
@@ -56,13 +57,42 @@ def format_conversations(turns: DataFrame, turns_per_part: int = TURNS_PER_PART)
     return rendered.withColumn("loss_spans", _loss_spans(F.col("text")))
 
 
-def conversation_digests(turns: DataFrame) -> DataFrame:
+def conversation_digests(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """Render the turns, and sum up each conversation as it reads back from the rendered text.
 
     ``turns_sha256`` covers a line of role and a line of text per turn, and ``loss_sha256`` the text
-    under the loss mask. Unlike rendering, a digest needs its whole conversation in one task.
+    under the loss mask. Odd rows count as in ``format_conversations``.
+
+    A conversation with no more rows than a part has turns is shuffled once. A longer one is
+    rendered and read back in parts by many tasks, and gathered only to be hashed, since SHA-256
+    cannot be put together from the digests of parts.
     """
-    parts = format_conversations(turns.repartition("conv_id"))
+    keyed = turns.select("conv_id", "turn", "role", "text", F.struct("conv_id").alias("key"))
+    sizes = keyed.groupBy("key").count().where(F.col("count") > turns_per_part)
+    sized = lookup(keyed, sizes, "key", "turn", "left")
+    short, long = (
+        _digests(format_conversations(rows, turns_per_part))
+        for rows in (sized.where("count IS NULL").repartition("conv_id"), sized.where("count > 0"))
+    )
+    return short.unionByName(long)
+
+
+def parse_turns(text: Column) -> Column:
+    """The ``role`` and ``text`` of each turn of rendered text, unescaped."""
+    return F.transform(
+        _pieces(text), lambda piece: _turn(_unescaped(_role(piece)), _unescaped(_body(piece)))
+    )
+
+
+def text_under_loss(text: Column, spans: Column) -> Column:
+    """All that the loss mask covers, unescaped and end to end."""
+    covered = F.transform(
+        spans, lambda span: _unescaped(text.substr(span["start"] + 1, span["length"]))
+    )
+    return F.array_join(covered, "")
+
+
+def _digests(parts: DataFrame) -> DataFrame:
     text, spans = F.col("text"), F.col("loss_spans")
     recovered = parse_turns(text).alias("turns"), text_under_loss(text, spans).alias("loss")
     whole = parts.groupBy("conv_id").agg(
@@ -82,21 +112,6 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     )
 
 
-def parse_turns(text: Column) -> Column:
-    """The ``role`` and ``text`` of each turn of rendered text, unescaped."""
-    return F.transform(
-        _pieces(text), lambda piece: _turn(_unescaped(_role(piece)), _unescaped(_body(piece)))
-    )
-
-
-def text_under_loss(text: Column, spans: Column) -> Column:
-    """All that the loss mask covers, unescaped and end to end."""
-    covered = F.transform(
-        spans, lambda span: _unescaped(text.substr(span["start"] + 1, span["length"]))
-    )
-    return F.array_join(covered, "")
-
-
 def _round_trip(source: Column, level: int) -> Column:
     """The text and level of a rendering that parses back to ``source``, or else null."""
     in_role, in_text = (partial(_replaced, changes=escapes) for escapes in _LEVELS[level])
