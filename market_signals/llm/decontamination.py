@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from market_signals.llm.joins import join_side, lookup, with_group_summary, without
+from market_signals.llm.joins import attach, lookup, with_group_summary, without
 from market_signals.llm.texts import ids_and_texts, or_empty
 from market_signals.session import materialize
 
@@ -71,7 +71,7 @@ def benchmark_matches(
     items = materialize(items, "benchmark-items")
     candidates = _candidates(texts, _item_seeds(items, min_tile, min_coverage), min_tile)
     promising = candidates.where(F.col("reach") / F.col("n_words") >= min_coverage)
-    pairs = lookup(texts.join(join_side(promising), "doc_id"), items, "item", "doc_id")
+    pairs = lookup(attach(texts, promising), items, "item", "doc_id")
     tiled = pairs.mapInArrow(tile_pairs, f"doc_id LONG, item_id LONG, n_words LONG, tiles {_TILES}")
     coverage = F.expr("aggregate(tiles, 0, (words, tile) -> words + tile.length) / n_words")
     matches = tiled.select("doc_id", "item_id", coverage.alias("coverage"), "tiles")

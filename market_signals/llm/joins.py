@@ -1,12 +1,16 @@
-"""Joins that stay even when one key holds much of a table.
+"""Joins that stay even when one key holds much of a table, and that move few texts.
 
 A key's rows are dealt over lanes by some other column. What the key has to offer is copied only to
 the lanes that it occupies, so rare keys cost nothing extra and no task gets all of a hot one.
+
+Joins by ``doc_id`` have no hot key, but carry texts. They leave in place the documents that a
+broadcast of the other side, or else a Bloom filter of its ids, shows to have no partner.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from market_signals.llm.bloom import BloomFilter
 from market_signals.llm.texts import identified
 from market_signals.session import materialize
 
@@ -15,6 +19,9 @@ LANES = 1024
 # The largest table that is broadcast, measured as JSON text.
 BROADCAST_BYTES = 16 << 20
 
+# The most ids that are put in a filter, which then lets about a sixth of the others through.
+FILTERED_IDS = 64 << 20
+
 
 def with_group_summary(rows: DataFrame, key: str, spread: str, rank: Column) -> DataFrame:
     """Add ``group_size`` and ``group_best``, the greatest ``rank``, of each key's rows."""
@@ -41,13 +48,32 @@ def join_side(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if is_small else table
 
 
+def attach(texts: DataFrame, table: DataFrame) -> DataFrame:
+    """Join rows of ``doc_id`` and ``text`` to a table of any size about some of them."""
+    table, is_small = _measured(table)
+    if not is_small and table.count() <= FILTERED_IDS:
+        texts = _probed(texts, table).where("maybe").drop("maybe")
+    return texts.join(F.broadcast(table) if is_small else table, "doc_id")
+
+
 def without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose ``doc_id`` is not in ``unwanted``."""
     rows = identified(documents)
-    ids = join_side(unwanted.select("doc_id"))
+    ids, is_small = _measured(unwanted.select("doc_id"))
+    if not is_small and ids.count() <= FILTERED_IDS:
+        probed = _probed(rows.select("doc_id", F.struct("*").alias("row")), ids)
+        cleared = probed.where("maybe").join(ids, "doc_id", "left_anti")
+        return probed.where("NOT maybe").unionByName(cleared).select("row.*")
+    ids = F.broadcast(ids) if is_small else ids
     return rows.join(ids, rows["doc_id"] == ids["doc_id"], "left_anti")
 
 
+def _probed(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """Ids are widened first, since equal numbers of different types hash differently."""
+    doc_id = F.col("doc_id").cast("long")
+    return BloomFilter.of(table, doc_id).probe(rows, doc_id)
+
+
 def _laned(rows: DataFrame, spread: str) -> DataFrame:
     return rows.withColumn("lane", F.xxhash64(spread).bitwiseAND(LANES - 1))
 
