@@ -48,6 +48,7 @@ def benchmark_matches(
     that are null or shorter than a tile match nothing. Items with the same text are one item under
     their smallest ``item_id``, which may be null. A repeated document row repeats its matches.
     Rows without a ``doc_id`` are left out and other columns ignored. Either table may be empty.
+    Bytes that are not valid UTF-8 part words, as punctuation does.
     """
     if min_tile < 1 or not 0 < min_coverage <= 1:
         raise ValueError("A tile needs a word, and the coverage must be above 0 and at most 1")
@@ -62,9 +63,9 @@ def benchmark_matches(
             pairs = batch.select(["doc_id", "item_id", "n_words"])
             yield pairs.append_column("tiles", pa.array(tiles, pa.list_(_TILE)))
 
-    texts = ids_and_texts(documents)
+    texts = ids_and_texts(documents).withColumn("text", F.make_valid_utf8("text"))
     items = (
-        benchmark.groupBy(or_empty("text").alias("item_text"))
+        benchmark.groupBy(F.make_valid_utf8(or_empty("text")).alias("item_text"))
         .agg(F.min(F.col("item_id").cast("long")).alias("item_id"))
         .withColumn("item", F.monotonically_increasing_id())
     )

@@ -13,7 +13,7 @@ from operator import eq
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from market_signals.llm.texts import identified, or_empty
@@ -50,7 +50,8 @@ _BYTE_CLASSES = np.array(
 def document_views(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``is_blank`` and each view's features, packed as half-precision numbers.
 
-    ``source``, ``lang`` and ``n_chars`` count as unknown where they are null or absent.
+    ``source``, ``lang`` and ``n_chars`` count as unknown where they are null or absent. No string
+    has to be valid UTF-8.
     """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,14 +61,14 @@ def document_views(documents: DataFrame) -> DataFrame:
             columns = [batch["doc_id"], *map(pa.array, zip(*views))]
             yield pa.record_batch(columns, ["doc_id", "is_blank", *VIEWS])
 
-    optional = [
-        (F.col(name) if name in documents.columns else F.lit(None)).try_cast(kind).alias(name)
-        for name, kind in (("source", "string"), ("lang", "string"), ("n_chars", "long"))
-    ]
+    def optional(name: str, kind: str) -> Column:
+        return (F.col(name) if name in documents.columns else F.lit(None)).try_cast(kind)
+
     pages = identified(documents).select(
         F.col("doc_id").cast("long").alias("doc_id"),
         or_empty("text").cast("binary").alias("text"),
-        *optional,
+        *(F.make_valid_utf8(optional(tag, "string")).alias(tag) for tag in ("source", "lang")),
+        optional("n_chars", "long").alias("n_chars"),
     )
     schema = "doc_id BIGINT, is_blank BOOLEAN, content BINARY, metadata BINARY"
     return pages.mapInArrow(describe, schema)
