@@ -10,9 +10,13 @@ import numpy as np
 import pytest
 
 from market_signals.columns import HORIZONS, NEXT_DAY
-from market_signals.models.families import Settings
+from market_signals.models.families import FAMILIES, Settings
+from market_signals.models.fitting import labelled_scores
+from market_signals.models.registry import Registry
+from market_signals.models.training import TrainingOptions
 from market_signals.plans import features_sql, inputs, models
 from market_signals.session import materialize
+from market_signals.sources.stored import read_stored
 from market_signals.sources.tables import SCHEMAS
 from tests.support import area, assert_close, day, instant, land, rows_of, run_sql
 
@@ -108,6 +112,29 @@ def test_each_family_scores_the_whole_holdout_better_than_chance(
     assert area(labels, probabilities) > 0.58
 
 
+def test_tuning_reports_every_family_and_registers_the_winner(spark, landing, sides, tmp_path):
+    options = TrainingOptions(draws=2, folds=2, **ONE_TREE)
+    rows = models.tune_all_horizons(spark, landing, str(tmp_path), [NEXT_DAY], options).collect()
+    assert [row.model_type for row in rows] == list(FAMILIES)
+    optional = "min_leaf", "max_leaves", "learning_rate", "row_sampling"
+    assert [[name for name in optional if row[name]] for row in rows] == [
+        ["min_leaf"],
+        ["learning_rate", "row_sampling"],
+        ["max_leaves", "learning_rate"],
+    ]
+    assert all(row.n_trees == 1 and 0 < row.mean_auc == round(row.mean_auc, 4) for row in rows)
+    [winner] = [row for row in rows if row.is_winner]
+    assert winner == max(rows, key=lambda row: row.roc_auc)
+
+    model, version = Registry(spark, f"{tmp_path}/registry").load([NEXT_DAY])[NEXT_DAY]
+    assert (version.number, version.model_type) == (1, winner.model_type)
+    stored = read_stored(spark, f"{tmp_path}/features")
+    holdout = stored.where(stored.date >= sides["holdout"]["first_date"])
+    _, _, labels, probabilities = zip(*rows_of(labelled_scores(holdout, NEXT_DAY, model)))
+    assert (winner.test_rows, winner.train_rows) == (len(labels), stored.count() - len(labels))
+    assert winner.roc_auc == pytest.approx(area(labels, probabilities), abs=1e-4)
+
+
 class FitReached(Exception):
     """Stops a query once the test has seen what it would fit."""
 
