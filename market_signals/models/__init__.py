@@ -1 +1,8 @@
-"""Direction models on Spark MLlib: fitting, tuning, selection, storage and evaluation."""
+"""Direction models: fitting, tuning, selection, the registry and walk-forward scoring."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Task code travels with the job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

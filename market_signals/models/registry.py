@@ -2,16 +2,14 @@
 
 import json
 import logging
-import threading
 import uuid
 from collections.abc import Iterable, Mapping
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from market_signals.columns import chosen_horizons
 from market_signals.functions import constant_rows, with_columns
-from market_signals.session import concurrently
+from market_signals.models.ensembles import MODEL_FILE, Ensemble, load_model, save_model
 from market_signals.sources.datasets import Dataset
 from market_signals.sources.files import Files
 
@@ -21,7 +19,7 @@ VERSION_SCHEMA = """horizon STRING, number INT, version STRING, is_current BOOLE
     model_type STRING, n_trees INT, accuracy DOUBLE, roc_auc DOUBLE, precision_up DOUBLE,
     recall_up DOUBLE, f1 DOUBLE, confidence_threshold DOUBLE, train_rows BIGINT, test_rows BIGINT,
     train_from DATE, train_to DATE, test_from DATE, test_to DATE, trained_at TIMESTAMP,
-    model_folder STRING"""
+    model_folder STRING, shards INT"""
 
 
 class Registry:
@@ -36,7 +34,6 @@ class Registry:
         self.path = str(path)
         self._table = Dataset(spark, f"{path}/registry")
         self._files = Files(spark, path)
-        self._writing = threading.Lock()
 
     def versions(self) -> DataFrame:
         """One row per horizon and version, with its holdout results."""
@@ -55,36 +52,33 @@ class Registry:
             rows = empty.unionByName(versions, allowMissingColumns=True)
             self._table.publish(rows.select(*empty.columns))
 
-    def register(self, model: PipelineModel, results: Mapping[str, object]) -> dict:
+    def register(self, model: Ensemble, results: Mapping[str, object]) -> dict:
         """Save a model as the next, current version of ``results["horizon"]``; return its row."""
         horizon = results["horizon"]
         before = self.current().get(horizon)
         number = before.number + 1 if before else 1
         folder = f"models/{horizon}/v{number}-{uuid.uuid4().hex[:8]}"
         entry = {**results, "number": number, "version": f"v{number}", "model_folder": folder}
-        model.save(f"{self.path}/{folder}/model")
+        save_model(self.spark, model, f"{self.path}/{folder}")
         self._files.create_text(f"{folder}/metrics.json", json.dumps(entry, default=str, indent=2))
         entry["is_current"] = True
-        with self._writing:
-            retired = {"is_current": f"is_current AND horizon != '{horizon}'"}
-            rows = with_columns(self.versions(), retired).unionByName(self._rows([entry]))
-            self._table.publish(rows.coalesce(1))
+        retired = {"is_current": f"is_current AND horizon != '{horizon}'"}
+        older = with_columns(self.versions(), retired)
+        rows = older.unionByName(self._rows([entry]), allowMissingColumns=True)
+        self._table.publish(rows.coalesce(1))
         return entry
 
-    def load(self, horizons: Iterable[str] | None = None) -> dict[str, tuple[PipelineModel, Row]]:
+    def load(self, horizons: Iterable[str] | None = None) -> dict[str, tuple[Ensemble, Row]]:
         """Each horizon's current model and version row. Horizons without one are left out."""
         current = self.current()
-        saved = []
+        loaded = {}
         for horizon in chosen_horizons(horizons):
             row = current.get(horizon)
-            if row and row.model_folder and self._files.exists(f"{row.model_folder}/model"):
-                saved.append(row)
+            if row and row.model_folder and self._files.exists(f"{row.model_folder}/{MODEL_FILE}"):
+                loaded[horizon] = load_model(self.spark, f"{self.path}/{row.model_folder}"), row
             else:
                 log.warning("There is no saved model for %s", horizon)
-        models = concurrently(
-            self.spark, PipelineModel.load, [f"{self.path}/{r.model_folder}/model" for r in saved]
-        )
-        return {row.horizon: (model, row) for model, row in zip(models, saved)}
+        return loaded
 
     def _rows(self, entries: list[Mapping[str, object]]) -> DataFrame:
         return constant_rows(self.spark, entries, VERSION_SCHEMA)

@@ -1,13 +1,14 @@
 """The Spark session, the cluster's shared scratch space and concurrent Spark actions."""
 
 import atexit
+import pickle
 import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 # Results do not depend on these settings; the library also runs in a session made elsewhere.
@@ -33,6 +34,37 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return builder.config(map={**SESSION_DEFAULTS, **(conf or {})}).getOrCreate()
 
 
+def session_with(spark: SparkSession, conf: Mapping[str, str]) -> SparkSession:
+    """A session like this one but for some settings, which the caller's own queries never see."""
+    other = spark.newSession()
+    initial = other.conf.getAll
+    for name, value in {**spark.conf.getAll, **conf}.items():
+        if initial.get(name) != value:
+            other.conf.set(name, value)
+    return other
+
+
+class Shipped[Value]:
+    """A broadcast that also carries the value's classes, which executors may not have installed.
+
+    As a context manager, it is destroyed on leaving.
+    """
+
+    def __init__(self, spark: SparkSession, value: Value):
+        self._broadcast = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+
+    def fetcher(self) -> Callable[[], Value]:
+        """A function that gives the value within a task."""
+        broadcast = self._broadcast
+        return lambda: pickle.loads(broadcast.value)
+
+    def __enter__(self) -> "Shipped[Value]":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._broadcast.destroy()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

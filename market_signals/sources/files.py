@@ -20,6 +20,10 @@ class Files:
     def exists(self, name: str) -> bool:
         return self._system.exists(self._path(name))
 
+    def size(self, name: str) -> int:
+        """A file's length in bytes, or 0 if there is no such file."""
+        return self._system.getFileStatus(self._path(name)).getLen() if self.exists(name) else 0
+
     def names(self, pattern: str) -> list[str]:
         """The last path component of everything that matches a glob, in ascending order."""
         found = self._system.globStatus(self._path(pattern)) or []
@@ -31,6 +35,7 @@ class Files:
         return found[-1].getPath().getName() if found else None
 
     def rename(self, name: str, new_name: str) -> None:
+        self._system.mkdirs(self._path(new_name).getParent())
         if not self._system.rename(self._path(name), self._path(new_name)):
             raise OSError(f"{self._folder}/{name} could not be renamed to {new_name}")
 
@@ -39,18 +44,24 @@ class Files:
         self._system.delete(self._path(name), True)
 
     def read_text(self, name: str) -> str:
+        return self.read_bytes(name).decode()
+
+    def read_bytes(self, name: str) -> bytes:
         stream = self._system.open(self._path(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        self.create_bytes(name, text.encode())
+
+    def create_bytes(self, name: str, content: bytes) -> None:
         """Make a new file that appears whole or not at all."""
         pending = self._path(f"{name}.{uuid.uuid4().hex}.pending")
         stream = self._system.create(pending, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists(name) or not self._system.rename(pending, self._path(name)):

@@ -10,8 +10,9 @@ import numpy as np
 import pytest
 
 from market_signals.columns import HORIZONS, NEXT_DAY
-from market_signals.models.families import FAMILIES, Settings
-from market_signals.models.fitting import labelled_scores
+from market_signals.models import fitting
+from market_signals.models.ensembles import labelled_scores
+from market_signals.models.families import FAMILIES
 from market_signals.models.registry import Registry
 from market_signals.models.training import TrainingOptions
 from market_signals.plans import features_sql, inputs, models
@@ -145,7 +146,7 @@ class FitReached(Exception):
         (models.fit_random_forest, {300}),
         (models.fit_boosted, {300}),
         (models.fit_boosted_balanced, {500}),
-        (models.random_search, {200, 300, 500}),
+        (models.random_search, {500}),
         (models.train_all_horizons, {300, 500}),
         (models.predict_signals, {300, 500}),
         (models.monitor_models, {300, 500}),
@@ -153,18 +154,19 @@ class FitReached(Exception):
         (models.walk_forward_scores, {500}),
         (models.fold_diagnostics, {500}),
         (models.walk_forward_backtest, {500}),
+        (models.walk_forward_backtest_next_day, {500}),
         (models.features_train_evaluate, {300, 500}),
     ],
 )
 def test_by_default_every_query_asks_for_all_its_trees(spark, landing, monkeypatch, plan, sizes):
-    asked, classifier = set(), Settings.classifier
+    asked = set()
 
-    def watched(settings):
-        estimator = classifier(settings)
-        asked.add(estimator.getMaxIter() if settings.learning_rate else estimator.getNumTrees())
+    def watched(features, subjects, learners, shards):
+        asked.update(learner.settings.n_trees for learner in learners)
+        assert shards > 1
         raise FitReached
 
-    monkeypatch.setattr(Settings, "classifier", watched)
+    monkeypatch.setattr(fitting, "grow", watched)
     with pytest.raises(FitReached):
         plan(spark, landing)
     assert asked == sizes
@@ -241,6 +243,18 @@ def test_all_horizons_share_the_backtests_benchmark(spark, landing, benchmark_da
     assert summary.where(f"horizon = '{NEXT_DAY}'").first().excess_return > 0
 
 
+def test_the_next_day_backtest_is_reproduced_by_what_it_wrote(
+    spark, landing, tested_rows, benchmark_days_and_return, tmp_path
+):
+    [row] = models.walk_forward_backtest_next_day(spark, landing, str(tmp_path), **ONE_TREE).collect()
+    assert row[:2] == (NEXT_DAY, len({fold for _, _, fold, *_ in tested_rows}))
+    benchmark = row.n_days, row.benchmark_total_return
+    assert benchmark == pytest.approx(benchmark_days_and_return, abs=6e-5)
+    daily = read_stored(spark, tmp_path / "backtest/daily").collect()
+    earned = math.prod(1 + each.strategy_return for each in daily) - 1
+    assert row.strategy_total_return == pytest.approx(earned, abs=6e-5) and row.excess_return > 0
+
+
 def test_the_research_run_sums_up_its_stages(spark, landing, features, benchmark_days_and_return):
     summary = models.features_train_evaluate(spark, landing, **ONE_TREE).collect()
     assert sorted(row.horizon for row in summary) == sorted(HORIZONS)
