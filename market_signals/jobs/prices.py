@@ -12,8 +12,10 @@ from market_signals.operators import selection
 from market_signals.operators.prices import HISTORY_START, PriceMerge, apply_delivery
 from market_signals.sources import prices
 from market_signals.sources.datasets import DEFAULT_PERIOD, panel_dataset
+from market_signals.sources.files import Files
 from market_signals.sources.tables import SPARK_ERRORS, Tables
-from market_signals.sources.zip_archives import read_archives, read_zip_files
+from market_signals.sources.zip_archives import read_archives
+from market_signals.sources.zip_members import read_zip_files
 
 log = logging.getLogger(__name__)
 
@@ -112,6 +114,29 @@ def build_prices(
         return attempt(skipped | missing | damaged)
 
 
+def load_history(
+    spark: SparkSession, archive: str, output: str, period: str = DEFAULT_PERIOD
+) -> BuildReport:
+    """Publish the bars in a single ZIP archive of any size as a stocks dataset.
+
+    Of a ticker's records for a day the last wins, members going by their names. The report's
+    ``archives`` says ``skipped`` if the archive is missing or damaged anywhere, and ``error`` if it
+    has no CSV member. Then, and whenever no row is left, the dataset stays as it is.
+    """
+    folder, _, name = str(archive).rpartition("/")
+    if not Files(spark, folder or ".").size(name):
+        log.warning("Skipped %s, which is missing or empty", archive)
+        return BuildReport(archives={"skipped": 1})
+    files = read_zip_files(spark, archive, "*")
+    candidates, statuses = read_archives(files, ("member_no", "record_no"))
+    if "read" not in statuses:
+        return BuildReport(archives=statuses)
+    merge = PriceMerge({"zips": candidates}, None, unscoped=EXPORTS)
+    dataset = panel_dataset(spark, output, period)
+    report = publish_with_report(dataset, merge.days, merge.bars, merge.losses(), allow_empty=False)
+    return replace(report, archives=statuses)
+
+
 def upsert_prices(spark: SparkSession, stocks: str, vendor_bars: DataFrame) -> list[str]:
     """Merge a delivery into the stocks dataset, and name the periods that were rewritten.
 

@@ -67,6 +67,14 @@ def build_price_history(spark: SparkSession, landing: str, output: str | None =
     return _built(spark, landing, output, history=True)
 
 
+def history_from_archive(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
+    """Build the stocks dataset from one ZIP file alone and read it back; no rows if it is damaged."""
+    dataset = _new_stocks(spark, output)
+    if jobs.load_history(spark, archive, dataset.path).location is None:
+        return constant_rows(spark, [], prices.PRICE_SCHEMA)
+    return dataset.read()
+
+
 def refresh_datasets(spark: SparkSession, landing: str, output: str | None = None) -> DataFrame:
     """Run the daily refresh and report how each dataset fared."""
     output = output or scratch_folder(spark, "refresh")
