@@ -1,10 +1,21 @@
-"""Publish stored datasets as plain Parquet folders that any tool can read."""
+"""Publish stored datasets as plain Parquet folders that any tool can read.
+
+An export is written beside its folder and then swapped in by renaming::
+
+    target/stocks/                    the current rows, and a stamp that lists their files
+    target/_staged/stocks-ID/         an export that is being written
+    target/_superseded/stocks-ID/     an earlier run's export, kept as it was
+
+Wherever a run stops, a reader finds all the old rows, all the new ones or, between the two renames,
+no folder. That holds on storage which renames a folder in one step, as plain object stores do not.
+"""
 
 import logging
+import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from market_signals.columns import BAR_KEY, NEWS_COLUMNS, NEWS_KEY, PRICE_COLUMNS
 from market_signals.operators.normalize import canonical
@@ -16,7 +27,11 @@ log = logging.getLogger(__name__)
 # Each dataset's exported columns, and the order of its rows.
 LAYOUTS = {"stocks": (PRICE_COLUMNS, BAR_KEY), "news": (NEWS_COLUMNS, NEWS_KEY)}
 
-_DATA_FILES = "[^_.]*"
+# Stamps carry this, which is how a run tells the exports that it has made itself.
+RUN_ID = uuid.uuid4().hex
+
+_STAMP = "_EXPORTED"
+_VISIBLE_FILES = "[^.]*"
 
 
 @dataclass(frozen=True)
@@ -31,34 +46,60 @@ class Export:
 class Exporter:
     """Keeps ``target/stocks`` and ``target/news`` equal to the datasets under ``source``.
 
-    It replaces the files that it has written itself and never removes any other. So a folder that
-    holds an export of an older version from another run, or anything else, is refused.
+    It removes only exports of the same run. Those of earlier runs are set aside whole, and a folder
+    that holds anything but an export is refused.
     """
 
     def __init__(self, spark: SparkSession, source: str, target: str):
         self._spark, self._source, self._target = spark, source, target
-        self._written: dict[str, set[str]] = {}
+        self._files = Files(spark, target)
 
     def export(self, name: str) -> Export:
         """Make the dataset's folder hold its current rows, each once and in order of their key."""
         columns, order = LAYOUTS[name]
         dataset, location = Dataset(self._spark, f"{self._source}/{name}"), f"{self._target}/{name}"
-        rows = canonical(dataset.read(), columns)
-        files, stamp = Files(self._spark, location), f"_EXPORTED-{dataset.version().identity}"
-        if not files.exists(stamp):
-            own = self._written.get(name, set())
-            if set(files.names(_DATA_FILES)) - own:
-                raise FileExistsError(f"{location} holds other data; empty it or name a new folder")
+        version, rows = dataset.version().identity, canonical(dataset.read(), columns)
+        exported_version, exporting_run = self._inspect(name)
+        if exported_version != version:
             ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-            ordered.write.parquet(location, mode="append")
-            for superseded in own:
-                files.remove(superseded)
-            files.create_text(stamp, "")
-            self._written[name] = {stamp, *files.names(_DATA_FILES)}
+            self._swap(name, self._stage(name, ordered, version), is_own=exporting_run == RUN_ID)
         export = Export(name, location, self._spark.read.parquet(location).count())
         log.info("%s", export)
         return export
 
+    def _inspect(self, name: str) -> tuple[str | None, str | None]:
+        """The dataset version that a folder holds in full, and the run that exported it."""
+        version, run, listed = None, None, []
+        if self._files.exists(f"{name}/{_STAMP}"):
+            version, run, *listed = self._files.read_text(f"{name}/{_STAMP}").splitlines()
+        found = set(self._files.names(f"{name}/{_VISIBLE_FILES}")) - {_STAMP}
+        if strange := sorted(found - set(listed)):
+            raise FileExistsError(f"{self._target}/{name} holds {strange[0]}, which is no export's")
+        return version if found == set(listed) else None, run
+
+    def _stage(self, name: str, rows: DataFrame, version: str) -> str:
+        staged = f"_staged/{name}-{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self._target}/{staged}")
+        written = self._files.names(f"{staged}/{_VISIBLE_FILES}")
+        self._files.create_text(f"{staged}/{_STAMP}", "\n".join([version, RUN_ID, *written]))
+        return staged
+
+    def _swap(self, name: str, staged: str, is_own: bool) -> None:
+        if not self._files.exists(name):
+            self._files.rename(staged, name)
+            return
+        aside = f"_superseded/{name}-{uuid.uuid4().hex}"
+        self._files.rename(name, aside)
+        try:
+            self._files.rename(staged, name)
+        except Exception:
+            self._files.rename(aside, name)
+            raise
+        if is_own:
+            self._files.remove(aside)
+        else:
+            log.info("What %s held before is kept in %s/%s", name, self._target, aside)
+
 
 def export_datasets(
     spark: SparkSession, data: str, output: str, datasets: Iterable[str] = tuple(LAYOUTS)
