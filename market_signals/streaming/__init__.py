@@ -1,8 +1,9 @@
 """Structured Streaming jobs that keep stored datasets current as raw rows land.
 
-Except in ``live_bars``, rows count however late they come, so no watermark could ever clear a state
-store. The datasets are the state instead: a batch reads and rewrites only the periods it touches,
-and each step is safe to repeat, so a restart from the saved progress loses and doubles nothing.
+``live_bars`` and ``intraday`` drop late rows under a watermark. Elsewhere rows count however late
+they come, so no watermark could ever clear a state store. The datasets are the state instead: a
+batch reads and rewrites only the periods it touches, and each step is safe to repeat, so a restart
+from the saved progress loses and doubles nothing.
 
 Periods are days by default, since a live batch touches few. A backfill, whose batches each span
 years, does better with a coarser ``period``.

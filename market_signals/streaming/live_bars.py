@@ -69,7 +69,7 @@ def _advance(state: Dataset, batch: DataFrame, number: int, is_open: str, delay:
     valid = ticks.valid_trades(batch, "landed_at")
     own_watermark = f"greatest(earlier - {delay}L, {watermark}L)"
     judged = with_columns(
-        valid.join(_latest_of_earlier_loads(valid), "landed_at"),
+        valid.join(latest_of_earlier_loads(valid), "landed_at"),
         {"is_late": f"unix_micros(ts) <= {own_watermark}"},
     )
     with cached(judged):
@@ -89,7 +89,7 @@ def _advance(state: Dataset, batch: DataFrame, number: int, is_open: str, delay:
         log.warning("Dropped %d deliveries that came later than the delay", late)
 
 
-def _latest_of_earlier_loads(trades: DataFrame) -> DataFrame:
+def latest_of_earlier_loads(trades: DataFrame) -> DataFrame:
     """Per ``landed_at``, the time in microseconds of the latest trade that landed ``earlier``.
 
     The running maximum is taken within each minute and then over the minutes, so that it stays
