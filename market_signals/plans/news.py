@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from market_signals.columns import ARTICLE_COLUMNS, NEWS_COLUMNS
 from market_signals.functions import constant_rows, named
 from market_signals.jobs import news as jobs
+from market_signals.jobs.sentiment import score_news
 from market_signals.operators import explore, sentiment
 from market_signals.plans.inputs import export_articles, export_lines, news_merge, raw
 from market_signals.session import scratch_folder
@@ -33,6 +34,17 @@ def build_news(spark: SparkSession, landing: str, output: str | None = None) ->
     return news_dataset(spark, output).read()
 
 
+def score_news_sentiment(spark: SparkSession, landing: str, output: str | None = None) -> DataFrame:
+    """Build the news dataset, score every article from its text, and read the scores back."""
+    output = output or scratch_folder(spark, "news")
+    clean, scored = news_dataset(spark, f"{output}/news"), news_dataset(spark, f"{output}/scored")
+    if jobs.build_news(spark, landing, clean.path).location is None:
+        clean.publish(constant_rows(spark, [], news.NEWS_SCHEMA))
+    score_news(spark, clean.path, scored.path)
+    scores = "side", "supplied_score", "text_score", "sentiment_score"
+    return scored.read().select("date", "ticker", "title", *scores)
+
+
 def news_cleaning_audit(spark: SparkSession, landing: str) -> DataFrame:
     """How many raw articles of each source are kept, and why the others are not."""
     return news_merge(spark, landing).audit()
