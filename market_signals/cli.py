@@ -17,7 +17,9 @@ from market_signals.jobs import (
     prices,
     refresh,
     research,
+    sentiment,
 )
+from market_signals.jobs.reports import BuildReport
 from market_signals.models.training import TrainingOptions
 from market_signals.models.walk_forward import HistoryTooShort
 from market_signals.operators import alignment, explore, selection
@@ -30,6 +32,7 @@ from market_signals.sources.stored import read_stored
 from market_signals.sources.tables import Tables
 from market_signals.streaming import market as market_streams
 from market_signals.streaming import news as news_streams
+from market_signals.streaming.intraday import maintain_intraday_bars
 from market_signals.streaming.live_bars import maintain_live_bars
 from market_signals.streaming.runner import read_landing
 
@@ -40,6 +43,7 @@ _STREAMS = {
     "quotes": ("quote_ticks", market_streams.maintain_quotes),
     "daily-bars": ("trade_ticks", market_streams.maintain_daily_bars),
     "live-bars": ("trade_deliveries", maintain_live_bars),
+    "intraday-bars": ("trade_deliveries", maintain_intraday_bars),
     "snapshots": ("trade_ticks", market_streams.maintain_snapshots),
     "prices": ("vendor_bars", market_streams.maintain_prices),
     "articles": ("article_payloads", news_streams.maintain_articles),
@@ -56,6 +60,7 @@ _LIVE_VIEWS = {
 _ARGUMENTS = {
     "landing": {"help": "folder of the raw tables"},
     "output": {"help": "folder to write to"},
+    "archive": {"help": "a ZIP file of price CSV files"},
     "stocks": {"help": "the stocks dataset"},
     "news": {"help": "the news dataset"},
     "features": {"help": "the features dataset"},
@@ -89,6 +94,8 @@ _ARGUMENTS = {
     "--families": {"nargs": "+", "choices": FAMILY_ORDER},
     "--tune": {"action": "store_true", "help": "search each family's settings first"},
     "--tree-share": {"type": float, "help": "share of each model's trees to grow"},
+    "--shards": {"type": int, "help": "tasks that share each fit's rows; changes no result"},
+    "--resume": {"action": "store_true", "help": "keep the folds that a stopped run has scored"},
     "--gap": {"type": int, "help": "dates to leave out before each test period"},
     "--folds": {"type": int, "help": "number of test periods"},
     "--threshold": {"type": float, "help": "probability from which a ticker is held"},
@@ -130,13 +137,17 @@ def _research(
 
 
 def _monitor(
-    spark: SparkSession, retrain: bool = False, tree_share: float = 1.0, **arguments
+    spark: SparkSession,
+    retrain: bool = False,
+    tree_share: float = 1.0,
+    shards: int | None = None,
+    **arguments,
 ) -> DataFrame:
     """Check the current models and the features, and optionally retrain what has degraded."""
     report = monitoring.monitor(spark, **arguments)
     if not retrain:
         return report
-    options = TrainingOptions(tree_share=tree_share)
+    options = TrainingOptions(tree_share=tree_share, shards=shards)
     paths = arguments["features"], arguments["registry"]
     return monitoring.retrain_degraded(report, *paths, options)
 
@@ -179,7 +190,7 @@ def _stream(
     maintain(rows, output, interval).awaitTermination()
 
 
-_TRAINING = "--horizons --families --tune --tree-share --gap"
+_TRAINING = "--horizons --families --tune --tree-share --gap --shards"
 
 # Each command's function, and the arguments that it takes after the session.
 _COMMANDS: dict[str, tuple[Callable, str]] = {
@@ -191,6 +202,8 @@ _COMMANDS: dict[str, tuple[Callable, str]] = {
         news.build_news,
         "landing output --sources --fallback-csv --tickers --first --period",
     ),
+    "load-history": (prices.load_history, "archive output --period"),
+    "score-news": (sentiment.score_news, "news output --period"),
     "refresh": (refresh.refresh_datasets, "landing output --trigger --period"),
     "upsert-prices": (_upsert_prices, "landing stocks"),
     "append-articles": (_append_articles, "landing dataset"),
@@ -210,11 +223,11 @@ _COMMANDS: dict[str, tuple[Callable, str]] = {
     ),
     "backtest": (
         modelling.backtest,
-        "features output --horizons --folds --threshold --tree-share --gap",
+        "features output --horizons --folds --threshold --tree-share --gap --shards --resume",
     ),
     "monitor": (
         _monitor,
-        "features registry reports --horizons --lookback-days --retrain --tree-share",
+        "features registry reports --horizons --lookback-days --retrain --tree-share --shards",
     ),
     "research": (_research, f"landing output {_TRAINING}"),
     "inspect": (_inspect, "dataset --search --column --tickers"),
@@ -255,4 +268,6 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         result.show(rows, truncate=60)
     elif result is not None:
         print(result)
+    if isinstance(result, BuildReport):
+        return int(result.location is None and "error" in result.archives)
     return int(isinstance(result, refresh.Refresh) and result.failed)
