@@ -10,11 +10,15 @@ from market_signals.llm import (
     quality,
     simhash,
     suffix_dedup,
+    token_counts,
 )
 
 # Each language's share of the tokens in the training mix.
 LANGUAGE_WEIGHTS = {"en": 0.4, "de": 0.2, "es": 0.2, "fr": 0.2}
 
+# The file in $TOKENIZER_DIR by which tokens are counted.
+TOKENIZER = "piece_bpe_32k.model"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the corpus tables, which a folder holds as ``NAME.parquet``."""
@@ -60,6 +64,12 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return quality.score_quality(documents, labels)
 
 
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's bytes and tokens, and whether it is too long for one context."""
+    vocabulary = token_counts.Vocabulary.prove(TOKENIZER)
+    return token_counts.count_tokens(read_table(spark, folder, "documents"), vocabulary)
+
+
 def language_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How often each document is drawn for a mix with the target share of each language."""
     documents, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
