@@ -1,15 +1,16 @@
 """Mix a corpus to target domain weights when documents belong to domains only by degrees.
 
 A naive Bayes classifier, counted from a labelled table, gives each document a posterior over the
-domains. Projected gradient descent then fits a sampling rate per document, by least squares
-between the expected token totals of the domains and their targets. Every step is one aggregation
-over the documents; only a number per domain reaches the Spark application.
+domains. Accelerated projected gradient descent then fits a sampling rate per document, by least
+squares between the expected token totals of the domains and their targets. Every step is one
+aggregation over the documents; only a number per domain reaches the Spark application.
 """
 
 import logging
 import math
 from collections.abc import Mapping, Sequence
 from string import punctuation
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,10 +22,13 @@ from market_signals.session import materialize
 log = logging.getLogger(__name__)
 
 MAX_LABELLED = 20_000
-MAX_RATE = 8.0
-MAX_STEPS = 50
+
+# A fit is done when no domain misses its target by more than this share of the whole mix.
 TOLERANCE = 1e-3
 
+# It has come to rest short of its targets when a step promises less than this share of the loss.
+_AT_REST = 1e-5
+
 # Words are hashed to this many features, which bounds the broadcast model.
 _FEATURES = 1 << 18
 
@@ -32,12 +36,19 @@ _FEATURES = 1 << 18
 _EVIDENCE_WORDS = 5
 
 
+class RateFit(NamedTuple):
+    """The ``rate`` of a row of posteriors, and the worst miss of a target as a share of the mix."""
+
+    rate: Column
+    error: float
+
+
 def mixing_rates(
     documents: DataFrame,
     labelled: DataFrame,
     weights: Mapping[str, float],
     budget: float = 1.0,
-    max_rate: float = MAX_RATE,
+    max_rate: float | None = None,
     max_labelled: int = MAX_LABELLED,
     seed: int = 0,
 ) -> DataFrame:
@@ -45,9 +56,10 @@ def mixing_rates(
 
     ``labelled`` gives some ``doc_id`` a ``domain``; the classifier learns from ``max_labelled`` of
     them, chosen by hash. The mix has ``budget`` times the corpus's white-space tokens, shared by
-    ``weights`` among the domains that have a labelled word. Rates lie between 0 and ``max_rate``;
-    targets beyond their reach are approached and logged. ``n_copies`` is the rate, rounded up or
-    down by a hash of ``seed`` and the id.
+    ``weights`` among the domains that have a labelled word. No rate is negative or, if
+    there is a ``max_rate``, above it. Targets out of reach are approached, and ``mix_error`` says
+    by what share of the mix the worst is missed. ``n_copies`` is the rate, rounded up or down by a
+    hash of ``seed`` and the id.
 
     Null and blank texts have no tokens and rate 0. With no usable label there are no domains and
     all other documents get the same rate. Rows that share a ``doc_id`` are one document with all
@@ -59,7 +71,7 @@ def mixing_rates(
     texts = ids_and_texts(documents)
     domains, posteriors = _domain_posteriors(texts, labelled, sorted(weights), max_labelled)
     posteriors = materialize(posteriors, "domain-posteriors")
-    rate = fit_rates(posteriors, [weights[name] for name in domains], budget, max_rate)
+    rate, error = fit_rates(posteriors, [weights[name] for name in domains], budget, max_rate)
     names = F.lit(domains).cast("ARRAY<STRING>")
     likeliest = F.array_position("shares", F.array_max("shares")).cast("int") - 1
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / 2.0**53
@@ -69,7 +81,7 @@ def mixing_rates(
         F.get(names, likeliest).alias("domain"),
         F.map_from_arrays(names, "shares").alias("posteriors"),
         F.when(F.col("n_tokens") > 0, rate).otherwise(0.0).alias("rate"),
-    ).withColumn("n_copies", F.floor(F.col("rate") + draw))
+    ).withColumns({"n_copies": F.floor(F.col("rate") + draw), "mix_error": F.lit(error)})
 
 
 def resample(documents: DataFrame, rates: DataFrame) -> DataFrame:
@@ -80,49 +92,71 @@ def resample(documents: DataFrame, rates: DataFrame) -> DataFrame:
 
 
 def fit_rates(
-    posteriors: DataFrame, weights: Sequence[float], budget: float, max_rate: float
-) -> Column:
-    """The fitted rate of a row of ``posteriors``, which has ``n_tokens`` and domain ``shares``.
+    posteriors: DataFrame, weights: Sequence[float], budget: float, max_rate: float | None = None
+) -> RateFit:
+    """Fit rates to ``posteriors``, which has ``n_tokens`` and domain ``shares``, until they settle.
 
     Each domain's squared error is divided by its supply of tokens, and each document's gradient
-    by its own tokens. That bounds the curvature by 1, so a full step always descends.
+    by its own tokens. That bounds the curvature by 1, so a full step always descends. Overlapping
+    domains make some directions very flat, so steps carry Nesterov's momentum, which starts anew
+    whenever the loss has risen.
     """
-    start, steps = float(min(budget, max_rate)), []
-    supply = _expected_tokens(posteriors, F.lit(1.0), len(weights))
-    if not sum(supply) or not sum(weights):
-        return F.lit(start)
+    ceiling = math.inf if max_rate is None else float(max_rate)
+    start, steps = float(min(budget, ceiling)), []
+    supply, _ = _expected_tokens(posteriors, _descent([], 1.0, math.inf), len(weights))
+    if not sum(supply) or not sum(weights) or not budget:
+        return RateFit(F.lit(start), 0.0)
     targets = [budget * sum(supply) * weight / sum(weights) for weight in weights]
-    totals, previous_loss = [start * tokens for tokens in supply], math.inf
-    while max(abs(a - b) for a, b in zip(totals, targets)) > TOLERANCE * sum(targets):
-        errors = [(a - b) / max(tokens, 1) for a, b, tokens in zip(totals, targets, supply)]
-        loss = sum(error**2 * tokens for error, tokens in zip(errors, supply))
-        if len(steps) == MAX_STEPS or loss > (1 - TOLERANCE) * previous_loss:
+
+    def errors(totals: Sequence[float]) -> list[float]:
+        return [(a - b) / max(tokens, 1) for a, b, tokens in zip(totals, targets, supply)]
+
+    def loss(totals: Sequence[float]) -> float:
+        return sum(error**2 * max(tokens, 1) for error, tokens in zip(errors(totals), supply))
+
+    totals = before = [start * tokens for tokens in supply]
+    streak, moved = 0, math.inf
+    while (miss := max(abs(a - b) for a, b in zip(totals, targets)) / sum(targets)) > TOLERANCE:
+        if moved <= _AT_REST * loss(totals):
             log.warning("The closest mix found has %s tokens; the targets are %s", totals, targets)
             break
+        streak = 1 if loss(totals) > loss(before) else streak + 1
+        momentum = (streak - 1) / (streak + 2)
+        ahead = [now + momentum * (now - then) for now, then in zip(totals, before)]
         # Rounding hides the order in which tasks happened to add up their sums.
-        steps.append([round(error, 7) for error in errors])
-        totals = _expected_tokens(posteriors, _rate_after(steps, start, max_rate), len(weights))
-        previous_loss = loss
-    return _rate_after(steps, start, max_rate)
-
+        steps.append([momentum, *(round(error, 7) for error in errors(ahead))])
+        before = totals
+        totals, moved = _expected_tokens(posteriors, _descent(steps, start, ceiling), len(weights))
+    return RateFit(_descent(steps, start, ceiling)["rate"], round(miss, 7))
 
-def _rate_after(steps: list[list[float]], start: float, max_rate: float) -> Column:
-    """Replay the descent for one document, which is cheaper than storing rates at every step."""
 
-    def descend(rate: Column, errors: Column) -> Column:
-        gradient = _total(F.zip_with("shares", errors, lambda share, error: share * error))
-        return F.least(F.greatest(rate - gradient, F.lit(0.0)), F.lit(float(max_rate)))
-
-    history = F.array(*map(F.lit, steps)).cast("ARRAY<ARRAY<DOUBLE>>")
-    return F.aggregate(history, F.lit(start), descend)
+def _descent(steps: list[list[float]], start: float, ceiling: float) -> Column:
+    """Replay the steps for one document, which is cheaper than storing rates after each.
 
+    A step is its momentum and each domain's error. The result has the ``rate``, the one ``before``
+    it, and the point ``ahead`` of that from which the last step was taken.
+    """
 
-def _expected_tokens(posteriors: DataFrame, rate: Column, n_domains: int) -> list[float]:
-    if not n_domains:
-        return []
-    drawn = posteriors.select("shares", (rate * F.col("n_tokens")).alias("tokens"))
-    sums = [f"coalesce(sum(tokens * shares[{at}]), 0)" for at in range(n_domains)]
-    return list(drawn.selectExpr(*sums).first())
+    def descend(state: Column, step: Column) -> Column:
+        ahead = state["rate"] + step[0] * (state["rate"] - state["before"])
+        gradient = _total(F.transform("shares", lambda share, at: share * step[at + 1]))
+        rate = F.least(F.greatest(ahead - gradient, F.lit(0.0)), F.lit(ceiling))
+        return F.struct(rate.alias("rate"), state["rate"].alias("before"), ahead.alias("ahead"))
+
+    at_rest = F.struct(*(F.lit(start).alias(name) for name in ("rate", "before", "ahead")))
+    listed = ", ".join(f"array({', '.join(f'{number}D' for number in step)})" for step in steps)
+    history = F.expr(f"CAST(array({listed}) AS ARRAY<ARRAY<DOUBLE>>)")
+    return F.aggregate(history, at_rest, descend)
+
+
+def _expected_tokens(
+    posteriors: DataFrame, descent: Column, n_domains: int
+) -> tuple[list[float], float]:
+    """Each domain's tokens at these rates, and the squared length of the last step."""
+    states = posteriors.select("shares", "n_tokens", F.inline(F.array(descent)))
+    terms = [*(f"rate * shares[{at}]" for at in range(n_domains)), "pow(rate - ahead, 2)"]
+    *totals, moved = states.selectExpr(*(f"nvl(sum(n_tokens * {t}), 0)" for t in terms)).first()
+    return totals, moved
 
 
 def _domain_posteriors(

@@ -16,11 +16,36 @@ def text_of(domain, n_words, seed=0):
     return " ".join(random.Random(seed).choices([f"{domain}{n}" for n in range(9)], k=n_words))
 
 
-def fitted(spark, tokens, shares, weights, max_rate=8.0):
+def fitted(spark, tokens, shares, weights, max_rate=None):
     rows = zip(range(len(tokens)), tokens.tolist(), shares.tolist())
     posteriors = table(spark, "n INT, n_tokens BIGINT, shares ARRAY<DOUBLE>", rows)
-    rates = posteriors.select("n", fit_rates(posteriors, weights, 1.0, max_rate))
-    return np.array([rate for _, rate in rows_of(rates)])
+    fit = fit_rates(posteriors.coalesce(1), weights, 1.0, max_rate)
+    rates = np.array([rate for _, rate in rows_of(posteriors.select("n", fit.rate))])
+    misses = (rates * tokens) @ shares / tokens.sum() - np.divide(weights, sum(weights))
+    assert fit.error == pytest.approx(np.abs(misses).max(), abs=1e-6)
+    return rates
+
+
+def plain_descent(tokens, shares, weights, max_rate):
+    """Projected gradient descent without momentum, for far more steps than it needs."""
+    rates, supply = np.ones(len(tokens)), tokens @ shares
+    for _ in range(20_000):
+        errors = ((rates * tokens) @ shares - np.multiply(weights, tokens.sum())) / supply
+        rates = np.clip(rates - shares @ errors, 0, max_rate)
+    return rates
+
+
+@pytest.mark.parametrize(
+    ("weights", "max_rate"), [([0.428, 0.367, 0.205], None), ([0.1, 0.8, 0.1], 3.0)]
+)
+def test_overlapping_domains_end_where_plain_descent_does(spark, weights, max_rate):
+    chance = np.random.default_rng(1)
+    tokens, shares = chance.integers(1, 500, 400), chance.dirichlet([12, 6, 6], 400)
+    expected = plain_descent(tokens, shares, weights, max_rate)
+    rates = fitted(spark, tokens, shares, weights, max_rate)
+    mix, best = ((each * tokens) @ shares / tokens.sum() for each in (rates, expected))
+    assert mix == pytest.approx(best if max_rate else weights, abs=1e-3)
+    assert np.abs(rates - expected).mean() < 0.05
 
 
 def test_soft_memberships_reach_their_targets_with_no_negative_rate(spark):
@@ -59,7 +84,7 @@ def test_odd_rows_and_a_document_of_two_domains(spark):
 def test_without_labels_or_documents(spark):
     no_labels = table(spark, LABEL_SCHEMA, [])
     rates = mixing_rates(documents(spark, [(1, "a b"), (2, "")]), no_labels, EVEN)
-    assert rows_of(rates) == [(1, 2, None, [], 1.0, 1), (2, 0, None, [], 0.0, 0)]
+    assert rows_of(rates) == [(1, 2, None, [], 1.0, 1, 0.0), (2, 0, None, [], 0.0, 0, 0.0)]
     assert rows_of(mixing_rates(documents(spark, []), no_labels, EVEN)) == []
     with pytest.raises(ValueError, match="negative"):
         mixing_rates(documents(spark, []), no_labels, {"code": 2, "news": -1})
