@@ -4,15 +4,14 @@ A record is a header line and then as many bytes as the line declares. The first
 the file and names its version, which decides the fields of all further lines.
 """
 
-import gzip
-import logging
 import re
-import zlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 from datetime import datetime
+from decimal import Decimal
 from typing import BinaryIO, NamedTuple
 
-log = logging.getLogger(__name__)
+from market_signals.llm.archive_files import sound_stretches
 
 # The fields of a header line in each version.
 HEADER_FIELDS = {
@@ -33,11 +32,12 @@ HEADER_FIELDS = {
 DESCRIPTION = "filedesc:"
 
 _DATE = re.compile(r"[0-9]{8}([0-9]{2})*")
-_LENGTH = re.compile(r"[0-9]{1,9}")
+_LENGTH = re.compile(r"[0-9]+")
+_READ_BYTES = 1 << 24
 
 
 class ArcRecord(NamedTuple):
-    """A record, numbered from 0 in its file. It is truncated if the file ends within it."""
+    """A record, numbered from 0 in its file. It is truncated if damage or the end cuts it."""
 
     number: int
     url: str
@@ -48,31 +48,47 @@ class ArcRecord(NamedTuple):
     is_truncated: bool
 
 
-def read_records(stream: BinaryIO, path: str) -> Iterator[ArcRecord]:
-    """Every record of a file, its description included.
+@dataclass
+class Tally:
+    """A file's records, those that are cut short, and what could not be read at all."""
 
-    Lines that stand where a header should are passed over up to the next header. Broken
-    compression ends the file. Both are logged.
+    n_records: int = 0
+    truncated_records: int = 0
+    damaged_stretches: int = 0
+    stray_lines: int = 0
+
+
+def read_records(content: bytes, path: str, tally: Tally | None = None) -> Iterator[ArcRecord]:
+    """Every record of a file, its description included. The ``tally`` is kept up along the way.
+
+    Lines that stand where a header should are passed over up to the next header, and damaged gzip
+    members up to the next sound one. So damage costs only the records that it touches.
     """
-    versions, number, strays = (2, 1), 0, 0
-    try:
-        while line := stream.readline():
+    versions, tally = (2, 1), tally or Tally()
+    is_gzipped = path.endswith(".gz") and not content.startswith(DESCRIPTION.encode())
+    for stream in sound_stretches(content, is_gzipped):
+        tally.damaged_stretches += stream is None
+        while stream and (line := stream.readline()):
             text = line.decode(errors="replace").strip()
             describes = text.startswith(DESCRIPTION)
             header = _header(text, (2, 1) if describes else versions)
             if not header:
-                strays += bool(text)
+                tally.stray_lines += bool(text)
                 continue
             *details, length = header
-            content = stream.read(length)
-            if describes and content[:2] in (b"1 ", b"2 "):
-                versions = (int(content[:1]),)
-            yield ArcRecord(number, *details, content, len(content) < length)
-            number += 1
-    except (EOFError, gzip.BadGzipFile, zlib.error) as error:
-        log.warning("%s is unreadable after %d records: %s", path, number, error)
-    if strays:
-        log.warning("%s has %d lines outside its records", path, strays)
+            block = b"".join(_pieces(stream, length))
+            if describes and block[:2] in (b"1 ", b"2 "):
+                versions = (int(block[:1]),)
+            yield ArcRecord(tally.n_records, *details, block, len(block) < length)
+            tally.n_records += 1
+            tally.truncated_records += len(block) < length
+
+
+def _pieces(stream: BinaryIO, length: int) -> Iterator[bytes]:
+    """A declared length may be far beyond the file's end, so no room is set aside for it."""
+    while piece := stream.read(min(length, _READ_BYTES)):
+        length -= len(piece)
+        yield piece
 
 
 def _header(line: str, versions: tuple[int, ...]) -> tuple[str, str, datetime, str, int] | None:
@@ -87,5 +103,6 @@ def _header(line: str, versions: tuple[int, ...]) -> tuple[str, str, datetime, s
             captured_at = datetime.fromisoformat(f"{date[:8]}T{date[8:14]:0<6}Z")
         except ValueError:
             continue
-        return fields["URL"], fields["IP-address"], captured_at, fields["Content-type"], int(length)
+        origin = fields["URL"], fields["IP-address"], captured_at
+        return *origin, fields["Content-type"], int(Decimal(length))
     return None

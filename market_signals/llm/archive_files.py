@@ -1,6 +1,6 @@
 """What ARC and WARC files have in common: gzip members, HTTP messages and their place on storage.
 
-Files are read and written by Spark's own sources, so they can live on any storage that Spark
+Files are listed and written by Spark's own sources, so they can live on any storage that Spark
 reaches, and a task that is run again leaves nothing behind.
 """
 
@@ -9,24 +9,101 @@ import io
 import re
 import zlib
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
+from itertools import groupby
 from typing import BinaryIO
+from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from market_signals.sources.files import Files
+from market_signals.sources.zip_members import RANGED_SCHEMES
 
 _BATCH_BYTES = 4 << 20
 _MEMBER_BYTES = (1 << 24) - 1
+_GZIP_START = b"\x1f\x8b\x08"
+_INFLATE_BYTES = 1 << 14
 _END_OF_HEAD = re.compile(rb"\r?\n\r?\n")
 
 
 def archive_files(spark: SparkSession, folder: str, extension: str) -> DataFrame:
-    """The ``path`` and ``content`` of a folder's archives, plain or gzipped, of up to 2 GB each."""
+    """The ``path``, ``length`` and ``content`` of a folder's archives, plain or gzipped."""
     options = {"pathGlobFilter": f"*.{{{extension},{extension}.gz}}", "recursiveFileLookup": "true"}
-    return spark.read.load(folder, "binaryFile", **options).select("path", "content")
+    return spark.read.load(folder, "binaryFile", **options)
+
+
+def tasks_can_open(files: DataFrame) -> bool:
+    """Whether these files are on storage from which a task can fetch one by its path."""
+    first = files.select("path").first()
+    return not first or urlsplit(first.path).scheme in RANGED_SCHEMES
+
+
+def fetched(path: str) -> bytes:
+    system, inner_path = FileSystem.from_uri(quote(path, safe="/:@"))
+    with system.open_input_file(inner_path) as file:
+        return file.read()
+
+
+def sound_stretches(content: bytes, is_gzipped: bool) -> Iterator[BinaryIO | None]:
+    """A stream for each run of sound gzip members, and None for the damage between two runs."""
+    if not is_gzipped and not content.startswith(_GZIP_START):
+        yield io.BytesIO(content)
+        return
+    for is_damage, pieces in groupby(_verified_pieces(content), lambda piece: piece is None):
+        yield None if is_damage else io.BufferedReader(_Joined(pieces))
+
+
+def _verified_pieces(content: bytes) -> Iterator[bytes | None]:
+    """What the members hold, each only once its checksum has matched; None for one that fails.
+
+    A long member is inflated a second time instead of being held. If the file ends within a member
+    and no sound one follows, that was merely cut off, and what is there of it counts.
+    """
+    start, cut_off = 0, None
+    while 0 <= start < len(content):
+        held, size, end = [], 0, start
+        try:
+            for piece, end in _inflated(content, start):
+                size += len(piece)
+                held += [piece] if size <= _MEMBER_BYTES else []
+        except (zlib.error, EOFError) as error:
+            cut_off = start if cut_off is None and isinstance(error, EOFError) else cut_off
+            start = content.find(_GZIP_START, start + 1)
+            yield None
+            continue
+        yield from held if size <= _MEMBER_BYTES else (p for p, _ in _inflated(content, start))
+        start, cut_off = end, None
+    if cut_off is not None:
+        with suppress(EOFError):
+            yield from (piece for piece, _ in _inflated(content, cut_off))
+
+
+def _inflated(content: bytes, start: int) -> Iterator[tuple[bytes, int]]:
+    """One gzip member in pieces, each with the position up to which the file has been used."""
+    inflater = zlib.decompressobj(wbits=31)
+    while not inflater.eof:
+        if not (packed := content[start : start + _INFLATE_BYTES]):
+            raise EOFError
+        start += len(packed)
+        yield inflater.decompress(packed), start - len(inflater.unused_data)
+
+
+class _Joined(io.RawIOBase):
+    def __init__(self, pieces: Iterable[bytes]):
+        self._pieces, self._current = filter(None, pieces), io.BytesIO()
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        if count := self._current.readinto(buffer):
+            return count
+        self._current = io.BytesIO(next(self._pieces, b""))
+        return self._current.readinto(buffer)
 
 
 def opened(content: bytes) -> BinaryIO:

@@ -10,6 +10,7 @@ broadcast of the other side, or else a Bloom filter of its ids, shows to have no
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from market_signals.functions import quoted
 from market_signals.llm.bloom import BloomFilter
 from market_signals.llm.texts import identified
 from market_signals.session import materialize
@@ -25,7 +26,7 @@ FILTERED_IDS = 64 << 20
 
 def with_group_summary(rows: DataFrame, key: str, spread: str, rank: Column) -> DataFrame:
     """Add ``group_size`` and ``group_best``, the greatest ``rank``, of each key's rows."""
-    laned = _laned(rows, spread)
+    laned = rows.withColumn("lane", _lane(spread))
     facts = F.count("*").alias("group_size"), F.max(rank).alias("group_best")
     return _join_by_lane(laned, _occupied(laned, key, *facts), key, "inner")
 
@@ -37,9 +38,12 @@ def lookup(
     table, is_small = _measured(table)
     if is_small:
         return rows.join(F.broadcast(table), key, how)
-    laned = _laned(rows, spread)
-    offers = _occupied(laned, key).join(table.hint("shuffle_hash"), key)
-    return _join_by_lane(laned, offers, key, how)
+    # Each side's other columns travel in a struct, where their names cannot clash with the lane.
+    own, offered = (F.struct(*map(quoted, each.drop(key).columns)) for each in (rows, table))
+    laned = rows.select(key, own.alias("own"), _lane(spread).alias("lane"))
+    offers = table.select(key, offered.alias("offered")).hint("shuffle_hash")
+    joined = _join_by_lane(laned, _occupied(laned, key).join(offers, key), key, how)
+    return joined.select(key, "own.*", "offered.*")
 
 
 def join_side(table: DataFrame) -> DataFrame:
@@ -74,8 +78,8 @@ def _probed(rows: DataFrame, table: DataFrame) -> DataFrame:
     return BloomFilter.of(table, doc_id).probe(rows, doc_id)
 
 
-def _laned(rows: DataFrame, spread: str) -> DataFrame:
-    return rows.withColumn("lane", F.xxhash64(spread).bitwiseAND(LANES - 1))
+def _lane(spread: str) -> Column:
+    return F.xxhash64(spread).bitwiseAND(LANES - 1)
 
 
 def _occupied(laned: DataFrame, key: str, *facts: Column) -> DataFrame:

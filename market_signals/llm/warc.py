@@ -2,7 +2,8 @@
 
 Conversion reads each ARC file twice. The first pass lists its captures with their payload digests,
 and Spark picks one response among all that share a digest. The second writes the records, those
-of the other captures as revisits. Only that list is grouped; payloads stay with their files.
+of the other captures as revisits. Only that list is grouped: a task of the second pass gets a path
+with its revisits, and fetches the file itself.
 """
 
 import base64
@@ -10,6 +11,7 @@ import hashlib
 import re
 import uuid
 from collections.abc import Iterator, Mapping
+from dataclasses import astuple, fields
 from datetime import UTC, datetime
 from typing import BinaryIO
 from urllib.parse import quote
@@ -22,11 +24,13 @@ from market_signals.llm import arc
 from market_signals.llm.archive_files import (
     archive_files,
     arrow_schema,
+    fetched,
     gzipped,
     in_batches,
     opened,
     rows_in,
     split_http,
+    tasks_can_open,
     write_members,
 )
 from market_signals.llm.joins import join_side, lookup, with_group_summary
@@ -35,11 +39,13 @@ from market_signals.session import materialize
 # The standard's name for a revisit whose payload equals an earlier one.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
-_CAPTURE = """path STRING, number BIGINT, record_id STRING, url STRING, captured_at TIMESTAMP,
-    http_head STRING, payload_digest STRING, payload_bytes BIGINT"""
+_CAPTURE = f"""path STRING, number BIGINT, record_id STRING, url STRING, captured_at TIMESTAMP,
+    http_head STRING, payload_digest STRING, payload_bytes BIGINT,
+    tally STRUCT<{", ".join(f"{field.name}: BIGINT" for field in fields(arc.Tally))}>"""
 _RECORD = """path STRING, record_id STRING, record_type STRING, url STRING, captured_at STRING,
     refers_to STRING, http_head STRING, payload_digest STRING, payload_bytes BIGINT,
     is_intact BOOLEAN, payload BINARY"""
+_TASK_BYTES = 128 << 20
 _BLANKS = re.compile(r"[\x00-\x20\x7f]")
 
 
@@ -49,7 +55,7 @@ def convert_archives(
     warc_folder: str,
     min_revisit_bytes: int = 0,
     preference: Column | None = None,
-) -> None:
+) -> DataFrame:
     """Write the records of all ARC files in a folder to gzipped WARC files in a new one.
 
     A file description becomes ``warcinfo``, an HTTP capture ``response``, anything else
@@ -60,7 +66,12 @@ def convert_archives(
 
     Empty payloads are equal like any others. A record that its file cuts short is marked as
     truncated, and neither revisits nor is revisited. Identifiers follow from file and position, so
-    a second run gives the same. A folder without archives gives one without records.
+    a second run gives the same. A folder without archives gives one without records. A payload
+    may be as long as its file, which is held in memory and may have up to 2 GB.
+
+    Damage costs only the records that it touches. The result says, per ``path``, how many records
+    a file gave and how much damage it had. Where tasks cannot open the storage themselves, Spark
+    joins the files to their revisits, and shuffles them if those are too many to broadcast.
     """
     schema, member = arrow_schema(_CAPTURE), arrow_schema("member BINARY")
 
@@ -73,18 +84,27 @@ def convert_archives(
 
     files = archive_files(spark, arc_folder, "arc")
     preference = -F.unix_seconds("captured_at") if preference is None else preference
-    captures = files.mapInArrow(list_captures, _CAPTURE).withColumn("preference", preference)
-    large = captures.where(F.col("payload_bytes") >= min_revisit_bytes).drop("http_head")
+    captures = files.select("path", "content").mapInArrow(list_captures, _CAPTURE)
+    listed = materialize(captures.withColumn("preference", preference).drop("http_head"), "arc")
+    tallies = listed.where("tally IS NOT NULL").select("path", "tally.*")
+    large = listed.where(F.col("payload_bytes") >= min_revisit_bytes).drop("tally")
     rank = F.struct("preference", "path", "number", "record_id", "url", "captured_at")
-    ranked = with_group_summary(materialize(large, "captures"), "payload_digest", "record_id", rank)
+    ranked = with_group_summary(large, "payload_digest", "record_id", rank)
     revisit = F.struct("number", *(f"group_best.{n}" for n in ("record_id", "url", "captured_at")))
     revisits = (
         ranked.where("record_id != group_best.record_id")
         .groupBy("path")
         .agg(F.collect_list(revisit).alias("revisits"))
     )
-    planned = files.join(join_side(revisits), "path", "left")
+    if tasks_can_open(files):
+        n_files, n_bytes = files.selectExpr("count(*)", "nvl(sum(length), 0)").first()
+        tasks = min(n_files, max(spark.sparkContext.defaultParallelism, n_bytes // _TASK_BYTES))
+        planned = tallies.select("path").join(revisits, "path", "left").repartition(max(1, tasks))
+    else:
+        joined = files.join(join_side(revisits), "path", "left")
+        planned = joined.select("path", "revisits", "content")
     write_members(planned.mapInArrow(convert, "member BINARY"), warc_folder, "warc")
+    return tallies
 
 
 def read_warc(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
@@ -104,7 +124,8 @@ def read_warc(spark: SparkSession, folder: str, payloads: bool = True) -> DataFr
         )
         return in_batches(rows, schema)
 
-    records = archive_files(spark, folder, "warc").mapInArrow(parse, _RECORD)
+    files = archive_files(spark, folder, "warc").select("path", "content")
+    records = files.mapInArrow(parse, _RECORD)
     return records.withColumn("captured_at", F.try_to_timestamp("captured_at"))
 
 
@@ -117,18 +138,41 @@ def with_originals(records: DataFrame, *columns: str) -> DataFrame:
     return lookup(records, originals, "refers_to", "record_id", "left")
 
 
+def payload_report(records: DataFrame, page_id: Column) -> DataFrame:
+    """Per capture of ``read_warc``, the size and bare digest of its full payload, and its type.
+
+    A revisit has the size of the payload that it stands for, and ``refers_to`` is the ``page_id``
+    of the record that holds it. Other columns are ignored.
+    """
+    needed = "record_id", "record_type", "refers_to", "payload_digest", "payload_bytes", "is_intact"
+    captures = records.where("record_type != 'warcinfo'").select(page_id.alias("page_id"), *needed)
+    return with_originals(materialize(captures, "records"), "page_id", "payload_bytes").selectExpr(
+        "page_id",
+        "coalesce(original.payload_bytes, payload_bytes) AS payload_bytes",
+        "substring_index(payload_digest, ':', -1) AS payload_digest",
+        "record_type",
+        "original.page_id AS refers_to",
+        "is_intact",
+    )
+
+
 def _captures(path: str, content: bytes) -> Iterator[tuple]:
-    for record in arc.read_records(opened(content), path):
+    """A row per whole HTTP capture, and a last one with only the file's tally."""
+    tally = arc.Tally()
+    for record in arc.read_records(content, path, tally):
         head, payload = split_http(record.content)
         if head and not record.is_truncated:
             where = path, record.number, _record_id(path, record), record.url, record.captured_at
-            yield *where, head.decode("latin-1"), _digest(payload), len(payload)
+            yield *where, head.decode("latin-1"), _digest(payload), len(payload), None
+    yield path, *[None] * 7, astuple(tally)
 
 
-def _converted(path: str, content: bytes, revisits: list[dict] | None) -> Iterator[bytes]:
+def _converted(
+    path: str, revisits: list[dict] | None, content: bytes | None = None
+) -> Iterator[bytes]:
     originals = {revisit["number"]: revisit for revisit in revisits or []}
     description = None
-    for record in arc.read_records(opened(content), path):
+    for record in arc.read_records(fetched(path) if content is None else content, path):
         record_id = _record_id(path, record)
         headers = {"WARC-Record-ID": record_id, "WARC-Date": _date(record.captured_at)}
         if record.url.startswith(arc.DESCRIPTION):
