@@ -159,6 +159,7 @@ def known_licenses(spark: SparkSession) -> DataFrame:
     for spdx_id, (terms, *titles) in _LICENSES.items():
         titles = [spdx_id, f"{spdx_id} License", *titles]
         names += [(spdx_id, terms, title) for title in titles]
+        wordings += [(spdx_id, terms, f"SPDX-License-Identifier: {spdx_id}")]
         wordings += [(spdx_id, terms, None, digest) for digest in LICENSE_DIGESTS.get(spdx_id, ())]
         if text := LICENSE_TEXTS.get(spdx_id):
             headings = ["", *titles, f"The {spdx_id} License", f"The {spdx_id} License ({spdx_id})"]

@@ -3,7 +3,8 @@
 Canonical text follows the spirit of the SPDX matching guidelines: case, punctuation, layout, list
 numbers, copyright lines and equivalent spellings make no difference, while any other word does.
 The digest of each entire text is hash-joined to those of the known licences. So is the digest of
-each entire paragraph and line, since a notice usually stands within a longer work.
+each entire paragraph and line, since a notice usually stands within a longer work, and that of
+each run of lines that opens like a long licence and has its length.
 """
 
 from functools import reduce
@@ -11,9 +12,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from market_signals.functions import named
 from market_signals.llm.joins import lookup
 from market_signals.llm.license_catalog import TERMS, known_licenses
 from market_signals.llm.texts import ids_and_texts, or_empty
+from market_signals.session import materialize
 
 # Spellings that mean the same in a licence, and the one that stands for both.
 EQUIVALENT_SPELLINGS = {
@@ -47,20 +50,32 @@ EQUIVALENT_SPELLINGS = {
 # Comment signs and bullets at the start of a line.
 _MARGIN = r"[^\p{L}\p{N}\n(©]*+"
 _YEAR = r"(?:\d{4}|[<\[{](?:year|yyyy))"
+_COPYRIGHT = rf"(?:copyright:? *(?:\(c\)|©|{_YEAR})|\(c\) *{_YEAR}|©)"
+_RESERVATION = "all rights reserved"
+
+# A copyright statement ends with its line, or where a sentence of four words or more follows it.
 _COPYRIGHT_LINE = (
-    rf"(?:copyright:? *(?:\(c\)|©|{_YEAR})|\(c\) *{_YEAR}|©).*"
-    rf"(?:\n{_MARGIN}all rights reserved\.?)?"
+    rf"{_COPYRIGHT}.*?(?:\.(?=(?: +\(?[\p{{L}}\p{{N}}][^\s.]*){{4}})|$)"
+    rf"(?:\n{_MARGIN}{_RESERVATION}\.?)?"
 )
+_RESERVING_LINE = rf"(?md)^{_MARGIN}{_COPYRIGHT}.*?(?:\n{_MARGIN})?{_RESERVATION}"
 _LIST_NUMBER = r"\(?(?:\d{1,2}\.|\d{1,2}\)|[a-z]\))[ \t]"
+_TAG = "spdx license identifier "
+
+# Wordings of so many characters may span paragraphs. They are looked for by their first few.
+_LONG_WORDING = 150
+_OPENING = 30
 
 
 def scan_licenses(documents: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
     """Per document: what it is, or says that it is, licensed under.
 
     ``license`` names the licence whose wording is the entire text, ``licenses`` all that match the
-    text, a paragraph or a line, and ``terms`` the most restrictive of their terms. The last column
-    is the text's ``canonical_sha256``. ``catalog`` has ``license``, ``terms`` and ``text``; a row
-    may give that digest of its wording instead of the text.
+    text, a paragraph, a line or a run of lines, and ``terms`` the most restrictive of their terms.
+    Every licence in an SPDX tag is listed. A copyright statement that reserves all rights counts
+    only if nothing else is found, since many open licences follow one. The last column is the
+    text's ``canonical_sha256``. ``catalog`` has ``license``, ``terms`` and ``text``; a row may give
+    that digest of its wording instead of the text, and is then not looked for in runs of lines.
 
     Without a match, as for null and empty texts, ``license`` and ``terms`` are null and
     ``licenses`` is empty. If two licences share a wording, both are listed and the first by name
@@ -68,38 +83,98 @@ def scan_licenses(documents: DataFrame, catalog: DataFrame | None = None) -> Dat
     columns are ignored, and an empty table gives no rows.
     """
     catalog = known_licenses(documents.sparkSession) if catalog is None else catalog
-    known = _known_digests(catalog)
-    lines = F.col("lines")
-    paragraphs = F.transform(F.split(lines, "\n\n"), _unwrapped)
-    units = F.concat(F.array(_unwrapped(lines)), paragraphs, F.split(lines, "\n"))
-    digests = F.transform(F.array_distinct(units), lambda unit: F.sha2(unit, 256))
+    known = materialize(_known_wordings(catalog), "known-licenses")
+    text = F.lower("text")
+    reserves = text.contains(_RESERVATION) & text.rlike(_RESERVING_LINE)
+    texts = ids_and_texts(documents).withColumn("reserves", reserves)
+    lines = F.split("lines", "\n")
+    paragraphs = F.transform(F.split("lines", "\n\n"), _unwrapped)
+    parts = paragraphs, lines, _tagged(lines), _passages(lines, known)
+    units = F.array_distinct(F.concat(F.array(_unwrapped(F.col("lines"))), *parts))
+    digests = F.transform(units, lambda unit: F.sha2(unit, 256))
+    # Position 0 is for a copyright statement's reservation of rights, and 1 for the entire text.
+    reservation = f"array(if(reserves, sha2('{_RESERVATION}', 256), ''))"
     hashed = (
-        _with_canonical_lines(ids_and_texts(documents), "doc_id")
-        .select("doc_id", F.explode(F.array(digests)).alias("digests"))
-        .selectExpr("doc_id", "digests[0] canonical_sha256", "posexplode(digests) AS (at, digest)")
-    )
-    found = lookup(hashed, known, "digest", "doc_id", "left").where("at = 0 OR license IS NOT NULL")
-    strictness = F.array_position(F.lit(list(TERMS)), F.col("terms"))
-    verdicts = found.groupBy("doc_id", "canonical_sha256").agg(
-        F.expr("min(license) FILTER (WHERE at = 0) AS license"),
-        F.sort_array(F.collect_set("license")).alias("licenses"),
-        F.max(F.struct(strictness, "terms"))["terms"].alias("terms"),
+        _with_canonical_lines(texts, "doc_id", "reserves")
+        .select("doc_id", "reserves", F.explode(F.array(digests)).alias("digests"))
+        .selectExpr(
+            "doc_id",
+            "digests[0] AS canonical_sha256",
+            f"posexplode({reservation} || digests) AS (at, digest)",
+        )
     )
-    return verdicts.select("doc_id", "license", "licenses", "terms", "canonical_sha256")
-
-
-def _known_digests(catalog: DataFrame) -> DataFrame:
+    table = known.select("digest", "license", "terms").distinct()
+    found = lookup(hashed, table, "digest", "doc_id", "left").where("at = 1 OR license IS NOT NULL")
+
+    def own_or_reserved(aggregate: str) -> str:
+        own = "FILTER (WHERE at > 0)"
+        return f"if(count(license) {own} > 0, {aggregate} {own}, {aggregate})"
+
+    is_entire = "at = 1 OR canonical_sha256 = sha2('', 256)"
+    strictest = f"max(struct(array_position(array{TERMS}, terms), terms))"
+    verdict = {
+        "license": f"min(license) FILTER (WHERE {is_entire})",
+        "licenses": f"sort_array({own_or_reserved('collect_set(license)')})",
+        "terms": f"{own_or_reserved(strictest)}.terms",
+    }
+    verdicts = found.groupBy("doc_id", "canonical_sha256").agg(*named(verdict))
+    return verdicts.select("doc_id", *verdict, "canonical_sha256")
+
+
+def _known_wordings(catalog: DataFrame) -> DataFrame:
+    """Each wording's ``digest`` and, if its text is there, its ``opening`` and ``length``."""
     given = F.col("canonical_sha256") if "canonical_sha256" in catalog.columns else F.lit(None)
-    named = catalog.where("license IS NOT NULL").withColumn("given", given.cast("string"))
-    computed = F.sha2(F.nullif(_unwrapped(F.col("lines")), F.lit("")), 256)
+    licensed = catalog.where("license IS NOT NULL").withColumn("given", given.cast("string"))
+    wording = F.nullif(_unwrapped(F.col("lines")), F.lit(""))
     return (
-        _with_canonical_lines(named, "license", "terms", "given")
-        .select("license", "terms", F.coalesce(computed, "given").alias("digest"))
+        _with_canonical_lines(licensed, "license", "terms", "given")
+        .select(
+            "license",
+            "terms",
+            F.coalesce(F.sha2(wording, 256), "given").alias("digest"),
+            F.left(wording, F.lit(_OPENING)).alias("opening"),
+            F.length(wording).alias("length"),
+        )
         .where("digest IS NOT NULL")
-        .distinct()
     )
 
 
+def _passages(lines: Column, known: DataFrame) -> Column:
+    """The runs of whole lines that have a long wording's opening and length, unwrapped.
+
+    The search is built from one short row per long wording of the catalog.
+    """
+    long = known.where(F.col("length") >= _LONG_WORDING).select("opening", "length")
+    if not (shapes := sorted(long.distinct().collect())):
+        return F.array().cast("ARRAY<STRING>")
+    openings = "|".join(sorted({opening.replace(" ", r"\s") for opening, _ in shapes}))
+    longest = max(length for _, length in shapes)
+    text = F.concat(F.lit("\n"), F.array_join(F.array_remove(lines, ""), "\n"), F.lit("\n"))
+    starts = F.regexp_extract_all(text, F.lit(rf"(?s)\n(?=((?:{openings}).{{0,{longest}}}))"))
+    listed = ", ".join(f"struct('{opening}' AS opening, {n} AS length)" for opening, n in shapes)
+
+    def runs_from(start: Column) -> Column:
+        unwrapped = F.replace(start, F.lit("\n"), F.lit(" "))
+        fitting = F.filter(
+            F.expr(f"array({listed})"),
+            lambda shape: (F.substring(start, shape["length"] + 1, 1) == "\n")
+            & unwrapped.startswith(shape["opening"]),
+        )
+        return F.transform(fitting, lambda shape: F.left(unwrapped, shape["length"]))
+
+    return F.flatten(F.transform(starts, runs_from))
+
+
+def _tagged(lines: Column) -> Column:
+    """Each licence of an SPDX tag such as ``MIT OR Apache-2.0`` as a tag of its own."""
+
+    def parted(tag: Column) -> Column:
+        bare = F.regexp_replace(tag, r" (?:only|or later)\b", "")
+        return F.split(F.regexp_replace(bare, " (?:or|and|with) ", f"\n{_TAG}"), "\n")
+
+    return F.flatten(F.transform(F.filter(lines, lambda line: line.startswith(_TAG)), parted))
+
+
 def _with_canonical_lines(rows: DataFrame, *kept: str) -> DataFrame:
     """Replace ``text`` by ``lines``: canonical words and single spaces, with the line breaks."""
     ignorable = rf"(?md)^{_MARGIN}(?:{_COPYRIGHT_LINE}|{_LIST_NUMBER})"

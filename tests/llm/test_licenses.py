@@ -1,13 +1,14 @@
 """The copyright holders here are made up for the tests."""
 
 import hashlib
+import random
 import textwrap
 from pathlib import Path
 
 import pytest
 
 from market_signals.llm.license_catalog import CATALOG_SCHEMA, LICENSE_DIGESTS, LICENSE_TEXTS
-from market_signals.llm.licenses import scan_licenses
+from market_signals.llm.licenses import EQUIVALENT_SPELLINGS, scan_licenses
 from market_signals.llm.queries import document_licenses
 from tests.llm.support import assert_native, documents, prose, sample_rows, with_clashing_columns
 from tests.support import rows_of, sample_tables, table
@@ -69,6 +70,64 @@ def test_notices_altered_texts_and_odd_rows(spark):
     assert [row[:3] for row in scanned(spark, cases)] == list(cases.values())
 
 
+def test_licences_within_source_files_and_beside_copyright_statements(spark):
+    mit, bsd, apache = (LICENSE_TEXTS[name] for name in ("MIT", "BSD-3-Clause", "Apache-2.0"))
+    code = "int main() {\n\n  return 0;\n}"
+    cases = {
+        f"{mit}\n\n{code}": (None, ["MIT"]),
+        f"About this library.\n{bsd}": (None, ["BSD-3-Clause"]),
+        f"/*\n{restyled(apache)}\n */\n{code}\n{restyled(mit)}": (None, ["Apache-2.0", "MIT"]),
+        f"Copyright (c) 2020 J. Foo, Inc. {' '.join(mit.split())}": ("MIT", ["MIT"]),
+        f"Copyright 2020 Foo. All rights reserved.\n{bsd}": ("BSD-3-Clause", ["BSD-3-Clause"]),
+        "Copyright 2020 Foo. Released under the MIT License.": ("MIT", ["MIT"]),
+        "Copyright 2020 Foo. All rights reserved.": (RESERVED, [RESERVED]),
+        f"# (c) 2020 Foo\n# All rights reserved.\n{code}": (None, [RESERVED]),
+        "Copyright 2020 Foo.": (None, []),
+        "// SPDX-License-Identifier: GPL-3.0": ("GPL-3.0", ["GPL-3.0"]),
+        f"# SPDX-License-Identifier: (GPL-2.0-or-later OR MIT)\n{code}": (None, ["GPL-2.0", "MIT"]),
+        f"{mit.replace('free of', 'with no')}\n\n{code}": (None, []),
+        f"{mit} Not for use on Sundays.\n{code}": (None, []),
+    }
+    assert [row[:2] for row in scanned(spark, cases)] == list(cases.values())
+
+
+def plain_words(line):
+    if line.lstrip(" *").lower().startswith(("copyright (c) 20", "all rights reserved")):
+        return []
+    first, _, rest = line.lstrip(" *").partition(" ")
+    line = (rest if first in ("1.", "2.", "3.") else line).lower().replace("&", " and ")
+    return "".join(sign if sign.isalnum() else " " for sign in line).split()
+
+
+def plain_wording(words):
+    text = f" {' '.join(words)} "
+    for old, new in [*EQUIVALENT_SPELLINGS.items()] * 2:
+        text = text.replace(f" {old} ", f" {new} ")
+    return text.strip()
+
+
+def test_generated_files_equal_a_plain_search_of_every_run_of_lines(spark):
+    chance, texts = random.Random(3), []
+    for seed in range(40):
+        text = chance.choice(list(LICENSE_TEXTS.values()))
+        text = text.replace(" the ", " any ", chance.random() < 0.3)
+        around = [chance.choice(["", f"\n{prose(seed, 9)}\n", " and so on "]) for _ in range(2)]
+        texts.append(chance.choice([str, restyled])(text).join([around[0] + "\n", around[1]]))
+    known = {
+        plain_wording(sum(map(plain_words, text.split("\n")), [])): name
+        for name, text in LICENSE_TEXTS.items()
+    }
+    expected = []
+    for text in texts:
+        lines = list(map(plain_words, text.split("\n")))
+        runs = [sum(lines[a : b + 1], []) for b in range(len(lines)) for a in range(b + 1)]
+        names = sorted({known[run] for run in map(plain_wording, runs) if run in known})
+        whole, fallback = plain_wording(sum(lines, [])), [RESERVED] * ("RESERVED" in text)
+        digest = hashlib.sha256(whole.encode()).hexdigest()
+        expected.append((known.get(whole), names or fallback, digest))
+    assert [(*row[:2], row[3]) for row in scanned(spark, texts)] == expected
+
+
 def test_a_catalog_of_ones_own_with_ties_and_nulls(spark):
     rows = [("B", "copyleft", "Use it."), ("A", "permissive", "use  IT"), ("C", None, None)]
     assert scanned(spark, ["1. Use\nit", None], table(spark, CATALOG_SCHEMA, rows)) == [
