@@ -29,6 +29,11 @@ TEMPLATE_USES = 16
 # Tasks pass over seeds that the benchmark lacks by a bitmap of at most this size, 32 MB.
 _MAX_SIEVE_BITS = 1 << 28
 
+# The Unicode blocks of scripts that put no spaces between words: Thai and Lao, Myanmar, Khmer,
+# Hiragana and Katakana, and the Han ideographs.
+_UNSPACED = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff"
+
+_UNSPACED_LETTER = re.compile(f"[{_UNSPACED}]")
 _WORD = re.compile(r"\w+")
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 2**64)
@@ -44,9 +49,10 @@ def benchmark_matches(
 ) -> DataFrame:
     """Each ``doc_id`` and ``item_id`` whose ``tiles`` reach that ``coverage`` of the item.
 
-    Words are runs of letters and digits, in any case; tiles give 0-based word positions. Texts
-    that are null or shorter than a tile match nothing. Items with the same text are one item under
-    their smallest ``item_id``, which may be null. A repeated document row repeats its matches.
+    Words are runs of letters and digits in any case or, in scripts without spaces, single letters.
+    Tiles give 0-based word positions. Texts that are null or shorter than a tile match nothing,
+    since so few words occur by chance. Items with the same text are one item under their smallest
+    ``item_id``, which may be null. A repeated document row repeats its matches.
     Rows without a ``doc_id`` are left out and other columns ignored. Either table may be empty.
     Bytes that are not valid UTF-8 part words, as punctuation does.
     """
@@ -110,7 +116,8 @@ def drop_contaminated(
 
 
 def words_in(text: str) -> list[str]:
-    return _WORD.findall(text.lower())
+    spaced = text if text.isascii() else _UNSPACED_LETTER.sub(r" \g<0> ", text)
+    return _WORD.findall(spaced.lower())
 
 
 class SeededText:

@@ -74,6 +74,13 @@ def test_reordered_passages_and_odd_rows_by_hand(spark, either_join):
     assert rows_of(drop_contaminated(corpus, items)) == rows_of(corpus.where("doc_id IN (3,4,5,6)"))
 
 
+def test_items_in_scripts_without_spaces_are_found_within_other_text(spark):
+    items = benchmark(spark, [(1, "世界上最高的山峰是哪一座？"), (2, "日本でいちばん長い川はどれですか")])
+    rows = [(1, "请问世界上最高的山峰是哪一座呢"), (2, "問1日本でいちばん長い川はどれですかね"), (3, "世界上的山很高")]
+    found = contamination(documents(spark, rows), items).select("item_id", "coverage")
+    assert rows_of(found) == [(1, 1.0), (2, 1.0), (None, None)]
+
+
 def test_items_that_share_a_template_lose_no_match(spark):
     template = "choose the best answer to this question"
     items = [(n, f"{template} {prose(n, 4 + n % 9)}") for n in range(30)]
