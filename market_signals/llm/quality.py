@@ -3,8 +3,9 @@
 Both are logistic regressions that start from a bounded sample of the labelled documents. In every
 iteration each scores all unlabelled documents on the cluster, and hands those that it is surest of
 to the other as pseudo-labels (Blum and Mitchell, "Combining Labeled and Unlabeled Data with
-Co-Training", 1998). Each view is then calibrated on true labels that it was not fitted to, and a
-last regression weighs the two, so that a weak view cannot spoil a strong one.
+Co-Training", 1998). Views are calibrated on true labels that they were not fitted to, both
+before they teach and in the end, and a last regression weighs the two. So a weak view is never sure
+enough to teach, and cannot spoil a strong one.
 """
 
 import math
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from market_signals.llm.joins import without
-from market_signals.llm.quality_views import VIEWS, document_views, unpacked
+from market_signals.llm.quality_views import METADATA, VIEWS, document_views, unpacked
 from market_signals.session import materialize
 
 _TEACHER_OF = {"content": "metadata", "metadata": "content"}
@@ -33,7 +34,8 @@ class CoTraining:
     They are fitted to at most ``max_labelled`` labelled documents, chosen by hash. In each of
     ``iterations``, a view passes on at most ``picks`` good and as many poor documents, to which it
     gives a probability of ``confidence`` or more. Together these bound the training rows that the
-    Spark application holds. Documents are kept from a score of ``threshold``.
+    Spark application holds. Equally sure documents are picked by a hash of their id. The metadata
+    view reads the ``metadata`` columns. Documents are kept from a score of ``threshold``.
     """
 
     max_labelled: int = 20_000
@@ -41,6 +43,7 @@ class CoTraining:
     picks: int = 250
     confidence: float = 0.95
     threshold: float = 0.5
+    metadata: tuple[str, ...] = METADATA
 
 
 def score_quality(
@@ -54,7 +57,7 @@ def score_quality(
     1. A repeated row gets the same result each time. Rows without a ``doc_id`` are left out,
     columns that no view uses are ignored, and an empty table gives no rows.
     """
-    views = materialize(document_views(documents), "quality-views")
+    views = materialize(document_views(documents, settings.metadata), "quality-views")
     model = co_train(views.where("NOT is_blank"), labels, settings)
     names = [*(f"{view}_score" for view in VIEWS), "score"]
 
@@ -118,6 +121,11 @@ class Logistic:
     def log_odds(self, features: np.ndarray) -> np.ndarray:
         return features @ self.slopes + self.intercept
 
+    def scaled(self, scaling: "Logistic") -> "Logistic":
+        """This model followed by one whose only feature is its log-odds."""
+        [factor] = scaling.slopes
+        return Logistic(factor * self.slopes, factor * self.intercept + scaling.intercept)
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -147,8 +155,9 @@ def co_train(views: DataFrame, labels: DataFrame, settings: CoTraining) -> Quali
     if len(examples["label"].unique()) < 2:
         return None
     pool = without(views, known)
+    scalings = {view: _platt_scaling(examples, view)[0] for view in VIEWS if settings.iterations}
     for _ in range(settings.iterations):
-        classifiers = {view: _fit_view(examples, view) for view in VIEWS}
+        classifiers = {view: _fit_view(examples, view).scaled(scalings[view]) for view in VIEWS}
         picked = materialize(_surest(pool, classifiers, settings), "pseudo-labels")
         taught = _examples(views, picked)
         if not len(taught):
@@ -192,7 +201,7 @@ def _surest(
     sure = math.log(settings.confidence / (1 - settings.confidence))
     picks = [
         judged.where(sign * F.col(view) >= sure)
-        .orderBy(-sign * F.col(view), "doc_id")
+        .orderBy(-sign * F.col(view), F.xxhash64("doc_id"))
         .limit(settings.picks)
         .select("doc_id", F.lit(label).alias("label"), F.lit(view).alias("teacher"))
         for view in VIEWS
@@ -201,24 +210,25 @@ def _surest(
     return reduce(DataFrame.unionByName, picks)
 
 
-def _calibrated(examples: pa.Table) -> QualityModel:
-    """Platt-scale each view, and fit the combiner, on out-of-fold odds of the true labels."""
+def _platt_scaling(examples: pa.Table, view: str) -> tuple[Logistic, np.ndarray]:
+    """The scaling that fits a view's out-of-fold odds to the true labels, and those odds scaled."""
     is_true = _taught_by(examples, "")
     labels = examples["label"].to_numpy()[is_true]
-    equally = np.ones(len(labels))
     folds = np.where(is_true, np.arange(len(examples)) % _CALIBRATION_FOLDS, -1)
-    classifiers, calibrated_odds = {}, []
-    for view in VIEWS:
-        odds = np.zeros((len(examples), 1))
-        for fold in range(_CALIBRATION_FOLDS):
-            held_out = unpacked(examples.filter(folds == fold), view)
-            fitted = _fit_view(examples.filter(folds != fold), view)
-            odds[folds == fold, 0] = fitted.log_odds(held_out)
-        scaling, raw = Logistic.fit(odds[is_true], labels, equally), _fit_view(examples, view)
-        [factor], shift = scaling.slopes, scaling.intercept
-        classifiers[view] = Logistic(factor * raw.slopes, factor * raw.intercept + shift)
-        calibrated_odds.append(scaling.log_odds(odds[is_true]))
-    combiner = Logistic.fit(np.column_stack(calibrated_odds), labels, equally)
+    odds = np.zeros((len(examples), 1))
+    for fold in range(_CALIBRATION_FOLDS):
+        held_out = unpacked(examples.filter(folds == fold), view)
+        odds[folds == fold, 0] = _fit_view(examples.filter(folds != fold), view).log_odds(held_out)
+    scaling = Logistic.fit(odds[is_true], labels, np.ones(len(labels)))
+    return scaling, scaling.log_odds(odds[is_true])
+
+
+def _calibrated(examples: pa.Table) -> QualityModel:
+    """Scale each view, and fit the combiner, on out-of-fold odds of the true labels."""
+    labels = examples["label"].to_numpy()[_taught_by(examples, "")]
+    scalings, odds = zip(*(_platt_scaling(examples, view) for view in VIEWS))
+    classifiers = {v: _fit_view(examples, v).scaled(each) for v, each in zip(VIEWS, scalings)}
+    combiner = Logistic.fit(np.column_stack(odds), labels, np.ones(len(labels)))
     received = {view: int(_taught_by(examples, _TEACHER_OF[view]).sum()) for view in VIEWS}
     return QualityModel(classifiers, combiner, received)
 

@@ -1,34 +1,38 @@
 """The two views of a document that the quality classifiers see.
 
-The content view describes which characters and words a text uses. The metadata view knows none of
-that: it has the page's source, language and declared size, and measures of its layout.
+The content view sees only the text: its characters, words, layout and redundancy. The metadata view
+never sees it, and has only what other columns say about the page, such as its source.
 """
 
 import math
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import batched
 from operator import eq
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
+from market_signals.functions import quoted
 from market_signals.llm.texts import identified, or_empty
 
+METADATA = ("source", "lang", "n_chars")
+
 _PAIR_BUCKETS = 128
-_TAG_BUCKETS = 32
+_TAG_BUCKETS = 64
 
 # Variety is measured per passage of this length, so that long texts do not seem repetitive.
 _PASSAGE_WORDS = 100
 
-# Each view's features, by how strongly a fit pulls their weight toward 0. Most hashed buckets say
-# nothing about quality, so they need far more evidence than the measures before them.
+# Each view's features, by how strongly a fit pulls their weight toward 0. Most hashed byte pairs
+# say nothing about quality, so they need far more evidence than the measures before them.
 VIEWS = {
-    "content": np.repeat([1.0, 100.0], [9, _PAIR_BUCKETS]),
-    "metadata": np.repeat([1.0, 100.0], [8, _TAG_BUCKETS]),
+    "content": np.repeat([1.0, 100.0], [16, _PAIR_BUCKETS]),
+    "metadata": np.full(_TAG_BUCKETS, 10.0),
 }
 
 # The bytes of capitals, small letters, digits, sentence punctuation and other signs.
@@ -47,28 +51,30 @@ _BYTE_CLASSES = np.array(
 )
 
 
-def document_views(documents: DataFrame) -> DataFrame:
+def document_views(documents: DataFrame, metadata: Sequence[str] = METADATA) -> DataFrame:
     """``doc_id``, ``is_blank`` and each view's features, packed as half-precision numbers.
 
-    ``source``, ``lang`` and ``n_chars`` count as unknown where they are null or absent. No string
-    has to be valid UTF-8.
+    Each ``metadata`` column gives a tag: a number's sign and order of magnitude, or any other value
+    as text. Null values and absent columns give none. No string has to be valid UTF-8.
     """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            details = zip(*(batch[name].to_pylist() for name in ("source", "lang", "n_chars")))
-            views = [_views(text.as_py(), *page) for text, page in zip(batch["text"], details)]
+            pages = zip(batch["text"], batch["tags"].to_pylist())
+            views = [_views(text.as_py(), tags) for text, tags in pages]
             columns = [batch["doc_id"], *map(pa.array, zip(*views))]
             yield pa.record_batch(columns, ["doc_id", "is_blank", *VIEWS])
 
-    def optional(name: str, kind: str) -> Column:
-        return (F.col(name) if name in documents.columns else F.lit(None)).try_cast(kind)
-
+    tags = []
+    for name in (name for name in metadata if name in documents.columns):
+        value = F.col(quoted(name))
+        if isinstance(documents.schema[name].dataType, NumericType):
+            value = F.signum(value) * F.rint(F.log1p(F.abs(value.cast("double"))))
+        tags.append(F.concat(F.lit(f"{name}="), value.cast("string")).cast("binary"))
     pages = identified(documents).select(
         F.col("doc_id").cast("long").alias("doc_id"),
         or_empty("text").cast("binary").alias("text"),
-        *(F.make_valid_utf8(optional(tag, "string")).alias(tag) for tag in ("source", "lang")),
-        optional("n_chars", "long").alias("n_chars"),
+        F.array(*tags).cast("ARRAY<BINARY>").alias("tags"),
     )
     schema = "doc_id BIGINT, is_blank BOOLEAN, content BINARY, metadata BINARY"
     return pages.mapInArrow(describe, schema)
@@ -80,13 +86,10 @@ def unpacked(rows: pa.Table | pa.RecordBatch, view: str) -> np.ndarray:
     return packed.reshape(-1, len(VIEWS[view]))
 
 
-def _views(
-    text: bytes, source: str | None, lang: str | None, n_chars: int | None
-) -> tuple[bool, bytes, bytes]:
+def _views(text: bytes, tags: Iterable[bytes | None]) -> tuple[bool, bytes, bytes]:
     words, lines = text.lower().split(), text.split(b"\n")
-    content = _content(text, words, lines)
-    metadata = _layout(text, len(words), lines, n_chars) + _tags(source=source, lang=lang)
-    return not words, np.float16(content).tobytes(), np.float16(metadata).tobytes()
+    content = np.append(_layout(text, len(words), lines), _content(text, words, lines))
+    return not words, np.float16(content).tobytes(), np.float16(_tag_counts(tags)).tobytes()
 
 
 def _content(text: bytes, words: list[bytes], lines: list[bytes]) -> np.ndarray:
@@ -104,11 +107,10 @@ def _content(text: bytes, words: list[bytes], lines: list[bytes]) -> np.ndarray:
     return np.sqrt(np.append(repetition, np.append(classes, pairs) / max(len(data), 1)))
 
 
-def _layout(text: bytes, n_words: int, lines: list[bytes], n_chars: int | None) -> list[float]:
+def _layout(text: bytes, n_words: int, lines: list[bytes]) -> list[float]:
     size, stored = len(text) + 1, len(zlib.compress(text, 1))
     measures = [
         size,
-        max(n_chars or 0, 0),
         len(lines),
         max(map(len, lines)),
         n_words / len(lines),
@@ -119,9 +121,8 @@ def _layout(text: bytes, n_words: int, lines: list[bytes], n_chars: int | None)
     return list(map(math.log1p, measures))
 
 
-def _tags(**tags: str | None) -> list[float]:
+def _tag_counts(tags: Iterable[bytes | None]) -> list[float]:
     buckets = [0.0] * _TAG_BUCKETS
-    for name, value in tags.items():
-        if value is not None:
-            buckets[zlib.crc32(f"{name}={value}".encode()) % _TAG_BUCKETS] += 1
+    for tag in filter(None, tags):
+        buckets[zlib.crc32(tag) % _TAG_BUCKETS] += 1
     return buckets

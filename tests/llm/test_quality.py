@@ -1,10 +1,12 @@
 """The spam here is made up for the tests."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from market_signals.llm import quality
 from market_signals.llm.quality import CoTraining, co_train, drop_low_quality, score_quality
-from market_signals.llm.quality_views import document_views
+from market_signals.llm.quality_views import VIEWS, document_views, unpacked
 from market_signals.llm.queries import read_table
 from market_signals.session import materialize
 from tests.llm.support import documents, prose, with_clashing_columns
@@ -25,17 +27,75 @@ def test_held_out_documents_are_judged_right_with_calibrated_scores(spark):
     good = held_out.quality == 1
     assert scores.count() == corpus.count()
     assert held_out.kept[good].mean() > 0.98 and held_out.kept[~good].mean() < 0.1
-    for view in ("content_score", "metadata_score", "score"):
-        assert np.mean((held_out[view] - good) ** 2) < 0.6 * good.var()
+    # The sample's metadata says nothing about quality, so that view can only match the base rate.
+    for view, share in {"content_score": 0.1, "metadata_score": 1.03, "score": 0.1}.items():
+        assert np.mean((held_out[view] - good) ** 2) < share * good.var()
         assert held_out[view].mean() == pytest.approx(good.mean(), abs=0.05)
 
 
-def test_the_views_teach_each_other_new_documents_in_every_iteration(spark):
-    rows = [(n, spam(n) if n % 2 else prose(n, 80)) for n in range(300)]
-    views = materialize(document_views(documents(spark, rows)), "views")
+def crawl(spark):
+    """Even ids are good, and come from other hosts than the poor ones, but from 400 on from none.
+
+    Only plain prose and shouted spam are labelled. Later pages are also good tables in capitals,
+    and poor strings of single letters, both of which look like the opposite label.
+    """
+
+    def text(n):
+        if n < 60 or n % 4 < 2:
+            return spam(n) if n % 2 else prose(n, 80)
+        return " ".join(prose(n, 70)) if n % 2 else f"{prose(n, 3).upper()} | 1234 |\n" * 30
+
+    rows = [(n, text(n), ["journal", "farm"][n % 2] if n < 400 else None) for n in range(480)]
     labels = table(spark, LABEL_SCHEMA, [(n, 1 - n % 2) for n in range(60)])
-    settings = CoTraining(max_labelled=40, iterations=2, picks=10, confidence=0.8)
-    assert co_train(views, labels, settings).n_pseudo_labels == {"content": 40, "metadata": 40}
+    return table(spark, "doc_id BIGINT, text STRING, host STRING", rows), labels
+
+
+BY_HOST = CoTraining(iterations=2, picks=30, confidence=0.9, metadata=("host",))
+
+
+def test_the_views_see_nothing_of_each_other(spark):
+    rows = [(1, "a text", "x", 5), (2, "a text", "y", 5000), (3, "ANOTHER\n\none!", "x", 5)]
+    given = table(spark, "doc_id BIGINT, text STRING, source STRING, n_chars BIGINT", rows)
+    first, same_text, same_page = sorted(document_views(given).collect())
+    assert first.content == same_text.content != same_page.content
+    assert first.metadata == same_page.metadata != same_text.metadata
+
+
+def test_unlabelled_kinds_of_text_are_learned_only_through_the_exchange(spark, monkeypatch):
+    def accuracy():
+        hostless = score_quality(*crawl(spark), BY_HOST).where("doc_id >= 400").collect()
+        return np.mean([row.kept != row.doc_id % 2 for row in hostless])
+
+    assert accuracy() == 1
+    monkeypatch.setattr(quality, "_PSEUDO_LABEL_WEIGHT", 0.0)
+    assert accuracy() < 0.8
+
+
+def test_the_exchange_equals_a_plain_one_in_memory(spark):
+    pages, labels = crawl(spark)
+    views = materialize(document_views(pages, BY_HOST.metadata), "views")
+    rows = views.selectExpr("*", "xxhash64(doc_id) AS lot").toArrow().sort_by("doc_id")
+
+    def examples_of(chosen):
+        labels, ids, teachers = map(list, zip(*sorted(chosen)))
+        return rows.take(ids).append_column("label", [labels]).append_column("teacher", [teachers])
+
+    parts, pool = [examples_of((1.0 - n % 2, n, "") for n in range(60))], set(range(60, 480))
+    for _ in range(BY_HOST.iterations):
+        picked = []
+        for view in VIEWS:
+            scaling, _ = quality._platt_scaling(parts[0], view)
+            fitted = quality._fit_view(pa.concat_tables(parts), view).scaled(scaling)
+            odds = fitted.log_odds(unpacked(rows, view)).round(6)
+            for label, sureness in ((0.0, -odds), (1.0, odds)):
+                sure = [n for n in pool if sureness[n] >= np.log(9)]
+                sure.sort(key=lambda n: (-sureness[n], rows["lot"][n].as_py()))
+                picked += [(label, n, view) for n in sure[: BY_HOST.picks]]
+        parts.append(examples_of(picked))
+        pool -= {n for _, n, _ in picked}
+    model, expected = co_train(views, labels, BY_HOST), quality._calibrated(pa.concat_tables(parts))
+    assert model.n_pseudo_labels == {"content": 120, "metadata": 120}
+    np.testing.assert_allclose(model.probabilities(rows), expected.probabilities(rows), atol=1e-9)
 
 
 def test_odd_rows_and_labels(spark):
