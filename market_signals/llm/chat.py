@@ -45,7 +45,8 @@ def format_conversations(turns: DataFrame, turns_per_part: int = TURNS_PER_PART)
 
     A null role or text is empty. Rows without a turn number come first, tied turns are ordered by
     role and text, and a repeated row is rendered twice. Rows without a ``conv_id`` form one
-    conversation. Other columns are ignored, and an empty table gives no rows.
+    conversation. A text of any length is rendered whole, within its part. Other columns are
+    ignored, and an empty table gives no rows.
     """
     numbered = F.struct("turn", _turn(or_empty("role"), or_empty("text")).alias("said"))
     parts = turns.groupBy("conv_id", F.floor(F.col("turn") / turns_per_part).alias("part")).agg(

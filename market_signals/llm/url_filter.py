@@ -34,7 +34,7 @@ def filter_urls(
     ``url`` and whether that is ``listed``. A null URL, or one without ``://``, has an empty host
     and path and is allowed. Repeated pages each get a row; repeated rules and entries count once;
     those without a host or a valid verdict are ignored, as are other columns. Any of the tables
-    may be empty.
+    may be empty, and URLs of any length are compared whole.
     """
     entries = materialize(_rule_entries(rules).unionByName(_list_entries(blocked)), "url-entries")
     bloom = BloomFilter.of(entries, F.col("key"), max_blocks)
