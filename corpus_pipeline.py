@@ -13,7 +13,10 @@ from market_signals.session import materialize
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the co-trained quality classifier rejects, null and blank texts among it."""
+    """Drop what the co-trained quality classifier rejects, null and blank texts among it.
+
+    Repeated rows stay or go together.
+    """
     return quality.drop_low_quality(docs, read_table(spark, sf_dir, "labels"))
 
 
@@ -23,17 +26,26 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each SimHash group. Null and blank texts form one group."""
+    """Keep the smallest id of each SimHash group. Null and blank texts form one group.
+
+    Repeats of the row that stays all stay.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item. Null and blank texts contain none."""
+    """Drop the documents that contain a benchmark item. Null and blank texts contain none.
+
+    Repeated rows stay or go together.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or omit documents to give each language its share. Those without words go."""
+    """Repeat or omit documents to give each language its share. Those without words go.
+
+    Repeated rows count as one document with all their tokens, and each is drawn equally often.
+    """
     return mixing.resample(docs, language_rates(docs, read_table(spark, sf_dir, "labels")))
 
 
