@@ -34,20 +34,23 @@ class BloomFilter:
     def of(cls, rows: DataFrame, key: Column, max_blocks: int = MAX_BLOCKS) -> "BloomFilter":
         """A filter of every row's key."""
         n_blocks = _power_of_two(min(rows.count() // _KEYS_PER_BLOCK, max_blocks))
-        return cls._from_cells(_cells(rows, key, n_blocks), n_blocks)
+        hashes = rows.select(F.xxhash64(key).alias("hash"))
+        return cls._from_cells(_cells(hashes, n_blocks), n_blocks)
 
     @classmethod
     def of_repeats(
         cls, rows: DataFrame, key: Column, max_blocks: int = MAX_BLOCKS
     ) -> "BloomFilter":
-        """A filter of the keys that more than one row has: the bits that were set twice.
+        """A filter of the keys that more than one row has: the patterns that were set twice.
 
-        The counters behind it grow with the table and stay spread over the cluster. Only the
-        bits that they yield are folded into the bounded filter.
+        A key's block and bits are packed into one number, and only that is counted. The counters
+        grow with the table and stay spread over the cluster, while the filter is bounded.
         """
         counted = _power_of_two(rows.count() // _KEYS_PER_BLOCK)
-        counters = _cells(rows, key, counted).groupBy("block", "word", "bit").count()
-        return cls._from_cells(counters.where("count > 1"), min(counted, _power_of_two(max_blocks)))
+        n_blocks = min(counted, _power_of_two(max_blocks))
+        pattern = F.xxhash64(key).bitwiseAND((counted << 6 * _WORDS) - 1).alias("hash")
+        repeated = rows.groupBy(pattern).count().where("count > 1")
+        return cls._from_cells(_cells(repeated, n_blocks), n_blocks)
 
     @classmethod
     def _from_cells(cls, cells: DataFrame, n_blocks: int) -> "BloomFilter":
@@ -70,9 +73,9 @@ class BloomFilter:
         return found.select(*rows.columns, maybe.alias("maybe"))
 
 
-def _cells(rows: DataFrame, key: Column, n_blocks: int) -> DataFrame:
+def _cells(hashes: DataFrame, n_blocks: int) -> DataFrame:
     hash_value = F.col("hash")
-    return rows.select(F.xxhash64(key).alias("hash")).select(
+    return hashes.select(
         _block(hash_value, n_blocks).alias("block"),
         F.posexplode(F.array(*_bits(hash_value))).alias("word", "bit"),
     )

@@ -13,17 +13,20 @@ from pyspark.sql import functions as F
 from market_signals.llm.bloom import MAX_BLOCKS, BloomFilter
 from market_signals.llm.joins import with_group_summary
 from market_signals.llm.texts import identified, lower_ascii, or_empty
+from market_signals.session import materialize
 
 
 def exact_duplicates(documents: DataFrame, max_blocks: int = MAX_BLOCKS) -> DataFrame:
     """Per row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
     A repeated row counts in ``group_size`` and gets the same verdict each time. Other columns are
-    ignored, and an empty table gives no rows.
+    ignored, and an empty table gives no rows. Texts of any length are read whole, and only once.
     """
-    alone, suspects = _sort_out(documents, max_blocks)
-    alone = alone.selectExpr("*", "1L AS group_size", "doc_id AS group_best")
-    grouped = with_group_summary(suspects, "text_sha256", "doc_id", F.col("doc_id"))
+    digests = identified(documents).select("doc_id", _digest(or_empty("text")).alias("text_sha256"))
+    digests, key = materialize(digests, "text-digests"), F.col("text_sha256")
+    probed = BloomFilter.of_repeats(digests, key, max_blocks).probe(digests, key)
+    alone = probed.where("NOT maybe").selectExpr("*", "1L AS group_size", "doc_id AS group_best")
+    grouped = with_group_summary(probed.where("maybe"), "text_sha256", "doc_id", F.col("doc_id"))
     return alone.unionByName(grouped).selectExpr(
         "doc_id", "group_best keep_id", "group_size", "doc_id = group_best AS kept", "text_sha256"
     )
@@ -35,21 +38,24 @@ def drop_exact_duplicates(documents: DataFrame, max_blocks: int = MAX_BLOCKS) ->
     Each task keeps only its best copy of a text, so a group sends at most one row per task into
     the shuffle. Among copies that share the largest id, a hash of the whole row decides.
     """
-    alone, suspects = _sort_out(documents, max_blocks, F.struct("*").alias("row"))
+    alone, suspects = _sort_out(documents, max_blocks)
     rank = F.struct("doc_id", F.xxhash64(F.col("row").cast("string")))
     keepers = suspects.groupBy("text_sha256").agg(F.max_by("row", rank).alias("row"))
     return alone.select("row").union(keepers.select("row")).select("row.*")
 
 
-def _sort_out(
-    documents: DataFrame, max_blocks: int, *carried: Column
-) -> tuple[DataFrame, DataFrame]:
+def _digest(text: Column) -> Column:
+    return F.sha2(lower_ascii(text), 256)
+
+
+def _sort_out(documents: DataFrame, max_blocks: int) -> tuple[DataFrame, DataFrame]:
     """The rows that the filter proves unique, and those that may have a copy."""
-    rows = identified(documents).select("doc_id", or_empty("text").alias("text"), *carried)
+    whole_row = F.struct("*").alias("row")
+    rows = identified(documents).select("doc_id", or_empty("text").alias("text"), whole_row)
     # Full lower-casing is cheaper, and merges at least the texts that count as equal.
     rough_text = F.lower("text")
     probed = BloomFilter.of_repeats(rows, rough_text, max_blocks).probe(rows, rough_text)
-    probed = probed.withColumn("text_sha256", F.sha2(lower_ascii(F.col("text")), 256)).drop("text")
+    probed = probed.withColumn("text_sha256", _digest(F.col("text"))).drop("text")
     # A key that cannot be null keeps a join from hashing every text just to test for null.
     suspects = probed.where("maybe").withColumn("text_sha256", or_empty("text_sha256"))
     return probed.where("NOT maybe"), suspects

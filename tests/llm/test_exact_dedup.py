@@ -1,4 +1,5 @@
 import hashlib
+import random
 
 import duckdb
 import pytest
@@ -36,6 +37,20 @@ def test_odd_rows_by_hand(spark):
     ]
 
 
+def test_random_short_texts_equal_a_comparison_of_all_pairs(spark):
+    chance = random.Random(6)
+    rows = [(n, "".join(chance.choices("aAéÉ ", k=chance.randrange(6)))) for n in range(500)]
+    expected = []
+    for doc_id, text in rows:
+        plain = text.encode().lower()
+        equal = [n for n, other in rows if other.encode().lower() == plain]
+        group = max(equal), len(equal), doc_id == max(equal)
+        expected.append((doc_id, *group, digest(plain.decode())))
+    assert rows_of(exact_duplicates(documents(spark, rows))) == expected
+    kept = [row for row, verdict in zip(rows, expected) if verdict[3]]
+    assert rows_of(drop_exact_duplicates(documents(spark, rows))) == kept
+
+
 def test_dropping_keeps_one_whole_row_per_text(spark):
     given = with_clashing_columns(documents(spark, ROWS))
     kept = drop_exact_duplicates(given)
