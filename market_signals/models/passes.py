@@ -28,7 +28,7 @@ from market_signals.sources.files import Files
 
 # The most nodes that the models of one run may have together, at 10 bytes each. It bounds what is
 # broadcast, both while they grow and when they score.
-MAX_NODES = 1 << 25
+MAX_NODES = 1 << 24
 
 # The most shards whose sums one task adds up. More are added in several shuffles.
 FAN_IN = 128
