@@ -31,9 +31,10 @@ _MAX_SIEVE_BITS = 1 << 28
 
 # The Unicode blocks of scripts that put no spaces between words: Thai and Lao, Myanmar, Khmer,
 # Hiragana and Katakana, and the Han ideographs.
-_UNSPACED = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff"
+_UNSPACED_LETTER = re.compile(
+    r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff]"
+)
 
-_UNSPACED_LETTER = re.compile(f"[{_UNSPACED}]")
 _WORD = re.compile(r"\w+")
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 2**64)

@@ -34,7 +34,7 @@ def plain_triples(rows, is_anchor, mining=Mining()):
 
 
 @settings(deadline=None)
-@given(st.integers(1, 70), st.integers(0, 24), st.sampled_from([-1, -0.5, 0, 1]), st.integers(0, 99))
+@given(st.integers(1, 70), st.integers(0, 24), st.sampled_from([-1, -0.5, 0, 1]), st.integers(0))
 def test_lookups_give_exact_inner_products(dimensions, bits, place, seed):
     low = int(place * 2**bits)
     packing = BitPlanes(dimensions, low, low + 2**bits - 1)

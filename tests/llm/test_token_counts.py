@@ -82,7 +82,8 @@ def test_broken_bytes_empty_tables_and_unknown_formats(spark):
 
 def test_the_sample_corpus_is_counted_in_place_and_partly_by_the_shortcut(spark):
     counted = document_tokens(spark, sample_tables("sf0.01"))
-    rows, texts = rows_of(counted), sorted(sample_rows("documents", "doc_id", "text", scale="sf0.01"))
+    rows = rows_of(counted)
+    texts = sorted(sample_rows("documents", "doc_id", "text", scale="sf0.01"))
     assert [(r[0], r[2]) for r in rows] == [(n, len(library(TOKENIZER)(text))) for n, text in texts]
     assert sum(row[4] for row in rows) > 0.1 * sum(row[2] for row in rows)
     assert "Exchange" not in plan_of(counted)

@@ -52,7 +52,7 @@ def test_the_fit_is_the_same_to_the_bit_for_any_partitioning(spark):
 def test_odd_vectors_are_left_out_and_repeats_and_ties_count(spark, caplog):
     square = [(1, [0.6, 0.0]), (1, [0.6, 0.0]), (2, [-0.1, 0.0]), (None, [-0.1, 0.0])]
     square += [(3, [0.0, 0.5]), (4, [0.0, 0.5]), (5, [0.0, -0.5]), (6, [0.0, -0.5])]
-    odd = [None, [], [1.0], [1.0] * 5000, [None, 1.0], [math.nan, 1.0], [-math.inf, 1.0], [1e30, 1.0]]
+    odd = [None, [], [1.0], [1.0] * 5000, *([1.0, x] for x in (None, math.nan, -math.inf, 1e30))]
     rows = table(spark, "vec_id BIGINT, embedding ARRAY<FLOAT>", [*square, *enumerate(odd, 10)])
     found = rows_of(whitened_components(quantised(with_clashing_columns(rows), 2)))
     assert [row[0] for row in found if row[1] == 1] == [1, 1, 2, 3, 4, 5, 6, None]
