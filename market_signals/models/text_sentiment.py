@@ -91,5 +91,5 @@ def _with_terms(articles: DataFrame) -> DataFrame:
         transform(title_words, (word, at) -> word || ' ' || nvl(get(title_words, at + 1), '')),
         transform(array_distinct(article_words), word -> ' ' || word))"""
     split = with_columns(with_columns(articles, words), {"terms": terms})
-    hasher = HashingTF(numFeatures=HASHED_TERMS, binary=True, inputCol="terms", outputCol="features")
-    return hasher.transform(split).drop(*words, "terms")
+    hasher = HashingTF(numFeatures=HASHED_TERMS, binary=True, inputCol="terms")
+    return hasher.setOutputCol("features").transform(split).drop(*words, "terms")

@@ -68,7 +68,7 @@ def build_price_history(spark: SparkSession, landing: str, output: str | None =
 
 
 def history_from_archive(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
-    """Build the stocks dataset from one ZIP file alone and read it back; no rows if it is damaged."""
+    """Build the stocks dataset from one ZIP file and read it back; no rows if that is damaged."""
     dataset = _new_stocks(spark, output)
     if jobs.load_history(spark, archive, dataset.path).location is None:
         return constant_rows(spark, [], prices.PRICE_SCHEMA)

@@ -10,6 +10,10 @@ from tests.support import instant, land
 
 COMMANDS = [
     "build-prices in out --tickers a --start 2020-01-01 --end 2021-01-01 --skip wide --zips z",
+    "load-history prices.zip out --period month",
+    "score-news news out --period month",
+    "backtest features out --shards 8 --resume",
+    "stream intraday-bars in out",
     "build-news in out --sources export --fallback-csv f --tickers a --first 5 --period month",
     "refresh in out --trigger timer --period day",
     "upsert-prices in stocks",

@@ -33,7 +33,8 @@ def test_the_members_of_one_file_are_ranges_spread_over_tasks(spark, many_member
 
 
 def test_the_last_record_wins_and_the_report_accounts_for_the_rest(spark, tmp_path):
-    quoted = f'date,symbol,close,volume\n{day(0)}," a\n",1,10\n{day(0)},A,2,"1,""0"""\n{day(0)},a,,3'
+    quoted = f'date,symbol,close,volume\n{day(0)}," a\n",1,10\n{day(0)},A,2,"1,""0"""\n'
+    quoted += f"{day(0)},a,,3"
     voided = member(5, 6) + f"{day(1)},0\n"
     (tmp_path / "history").write_bytes(zipped({"b.csv": voided, "a.csv": quoted, "x.txt": "no"}))
     for _ in range(2):

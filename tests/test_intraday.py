@@ -93,7 +93,7 @@ def test_restarts_publish_each_bar_once_and_keep_no_trades(feed, tmp_path):
     assert sum(pq.read_metadata(file).num_rows for file in handed_over) == 0
 
 
-def test_the_watermark_is_whole_milliseconds_and_drops_trades_of_open_windows(spark, feed, tmp_path):
+def test_the_watermark_is_whole_milliseconds_and_applies_to_open_windows(spark, feed, tmp_path):
     first = [(1, "a", minute(15) + 900 * MICROSECOND, 9.0, 1.0)]
     second = [(2, "a", minute(5), 1.0, 1.0), (3, "a", minute(5) + MICROSECOND, 2.0, None)]
     assert feed([], first) == []

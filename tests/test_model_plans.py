@@ -246,7 +246,8 @@ def test_all_horizons_share_the_backtests_benchmark(spark, landing, benchmark_da
 def test_the_next_day_backtest_is_reproduced_by_what_it_wrote(
     spark, landing, tested_rows, benchmark_days_and_return, tmp_path
 ):
-    [row] = models.walk_forward_backtest_next_day(spark, landing, str(tmp_path), **ONE_TREE).collect()
+    summary = models.walk_forward_backtest_next_day(spark, landing, str(tmp_path), **ONE_TREE)
+    [row] = summary.collect()
     assert row[:2] == (NEXT_DAY, len({fold for _, _, fold, *_ in tested_rows}))
     benchmark = row.n_days, row.benchmark_total_return
     assert benchmark == pytest.approx(benchmark_days_and_return, abs=6e-5)

@@ -73,7 +73,7 @@ def test_with_too_few_labels(spark, scores, expected):
 def test_the_sample_news_is_scored_whole_and_well(spark):
     landing = sample_tables("sf0.01")
     scored = news.score_news_sentiment(spark, landing)
-    built = run_sql(news_sql.BUILD_NEWS, landing).select(["date", "ticker", "title", "sentiment_score"])
+    built = run_sql(news_sql.BUILD_NEWS, landing).drop_columns(["article", "publisher", "url"])
     assert rows_of(scored.select("date", "ticker", "title", "supplied_score")) == rows_of(built)
     holdout = rows_of(scored.where("side = 'holdout'").select("supplied_score", "text_score"))
     assert np.corrcoef(*zip(*holdout))[0, 1] > 0.6

@@ -18,7 +18,7 @@ from market_signals.plans import (
     scores,
 )
 from market_signals.sources.tables import SCHEMAS
-from tests.support import assert_close, day, instant, land, rows_of, table, zipped
+from tests.support import assert_close, day, instant, land, rows_of, zipped
 
 
 def noon(number):
