@@ -7,6 +7,7 @@ shard, a shuffle adds the sums of each cohort and picks its splits, and only tho
 The binned rows are Parquet in the shared folder, so a lost executor costs one task of one pass.
 """
 
+import gc
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -39,6 +40,9 @@ _HELD_BLOCKS = 16
 # Tasks work out the newest trees' margins in every pass, until that costs more than storing them.
 _UNAPPLIED_TREES = 50
 
+# A fresh interpreter has fewer frozen objects than this.
+_FROZEN_AT_START = 10_000
+
 _BLOCK_TYPES = {"bins": np.uint8, "labels": np.int8, "keys": np.uint64, "margins": np.float64}
 _BLOCKS = f"fit INT, {', '.join(f'{name} BINARY' for name in _BLOCK_TYPES)}"
 _MESSAGES = "fit INT, cohort INT, shard INT, content BINARY"
@@ -156,21 +160,24 @@ def _one_pass(
         fetch = shipped.fetcher()
 
         def measured(batches: Batches) -> Batches:
+            _freeze_imports()
             known = fetch()
             for fit, own in groupby(_read_blocks(batches), itemgetter(0)):
                 runs = batched(map(itemgetter(1), own), _HELD_BLOCKS)
                 for run in runs if fit in known else ():
-                    for cohort, sums in known[fit].measure(run):
-                        yield _message((fit, cohort, 0), _narrowed(sums))
+                    sums = known[fit].measure(run)
+                    yield _messages({(fit, cohort, 0): _narrowed(own) for cohort, own in sums})
 
         def added(batches: Batches) -> Batches:
             for key, sums in _added_up(batches):
-                yield _message(key, _narrowed(sums))
+                yield _messages({key: _narrowed(sums)})
 
         def decided(batches: Batches) -> Batches:
-            known = fetch()
+            _freeze_imports()
+            known, decisions = fetch(), {}
             for (fit, cohort, shard), sums in _added_up(batches):
-                yield _message((fit, cohort, shard), known[fit].decide(cohort, sums))
+                decisions[fit, cohort, shard] = known[fit].decide(cohort, sums)
+            yield _messages(decisions)
 
         def gathered(sums: DataFrame, step: Callable[[Batches], Batches], left: int) -> DataFrame:
             key = "fit", "cohort", "shard"
@@ -203,9 +210,20 @@ def _narrowed(sums: np.ndarray) -> np.ndarray:
     return sums.astype(np.min_scalar_type(min(sums.min(), -sums.max() - 1)))
 
 
-def _message(key: tuple[int, int, int], content: object) -> pa.RecordBatch:
-    columns = [*(pa.array([part], pa.int32()) for part in key), pa.array([pickle.dumps(content)])]
-    return pa.record_batch(columns, ["fit", "cohort", "shard", "content"])
+def _messages(contents: Mapping[tuple[int, int, int], object]) -> pa.RecordBatch:
+    keys = np.array(list(contents), np.int32).reshape(-1, 3).T
+    pickled = pa.array(map(pickle.dumps, contents.values()), pa.binary())
+    return pa.record_batch([*keys, pickled], ["fit", "cohort", "shard", "content"])
+
+
+def _freeze_imports() -> None:
+    """Once per Python worker, exempt what it has imported from garbage collection.
+
+    Spark runs a full collection after every task, and walking those modules takes longer than
+    many of the tasks here.
+    """
+    if gc.get_freeze_count() < _FROZEN_AT_START:
+        gc.freeze()
 
 
 def _stored(fit: int, block: Block) -> pa.RecordBatch:
