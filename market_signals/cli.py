@@ -95,7 +95,7 @@ _ARGUMENTS = {
     "--tune": {"action": "store_true", "help": "search each family's settings first"},
     "--tree-share": {"type": float, "help": "share of each model's trees to grow"},
     "--shards": {"type": int, "help": "tasks that share each fit's rows; changes no result"},
-    "--resume": {"action": "store_true", "help": "keep the folds that a stopped run has scored"},
+    "--resume": {"action": "store_true", "help": "keep what a stopped run has scored on folds"},
     "--gap": {"type": int, "help": "dates to leave out before each test period"},
     "--folds": {"type": int, "help": "number of test periods"},
     "--threshold": {"type": float, "help": "probability from which a ticker is held"},
@@ -190,7 +190,7 @@ def _stream(
     maintain(rows, output, interval).awaitTermination()
 
 
-_TRAINING = "--horizons --families --tune --tree-share --gap --shards"
+_TRAINING = "--horizons --families --tune --tree-share --gap --shards --resume"
 
 # Each command's function, and the arguments that it takes after the session.
 _COMMANDS: dict[str, tuple[Callable, str]] = {
