@@ -5,6 +5,10 @@ scores one block against one shard by the Four Russians method. It passes on onl
 per anchor, from which a window takes the overall best. One such search finds the positives, and a
 second the negatives within each positive's band of scores. Nothing is grouped by label or vector,
 so a label or a vector that holds most of the rows is spread like any other.
+
+Shards are searched in waves that just keep the cluster busy, and the best rows so far are stored
+after each. So only one wave's shuffle is needed at a time, and later waves pass on nothing that is
+worse than what an anchor already has.
 """
 
 import logging
@@ -33,6 +37,9 @@ TRIPLE_SCHEMA = """anchor_id BIGINT, positive_id BIGINT, rank INT, negative_id B
 BLOCK_BYTES = 2 << 20
 SHARD_BYTES = 64 << 20
 
+# A wave has the fewest shards that give each core so many tasks.
+WAVE_TASKS_PER_CORE = 4
+
 # Scores stay below this, so that a percentage of one fits in 64 bits.
 _MAX_SCORE = 1 << 56
 
@@ -162,23 +169,51 @@ class _Search:
 
     def best(self, anchors: DataFrame, n_anchors: int, count: int, pairing: _Pairing) -> DataFrame:
         """Per anchor and ``band`` of its ``lows`` and ``highs``, its first rows with their rank."""
-        packing = self.packing
-        row_bytes = math.prod(packing.shape) + _ROW_OVERHEAD_BYTES
+        row_bytes = math.prod(self.packing.shape) + _ROW_OVERHEAD_BYTES
         cores = anchors.sparkSession.sparkContext.defaultParallelism
         blocks = max(1, math.ceil(n_anchors * row_bytes / BLOCK_BYTES))
         shards = max(math.ceil(self.n_rows * row_bytes / SHARD_BYTES), cores // blocks)
-        sizes = {"block": blocks, "shard": shards}
+        together = math.ceil(WAVE_TASKS_PER_CORE * cores / blocks)
+        order = Window.partitionBy("anchor_id", "band").orderBy(F.desc("score"), "vec_id")
+
+        def offers(asking: DataFrame, first: int) -> DataFrame:
+            wave = range(first, min(first + together, shards))
+            return self._offers(asking, blocks, shards, wave, count, pairing)
+
+        def ranked(found: DataFrame) -> DataFrame:
+            return found.withColumn("rank", F.row_number().over(order)).where(f"rank <= {count}")
+
+        leaders = ranked(offers(anchors, 0))
+        for first in range(together, shards, together):
+            so_far = materialize(leaders, "leaders")
+            asking = _with_raised_lows(anchors, so_far.where(f"rank = {count}"))
+            leaders = ranked(offers(asking, first).unionByName(so_far.drop("rank")))
+        return leaders
+
+    def _offers(
+        self,
+        anchors: DataFrame,
+        blocks: int,
+        shards: int,
+        wave: range,
+        count: int,
+        pairing: _Pairing,
+    ) -> DataFrame:
+        """The best rows per anchor and band within each shard of a wave."""
+        packing = self.packing
+        sizes, taken = {"block": blocks, "shard": shards}, {"block": range(blocks), "shard": wave}
 
         def in_cells(rows: DataFrame, own: str, other: str) -> GroupedData:
             places = {
-                own: F.pmod(F.xxhash64("vec_id"), F.lit(sizes[own])).cast("int"),
-                other: F.explode(F.sequence(F.lit(0), F.lit(sizes[other] - 1))),
+                own: F.pmod(F.xxhash64("vec_id"), F.lit(sizes[own])),
+                other: F.explode(F.expr(f"sequence({taken[other][0]}L, {taken[other][-1]}L)")),
             }
+            in_wave = F.col(own).between(taken[own][0], taken[own][-1])
             cell = (F.col("block") * shards + F.col("shard")).alias("cell")
             # Both sides come from one table, and new names for its columns tell them apart.
             renewed = (F.col(name).alias(name) for name in rows.columns)
-            placed = rows.withColumns(places).select(cell, *renewed)
-            return placed.repartition(2 * blocks * shards, "cell").groupBy("cell")
+            placed = rows.withColumns(places).where(in_wave).select(cell, *renewed)
+            return placed.repartition(2 * blocks * len(wave), "cell").groupBy("cell")
 
         def search_cell(block: pa.Table, shard: pa.Table) -> pa.Table:
             found = [np.empty((len(_FOUND), 0), np.int64)]
@@ -187,9 +222,16 @@ class _Search:
             return pa.table(list(np.hstack(found)), _FOUND)
 
         cells = in_cells(anchors, "block", "shard").cogroup(in_cells(self.rows, "shard", "block"))
-        found = cells.applyInArrow(search_cell, ", ".join(f"{name} BIGINT" for name in _FOUND))
-        order = Window.partitionBy("anchor_id", "band").orderBy(F.desc("score"), "vec_id")
-        return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
+        return cells.applyInArrow(search_cell, ", ".join(f"{name} BIGINT" for name in _FOUND))
+
+
+def _with_raised_lows(anchors: DataFrame, last_places: DataFrame) -> DataFrame:
+    """Let every full band begin at its last score, which a smaller id can still take by a tie."""
+    floors = last_places.groupBy(F.col("anchor_id").alias("vec_id")).agg(
+        F.map_from_entries(F.collect_list(F.struct("band", "score"))).alias("floors")
+    )
+    lows = F.expr("transform(lows, (low, band) -> nvl(try_element_at(floors, bigint(band)), low))")
+    return anchors.join(floors, "vec_id", "left").withColumn("lows", lows).drop("floors")
 
 
 def _among_own_label(anchors: _Rows, candidates: _Rows) -> Iterator[tuple[np.ndarray, _Rows, str]]:

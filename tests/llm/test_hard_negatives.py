@@ -59,6 +59,25 @@ def test_many_ties_and_a_hot_label_and_vector_equal_brute_force(spark, monkeypat
     assert not any(word in plan_of(found) for word in ("Cartesian", "NestedLoop"))
 
 
+def test_later_waves_offer_fewer_rows_and_lose_no_tie(spark, monkeypatch):
+    sizes = {"BLOCK_BYTES": 900, "SHARD_BYTES": 20_000, "WAVE_TASKS_PER_CORE": 1}
+    for name, value in sizes.items():
+        monkeypatch.setattr(mining_module, name, value)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    offers, waves = mining_module._Search._offers, []
+    monkeypatch.setattr(
+        mining_module._Search, "_offers", lambda *given: waves.append(offers(*given)) or waves[-1]
+    )
+    noise = np.random.default_rng(9)
+    vectors, labels = noise.integers(-3, 4, (2000, 11)) / 256, noise.geometric(0.5, 2000)
+    vectors[::3] = vectors[0]
+    rows = list(zip(noise.permutation(2000), vectors.tolist(), labels))
+    found = hard_negatives(table(spark, SCHEMA, rows), F.col("vec_id") % 40 == 0)
+    assert rows_of(found) == plain_triples(rows, lambda n: n % 40 == 0)
+    # Three waves look for positives, and three for negatives.
+    assert len(waves) == 6 and waves[5].count() < 0.9 * waves[3].count()
+
+
 def test_the_bands_ends_and_odd_rows_by_hand(spark):
     rows = [(0, [1, 0], 1), (1, [10, 0], 1), (1, [10, 0], 1), (2, [0, 5], 1), (3, [-4, 0], 1)]
     rows += [(10 + score, [score, 1], 2) for score in (-2, 0, 2, 3, 9, 10)]
