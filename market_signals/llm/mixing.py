@@ -4,11 +4,15 @@ A naive Bayes classifier, counted from a labelled table, gives each document a p
 domains. Accelerated projected gradient descent then fits a sampling rate per document, by least
 squares between the expected token totals of the domains and their targets. Every step is one
 aggregation over the documents; only a number per domain reaches the Spark application.
+
+The classifier and the fitted steps do not grow with the corpus, and together they give the rate of
+any text. So ``mix`` draws each row where it lies, without a join back to the documents.
 """
 
 import logging
 import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from string import punctuation
 from typing import NamedTuple
 
@@ -16,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from market_signals.llm.joins import join_side
-from market_signals.llm.texts import ids_and_texts
+from market_signals.llm.texts import identified, ids_and_texts, or_empty
 from market_signals.session import materialize
 
 log = logging.getLogger(__name__)
@@ -35,6 +39,9 @@ _FEATURES = 1 << 18
 # Naive Bayes grows ever surer with length, so no text counts as more evidence than so many words.
 _EVIDENCE_WORDS = 5
 
+# What separates words, besides the space.
+_BLANKS = "\t\n\v\f\r"
+
 
 class RateFit(NamedTuple):
     """The ``rate`` of a row of posteriors, and the worst miss of a target as a share of the mix."""
@@ -66,22 +73,42 @@ def mixing_rates(
     their tokens. Rows without one are left out, other columns and null labels are ignored, and an
     empty table gives no rows. Of equally likely domains the first by name is reported.
     """
-    if budget < 0 or not sum(weights.values()) > 0 or min(weights.values()) < 0:
-        raise ValueError("The budget and the weights cannot be negative, nor all weights zero")
-    texts = ids_and_texts(documents)
-    domains, posteriors = _domain_posteriors(texts, labelled, sorted(weights), max_labelled)
-    posteriors = materialize(posteriors, "domain-posteriors")
-    rate, error = fit_rates(posteriors, [weights[name] for name in domains], budget, max_rate)
-    names = F.lit(domains).cast("ARRAY<STRING>")
+    model, posteriors, fit = _fitted(documents, labelled, weights, budget, max_rate, max_labelled)
+    names = F.lit(list(model.sizes)).cast("ARRAY<STRING>")
     likeliest = F.array_position("shares", F.array_max("shares")).cast("int") - 1
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / 2.0**53
     return posteriors.select(
         "doc_id",
         "n_tokens",
         F.get(names, likeliest).alias("domain"),
         F.map_from_arrays(names, "shares").alias("posteriors"),
-        F.when(F.col("n_tokens") > 0, rate).otherwise(0.0).alias("rate"),
-    ).withColumns({"n_copies": F.floor(F.col("rate") + draw), "mix_error": F.lit(error)})
+        F.when(F.col("n_tokens") > 0, fit.rate).otherwise(0.0).alias("rate"),
+    ).withColumns({"n_copies": _copies(F.col("rate"), seed), "mix_error": F.lit(fit.error)})
+
+
+def mix(
+    documents: DataFrame,
+    labelled: DataFrame,
+    weights: Mapping[str, float],
+    budget: float = 1.0,
+    max_rate: float | None = None,
+    max_labelled: int = MAX_LABELLED,
+    seed: int = 0,
+) -> DataFrame:
+    """Every row, with all its columns, as often as ``mixing_rates`` draws it. No text is shuffled.
+
+    Rows without a ``doc_id`` or without a word go, texts of any length are judged whole, and an
+    empty table stays empty. Rows that share a ``doc_id`` are fitted as one document and share its
+    lot, but each is drawn at the rate of its own text. So repeated rows are drawn equally often.
+    """
+    model, _, fit = _fitted(documents, labelled, weights, budget, max_rate, max_labelled)
+    rows = identified(documents).select(
+        F.col("doc_id").cast("long").alias("doc_id"),
+        or_empty("text").alias("text"),
+        F.struct("*").alias("row"),
+    )
+    worded = rows.where(F.ltrim("text", F.lit(f" {_BLANKS}")) != "")
+    copies = _copies(fit.rate, seed).cast("int")
+    return model.with_shares(worded).select(F.inline(F.array_repeat("row", copies)))
 
 
 def resample(documents: DataFrame, rates: DataFrame) -> DataFrame:
@@ -159,56 +186,114 @@ def _expected_tokens(
     return totals, moved
 
 
-def _domain_posteriors(
-    texts: DataFrame, labelled: DataFrame, wanted: list[str], max_labelled: int
-) -> tuple[list[str], DataFrame]:
-    """The domains that could be learned, and each document's ``n_tokens`` and ``shares``."""
-    sample = (
-        labelled.select("doc_id", F.col("domain").cast("string").alias("domain"))
-        .where(F.col("domain").isin(wanted))
-        .join(texts, "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"), "doc_id", "domain")
-        .limit(max_labelled)
-    )
-    examples = _features(texts.join(F.broadcast(sample), "doc_id"), "domain").dropna()
-    counts = materialize(examples.groupBy("feature", "domain").count(), "domain-words")
-    sizes = dict(sorted(counts.groupBy("domain").sum("count").collect()))
-
-    def log_likelihood(domain: str, seen: Column) -> Column:
-        return F.log((F.coalesce(seen, F.lit(0)) / sizes[domain] + 0.1 / _FEATURES) / 1.1)
-
-    columns = {domain: f"evidence_{at}" for at, domain in enumerate(sizes)}
-    seen_in = {domain: F.sum(F.when(F.col("domain") == domain, F.col("count"))) for domain in sizes}
-    model = counts.groupBy("feature").agg(
-        F.lit(True).alias("is_known"),
-        *(log_likelihood(domain, seen_in[domain]).alias(name) for domain, name in columns.items()),
-    )
-    evidence = (
-        _features(texts, "doc_id")
-        .join(F.broadcast(model), "feature", "left")
-        .groupBy("doc_id")
-        .agg(
-            F.count("feature").alias("n_tokens"),
-            F.count("is_known").alias("n_known"),
-            *(F.coalesce(F.sum(name), F.lit(0.0)).alias(name) for name in columns.values()),
+@dataclass(frozen=True)
+class _Classifier:
+    """Each domain's number of labelled words, and a row for each ``feature`` among them.
+
+    Its ``evidence`` is each domain's log likelihood, and then a 1 that counts the known words.
+    """
+
+    sizes: dict[str, int]
+    words: DataFrame
+
+    @classmethod
+    def learn(
+        cls, texts: DataFrame, labelled: DataFrame, wanted: list[str], max_labelled: int
+    ) -> "_Classifier":
+        sample = (
+            labelled.select("doc_id", F.col("domain").cast("string").alias("domain"))
+            .where(F.col("domain").isin(wanted))
+            .join(texts, "doc_id", "left_semi")
+            .orderBy(F.xxhash64("doc_id"), "doc_id", "domain")
+            .limit(max_labelled)
         )
-    )
-    temperature = F.greatest(F.col("n_known") / _EVIDENCE_WORDS, F.lit(1.0))
-    odds = [sizes[domain] * F.exp(F.col(name) / temperature) for domain, name in columns.items()]
-    shares = F.array(*(F.round(each / sum(odds), 9) for each in odds)).cast("ARRAY<DOUBLE>")
-    return list(sizes), evidence.select("doc_id", "n_tokens", shares.alias("shares"))
+        examples = _features(texts.join(F.broadcast(sample), "doc_id"), "domain").dropna()
+        counts = materialize(examples.groupBy("feature", "domain").count(), "domain-words")
+        sizes = dict(sorted(counts.groupBy("domain").sum("count").collect()))
+
+        def log_likelihood(domain: str) -> Column:
+            seen = F.sum(F.when(F.col("domain") == domain, F.col("count")).otherwise(0))
+            return F.log((seen / sizes[domain] + 0.1 / _FEATURES) / 1.1)
+
+        evidence = F.array(*map(log_likelihood, sizes), F.lit(1.0)).alias("evidence")
+        return cls(sizes, counts.groupBy("feature").agg(evidence))
+
+    def posteriors(self, texts: DataFrame) -> DataFrame:
+        """Each document's ``n_tokens`` and ``shares``, from generated code and a narrow shuffle."""
+        sums = [F.nvl(F.sum(F.col("evidence")[at]), F.lit(0.0)) for at in self._entries]
+        return (
+            _features(texts, "doc_id")
+            .join(F.broadcast(self.words), "feature", "left")
+            .groupBy("doc_id")
+            .agg(F.count("feature").alias("n_tokens"), F.array(*sums).alias("evidence"))
+            .select("doc_id", "n_tokens", self._shares(F.col("evidence")).alias("shares"))
+        )
+
+    def with_shares(self, rows: DataFrame) -> DataFrame:
+        """Add the ``shares`` of each row's ``text``, by lookups in an array of all features."""
+        slots = rows.sparkSession.range(_FEATURES).toDF("feature")
+        filled = slots.join(F.broadcast(self.words), "feature", "left")
+        table = filled.agg(F.sort_array(F.collect_list(F.struct("*")))["evidence"]).scalar()
+
+        def added(so_far: Column, word: Column) -> Column:
+            sums = F.array(*(so_far[at] + word[at] for at in self._entries))
+            return F.when(word.isNull(), so_far).otherwise(sums)
+
+        # The table must be named only once, so that it is inlined and not copied to every row.
+        found = F.transform(_words("text"), lambda word: F.col("table")[_feature(word)])
+        evidence = F.aggregate(found, F.lit([0.0 for _ in self._entries]), added)
+        weighed = rows.withColumn("table", table).select(*rows.columns, evidence.alias("evidence"))
+        return weighed.select(*rows.columns, self._shares(F.col("evidence")).alias("shares"))
+
+    @property
+    def _entries(self) -> range:
+        return range(len(self.sizes) + 1)
+
+    def _shares(self, evidence: Column) -> Column:
+        temperature = F.greatest(evidence[len(self.sizes)] / _EVIDENCE_WORDS, F.lit(1.0))
+        odds = [n * F.exp(evidence[at] / temperature) for at, n in enumerate(self.sizes.values())]
+        return F.array(*(F.round(each / sum(odds), 9) for each in odds)).cast("ARRAY<DOUBLE>")
+
+
+def _fitted(
+    documents: DataFrame,
+    labelled: DataFrame,
+    weights: Mapping[str, float],
+    budget: float,
+    max_rate: float | None,
+    max_labelled: int,
+) -> tuple[_Classifier, DataFrame, RateFit]:
+    """The classifier, the stored posteriors of all documents, and the rates fitted to them."""
+    if budget < 0 or not sum(weights.values()) > 0 or min(weights.values()) < 0:
+        raise ValueError("The budget and the weights cannot be negative, nor all weights zero")
+    texts = ids_and_texts(documents)
+    model = _Classifier.learn(texts, labelled, sorted(weights), max_labelled)
+    posteriors = materialize(model.posteriors(texts), "domain-posteriors")
+    targets = [weights[domain] for domain in model.sizes]
+    return model, posteriors, fit_rates(posteriors, targets, budget, max_rate)
+
+
+def _copies(rate: Column, seed: int) -> Column:
+    lot = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / 2.0**53
+    return F.floor(rate + lot)
 
 
 def _features(texts: DataFrame, carried: str) -> DataFrame:
     """A row per word with its hashed ``feature``; at least one row, of null, for any text."""
-    spaced = F.lower("text")
-    for blank in "\t\n\v\f\r":
+    words = texts.select(carried, F.explode(_words("text")).alias("word"))
+    return words.select(carried, _feature(F.col("word")).alias("feature"))
+
+
+def _words(text: str) -> Column:
+    spaced = F.lower(text)
+    for blank in _BLANKS:
         spaced = F.replace(spaced, F.lit(blank), F.lit(" "))
-    word = F.col("word")
+    return F.split(spaced, " ")
+
+
+def _feature(word: Column) -> Column:
     bare = F.rtrim(word, F.lit(punctuation))
-    feature = F.when(word != "", F.hash(bare).bitwiseAND(_FEATURES - 1))
-    words = texts.select(carried, F.explode(F.split(spaced, " ")).alias("word"))
-    return words.select(carried, feature.alias("feature"))
+    return F.when(word != "", F.hash(bare).bitwiseAND(_FEATURES - 1))
 
 
 def _total(values: Column) -> Column:

@@ -73,11 +73,10 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def language_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How often each document is drawn for a mix with the target share of each language."""
     documents, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
-    return language_rates(documents, labels)
+    return mixing.mixing_rates(documents, known_languages(documents, labels), LANGUAGE_WEIGHTS)
 
 
-def language_rates(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Mixing rates with languages as domains. Only documents labelled good vouch for ``lang``."""
+def known_languages(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """Languages as the domains to learn from. Only documents labelled good vouch for ``lang``."""
     vetted = labels.where("quality = 1").select("doc_id")
-    labelled = documents.selectExpr("doc_id", "lang AS domain").join(vetted, "doc_id", "left_semi")
-    return mixing.mixing_rates(documents, labelled, LANGUAGE_WEIGHTS)
+    return documents.selectExpr("doc_id", "lang AS domain").join(vetted, "doc_id", "left_semi")
