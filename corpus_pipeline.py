@@ -8,7 +8,7 @@ an empty table stays empty. Texts of any length are judged whole.
 from pyspark.sql import DataFrame, SparkSession
 
 from market_signals.llm import decontamination, exact_dedup, mixing, quality, simhash
-from market_signals.llm.queries import language_rates, read_table
+from market_signals.llm.queries import LANGUAGE_WEIGHTS, known_languages, read_table
 from market_signals.session import materialize
 
 
@@ -46,7 +46,8 @@ def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     Repeated rows count as one document with all their tokens, and each is drawn equally often.
     """
-    return mixing.resample(docs, language_rates(docs, read_table(spark, sf_dir, "labels")))
+    labelled = known_languages(docs, read_table(spark, sf_dir, "labels"))
+    return mixing.mix(docs, labelled, LANGUAGE_WEIGHTS)
 
 
 STAGES = [
