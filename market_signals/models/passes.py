@@ -5,24 +5,28 @@ jobs of a backtest. Here one job serves all models and all their growing trees:
 shard, a shuffle adds the sums of each cohort and picks its splits, and only those are collected.
 
 The binned rows are Parquet in the shared folder, so a lost executor costs one task of one pass.
+The tasks' code is broadcast once for all passes, and each pass sends only the learners' state.
 """
 
 import gc
+import io
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from itertools import batched, groupby
 from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from market_signals.columns import BAR_KEY, FEATURES
 from market_signals.models.bins import DateRange, binned, covering, dated
-from market_signals.models.learners import BLOCK_ROWS, Block, Learner
+from market_signals.models.families import Settings
+from market_signals.models.learners import BLOCK_ROWS, Block, Boosting, Cohort, Forest, Learner
 from market_signals.models.trees import Trees
 from market_signals.session import Shipped, scratch_folder, session_with
 from market_signals.sources.files import Files
@@ -47,6 +51,11 @@ _BLOCK_TYPES = {"bins": np.uint8, "labels": np.int8, "keys": np.uint64, "margins
 _BLOCKS = f"fit INT, {', '.join(f'{name} BINARY' for name in _BLOCK_TYPES)}"
 _MESSAGES = "fit INT, cohort INT, shard INT, content BINARY"
 
+# The classes that a learner's state is made of.
+_STATE_CLASSES = {
+    (each.__module__, each.__name__): each for each in (Boosting, Cohort, Forest, Settings, Trees)
+}
+
 # One task per stored file, no replanning of so simple a job, and no shuffle files left behind.
 _PASS_SETTINGS = {
     "spark.sql.files.maxPartitionBytes": "1g",
@@ -59,6 +68,7 @@ _PASS_SETTINGS = {
 }
 
 Batches = Iterator[pa.RecordBatch]
+_FetchCode = Callable[[], type["_Task"]]
 
 
 class ModelTooLarge(ValueError):
@@ -79,14 +89,15 @@ def grow(
     """Run passes until each learner has all its trees. Its subject's rows lie in ``shards``."""
     store = _BlockStore(_blocks(features, subjects, shards))
     try:
-        while active := {fit: each for fit, each in enumerate(learners) if each.growing}:
-            if any(len(each.unapplied.roots) >= _UNAPPLIED_TREES for each in active.values()):
-                store.apply_trees(active)
-            decisions = _one_pass(store.blocks, active, shards)
-            for fit, learner in active.items():
-                learner.advance(decisions[fit])
-            if (nodes := sum(learner.n_nodes for learner in learners)) > MAX_NODES:
-                raise ModelTooLarge(f"The trees have {nodes} nodes; limit their depth")
+        with Shipped(features.sparkSession, _Task) as code:
+            while active := {fit: each for fit, each in enumerate(learners) if each.growing}:
+                if any(len(each.unapplied.roots) >= _UNAPPLIED_TREES for each in active.values()):
+                    store.apply_trees(active, code.fetcher())
+                decisions = _one_pass(store.blocks, active, shards, code.fetcher())
+                for fit, learner in active.items():
+                    learner.advance(decisions[fit])
+                if (nodes := sum(learner.n_nodes for learner in learners)) > MAX_NODES:
+                    raise ModelTooLarge(f"The trees have {nodes} nodes; limit their depth")
     finally:
         store.close()
 
@@ -123,18 +134,11 @@ class _BlockStore:
         self._generation = 0
         self.blocks = self._written(blocks, self._generation)
 
-    def apply_trees(self, learners: Mapping[int, Learner]) -> None:
+    def apply_trees(self, learners: Mapping[int, Learner], fetch_code: _FetchCode) -> None:
         """Store these learners' current margins, and let the blocks of all others go."""
-        with Shipped(self._spark, learners) as shipped:
-            fetch = shipped.fetcher()
-
-            def updated(batches: Batches) -> Batches:
-                known = fetch()
-                for fit, block in _read_blocks(batches):
-                    if fit in known:
-                        yield _stored(fit, block._replace(margins=known[fit].margins(block)))
-
-            newer = self._written(self.blocks.mapInArrow(updated, _BLOCKS), self._generation + 1)
+        with _steps(self._spark, learners, fetch_code) as step:
+            updated = self.blocks.mapInArrow(step("updated"), _BLOCKS)
+            newer = self._written(updated, self._generation + 1)
         self.close()
         self.blocks, self._generation = newer, self._generation + 1
         for learner in learners.values():
@@ -150,64 +154,105 @@ class _BlockStore:
 
 
 def _one_pass(
-    blocks: DataFrame, learners: Mapping[int, Learner], shards: int
+    blocks: DataFrame, learners: Mapping[int, Learner], shards: int, fetch_code: _FetchCode
 ) -> dict[int, dict[int, tuple]]:
     """Per fit and cohort, the decision that follows from its sums over all the fit's rows."""
-    spark = blocks.sparkSession
+    spark, key = blocks.sparkSession, ("fit", "cohort", "shard")
     cohorts = sum(len(learner.growing) for learner in learners.values())
-    cores = spark.sparkContext.defaultParallelism
-    with Shipped(spark, learners) as shipped:
-        fetch = shipped.fetcher()
+    tasks = min(spark.sparkContext.defaultParallelism, math.ceil(cohorts * shards / 16))
+    # A fit's sums go to no more tasks than its share, since each of them has to unpack its learner.
+    share = math.ceil(tasks / len(learners))
+    task = F.expr(f"fit * {share} + pmod(hash(cohort, shard), {share})")
+    with _steps(spark, learners, fetch_code) as step:
 
-        def measured(batches: Batches) -> Batches:
-            _freeze_imports()
-            known = fetch()
-            for fit, own in groupby(_read_blocks(batches), itemgetter(0)):
-                runs = batched(map(itemgetter(1), own), _HELD_BLOCKS)
-                for run in runs if fit in known else ():
-                    sums = known[fit].measure(run)
-                    yield _messages({(fit, cohort, 0): _narrowed(own) for cohort, own in sums})
-
-        def added(batches: Batches) -> Batches:
-            for key, sums in _added_up(batches):
-                yield _messages({key: _narrowed(sums)})
-
-        def decided(batches: Batches) -> Batches:
-            _freeze_imports()
-            known, decisions = fetch(), {}
-            for (fit, cohort, shard), sums in _added_up(batches):
-                decisions[fit, cohort, shard] = known[fit].decide(cohort, sums)
-            yield _messages(decisions)
-
-        def gathered(sums: DataFrame, step: Callable[[Batches], Batches], left: int) -> DataFrame:
-            key = "fit", "cohort", "shard"
-            tasks = min(cores, math.ceil(cohorts * shards / 16))
+        def gathered(sums: DataFrame, name: str, left: int) -> DataFrame:
             merging = sums.withColumn("shard", F.spark_partition_id() % left)
-            return merging.repartition(tasks, *key).sortWithinPartitions(*key).mapInArrow(
-                step, _MESSAGES
-            )
+            in_order = merging.repartitionById(tasks, task).sortWithinPartitions(*key)
+            return in_order.mapInArrow(step(name), _MESSAGES)
 
-        sums, parts = blocks.mapInArrow(measured, _MESSAGES), shards
+        sums, parts = blocks.mapInArrow(step("measured"), _MESSAGES), shards
         while (parts := math.ceil(parts / FAN_IN)) > 1:
-            sums = gathered(sums, added, parts)
+            sums = gathered(sums, "added", parts)
         decisions: dict[int, dict[int, tuple]] = {}
-        for fit, cohort, _, content in gathered(sums, decided, 1).collect():
+        for fit, cohort, _, content in gathered(sums, "decided", 1).collect():
             decisions.setdefault(fit, {})[cohort] = pickle.loads(content)
     return decisions
 
 
-def _added_up(batches: Batches) -> Iterator[tuple[tuple, np.ndarray]]:
-    for key, messages in groupby(_rows(batches), itemgetter(0, 1, 2)):
-        parts = (pickle.loads(message[-1]) for message in messages)
-        total = next(parts).astype(np.int64)
-        for part in parts:
-            total += part
-        yield key, total
+@contextmanager
+def _steps(
+    spark: SparkSession, learners: Mapping[int, Learner], fetch_code: _FetchCode
+) -> Iterator[Callable[[str], Callable[[Batches], Batches]]]:
+    """The methods of a ``_Task`` with these learners by name, as functions that carry no code."""
+    with Shipped(spark, {fit: pickle.dumps(each) for fit, each in learners.items()}) as states:
+        fetch_states = states.fetcher()
+        yield lambda name: lambda batches: getattr(fetch_code()(fetch_states()), name)(batches)
+
+
+class _Task:
+    """The steps that run in tasks. Of a wave's learners, each unpacks only those that it meets."""
+
+    _is_first = True
 
+    def __init__(self, states: Mapping[int, bytes]):
+        self._states = states
+        if _Task._is_first:
+            _Task._is_first = False
+            _freeze_imports()
+
+    def measured(self, batches: Batches) -> Batches:
+        for fit, learner, blocks in self._by_learner(_read_blocks(batches)):
+            for run in batched((block for _, block in blocks), _HELD_BLOCKS):
+                sums = learner.measure(run)
+                yield _messages({(fit, cohort, 0): _sparse(own) for cohort, own in sums})
+
+    def added(self, batches: Batches) -> Batches:
+        for fit, cohort, shard, sums in _added_up(batches):
+            yield _messages({(fit, cohort, shard): _sparse(sums)})
+
+    def decided(self, batches: Batches) -> Batches:
+        decisions = {
+            (fit, cohort, shard): learner.decide(cohort, sums)
+            for fit, learner, totals in self._by_learner(_added_up(batches))
+            for _, cohort, shard, sums in totals
+        }
+        yield _messages(decisions)
+
+    def updated(self, batches: Batches) -> Batches:
+        for fit, learner, blocks in self._by_learner(_read_blocks(batches)):
+            for _, block in blocks:
+                yield _stored(fit, block._replace(margins=learner.margins(block)))
+
+    def _by_learner(self, rows: Iterable[tuple]) -> Iterator[tuple[int, Learner, Iterator[tuple]]]:
+        """Runs of rows that begin with the same fit, unless that fit is finished."""
+        for fit, own in groupby(rows, itemgetter(0)):
+            if fit in self._states:
+                yield fit, _StateReader(io.BytesIO(self._states[fit])).load(), own
 
-def _narrowed(sums: np.ndarray) -> np.ndarray:
-    """The same numbers in the smallest signed type that holds them."""
-    return sums.astype(np.min_scalar_type(min(sums.min(), -sums.max() - 1)))
+
+class _StateReader(pickle.Unpickler):
+    """Finds this package's classes in the broadcast code, since it may not be installed."""
+
+    def find_class(self, module: str, name: str) -> type:
+        return _STATE_CLASSES.get((module, name)) or super().find_class(module, name)
+
+
+def _added_up(batches: Batches) -> Iterator[tuple[int, int, int, np.ndarray]]:
+    for key, messages in groupby(_rows(batches), itemgetter(0, 1, 2)):
+        total = None
+        for shape, filled, values in (pickle.loads(message[-1]) for message in messages):
+            total = np.zeros(shape, np.int64) if total is None else total
+            cells = np.flatnonzero(np.unpackbits(filled).view(bool))
+            np.add.at(total.ravel(), cells, values.astype(np.int64))
+        yield *key, total
+
+
+def _sparse(sums: np.ndarray) -> tuple[tuple[int, ...], np.ndarray, np.ndarray]:
+    """The shape, a bit for each sum that is not 0, and those in the smallest type that fits."""
+    filled = (sums != 0).ravel()
+    values = sums.compress(filled)
+    narrow = np.min_scalar_type(min(values.min(initial=0), -values.max(initial=0) - 1))
+    return sums.shape, np.packbits(filled), values.astype(narrow)
 
 
 def _messages(contents: Mapping[tuple[int, int, int], object]) -> pa.RecordBatch:

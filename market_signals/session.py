@@ -44,19 +44,30 @@ def session_with(spark: SparkSession, conf: Mapping[str, str]) -> SparkSession:
     return other
 
 
+class _WithClasses:
+    """Is pickled as its value together with the value's classes."""
+
+    def __init__(self, value: object):
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._value),)
+
+
 class Shipped[Value]:
     """A broadcast that also carries the value's classes, which executors may not have installed.
 
-    As a context manager, it is destroyed on leaving.
+    A Python worker unpacks it once for all its tasks in a row that use it, so they must not change
+    the value. As a context manager, it is destroyed on leaving.
     """
 
     def __init__(self, spark: SparkSession, value: Value):
-        self._broadcast = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+        self._broadcast = spark.sparkContext.broadcast(_WithClasses(value))
 
     def fetcher(self) -> Callable[[], Value]:
         """A function that gives the value within a task."""
         broadcast = self._broadcast
-        return lambda: pickle.loads(broadcast.value)
+        return lambda: broadcast.value
 
     def __enter__(self) -> "Shipped[Value]":
         return self
