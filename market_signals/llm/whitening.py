@@ -9,19 +9,23 @@ In floating point that difference would cancel. Here the vectors are whole numbe
 exact and independent of their order. Only one number per pair of dimensions is collected.
 """
 
+import io
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from market_signals.functions import constant_rows
 from market_signals.llm.vectors import StoredVectors, as_matrix, store_complete
+from market_signals.sources.files import Files
 
 COMPONENTS = 32
 
+FIT_FILE = "whitening.npz"
+
 _WHITENED = "vec_id BIGINT, deviation DECIMAL(38, 0), whitened ARRAY<DOUBLE>"
 _EXACT = pa.decimal128(38, 0)
 
@@ -69,12 +73,42 @@ def whiten(vectors: DataFrame, components: int = COMPONENTS) -> tuple[DataFrame,
     """
     if components < 1:
         raise ValueError("There must be at least one component")
-    given = vectors.selectExpr("bigint(vec_id) vec_id", "CAST(vector AS ARRAY<BIGINT>) vector")
-    stored = store_complete(given, "whitening-vectors")
+    stored = store_complete(_ids_and_vectors(vectors), "whitening-vectors")
     if not stored.n_rows:
         return constant_rows(vectors.sparkSession, [], _WHITENED), None
     fit = fit_whitening(stored, components)
+    return _transformed(stored.rows, fit), fit
+
+
+def whiten_like(vectors: DataFrame, fit: Whitening) -> DataFrame:
+    """Put other vectors, such as queries or a stream of new rows, in an earlier fit's space.
+
+    The columns are those of ``whiten``, and nothing is stored or shuffled. Vectors that are null,
+    hold a null or differ from the fit's length are left out. Repeated rows are each returned, other
+    columns are ignored, and no rows give no rows.
+    """
+    fits = f"size(vector) = {len(fit.pivot)} AND NOT exists(vector, entry -> entry IS NULL)"
+    return _transformed(_ids_and_vectors(vectors).where(fits), fit)
+
+
+def save_whitening(spark: SparkSession, fit: Whitening, folder: str) -> None:
+    """Write a fit as one NumPy archive without any code. An earlier one is never replaced."""
+    content = io.BytesIO()
+    np.savez(content, **vars(fit))
+    Files(spark, folder).create_bytes(FIT_FILE, content.getvalue())
+
+
+def load_whitening(spark: SparkSession, folder: str) -> Whitening:
+    """Read a fit that ``save_whitening`` wrote."""
+    with np.load(io.BytesIO(Files(spark, folder).read_bytes(FIT_FILE))) as saved:
+        return Whitening(**{name: own if own.ndim else own.item() for name, own in saved.items()})
+
+
+def _ids_and_vectors(vectors: DataFrame) -> DataFrame:
+    return vectors.selectExpr("bigint(vec_id) vec_id", "CAST(vector AS ARRAY<BIGINT>) vector")
+
 
+def _transformed(rows: DataFrame, fit: Whitening) -> DataFrame:
     def transform(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             matrix = as_matrix(batch, len(fit.pivot))
@@ -82,7 +116,7 @@ def whiten(vectors: DataFrame, components: int = COMPONENTS) -> tuple[DataFrame,
             columns = [batch["vec_id"], pa.array(exact, _EXACT), _as_lists(fit.apply(matrix))]
             yield pa.record_batch(columns, ["vec_id", "deviation", "whitened"])
 
-    return stored.rows.mapInArrow(transform, _WHITENED), fit
+    return rows.mapInArrow(transform, _WHITENED)
 
 
 def whitened_components(vectors: DataFrame, components: int = COMPONENTS) -> DataFrame:

@@ -4,8 +4,15 @@ import numpy as np
 import pytest
 
 from market_signals.llm.vectors import quantised
-from market_signals.llm.whitening import identity_error, whiten, whitened_components
-from tests.llm.support import with_clashing_columns
+from market_signals.llm.whitening import (
+    identity_error,
+    load_whitening,
+    save_whitening,
+    whiten,
+    whiten_like,
+    whitened_components,
+)
+from tests.llm.support import plan_of, with_clashing_columns
 from tests.support import rows_of, table
 
 
@@ -74,3 +81,32 @@ def test_the_identity_error_is_measured_on_the_rows(spark):
 def test_an_empty_table_gives_no_rows(spark):
     empty, filled = (whitened_components(vectors(spark, rows)) for rows in ([], [[1]]))
     assert empty.count() == 0 and empty.dtypes == filled.dtypes
+
+
+def test_a_saved_fit_gives_new_vectors_their_mahalanobis_products(spark, tmp_path):
+    fitted, new = np.split(correlated(50, 10**9), [150])
+    save_whitening(spark, whiten(vectors(spark, fitted))[1], tmp_path)
+    fit = load_whitening(spark, tmp_path)
+    odd = enumerate([None, [], [1] * 8, [1] * 6 + [None]], 900)
+    given = vectors(spark, new).union(table(spark, "vec_id BIGINT, vector ARRAY<BIGINT>", odd))
+    result = whiten_like(with_clashing_columns(given), fit)
+    ids, deviations, whitened = map(np.array, zip(*rows_of(result)))
+
+    scaled = 150 * new - fitted.sum(axis=0)
+    products = scaled @ np.linalg.inv(np.cov((fitted - 10**9).T, bias=True)) @ scaled.T / 150**2
+    assert list(ids) == list(range(50)) and list(deviations) == (scaled**2).sum(axis=1).tolist()
+    np.testing.assert_allclose(whitened @ whitened.T, products, atol=1e-7)
+    assert "Exchange" not in plan_of(result) and whiten_like(given.limit(0), fit).count() == 0
+    with pytest.raises(FileExistsError):
+        save_whitening(spark, fit, tmp_path)
+
+
+def test_a_stream_is_whitened_as_the_fitted_rows_were(spark, tmp_path):
+    rows, landing, output = vectors(spark, correlated(9, 0)), f"{tmp_path}/in", f"{tmp_path}/out"
+    rows.write.parquet(landing)
+    expected, fit = whiten(rows)
+    writer = whiten_like(spark.readStream.schema(rows.schema).parquet(landing), fit).writeStream
+    query = writer.trigger(availableNow=True).start(output, checkpointLocation=f"{tmp_path}/state")
+    query.awaitTermination()
+    found = [row[2] for row in rows_of(spark.read.parquet(output))]
+    np.testing.assert_allclose(found, [row[2] for row in rows_of(expected)], atol=1e-12)
