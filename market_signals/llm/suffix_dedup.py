@@ -19,7 +19,6 @@ placed by its own bytes.
 import math
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from market_signals.llm.deep_shallow import WORD, SuffixArray, changes, in_company, words_of
+from market_signals.llm.parcels import FAN_OUT, PARCELS, Network, answers_in, slices
 from market_signals.llm.texts import ids_and_texts
 
 MIN_BYTES = 50
@@ -43,8 +43,7 @@ _SLICE_BYTES = 1 << 15
 
 _MIN_BLOCKS = 16
 _UNIQUE, _REPEATED, _CROWDED = range(3)
-_TALLY = np.dtype([("key", np.uint32), ("runs", np.uint32)])
-_MAIL = "block BIGINT, bucket BIGINT, count BIGINT, items BINARY"
+_TALLY = np.dtype([("key", np.uint64), ("runs", np.uint32)])
 _RESULT = """doc_id BIGINT, n_bytes BIGINT, n_removed BIGINT,
     spans ARRAY<STRUCT<start: BIGINT, end: BIGINT>>, kept BINARY"""
 
@@ -54,6 +53,7 @@ def remove_repeated_passages(
     min_bytes: int = MIN_BYTES,
     block_bytes: int = BLOCK_BYTES,
     crowded_runs: int = CROWDED_RUNS,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Cut every string of ``min_bytes`` UTF-8 bytes that a smaller ``doc_id`` has too.
 
@@ -63,45 +63,46 @@ def remove_repeated_passages(
     rows that share a ``doc_id`` take nothing from each other. Rows without one are left out, other
     columns are ignored, and an empty table gives no rows.
 
-    ``block_bytes`` and ``crowded_runs`` bound a task's memory and do not change the result.
+    ``block_bytes`` and ``crowded_runs`` bound a task's memory, and ``fan_out`` the rows that a
+    block sends. With more blocks than that, its runs are relayed, which shuffles them once more
+    for each further factor of ``fan_out``. None of the three changes the result.
     """
     if min_bytes < WORD:
         raise ValueError(f"min_bytes must be at least {WORD}")
     texts = ids_and_texts(documents).withColumn("text", F.col("text").cast("binary"))
     total = texts.agg(F.sum(F.length("text") + WORD)).first()[0] or 0
-    layout = _Layout(min_bytes, max(_MIN_BLOCKS, math.ceil(total / block_bytes)))
-    home = F.pmod(F.xxhash64("doc_id"), F.lit(layout.n_buckets))
-    blocks = texts.withColumn("home", home).repartition("home").groupBy("home")
+    network = Network.of(max(_MIN_BLOCKS, math.ceil(total / block_bytes)), fan_out)
+    layout = _Layout(min_bytes, network)
+    home = F.pmod(F.xxhash64("doc_id"), F.lit(network.size))
+    blocks = network.by_station(texts.withColumn("home", home), "home")
 
     def send_tallies(rows):
         return _Block(rows, layout).tallies()
 
-    def judge_signatures(mail):
-        tallies = _items(mail, _TALLY)
+    def judge_signatures(tallies):
         which = np.unique(tallies["key"], return_inverse=True)[1]
         runs = np.bincount(which, tallies["runs"])[which]
-        states = np.select([runs == 1, runs <= crowded_runs], [_UNIQUE, _REPEATED], _CROWDED)
-        return _replies(mail, states.astype(np.uint8))
+        return np.select([runs == 1, runs <= crowded_runs], [_UNIQUE, _REPEATED], _CROWDED)
 
     def send_runs(rows, states):
         return _Offer(_Block(rows, layout), states).mail()
 
-    def sort_bucket(mail):
-        return _replies(mail, _seen_earlier(_items(mail, layout.run), min_bytes))
+    def sort_bucket(runs):
+        return _seen_earlier(runs, min_bytes)
 
     def cut(rows, mail):
         block = _Block(rows, layout)
         offer = _Offer(block, mail.filter(~pc.field("is_verdict")))
         return block.without(offer.repeats(mail.filter(pc.field("is_verdict"))))
 
-    tallies = blocks.applyInArrow(send_tallies, _MAIL)
-    states = tallies.groupBy("bucket").applyInArrow(judge_signatures, _MAIL)
-    runs = blocks.cogroup(states.groupBy("block")).applyInArrow(send_runs, _MAIL)
-    verdicts = runs.groupBy("bucket").applyInArrow(sort_bucket, _MAIL)
+    tallies = blocks.applyInArrow(send_tallies, PARCELS)
+    states = network.ask(tallies, judge_signatures, _TALLY, np.uint8)
+    runs = blocks.cogroup(network.by_station(states, "sender")).applyInArrow(send_runs, PARCELS)
+    verdicts = network.ask(runs, sort_bucket, layout.run, np.uint32)
     answers = states.withColumn("is_verdict", F.lit(False)).unionByName(
         verdicts.withColumn("is_verdict", F.lit(True))
     )
-    return blocks.cogroup(answers.groupBy("block")).applyInArrow(cut, _RESULT)
+    return blocks.cogroup(network.by_station(answers, "sender")).applyInArrow(cut, _RESULT)
 
 
 @dataclass(frozen=True)
@@ -109,7 +110,7 @@ class _Layout:
     """What all tasks agree on. There are as many buckets as blocks."""
 
     min_bytes: int
-    n_buckets: int
+    network: Network
 
     @property
     def width(self) -> int:
@@ -136,7 +137,7 @@ class _Layout:
     def keys(self, hashes: np.ndarray) -> np.ndarray:
         """The bucket in the upper half, and in the lower what tells hashes apart within it."""
         mixed = _scrambled(hashes)
-        return ((mixed >> 32) % self.n_buckets << 32) | (mixed & 0xFFFFFFFF)
+        return ((mixed >> 32) % self.network.size << 32) | (mixed & 0xFFFFFFFF)
 
     def runs(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """Runs of ``sizes`` suffixes from ``starts``, as yet without key and document."""
@@ -185,15 +186,10 @@ class _Block:
 
     def tallies(self) -> pa.Table:
         keys, counts = np.unique(self.keys, return_counts=True)
-        return self.mail(keys, np.rec.fromarrays([keys.astype(np.uint32), counts], dtype=_TALLY))
+        return self.mail(np.rec.fromarrays([keys, counts], dtype=_TALLY))
 
-    def mail(self, keys: np.ndarray, items: np.ndarray) -> pa.Table:
-        """One row per bucket, from items in the order of their keys."""
-        buckets = (keys >> 32).astype(np.int64)
-        heads = np.flatnonzero(changes(buckets))
-        parcels = _parcels(items, np.diff(heads, append=len(items)))
-        sender = np.full(len(heads), self.number)
-        return pa.table({"block": sender, "bucket": buckets[heads], **parcels})
+    def mail(self, items: np.ndarray) -> pa.Table:
+        return self.layout.network.post(self.number, items)
 
     def without(self, repeats: np.ndarray) -> pa.Table:
         """The result rows, given the ascending positions at which repeated strings start."""
@@ -213,7 +209,7 @@ class _Block:
                 "n_bytes": np.diff(self.bounds),
                 "n_removed": np.diff(removed),
                 "spans": pa.ListArray.from_arrays(first_span, spans),
-                "kept": pa.array(_slices(kept, self.bounds - removed), pa.binary()),
+                "kept": pa.array(slices(kept, self.bounds - removed), pa.binary()),
             }
         )
 
@@ -240,7 +236,7 @@ class _Offer:
 
     def __init__(self, block: _Block, answers: pa.Table):
         keys, which = np.unique(block.keys, return_inverse=True)
-        states = _items(answers.sort_by("bucket"), np.uint8)
+        states = answers_in(answers, np.uint8)
         chosen = states[which] != _UNIQUE
         self._block, self._starts = block, block.starts[chosen]
         runs = block.layout.runs(block.data, self._starts, block.sizes[chosen])
@@ -263,11 +259,11 @@ class _Offer:
         return pieces
 
     def mail(self) -> pa.Table:
-        return self._block.mail(self._sent.runs["key"], self._sent.runs)
+        return self._block.mail(self._sent.runs)
 
     def repeats(self, answers: pa.Table) -> np.ndarray:
         """The positions in the block at which a string of an earlier document starts."""
-        pieces = self._sent.spread(_items(answers.sort_by("bucket"), np.uint32))
+        pieces = self._sent.spread(answers_in(answers, np.uint32))
         joined = np.bitwise_or.reduceat(pieces << self._shifts, np.flatnonzero(self._shifts == 0))
         verdicts = self._whole.spread(joined)
         repeated = np.zeros(len(self._block.data), bool)
@@ -303,33 +299,3 @@ def _expanded(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _scrambled(values: np.ndarray) -> np.ndarray:
     product = values * np.uint64(0x9E3779B97F4A7C15)
     return product ^ (product >> 32)
-
-
-def _slices(items: np.ndarray, edges: np.ndarray) -> list[bytes]:
-    content = items.tobytes()
-    return [content[start:end] for start, end in pairwise((edges * items.itemsize).tolist())]
-
-
-def _parcels(items: np.ndarray, counts: np.ndarray) -> dict[str, pa.Array]:
-    """The mail columns for so many items per row, compressed wherever that makes them shorter."""
-    codec = pa.Codec("zstd", 1)
-    packed = [
-        min(plain, codec.compress(plain, asbytes=True), key=len) if len(plain) > 128 else plain
-        for plain in _slices(items, np.append(0, np.cumsum(counts)))
-    ]
-    return {"count": pa.array(counts, pa.int64()), "items": pa.array(packed, pa.binary())}
-
-
-def _items(mail: pa.Table, kind: np.dtype) -> np.ndarray:
-    codec, sizes = pa.Codec("zstd"), mail["count"].to_numpy() * np.dtype(kind).itemsize
-    contents = [
-        codec.decompress(parcel, size) if len(parcel) < size else parcel
-        for parcel, size in zip(mail["items"].to_pylist(), sizes.tolist())
-    ]
-    return np.frombuffer(b"".join(contents), kind)
-
-
-def _replies(mail: pa.Table, answers: np.ndarray) -> pa.Table:
-    """The same rows with an answer in the place of each item."""
-    parcels = _parcels(answers, mail["count"].to_numpy())
-    return pa.table({"block": mail["block"], "bucket": mail["bucket"], **parcels})

@@ -57,15 +57,15 @@ def test_a_passage_goes_from_fifty_bytes_on(spark):
     ]
 
 
-@pytest.mark.parametrize("crowded_runs", [20_000, 2])
-def test_odd_rows_match_brute_force(spark, crowded_runs):
+@pytest.mark.parametrize("bounds", [{}, {"crowded_runs": 2}, {"crowded_runs": 2, "fan_out": 8}])
+def test_odd_rows_match_brute_force(spark, bounds):
     line, long_text = prose(1, 14), prose(2, 30_000)
     rows = [(n, f"{prose(n, n % 9)} {line} {prose(n + 500, n % 7)}") for n in range(10, 200)]
     rows += [(-5, None), (-4, ""), (None, line), (0, "\0" * 70), (1, "\0" * 55), (2, "ab" * 900)]
     rows += [(3, "ba" * 40), (4, long_text), (5, f"{long_text[70_000:]}|{long_text[:99]}")]
     rows += [(6, prose(3, 40)), (6, prose(3, 40)), (6, prose(3, 50)), (2**63 - 1, prose(3, 45))]
     given_rows = with_clashing_columns(documents(spark, rows))
-    cut = remove_repeated_passages(given_rows, block_bytes=9_000, crowded_runs=crowded_runs)
+    cut = remove_repeated_passages(given_rows, block_bytes=9_000, **bounds)
     assert results_of(cut) == brute_force(rows)
 
 
