@@ -72,6 +72,17 @@ def without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     return rows.join(ids, rows["doc_id"] == ids["doc_id"], "left_anti")
 
 
+def annotated(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """All rows, each with what a table of any size says about its ``doc_id``, or else nulls."""
+    table, is_small = _measured(table)
+    if not is_small and table.count() <= FILTERED_IDS:
+        probed = _probed(rows, table)
+        looked_up = probed.where("maybe").join(table, "doc_id", "left")
+        passed = probed.where("NOT maybe")
+        return looked_up.unionByName(passed, allowMissingColumns=True).drop("maybe")
+    return rows.join(F.broadcast(table) if is_small else table, "doc_id", "left")
+
+
 def _probed(rows: DataFrame, table: DataFrame) -> DataFrame:
     """Ids are widened first, since equal numbers of different types hash differently."""
     doc_id = F.col("doc_id").cast("long")

@@ -15,8 +15,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from market_signals.llm.joins import join_side
-from market_signals.llm.texts import ids_and_texts
+from market_signals.functions import quoted
+from market_signals.llm.joins import annotated
+from market_signals.llm.texts import identified, ids_and_texts
 from market_signals.session import materialize
 
 log = logging.getLogger(__name__)
@@ -35,6 +36,9 @@ _FEATURES = 1 << 18
 # Naive Bayes grows ever surer with length, so no text counts as more evidence than so many words.
 _EVIDENCE_WORDS = 5
 
+# Resampling knows the usual rate of so many groups, and takes that of any other to be 1.
+_USUAL_RATES = 256
+
 
 class RateFit(NamedTuple):
     """The ``rate`` of a row of posteriors, and the worst miss of a target as a share of the mix."""
@@ -74,21 +78,49 @@ def mixing_rates(
     rate, error = fit_rates(posteriors, [weights[name] for name in domains], budget, max_rate)
     names = F.lit(domains).cast("ARRAY<STRING>")
     likeliest = F.array_position("shares", F.array_max("shares")).cast("int") - 1
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / 2.0**53
     return posteriors.select(
         "doc_id",
         "n_tokens",
         F.get(names, likeliest).alias("domain"),
         F.map_from_arrays(names, "shares").alias("posteriors"),
         F.when(F.col("n_tokens") > 0, rate).otherwise(0.0).alias("rate"),
-    ).withColumns({"n_copies": F.floor(F.col("rate") + draw), "mix_error": F.lit(error)})
+    ).withColumns({"n_copies": _copies(F.col("rate"), seed), "mix_error": F.lit(error)})
+
 
+def resample(
+    documents: DataFrame, rates: DataFrame, alike: str | None = None, seed: int = 0
+) -> DataFrame:
+    """Every row, with all its columns, as many times as its ``n_copies`` in ``rates`` says.
 
-def resample(documents: DataFrame, rates: DataFrame) -> DataFrame:
-    """Every row, with all its columns, as many times as its ``n_copies`` in ``rates`` says."""
-    copies = join_side(rates.where("n_copies > 0").select("doc_id", "n_copies"))
-    rows = documents.select("doc_id", F.struct("*").alias("row")).join(copies, "doc_id")
-    return rows.selectExpr("inline(array_repeat(row, int(n_copies)))")
+    Joining all rates back would shuffle every text. Instead each row draws its copies where it
+    lies, with the ``seed`` of the rates, at the median rate of the documents that are ``alike`` in
+    some column. Only the documents for which that gives the wrong number are looked up. A poor
+    column or another seed makes more of them, and never changes the result.
+
+    Rows without a ``doc_id`` or without a rate go, and rows that share one are drawn equally often.
+    """
+    group = F.xxhash64(quoted(alike)) if alike else F.lit(0)
+    rows = identified(documents).select("doc_id", group.alias("group"), F.struct("*").alias("row"))
+    rated = rows.drop("row").distinct().join(rates, "doc_id", "left")
+    rated = materialize(rated.select("doc_id", "group", "rate", "n_copies").fillna(0), "rated-ids")
+    guess = _copies(_usual_rate(rated), seed)
+    unusual = rated.where(guess != F.col("n_copies")).select("doc_id", "n_copies").distinct()
+    n_copies = F.coalesce("n_copies", guess).cast("int")
+    return annotated(rows, unusual).select(F.inline(F.array_repeat("row", n_copies)))
+
+
+def _usual_rate(rated: DataFrame) -> Column:
+    """The median rate of a row's ``group``."""
+    groups = rated.groupBy("group").agg(F.percentile_approx("rate", 0.5), F.count("*").alias("n"))
+    largest = groups.orderBy(F.desc("n"), "group").take(_USUAL_RATES)
+    cases = " ".join(f"WHEN {group}L THEN {median}D" for group, median, _ in largest)
+    return F.expr(f"CASE group {cases} ELSE 1D END" if cases else "1D")
+
+
+def _copies(rate: Column, seed: int) -> Column:
+    """The rate, rounded up or down by a hash of the seed and the row's ``doc_id``."""
+    lot = F.xxhash64(F.col("doc_id").cast("long"), F.lit(seed))
+    return F.floor(rate + F.shiftrightunsigned(lot, 11) / 2.0**53)
 
 
 def fit_rates(

@@ -40,3 +40,9 @@ def test_texts_meet_every_row_about_them(spark, corpus, every_join):
         (7, "b", "text 7"),
         (7, "c", "text 7"),
     ]
+
+
+def test_all_rows_stay_with_or_without_a_note(spark, corpus, every_join):
+    notes = {3: "a", 7: "b", 99: "d"}
+    found = joins.annotated(corpus, table(spark, "doc_id BIGINT, note STRING", notes.items()))
+    assert rows_of(found) == [(*row, notes.get(row[0])) for row in rows_of(corpus)]

@@ -3,8 +3,9 @@ import random
 import numpy as np
 import pytest
 
+from market_signals.llm import joins, mixing
 from market_signals.llm.mixing import fit_rates, mixing_rates, resample
-from market_signals.llm.queries import LANGUAGE_WEIGHTS, language_mix
+from market_signals.llm.queries import LANGUAGE_WEIGHTS, language_mix, read_table
 from tests.llm.support import assert_native, documents, sample_rows, with_clashing_columns
 from tests.support import rows_of, sample_tables, table
 
@@ -81,6 +82,33 @@ def test_odd_rows_and_a_document_of_two_domains(spark):
     assert rows_of(mixed.select("doc_id", "text")) == sorted(copies)
 
 
+@pytest.mark.parametrize("alike", [None, "group"])
+def test_resampling_follows_the_copies_however_wrong_its_guesses(spark, either_join, alike):
+    rows = [(n, f"text {n}", ["a", "b", None][n % 3]) for n in range(30)]
+    rows += [(7, "text 7", "b"), (7, None, "other"), (50, "no rate", "a"), (None, "no id", "a")]
+    given = with_clashing_columns(table(spark, "doc_id INT, text STRING, group STRING", rows))
+    copies = {n: n % 4 for n in [*range(30), 99]}
+    listed = [(n, float(count), count) for n, count in copies.items()]
+    mixed = resample(given, table(spark, "doc_id LONG, rate DOUBLE, n_copies LONG", listed), alike)
+    assert mixed.dtypes == given.dtypes
+    assert rows_of(mixed) == [row for row in rows_of(given) for _ in range(copies.get(row[0], 0))]
+    assert_native(mixed)
+
+
+def test_resampling_the_sample_corpus_looks_up_hardly_any_document(spark, monkeypatch):
+    folder, looked_up = sample_tables("sf0.01"), []
+
+    def recorded(rows, unusual):
+        looked_up.append(unusual.count())
+        return joins.annotated(rows, unusual)
+
+    monkeypatch.setattr(mixing, "annotated", recorded)
+    corpus, rates = read_table(spark, folder, "documents"), language_mix(spark, folder)
+    drawn = resample(corpus, rates, alike="lang").groupBy("doc_id").count()
+    assert rows_of(drawn) == rows_of(rates.where("n_copies > 0").select("doc_id", "n_copies"))
+    assert looked_up[0] < 0.03 * corpus.count()
+
+
 def test_without_labels_or_documents(spark):
     no_labels = table(spark, LABEL_SCHEMA, [])
     rates = mixing_rates(documents(spark, [(1, "a b"), (2, "")]), no_labels, EVEN)
