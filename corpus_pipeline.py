@@ -46,7 +46,8 @@ def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     Repeated rows count as one document with all their tokens, and each is drawn equally often.
     """
-    return mixing.resample(docs, language_rates(docs, read_table(spark, sf_dir, "labels")))
+    rates = language_rates(docs, read_table(spark, sf_dir, "labels"))
+    return mixing.resample(docs, rates, alike="lang")
 
 
 STAGES = [
