@@ -3,12 +3,14 @@
 A text falls into pre-tokens, across which no token reaches, and most of them are a single token.
 But a string's being in the vocabulary does not show that, since the merges may never arrive at it.
 So every vocabulary string is encoded alone once, before the job. Tasks count a pre-token that is
-among the proven strings as 1, and merge each distinct other one once.
+among the proven strings as 1. They merge the others and remember the results, since the words that
+a vocabulary lacks tend to recur in a corpus too.
 """
 
 import os
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import compress, repeat
 from pathlib import Path
 
 import numpy as np
@@ -27,6 +29,10 @@ CONTEXT_TOKENS = 4096
 # Tasks work on about so much text at a time.
 _CHUNK_BYTES = 1 << 21
 
+# A task remembers so many merged pre-tokens of up to so many characters, and then starts anew.
+_REMEMBERED = 1 << 18
+_REMEMBERED_CHARS = 32
+
 # A model file is a protocol buffer, in which a later field overrides an earlier one. This is its
 # normaliser (field 3) without a character map (2), a dummy prefix (3) or space removal (4).
 _NO_NORMALISATION = bytes.fromhex("1a06 1200 1800 2000")
@@ -139,6 +145,7 @@ class TokenCounter:
     def __init__(self, vocabulary: Vocabulary):
         self._splitter = _SPLITTERS[vocabulary.suffix](vocabulary.model)
         self._whole_tokens = vocabulary.whole_tokens
+        self._remembered: dict[str, int] = {}
 
     def count(self, texts: Sequence[str]) -> np.ndarray:
         """Each text's tokens and, in a second row, how many of them needed no merging."""
@@ -150,11 +157,20 @@ class TokenCounter:
             needs_merging = ~is_whole & np.array(distinct.is_valid())
             lengths = np.ones(len(distinct), np.int64)
             rest = distinct.filter(needs_merging).to_pylist()
-            lengths[needs_merging] = self._splitter.merged_lengths(rest)
+            lengths[needs_merging] = self._merged_lengths(rest)
             for total, per_code in zip(counts, (lengths, is_whole.astype(np.int64))):
                 np.add.at(total, owners, per_code[codes])
         return counts
 
+    def _merged_lengths(self, pre_tokens: list[str]) -> np.ndarray:
+        if len(self._remembered) >= _REMEMBERED:
+            self._remembered.clear()
+        lengths = np.fromiter(map(self._remembered.get, pre_tokens, repeat(-1)), np.int64)
+        new = list(compress(pre_tokens, (lengths < 0).tolist()))
+        lengths[lengths < 0] = merged = self._splitter.merged_lengths(new)
+        self._remembered |= {k: n for k, n in zip(new, merged) if len(k) <= _REMEMBERED_CHARS}
+        return lengths
+
 
 def count_tokens(
     documents: DataFrame, vocabulary: Vocabulary, limit: int = CONTEXT_TOKENS

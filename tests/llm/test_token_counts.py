@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from market_signals.llm import token_counts
 from market_signals.llm.queries import TOKENIZER, document_tokens
-from market_signals.llm.token_counts import TokenCounter, Vocabulary, count_tokens
+from market_signals.llm.token_counts import PieceSplitter, TokenCounter, Vocabulary, count_tokens
 from tests.llm.support import documents, plan_of, prose, sample_rows, with_clashing_columns
 from tests.support import rows_of, sample_tables
 
@@ -50,6 +50,21 @@ def test_chunks_may_end_anywhere(monkeypatch):
         assert list(counter(TOKENIZER).count(texts)[0]) == list(map(len, library(TOKENIZER)(texts)))
 
 
+@pytest.mark.parametrize(("room", "merges_again"), [(10_000, False), (5, True)])
+def test_words_are_merged_once_while_there_is_room_to_remember(monkeypatch, room, merges_again):
+    fresh, text, asked = TokenCounter(Vocabulary.prove(TOKENIZER)), prose(1, 200), []
+    merge = PieceSplitter.merged_lengths
+
+    def recorded(splitter, pre_tokens):
+        asked.append(pre_tokens)
+        return merge(splitter, pre_tokens)
+
+    monkeypatch.setattr(token_counts, "_REMEMBERED", room)
+    monkeypatch.setattr(PieceSplitter, "merged_lengths", recorded)
+    assert [fresh.count([text])[0, 0] for _ in range(2)] == [len(library(TOKENIZER)(text))] * 2
+    assert asked[0] and asked[1] == (asked[0] if merges_again else [])
+
+
 def test_a_vocabulary_string_that_the_merges_never_reach_gets_no_shortcut(tmp_path):
     entries = {entry: number for number, entry in enumerate(["a", "b", "c", "ab", "bc", "abc"])}
     model = {"type": "BPE", "vocab": entries, "merges": ["b c", "a b", "ab c"]}
