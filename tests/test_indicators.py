@@ -11,6 +11,7 @@ from market_signals.operators.exponential import add_exponential_means, add_macd
 from market_signals.operators.indicators import add_indicators
 from market_signals.operators.selection import between_dates
 from market_signals.sources.datasets import panel_dataset
+from market_signals.sources.files import input_bytes
 from market_signals.sources.prices import PRICE_SCHEMA
 from tests.support import assert_close, day, rows_of, table
 
@@ -171,3 +172,22 @@ def test_unscorable_tickers_say_why(spark):
         ("RISING", 299, "incomplete"),
         ("SHORT", 2, "short_history"),
     ]
+
+
+@pytest.fixture
+def stored_bars(spark, history, tmp_path, monkeypatch):
+    """Bars in files, with tasks made so small that every core needs three of them."""
+    folder = tmp_path / "daily bars"
+    history[0].write.parquet(str(folder))
+    size = sum(file.stat().st_size for file in folder.glob("*.parquet"))
+    monkeypatch.setattr(features, "TASK_BYTES", size / 2.5 / spark.sparkContext.defaultParallelism)
+    bars = spark.read.parquet(str(folder))
+    assert input_bytes(bars) == size
+    return bars
+
+
+def test_more_bars_make_more_feature_tasks_not_larger_ones(spark, history, stored_bars, full_table):
+    scored, unscored = (features.feature_table(stored_bars, news) for news in (history[1], None))
+    for rows in (scored, unscored):
+        assert rows.rdd.getNumPartitions() == 3 * spark.sparkContext.defaultParallelism
+    assert rows_of(scored) == full_table
