@@ -191,3 +191,9 @@ def test_more_bars_make_more_feature_tasks_not_larger_ones(spark, history, store
     for rows in (scored, unscored):
         assert rows.rdd.getNumPartitions() == 3 * spark.sparkContext.defaultParallelism
     assert rows_of(scored) == full_table
+
+
+def test_more_bars_make_more_update_tasks_not_larger_ones(spark, history, stored_bars):
+    tail = features.feature_tail(stored_bars, history[1], day(1200))
+    assert tail.rdd.getNumPartitions() == 3 * spark.sparkContext.defaultParallelism
+    assert rows_of(tail) == rows_of(features.feature_tail(*history, day(1200)))
